@@ -1,0 +1,10 @@
+"""The standard settings that several queries share."""
+
+# A set is frequent from this many baskets on.
+SUPPORT = 8
+
+# A user is active with more businesses than this.
+ACTIVE_ABOVE = 8
+
+# Reviews received before this instant are the earlier of two deliveries.
+DELIVERY_CUTOFF = "2024-10-01 00:00:00+00:00"
