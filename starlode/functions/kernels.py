@@ -53,20 +53,27 @@ def solve(matrices: pa.Array, targets: pa.Array) -> pa.Array:
 
 
 class Cones:
-    """Unit ``axes`` that divide all directions among themselves."""
+    """Unit ``axes`` that divide all directions among themselves.
 
-    def __init__(self, axes: np.ndarray) -> None:
-        self.axes = axes
+    Vectors longer than ``long_above`` go to cone 0, whatever their direction. They give most
+    queries their best scores, and would otherwise make every cone look promising.
+    """
+
+    def __init__(self, axes: np.ndarray, long_above: float) -> None:
+        self.axes = np.vstack([axes[:1], axes])
+        self.long_above = long_above
 
     def assign(self, vectors: pa.Array) -> pa.Array:
-        """For each vector its nearest axis, ``cone``, their ``cosine``, and its ``length``."""
+        """For each vector its ``cone``, its ``cosine`` to the cone's axis, and its ``length``."""
         lengths, directions = _lengths_and_directions(as_matrix(vectors))
-        blocks = _blocks(len(directions), len(self.axes))
-        cones = np.concatenate([(directions[block] @ self.axes.T).argmax(1) for block in blocks])
-        cosines = np.where(lengths[:, 0] > 0, (directions * self.axes[cones]).sum(1), 1.0)
-        return pa.StructArray.from_arrays(
-            [cones, cosines, lengths[:, 0]], ["cone", "cosine", "length"]
-        )
+        lengths = lengths[:, 0]
+        nearest = [
+            1 + (directions[block] @ self.axes[1:].T).argmax(1)
+            for block in _blocks(len(directions), len(self.axes))
+        ]
+        cones = np.where(lengths > self.long_above, 0, np.concatenate(nearest))
+        cosines = np.where(lengths > 0, (directions * self.axes[cones]).sum(1), 1.0)
+        return pa.StructArray.from_arrays([cones, cosines, lengths], ["cone", "cosine", "length"])
 
 
 class Pages:
@@ -78,17 +85,20 @@ class Pages:
         self.half_angles = np.arccos(summary["cosine"].to_numpy().clip(-1, 1))
         self.shortest = summary["shortest"].to_numpy()
         self.longest = summary["longest"].to_numpy()
-        self.is_short = summary["n_items"].to_numpy() <= 2 * k
+        self.is_long = summary["cone"].to_numpy() == 0
+        self.is_sparse = summary["n_items"].to_numpy() <= 2 * k
 
     def most_promising(self, vectors: pa.Array) -> pa.Array:
-        """For each query a well-filled page on which high scores are likely."""
+        """For each query the pages of the longest vectors and a well-filled one in its direction."""
         queries = as_matrix(vectors)
         tips = self.axes * self.longest[:, None]
         choices = [
-            np.where(self.is_short, -np.inf, queries[block] @ tips.T).argmax(1)
+            np.where(self.is_sparse | self.is_long, -np.inf, queries[block] @ tips.T).argmax(1)
             for block in _blocks(len(queries), len(tips))
         ]
-        return pa.array(self.numbers[np.concatenate(choices)])
+        always = np.tile(self.numbers[self.is_long], (len(queries), 1))
+        chosen = np.column_stack([always, self.numbers[np.concatenate(choices)]])
+        return _as_lists(np.full(len(chosen), chosen.shape[1]), chosen.ravel())
 
     def able_to_beat(self, vectors: pa.Array, scores: pa.Array) -> pa.Array:
         """For each query all pages that could hold a higher score than the given one."""
@@ -105,42 +115,38 @@ class Pages:
         return _as_lists(np.concatenate(counts), np.concatenate(pages))
 
 
-class PageScorer:
-    """Scores queries against the items of one page and keeps each query's best ``k``."""
-
-    def __init__(self, k: int) -> None:
-        self.k = k
-
-    def best(self, queries: pa.Table, items: pa.Table) -> pa.Table:
-        """Rows of ``query_id``, ``item_id`` and ``score``, for scores of at least ``floor``.
-
-        A query's ``skipped`` lists the slots of the items that it must not get.
-        """
-        rows, columns, scores = [np.empty(0, int)], [np.empty(0, int)], [np.empty(0)]
-        if len(queries) and len(items):
-            items = items.sort_by("item_id")
-            slots = items["slot"].to_numpy()
-            column_of_slot = slots.argsort()
-            item_matrix = as_matrix(items["vector"])
-            for block in _blocks(len(queries), len(items)):
-                batch = queries[block]
-                table = as_matrix(batch["vector"]) @ item_matrix.T
-                skipped = batch["skipped"].combine_chunks()
-                hidden = column_of_slot[skipped.flatten().to_numpy() - slots.min()]
-                table[skipped.value_parent_indices().to_numpy(), hidden] = -np.inf
-                everyone, floors = np.arange(len(batch)), batch["floor"].to_numpy()
-                for _ in range(min(self.k, len(items))):
-                    winners = table.argmax(1)
-                    top = table[everyone, winners]
-                    is_kept = (top >= floors) & (top > -np.inf)
-                    rows.append(block.start + everyone[is_kept])
-                    columns.append(winners[is_kept])
-                    scores.append(top[is_kept])
-                    table[everyone, winners] = -np.inf
-        return pa.table(
-            {
-                "query_id": queries["query_id"].take(np.concatenate(rows)),
-                "item_id": items["item_id"].take(np.concatenate(columns)),
-                "score": np.concatenate(scores),
-            }
-        )
+def best_on_page(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
+    """Each query's ``k`` best items of one page: ``query_id``, ``item_id`` and ``score``.
+
+    Scores below the query's ``floor`` are left out, as are the slots that it lists in ``skipped``.
+    """
+    rows, columns, scores = [np.empty(0, int)], [np.empty(0, int)], [np.empty(0)]
+    items = items.sort_by("item_id")
+    for block in _blocks(len(queries), len(items)):
+        table = _score_table(queries[block], items)
+        everyone, floors = np.arange(len(table)), queries[block]["floor"].to_numpy()
+        for _ in range(k):
+            winners = table.argmax(1)
+            top = table[everyone, winners]
+            is_kept = (top >= floors) & (top > -np.inf)
+            if not is_kept.any():
+                break
+            rows.append(block.start + everyone[is_kept])
+            columns.append(winners[is_kept])
+            scores.append(top[is_kept])
+            table[everyone, winners] = -np.inf
+    return pa.table(
+        {
+            "query_id": queries["query_id"].take(np.concatenate(rows)),
+            "item_id": items["item_id"].take(np.concatenate(columns)),
+            "score": np.concatenate(scores),
+        }
+    )
+
+
+def _score_table(queries: pa.Table, items: pa.Table) -> np.ndarray:
+    table = as_matrix(queries["vector"]) @ as_matrix(items["vector"]).T
+    slots, skipped = items["slot"].to_numpy(), queries["skipped"].combine_chunks()
+    hidden = slots.argsort()[skipped.flatten().to_numpy() - slots.min()]
+    table[skipped.value_parent_indices().to_numpy(), hidden] = -np.inf
+    return table

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starlode.jobs.output import JobOutput
 from starlode.operators import itemsets
@@ -27,13 +28,14 @@ def report_frequent_sets(
     input_path: str,
     output_path: str,
     larger_than: int = 0,
-    chunks: int = 2,
+    chunks: int | None = None,
 ) -> DataFrame:
     """Write the candidates and the frequent sets as text to ``<output>/report``.
 
-    Only baskets with more than ``larger_than`` items count. The candidates are those of
-    two-pass mining over ``chunks`` chunks; with one chunk they are the frequent sets themselves,
-    which is the cheapest choice. Returns ``itemset``, ``set_size``, ``support`` and ``place``.
+    Only baskets with more than ``larger_than`` items count. The candidates include every
+    frequent set. They are the sets that the search counted or, given ``chunks``, those of
+    two-pass mining over that many chunks, which can be exponentially more. Returns the frequent
+    sets as ``itemset``, ``set_size``, ``support`` and ``place``.
     """
     if case not in BASKET_CASES:
         raise ValueError(f"case must be one of {sorted(BASKET_CASES)}, not {case!r}")
@@ -43,8 +45,11 @@ def report_frequent_sets(
 
     def produce() -> DataFrame:
         entries = filter_baskets(BASKET_CASES[case](interactions.accepted), larger_than)
-        candidates = materialize(itemsets.son_candidates(entries, support, chunks))
-        frequent = candidates.filter("is_frequent").select("items", "support")
+        if chunks is None:
+            candidates = materialize(itemsets.candidate_itemsets(entries, support))
+        else:
+            candidates = materialize(itemsets.son_candidates(entries, support, chunks))
+        frequent = candidates.filter(F.col("support") >= support).select("items", "support")
         sections = {"Candidates:": candidates, "Frequent Itemsets:": frequent}
         ranked, _ = run_all(
             spark,
@@ -62,7 +67,7 @@ def report_active_user_sets(
     support: int,
     input_path: str,
     output_path: str,
-    chunks: int = 2,
+    chunks: int | None = None,
 ) -> DataFrame:
     """Report the frequent business sets among users with more than ``larger_than`` businesses."""
     return report_frequent_sets(spark, 1, support, input_path, output_path, larger_than, chunks)

@@ -6,12 +6,11 @@ both rated, each user centred on their mean over those businesses only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlode.functions.statistics import pearson
 from starlode.operators import overlap
-from starlode.operators.baskets import basket_sizes
 from starlode.operators.matches import Copies, Matches
 from starlode.operators.ratings import latest_ratings
 from starlode.plans.lineage import materialize
@@ -31,9 +30,8 @@ def pearson_for_pairs(entries: DataFrame, pairs: DataFrame) -> DataFrame:
 
     ``id_1`` and ``id_2`` may come back swapped.
     """
-    sized = overlap.size_pairs(pairs, basket_sizes(entries)).drop("n_1", "n_2")
-    measured = _correlate(sized.select("id_1", "id_2").distinct(), entries)
-    return skew_join(sized, measured, ["id_1", "id_2"], "left").fillna(0, ["n_shared", "weight"])
+    compared = overlap.compare_requested(pairs, entries, _measures(), "stars")
+    return compared.drop("n_1", "n_2").fillna(0, ["n_shared", "weight"])
 
 
 def correlated_users(
@@ -55,8 +53,10 @@ def correlated_users(
         condensed = skew_join(condensed, groups, "basket_id", "left")
         is_wanted = F.col("is_wanted").isNotNull()
     condensed = materialize(condensed)
-    pairs = overlap.overlap_candidates(condensed, min_shared, wanted=is_wanted)
-    links = _correlate(pairs.unionByName(copies.own_pairs(is_large_enough)), condensed)
+    candidates = overlap.overlap_candidates(condensed, min_shared, wanted=is_wanted)
+    pairs = candidates.unionByName(copies.own_pairs(is_large_enough))
+    shared = overlap.common_items(pairs, condensed, value="stars")
+    links = shared.groupBy("id_1", "id_2").agg(*_measures())
     return Matches(copies, materialize(links.filter(F.col("n_shared") >= min_shared)))
 
 
@@ -67,9 +67,5 @@ def nearest_users(entries: DataFrame, k: int = 10, min_shared: int = 3) -> DataF
     return nearest.withColumnRenamed("id", "user_id")
 
 
-def _correlate(pairs: DataFrame, entries: DataFrame) -> DataFrame:
-    return (
-        overlap.common_items(pairs, entries, carry=["stars"])
-        .groupBy("id_1", "id_2")
-        .agg(F.count("*").alias("n_shared"), pearson("stars_1", "stars_2").alias("weight"))
-    )
+def _measures() -> list[Column]:
+    return [F.count("*").alias("n_shared"), pearson("stars_1", "stars_2").alias("weight")]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlode.operators.baskets import PAIR, both_ways, distinct_pairs
+from starlode.plans.branches import union_all
 from starlode.plans.lineage import materialize, measure
 from starlode.plans.skew import skew_join
 
@@ -16,12 +17,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     The component is named by one of its ids. In each pass every vertex merges into whichever of
     its neighbours or itself draws the lowest hash. That removes a constant share of the
     vertices, so even a long chain takes a logarithmic number of passes (randomised contraction:
-    Boegeholz, Brand and Todor, ICDE 2020).
+    Boegeholz, Brand and Todor, ICDE 2020). ``links`` is read several times.
     """
     edges = links.select("id_1", "id_2").filter("id_1 != id_2")
     merges: list[DataFrame] = []
     while True:
-        merge = materialize(_merge_targets(edges, draw=len(merges)))
+        merge = _merge_targets(edges, draw=len(merges))
         merges.append(merge)
         for side in ("id_1", "id_2"):
             edges = skew_join(edges, merge.toDF(side, f"new_{side}"), side)
@@ -67,15 +68,12 @@ def dense_core(interactions: DataFrame, larger_than: int) -> DataFrame:
         counts, seen = measure(counts, sparse=F.count_if(is_sparse))
         if not seen["sparse"]:
             return counts
-        losses = (
-            skew_join(sides, counts.filter(is_sparse), ["kind", "id"], "semi")
-            .select(other_kind.alias("kind"), F.col("other_id").alias("id"))
-            .groupBy("kind", "id")
-            .agg((-F.count("*")).alias("change"))
+        losses = skew_join(sides, counts.filter(is_sparse), ["kind", "id"], "semi").select(
+            other_kind.alias("kind"), F.col("other_id").alias("id"), F.lit(-1).alias("n_core")
         )
         counts = (
-            counts.filter(~is_sparse)
-            .join(losses, ["kind", "id"], "left")
-            .withColumn("n_core", F.col("n_core") + F.coalesce("change", F.lit(0)))
-            .drop("change")
+            union_all([counts.filter(~is_sparse), losses])
+            .groupBy("kind", "id")
+            .agg(F.sum("n_core").alias("n_core"), F.max("n_all").alias("n_all"))
+            .dropna(subset="n_all")
         )

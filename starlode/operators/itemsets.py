@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,91 +49,103 @@ def frequent_itemsets(entries: DataFrame, support: int, within: Sequence[str] =
 
     Each combination of the ``within`` columns is mined separately, all in the same pass.
     """
-    check_support(support)
-    found = union_all(_mine(entries, support, list(within), []))
-    return found.withColumn("items", F.sort_array("items"))
-
-
-def _mine(entries: DataFrame, support: int, within: list[str], stem: list[str]) -> list[DataFrame]:
-    """The frequent sets that extend the items in the ``stem`` columns, as several tables."""
-    keys = [*within, *stem]
-    # Transposed, each item is a basket of its holders, and frequent pairs are large overlaps.
-    transposed = entries.select(*keys, "item", "basket_id").toDF(*keys, "basket_id", "item")
-    holders = materialize(with_sizes(transposed, keys).filter(F.col("n_items") >= support))
-    singles = holders.select(
-        *within, F.array(*stem, "basket_id").alias("items"), F.col("n_items").alias("support")
-    ).distinct()
-
-    stem = [*stem, f"stem_{len(stem)}"]
-    class_key = [*within, *stem]
-    classes, seen = measure(
-        common_items(overlap_candidates(holders, support, keys), holders, keys)
-        .select(*keys, "id_1", "id_2", "item")
-        .toDF(*class_key, "item", "basket_id")
-    )
+    return _Search(support, listed_from=support, within=list(within)).run(entries)
 
-    deeper = []
-    if seen["rows"] > MAX_FOLDED_ENTRIES:
-        sizes = classes.groupBy(*class_key).count()
-        large, seen = measure(sizes.filter(F.col("count") > MAX_FOLDED_ENTRIES))
-        if seen["rows"]:
-            deeper = _mine(skew_join(classes, large, class_key, "semi"), support, within, stem)
-            classes = skew_join(classes, large, class_key, "anti")
-    return [singles, *_grow(_fold(classes, support, within, stem), support, within), *deeper]
 
+def candidate_itemsets(entries: DataFrame, support: int) -> DataFrame:
+    """The frequent sets, and those that the search counted on its way but found too rare.
 
-def _fold(classes: DataFrame, support: int, within: list[str], stem: list[str]) -> DataFrame:
-    """One row per class: its ``items``, and ``branches``: each next item with its baskets."""
-    class_key = [*within, *stem]
-    number = F.dense_rank().over(Window.partitionBy(*class_key).orderBy("basket_id"))
-    return (
-        fan_out(classes, *class_key)
-        .withColumn("basket", number)
-        .groupBy(*class_key, "item")
-        .agg(F.collect_list("basket").alias("baskets"))
-        .filter(F.size("baskets") >= support)
-        .groupBy(*class_key)
-        .agg(F.collect_list(F.struct("item", "baskets")).alias("branches"))
-        .select(
-            *within,
-            F.array(*stem).alias("items"),
-            F.lit(None).cast("long").alias("support"),
-            "branches",
+    Only frequent sets are extended, so this costs little more than ``frequent_itemsets``.
+    """
+    return _Search(support, listed_from=1, within=[]).run(entries)
+
+
+@dataclass(frozen=True)
+class _Search:
+    """Extends the sets that reach ``support`` and lists all it meets that reach ``listed_from``."""
+
+    support: int
+    listed_from: int
+    within: list[str]
+
+    def run(self, entries: DataFrame) -> DataFrame:
+        check_support(self.support)
+        return union_all(self._mine(entries, [])).withColumn("items", F.sort_array("items"))
+
+    def _mine(self, entries: DataFrame, stem: list[str]) -> list[DataFrame]:
+        """The sets that extend the items in the ``stem`` columns, as several tables."""
+        keys = [*self.within, *stem]
+        # Transposed, each item is a basket of its holders, and frequent pairs are large overlaps.
+        transposed = entries.select(*keys, "item", "basket_id").toDF(*keys, "basket_id", "item")
+        holders = materialize(with_sizes(transposed, keys).filter(F.col("n_items") >= self.support))
+        singles = holders.select(
+            *self.within,
+            F.array(*stem, "basket_id").alias("items"),
+            F.col("n_items").alias("support"),
+        ).distinct()
+
+        stem = [*stem, f"stem_{len(stem)}"]
+        class_key = [*self.within, *stem]
+        classes, seen = measure(
+            common_items(overlap_candidates(holders, self.support, keys), holders, keys)
+            .select(*keys, "id_1", "id_2", "item")
+            .toDF(*class_key, "item", "basket_id")
         )
-    )
-
 
-def _grow(nodes: DataFrame, support: int, within: list[str]) -> list[DataFrame]:
-    """Replace each row by itself and its children until no row has branches left."""
-    found = []
-    next_level = F.inline(_node_and_children(support))
-    is_open = F.size("branches") > 0
-    while True:
-        for _ in range(LEVELS_PER_PASS):
-            nodes = nodes.select(*within, next_level)
-        nodes, seen = measure(nodes.dropna(subset="support"), open=F.count_if(is_open))
-        found.append(nodes.drop("branches"))
-        if not seen["open"]:
-            return found
-        nodes = fan_out(nodes.filter(is_open), "items").withColumn(
-            "support", F.lit(None).cast("long")
+        deeper = []
+        large = classes.groupBy(*class_key).count().filter(F.col("count") > MAX_FOLDED_ENTRIES)
+        if seen["rows"] > MAX_FOLDED_ENTRIES and not large.isEmpty():
+            deeper = self._mine(skew_join(classes, large, class_key, "semi"), stem)
+            classes = skew_join(classes, large, class_key, "anti")
+        folded = self._fold(fan_out(classes, class_key, seen["rows"]), stem)
+        return [singles, *self._grow(folded), *deeper]
+
+    def _fold(self, classes: DataFrame, stem: list[str]) -> DataFrame:
+        """One row per class: its ``items``, and ``branches``: each next item with its baskets."""
+        class_key = [*self.within, *stem]
+        number = F.dense_rank().over(Window.partitionBy(*class_key).orderBy("basket_id"))
+        return (
+            classes.withColumn("basket", number)
+            .groupBy(*class_key, "item")
+            .agg(F.collect_list("basket").alias("baskets"))
+            .filter(F.size("baskets") >= self.listed_from)
+            .groupBy(*class_key)
+            .agg(F.sort_array(F.collect_list(F.struct("item", "baskets"))).alias("branches"))
+            .select(*self.within, F.array(*stem).alias("items"), "branches")
         )
 
-
-def _node_and_children(support: int) -> Column:
-    """A child takes one branch's item and keeps the later branches that stay frequent with it."""
-    return F.expr(f"""
-        array_prepend(
-            transform(branches, (branch, position) -> struct(
-                array_append(items, branch.item) AS items,
-                bigint(size(branch.baskets)) AS support,
-                filter(
-                    transform(slice(branches, position + 2, size(branches)), later -> struct(
-                        later.item AS item,
-                        array_intersect(branch.baskets, later.baskets) AS baskets)),
-                    narrowed -> size(narrowed.baskets) >= {support:d}) AS branches)),
-            struct(items, support, slice(branches, 1, 0) AS branches))
-    """)
+    def _grow(self, roots: DataFrame) -> list[DataFrame]:
+        """The descendants of the roots: rows give way to themselves and their children."""
+        found = []
+        next_level = F.inline(self._node_and_children())
+        is_open = F.size("branches") > 0
+        while True:
+            nodes = roots.withColumn("support", F.lit(None).cast("long"))
+            for _ in range(LEVELS_PER_PASS):
+                nodes = nodes.select(*self.within, next_level)
+            nodes, seen = measure(nodes.dropna(subset="support"), left=F.sum(F.size("branches")))
+            found.append(nodes.drop("branches"))
+            if not seen["left"]:
+                return found
+            roots = fan_out(nodes.filter(is_open), ["items"], seen["left"] * self.support)
+
+    def _node_and_children(self) -> Column:
+        """A child takes one branch's item and narrows the later branches to its own baskets."""
+        return F.expr(f"""
+            array_prepend(
+                transform(branches, (branch, position) -> struct(
+                    array_append(items, branch.item) AS items,
+                    bigint(size(branch.baskets)) AS support,
+                    filter(
+                        transform(
+                            filter(slice(branches, position + 2, size(branches)), later ->
+                                least(size(branch.baskets), size(later.baskets)) >= {self.support}),
+                            later -> struct(
+                                later.item AS item,
+                                array_intersect(branch.baskets, later.baskets) AS baskets)),
+                        narrowed -> size(narrowed.baskets) >= {self.listed_from}) AS branches)),
+                struct(items, support, slice(branches, 1, 0) AS branches))
+        """)
 
 
 def son_candidates(entries: DataFrame, support: int, chunks: int = 2) -> DataFrame:

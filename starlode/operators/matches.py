@@ -19,6 +19,9 @@ from starlode.plans.lineage import materialize, measure
 from starlode.plans.ranking import top_per_group
 from starlode.plans.skew import skew_join, tiled_join
 
+# The two 64-bit halves of a fingerprint.
+PRINT = ("print_1", "print_2")
+
 
 @dataclass(frozen=True)
 class Copies:
@@ -43,16 +46,16 @@ class Copies:
         The values are compared through a 128-bit fingerprint that is summed on the map side, so
         no basket is ever gathered.
         """
-        halves = {
-            f"print_{half}": F.bit_xor(
+        halves = [
+            F.bit_xor(
                 F.when(content.isNotNull(), F.xxhash64(F.lit(half), content)).otherwise(0)
-            )
-            for half in (1, 2)
-        }
+            ).alias(name)
+            for half, name in enumerate(PRINT)
+        ]
         prints = entries.groupBy(F.col("basket_id").alias("id")).agg(
-            F.count("*").alias("n_items"), *[half.alias(name) for name, half in halves.items()]
+            F.count("*").alias("n_items"), *halves
         )
-        return cls.by_columns(prints, ["n_items", *halves])
+        return cls.by_columns(prints, ["n_items", *PRINT])
 
     @property
     def groups(self) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlode.operators import overlap, similarity
-from starlode.operators.matches import Copies, Matches
+from starlode.operators.matches import PRINT, Copies, Matches
 from starlode.plans.branches import run_all, union_all
 from starlode.plans.lineage import materialize, measure
 from starlode.plans.skew import skew_join, tiled_join
@@ -45,11 +45,13 @@ def minhash_signatures(
 ) -> DataFrame:
     """Per basket, ``n_items`` and ``signature``: the least hash of its items under each function.
 
-    These are plain minimums, so they are combined on the map side however large a basket is.
+    A partial signature is far larger than an entry, so entries are first brought together by
+    range. That keeps an ordinary basket in one task and still spreads a huge one over many.
     """
     minimums = ", ".join(f"min(xxhash64({position}, hashed))" for position in range(length))
     return (
         entries.select("basket_id", F.xxhash64(F.lit(seed), "item").alias("hashed"))
+        .repartitionByRange("basket_id", "hashed")
         .groupBy("basket_id")
         .agg(F.count("*").alias("n_items"), F.expr(f"array({minimums})").alias("signature"))
     )
@@ -94,15 +96,20 @@ def lsh_buckets(signatures: DataFrame, banding: Banding = DEFAULT_BANDING) -> Da
 
 
 def lsh_candidate_pairs(signatures: DataFrame, banding: Banding = DEFAULT_BANDING) -> DataFrame:
-    """The pairs ``id_1 < id_2`` that agree on a whole band, and on how many, ``n_bands``."""
-    copies = Copies.by_columns(signatures.withColumnRenamed("basket_id", "id"), ["signature"])
-    shared, largest = _shared_buckets(
-        band_buckets(copies.groups.withColumnRenamed("id", "basket_id"), banding)
+    """The pairs ``id_1 < id_2`` that agree on a whole band, and on how many, ``n_bands``.
+
+    Equal signatures are paired once, not once per band. ``signatures`` is read several times.
+    """
+    prints = [F.xxhash64(F.lit(half), "signature").alias(name) for half, name in enumerate(PRINT)]
+    copies = Copies.by_columns(signatures.select(F.col("basket_id").alias("id"), *prints), PRINT)
+    distinct = signatures.join(copies.groups.selectExpr("id AS basket_id"), "basket_id", "semi")
+    between = (
+        _bucket_mates(*_shared_buckets(band_buckets(distinct, banding)))
+        .groupBy("id_1", "id_2")
+        .agg(F.count("*").cast("int").alias("n_bands"))
     )
-    between = _bucket_mates(shared, largest).groupBy("id_1", "id_2").count()
     inside = copies.groups.filter("n_copies > 1").select("id", "group_id", F.lit(banding.n_bands))
-    links = between.union(inside).select("id_1", "id_2", F.col("count").cast("int").alias("n_bands"))
-    return Matches(copies, links).pairs()
+    return Matches(copies, between.union(inside)).pairs()
 
 
 def similar_baskets_by_minhash(
@@ -122,12 +129,12 @@ def similar_baskets_by_minhash(
     copies = Copies.of_baskets(entries, F.col("item"))
     condensed = copies.condense(entries)
     signatures = materialize(minhash_signatures(condensed, banding.length, seed))
-    shared, largest = _shared_buckets(band_buckets(signatures, banding))
+    shared, extent = _shared_buckets(band_buckets(signatures, banding))
 
     is_crowded = F.col("n_members") > CROWDED_ABOVE
-    mates = _bucket_mates(shared.filter(~is_crowded), CROWDED_ABOVE).select("id_1", "id_2")
-    candidates = overlap.size_pairs(mates.distinct(), signatures)
-    if largest > CROWDED_ABOVE:
+    mates = _bucket_mates(shared.filter(~is_crowded), {**extent, "most_per_key": CROWDED_ABOVE})
+    candidates = overlap.size_pairs(mates.select("id_1", "id_2").distinct(), signatures)
+    if extent["most_per_key"] > CROWDED_ABOVE:
         crowd = skew_join(condensed, shared.filter(is_crowded), "basket_id", "semi")
         filtered = overlap.jaccard_candidates(materialize(overlap.with_frequency(crowd)), threshold)
         candidates = candidates.unionByName(filtered).distinct()
@@ -186,16 +193,15 @@ def banding_sweep(
     )
 
 
-def _shared_buckets(buckets: DataFrame) -> tuple[DataFrame, int]:
-    """The rows of buckets with several members, with ``n_members``, and the largest such size."""
+def _shared_buckets(buckets: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """The rows of buckets with several members, with ``n_members``, and bounds for joining them."""
     key = buckets.drop("basket_id").columns
     sizes = buckets.groupBy(*key).agg(F.count("*").alias("n_members")).filter("n_members > 1")
-    shared, seen = measure(skew_join(buckets, sizes, key), largest=F.max("n_members"))
-    return shared, seen["largest"] or 0
+    return measure(skew_join(buckets, sizes, key), most_per_key=F.zeroifnull(F.max("n_members")))
 
 
-def _bucket_mates(shared: DataFrame, largest: int) -> DataFrame:
+def _bucket_mates(shared: DataFrame, extent: dict[str, int]) -> DataFrame:
     """One row per bucket and two of its members, ``id_1 < id_2``."""
     members = shared.drop("n_members")
     one, other = (members.withColumnRenamed("basket_id", name) for name in ("id_1", "id_2"))
-    return tiled_join(one, other, members.drop("basket_id").columns, largest).filter("id_1 < id_2")
+    return tiled_join(one, other, members.drop("basket_id").columns, **extent).filter("id_1 < id_2")

@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlode.plans.lineage import measure
+from starlode.operators.baskets import basket_sizes
+from starlode.plans.lineage import materialize, measure
 from starlode.plans.ranking import number_in_slices, top_per_group
 from starlode.plans.skew import skew_join, tiled_join
 
@@ -29,6 +30,9 @@ MAX_HELD_BACK = 200
 SLICED_ABOVE = 100_000
 _SLICES_PER_FREQUENCY = 1_024
 
+# Baskets are intersected in pages of about this many items at most.
+PAGE_ITEMS = 64
+
 # Thresholds are relaxed by this factor in filters, so that rounding cannot lose a pair.
 _SLACK = 1 - 1e-9
 
@@ -58,20 +62,61 @@ def size_pairs(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def common_items(
-    pairs: DataFrame, entries: DataFrame, within: Sequence[str] = (), carry: Sequence[str] = ()
+    pairs: DataFrame, entries: DataFrame, within: Sequence[str] = (), value: str | None = None
 ) -> DataFrame:
-    """One row per pair and ``item`` that both hold, with both sides' ``carry`` columns.
+    """One row per pair and ``item`` that both hold, and their ``value`` columns if one is named.
 
-    It walks the smaller basket and looks each item up in the larger one, so a huge basket costs
-    no more than its partners.
+    Baskets travel as pages: maps of bounded size, to which items are dealt by hash. Most have
+    one page. Each page of the smaller basket fetches only those pages of the larger one on
+    which its items would lie, so a huge basket costs no more than its partners.
     """
+    cells = F.map_from_entries(F.collect_list(F.struct("item", value or F.lit(True))))
+    page = _page(F.col("item"), "n_items").alias("page")
+    # A join would add the null check to one reader only, and the two could not share a shuffle.
+    pages = entries.groupBy(*within, "basket_id", page).agg(cells).filter("page IS NOT NULL")
+
+    def lies_on_page(item: Column, _: Column) -> Column:
+        return _page(item, "n_2") == F.col("page")
+
+    has_pages = F.col("n_2") > PAGE_ITEMS
+    needed = F.array_distinct(F.transform(F.map_keys("cells_1"), lambda item: _page(item, "n_2")))
+    walked = (
+        skew_join(pairs, pages.drop("page").toDF(*within, "id_1", "cells_1"), [*within, "id_1"])
+        .withColumn("page", F.explode(F.when(has_pages, needed).otherwise(F.array(F.lit(0)))))
+        .withColumn(
+            "cells_1",
+            F.when(has_pages, F.map_filter("cells_1", lies_on_page)).otherwise(F.col("cells_1")),
+        )
+    )
+    page_key = [*within, "id_2", "page"]
+    both = F.explode(F.array_intersect(F.map_keys("cells_2"), F.map_keys("cells_1")))
+    values = [F.col(f"cells_{side}")[F.col("item")].alias(f"{value}_{side}") for side in (1, 2)]
+    return (
+        skew_join(walked, pages.toDF(*page_key, "cells_2"), page_key)
+        .withColumn("item", both)
+        .select(*pairs.columns, "item", *(values if value else []))
+    )
 
-    def side(number: int) -> DataFrame:
-        names = [f"id_{number}", *[f"{name}_{number}" for name in carry]]
-        return entries.select(*within, "item", "basket_id", *carry).toDF(*within, "item", *names)
 
-    walked = skew_join(pairs, side(1), [*within, "id_1"])
-    return skew_join(walked, side(2), [*within, "id_2", "item"])
+def _page(item: Column, size: str) -> Column:
+    # Page counts are powers of two, so that the pages of two large baskets line up.
+    doublings = F.ceil(F.log2(F.greatest(F.col(size) / PAGE_ITEMS, F.lit(1))))
+    return F.pmod(F.xxhash64(item), F.pow(2, doublings).cast("long"))
+
+
+def compare_requested(
+    pairs: DataFrame, entries: DataFrame, measures: Sequence[Column], value: str | None = None
+) -> DataFrame:
+    """Add sizes and ``measures``, aggregates of ``common_items``, to any rows with two ids.
+
+    Entries need no ``n_items`` here. Only the baskets that are asked about are paged, and a pair
+    that is asked for many times is compared once. Without common items the measures are null.
+    """
+    sized = materialize(size_pairs(pairs, basket_sizes(entries)))
+    asked = sized.select(F.inline(F.array(_side(1), _side(2)))).toDF("n_items", "basket_id")
+    relevant = skew_join(entries.drop("n_items"), asked.distinct(), "basket_id")
+    shared = common_items(sized.select(*SIZED_PAIR).distinct(), relevant, value=value)
+    return skew_join(sized, shared.groupBy("id_1", "id_2").agg(*measures), ["id_1", "id_2"], "left")
 
 
 def with_frequency(entries: DataFrame) -> DataFrame:
@@ -116,13 +161,13 @@ def overlap_candidates(
             (F.lit(True) if wanted is None else wanted).alias("wanted"),
             "count",
         ),
-        most=F.coalesce(F.max("count"), F.lit(POPULAR_ABOVE)),
+        most_per_key=F.coalesce(F.max("count"), F.lit(POPULAR_ABOVE)),
     )
 
     left = offered.filter("wanted").drop("wanted", "count").toDF(*item, "id_1", "n_1", "held_1")
     right = offered.drop("count").toDF(*item, "id_2", "n_2", "held_2", "wanted")
     return smaller_first(
-        tiled_join(left, right, item, seen["most"])
+        tiled_join(left, right, item, **seen)
         .filter((F.col("id_1") < F.col("id_2")) | ~F.col("wanted"))
         .groupBy(*within, *SIZED_PAIR)
         .agg((F.count("*") + F.max(F.least("held_1", "held_2"))).alias("at_most"))
@@ -147,7 +192,7 @@ def jaccard_candidates(entries: DataFrame, threshold: float) -> DataFrame:
         number_in_slices(entries, "basket_id", slice_key, [popular_first, "item"], "rest")
         .filter(F.col("rest") >= threshold * _SLACK * F.col("n_items"))
         .select("item", "basket_id", "n_items", "rest", "frequency"),
-        most=F.coalesce(F.max("frequency"), F.lit(0)),
+        most_per_key=F.coalesce(F.max("frequency"), F.lit(0)),
     )
 
     larger = offered.drop("frequency").toDF("item", "id_2", "n_2", "rest_2")
@@ -155,7 +200,7 @@ def jaccard_candidates(entries: DataFrame, threshold: float) -> DataFrame:
         F.col("rest_1") >= 2 * share * F.col("n_1")
     )
     return (
-        tiled_join(smaller, larger, "item", seen["most"])
+        tiled_join(smaller, larger, "item", **seen)
         .filter(_side(1) < _side(2))
         .filter(F.least("rest_1", "rest_2") >= share * (F.col("n_1") + F.col("n_2")))
         .select(*SIZED_PAIR)

@@ -6,10 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlode.operators import overlap
-from starlode.operators.baskets import basket_sizes
 from starlode.operators.matches import Copies, Matches
 from starlode.plans.lineage import materialize
-from starlode.plans.skew import skew_join
 
 SIMILAR_FROM = 0.5
 
@@ -20,10 +18,8 @@ def jaccard_similarity(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     ``id_1`` and ``id_2`` may come back swapped. An unknown basket is empty, and two empty
     baskets have a null similarity. A pair that is asked for many times is compared once.
     """
-    entries = materialize(entries)
-    sized = overlap.size_pairs(pairs, basket_sizes(entries))
-    shared = _count_shared(sized.select("id_1", "id_2").distinct(), entries)
-    return _with_similarity(skew_join(sized, shared, ["id_1", "id_2"], "left").fillna(0, "n_shared"))
+    compared = overlap.compare_requested(pairs, materialize(entries), [_n_shared()])
+    return _with_similarity(compared.fillna(0, "n_shared"))
 
 
 def similar_baskets(entries: DataFrame, threshold: float = SIMILAR_FROM) -> Matches:
@@ -53,7 +49,8 @@ def check_threshold(threshold: float) -> None:
 def verify(copies: Copies, entries: DataFrame, candidates: DataFrame, keep: Column) -> Matches:
     """Measure the candidates, and each group of copies against itself, and keep the matches."""
     pairs = candidates.unionByName(copies.own_pairs(F.col("n_copies") > 1))
-    return Matches(copies, materialize(_with_similarity(_count_shared(pairs, entries)).filter(keep)))
+    counted = overlap.common_items(pairs, entries).groupBy(*pairs.columns).agg(_n_shared())
+    return Matches(copies, materialize(_with_similarity(counted).filter(keep)))
 
 
 def _condense(entries: DataFrame) -> tuple[Copies, DataFrame]:
@@ -64,9 +61,8 @@ def _condense(entries: DataFrame) -> tuple[Copies, DataFrame]:
     return copies, copies.condense(counted.filter(is_shared))
 
 
-def _count_shared(pairs: DataFrame, entries: DataFrame) -> DataFrame:
-    shared = overlap.common_items(pairs, entries)
-    return shared.groupBy(*pairs.columns).agg(F.count("*").alias("n_shared"))
+def _n_shared() -> Column:
+    return F.count("*").alias("n_shared")
 
 
 def _with_similarity(pairs: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Items are grouped by direction into cones and, within a cone, by length into pages. A page's
 angle and longest vector bound the scores on it (Ram and Gray, KDD 2012). Each query first scores
-one promising page, and then only the pages whose bound beats its ``k``-th score so far. The
+two promising pages, and then only the pages whose bound beats its ``k``-th score so far. The
 result is exact, except that scores equal to about nine digits may stand in for each other.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starlode.functions import kernels
 from starlode.functions.vectors import dot, unit
 from starlode.plans.branches import run_all
-from starlode.plans.lineage import materialize
+from starlode.plans.lineage import materialize, measure
 from starlode.plans.ranking import number_rows, top_per_group
 from starlode.plans.skew import TILE_KEYS, fan_out, skew_join, tile
 
@@ -27,62 +27,77 @@ MIN_PAGE_SIZE = 256
 MAX_CONES = 50_000
 
 # A page that more queries than this want is scored by several tasks.
-QUERIES_PER_TASK = 50_000
+QUERIES_PER_TASK = 20_000
 
+_SCORES = "query_id string, item_id string, score double"
 
-def top_dot_products(queries: DataFrame, items: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
+
+def top_dot_products(
+    queries: DataFrame, items: DataFrame, excluded: DataFrame, k: int
+) -> DataFrame:
     """The best ``k`` items per query: ``query_id``, ``item_id``, ``score`` and ``place``.
 
-    ``queries`` has ``query_id`` and ``vector``, ``items`` has ``item_id`` and ``vector``, and
-    both are read several times. ``excluded`` lists pairs of ids that must not appear.
+    ``queries`` has ``query_id`` and ``vector``. ``items`` has ``item_id`` and ``vector`` and is
+    read several times. ``excluded`` lists pairs of ids that must not appear.
     """
-    spark = queries.sparkSession
-    schema = "query_id string, item_id string, score double"
-    order = [F.desc("score"), "item_id"]
     n_items = items.count()
-    if not n_items:
-        return top_per_group(spark.createDataFrame([], schema), ["query_id"], order, k)
-    page_size = max(MIN_PAGE_SIZE, math.isqrt(n_items), math.ceil(n_items / MAX_CONES))
-    cones = _choose_cones(items, math.ceil(n_items / page_size))
-    shelved = _shelve(items, cones, page_size)
-
-    def route_first() -> tuple[kernels.Pages, DataFrame]:
-        pages = kernels.Pages(_summarise(shelved).toArrow(), cones, k)
-        page = F.arrow_udf(pages.most_promising, "long")("vector")
-        return pages, materialize(queries.withColumn("page", page))
+    if n_items:
+        scores = _search(queries, items, n_items, excluded, k)
+    else:
+        scores = queries.sparkSession.createDataFrame([], _SCORES)
+    return top_per_group(scores, ["query_id"], [F.desc("score"), "item_id"], k)
 
-    def list_skipped() -> DataFrame:
-        located = skew_join(excluded, shelved.select("item_id", "page", "slot"), "item_id")
-        return materialize(located.groupBy("query_id", "page").agg(F.collect_set("slot").alias("skipped")))
 
-    (pages, first_visits), skipped = run_all(spark, route_first, list_skipped)
+def _search(
+    queries: DataFrame, items: DataFrame, n_items: int, excluded: DataFrame, k: int
+) -> DataFrame:
+    """Each query's best ``k`` scores on every page that it has to visit."""
+    page_size = max(MIN_PAGE_SIZE, math.isqrt(n_items), math.ceil(n_items / MAX_CONES))
+    cones = _choose_cones(items, math.ceil(n_items / page_size), page_size)
+    shelved = _shelve(items, cones, page_size)
+    pages = kernels.Pages(_summarise(shelved).toArrow(), cones, k)
+
+    promising = F.array_distinct(F.arrow_udf(pages.most_promising, "array<long>")("vector"))
+    located = skew_join(excluded, shelved.select("item_id", "page", "slot"), "item_id")
+    slots = F.collect_set("slot").alias("skipped")
+    (routed, seen), skipped = run_all(
+        queries.sparkSession,
+        lambda: measure(queries.withColumn("pages", promising)),
+        lambda: materialize(located.groupBy("query_id", "page").agg(slots)),
+    )
 
-    def score(visits: DataFrame) -> DataFrame:
-        contents = shelved.select("page", "item_id", "slot", "vector")
-        visits, contents = tile(visits, contents, "page", QUERIES_PER_TASK, page_size)
+    def score(routes: DataFrame) -> DataFrame:
+        visits = routes.select("query_id", "vector", "floor", F.explode("pages").alias("page"))
+        contents, key = shelved.select("page", "item_id", "slot", "vector"), ["page"]
+        if seen["rows"] > QUERIES_PER_TASK:
+            visits, contents = tile(visits, contents, key, QUERIES_PER_TASK, page_size)
+            key += TILE_KEYS
         visits = visits.join(skipped, ["query_id", "page"], "left")
-        key = ["page", *TILE_KEYS]
-        left, right = (fan_out(side, *key).groupBy(*key) for side in (visits, contents))
-        return left.cogroup(right).applyInArrow(kernels.PageScorer(k).best, schema)
+        left, right = (fan_out(side, key).groupBy(*key) for side in (visits, contents))
+        return left.cogroup(right).applyInArrow(
+            lambda asking, page: kernels.best_on_page(asking, page, k), _SCORES
+        )
 
-    first_scores = materialize(score(first_visits.withColumn("floor", F.lit(-math.inf))))
+    first_scores = materialize(score(routed.withColumn("floor", F.lit(-math.inf))))
     floors = first_scores.groupBy("query_id").agg(
-        F.when(F.count("*") == k, F.min("score")).alias("floor")
+        F.get(F.sort_array(F.collect_list("score"), asc=False), k - 1).alias("floor")
     )
-    open_pages = F.arrow_udf(pages.able_to_beat, "array<long>")("vector", "floor")
-    further_visits = materialize(
-        first_visits.join(floors, "query_id", "left")
+    able_to_beat = F.arrow_udf(pages.able_to_beat, "array<long>")("vector", "floor")
+    rerouted = (
+        routed.join(floors, "query_id", "left")
         .fillna(-math.inf, "floor")
-        .withColumn("page", F.array_remove(open_pages, F.col("page")))
-    ).withColumn("page", F.explode("page"))
-    return top_per_group(first_scores.unionByName(score(further_visits)), ["query_id"], order, k)
+        .withColumn("pages", F.array_except(able_to_beat, "pages"))
+    )
+    return first_scores.unionByName(score(materialize(rerouted)))
 
 
-def _choose_cones(items: DataFrame, n_cones: int) -> kernels.Cones:
+def _choose_cones(items: DataFrame, n_cones: int, n_long: int) -> kernels.Cones:
     """Take the directions of pseudo-random items as axes, so that cones follow the density."""
-    is_zero = dot("vector", "vector") == 0
-    drawn = items.orderBy(is_zero, F.xxhash64("item_id")).limit(n_cones).select(unit("vector"))
-    return kernels.Cones(np.array([axis for (axis,) in drawn.collect()]))
+    length = F.sqrt(dot("vector", "vector"))
+    drawn = items.orderBy(length == 0, F.xxhash64("item_id")).limit(n_cones).select(unit("vector"))
+    longest = items.orderBy(length.desc()).limit(n_long).agg(F.min(length))
+    axes, (long_above,) = run_all(items.sparkSession, drawn.collect, longest.first)
+    return kernels.Cones(np.array(axes)[:, 0], long_above * (1 + kernels.TIE_MARGIN))
 
 
 def _shelve(items: DataFrame, cones: kernels.Cones, page_size: int) -> DataFrame:

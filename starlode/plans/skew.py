@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 
 from starlode.plans.lineage import measure
 
+# Input rows that are worth a task of their own in a step that multiplies them.
+FAN_OUT_ROWS = 8_000
+
 TILE_ROWS = 1_000
 TILE_KEYS = ("_tile_row", "_tile_column")
 
@@ -28,17 +32,24 @@ def skew_join(
     keys gives the join a partitioning of its own. Small inputs are still broadcast as usual.
     """
     keys = _names(on)
-    route = F.xxhash64(*[F.col(key).cast("string") for key in keys]).alias("_route")
+    types, lookup_types = dict(rows.dtypes), dict(lookup.dtypes)
+    if any(types[key] != lookup_types[key] for key in keys):
+        raise TypeError(f"{keys} must have the same types on both sides, or their hashes differ")
+    route = F.xxhash64(*keys).alias("_route")
     joined = rows.select("*", route).join(lookup.select("*", route), ["_route", *keys], how)
     return joined.drop("_route")
 
 
-def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread rows over all shuffle partitions ahead of a step that multiplies them.
+def fan_out(table: DataFrame, keys: Sequence[str], rows: int | None = None) -> DataFrame:
+    """Spread a table over the shuffle partitions ahead of a step that multiplies its rows.
 
-    Adaptive execution sizes tasks by their input, so it would give such a step too few.
+    Adaptive execution sizes tasks by their input, so it would give such a step too few. If the
+    number of ``rows`` is known and small, only some of the partitions are used.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    n_tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if rows is not None:
+        n_tasks = max(1, min(n_tasks, math.ceil(rows / FAN_OUT_ROWS)))
+    return table.repartition(n_tasks, *keys)
 
 
 def tile(
@@ -76,16 +87,21 @@ def tile(
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, on: str | Sequence[str], most_per_key: int | None = None
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    rows: int | None = None,
+    most_per_key: int | None = None,
 ) -> DataFrame:
     """An inner join for keys that repeat on both sides.
 
     The output of such a key grows with the product of its counts while its input stays small,
     so adaptive execution does not see the skew. Here the key's tiles go to different tasks.
-    ``most_per_key``, a known bound on a key's rows on either side, can save counting them.
+    Known bounds on either side's ``rows``, in all and per key, can save counting them.
     """
     keys = _names(on)
     if most_per_key is None or most_per_key > TILE_ROWS:
         left, right = tile(left, right, keys, TILE_ROWS, TILE_ROWS)
-        keys += TILE_KEYS
-    return fan_out(left, *keys).join(fan_out(right, *keys).hint("merge"), keys).drop(*TILE_KEYS)
+        keys, rows = [*keys, *TILE_KEYS], None
+    left, right = (fan_out(side, keys, rows) for side in (left, right))
+    return left.join(right.hint("merge"), keys).drop(*TILE_KEYS)

@@ -11,6 +11,11 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Join by hashing instead of sorting where every partition of one side is seen to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The jobs run many small plans, often the same ones pass after pass.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows plan building severalfold.
@@ -23,6 +28,17 @@ DEFAULT_SETTINGS = {
 }
 
 
+def local_settings(cores: int, memory: str) -> dict[str, str]:
+    """Settings for modest data on one machine, where fixed costs per task dominate."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.artifact.isolation.enabled": "false",
+    }
+
+
 def get_session(
     app_name: str = "starlode", settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -56,9 +56,16 @@ def open_tables(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
-    """Assert that a result has the columns and rows of a statement over the folder's tables."""
+def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> int:
+    """Assert that a result has a statement's columns and rows, and return how many rows."""
     with open_tables(folder) as connection:
-        expected = connection.sql(statement)
-        assert result.columns == expected.columns
-        assert_rows(result, expected.fetchall())
+        relation = connection.sql(statement)
+        assert result.columns == relation.columns
+        expected = relation.fetchall()
+    assert_rows(result, expected)
+    return len(expected)
+
+
+def read_parts(folder: Path) -> str:
+    """The text of a folder's part files, joined in order."""
+    return "".join(part.read_text() for part in sorted(folder.glob("part-*")))
