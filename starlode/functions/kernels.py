@@ -89,7 +89,7 @@ class Pages:
         self.is_sparse = summary["n_items"].to_numpy() <= 2 * k
 
     def most_promising(self, vectors: pa.Array) -> pa.Array:
-        """For each query the pages of the longest vectors and a well-filled one in its direction."""
+        """For each query the page of the longest vectors and a well-filled one that it faces."""
         queries = as_matrix(vectors)
         tips = self.axes * self.longest[:, None]
         choices = [

@@ -95,7 +95,9 @@ def report_similar_businesses(
         matches = SEARCH_METHODS[method](business_baskets(interactions.accepted), threshold)
         columns = ["business_id_1", "business_id_2", "similarity"]
         pairs = materialize(matches.pairs().select("id_1", "id_2", "similarity").toDF(*columns))
-        write_csv(pairs, output.path("pairs"), columns, columns[:2], spaced_header=True, quoted=False)
+        write_csv(
+            pairs, output.path("pairs"), columns, columns[:2], spaced_header=True, quoted=False
+        )
         return pairs
 
     return output.write(produce, interactions=interactions)

@@ -49,7 +49,8 @@ def store_nearest_businesses(
     output = JobOutput(ratings.sparkSession, output_path)
     model = fit_als(ratings, settings).save(output.path("factors"))
     own = model.vectors("business").toDF("business_id", "factors")
-    return save_table(model.nearest_businesses(k).join(own, "business_id"), output.path("neighbours"))
+    nearest = model.nearest_businesses(k).join(own, "business_id")
+    return save_table(nearest, output.path("neighbours"))
 
 
 def add_new_users(

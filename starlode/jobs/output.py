@@ -30,6 +30,7 @@ class JobOutput:
     def write(self, produce: Callable[[], Result], **inputs: ParsedLines) -> Result:
         """Run ``produce`` and meanwhile set each named input's rejected lines aside."""
         quarantines = [
-            partial(lines.quarantine, self.path(f"rejected/{name}")) for name, lines in inputs.items()
+            partial(lines.quarantine, self.path(f"rejected/{name}"))
+            for name, lines in inputs.items()
         ]
         return run_all(self._spark, produce, *quarantines)[0]

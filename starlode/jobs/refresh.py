@@ -44,7 +44,8 @@ def refresh_frequent_sets(
                 .when(before < F.col("support"), "grown")
                 .otherwise("same")
             )
-            batch.replace("itemsets", sets.select("items", "support", before, status.alias("status")))
+            report = sets.select("items", "support", before, status.alias("status"))
+            batch.replace("itemsets", report)
     return store.snapshot("itemsets", number)
 
 
@@ -122,41 +123,42 @@ def _similar_pairs(entries: DataFrame, threshold: float) -> DataFrame:
 def _merge_pairs(
     stored: DataFrame, earlier: DataFrame, fresh: DataFrame, threshold: float
 ) -> DataFrame:
-    """Search among the changed businesses and those that could be similar to one of them.
+    """Search the region that the fresh entries can affect, and complete both similarities.
 
-    These share a user with a changed business and are not too small for it. A stored pair that
-    the search does not find again is measured anew if it has a changed side, and kept otherwise.
+    A stored pair that the search does not find again is measured anew if it has a changed side,
+    and kept otherwise. A pair found for the first time is measured in the earlier entries.
     """
-    present = materialize(with_sizes(earlier.unionByName(fresh)))
-    smallest_changed = (
-        _having(present, fresh, "basket_id").groupBy("item").agg(F.min("n_items").alias("smallest"))
-    )
-    in_reach = skew_join(present, smallest_changed, "item").filter(
-        F.col("n_items") / F.col("smallest") >= threshold
-    )
-    region = materialize(_having(present, in_reach, "basket_id").drop("n_items"))
-
-    merged = _similar_pairs(region, threshold).join(
-        stored.withColumnRenamed("similarity", "similarity_before"), _BUSINESS_PAIR, "full"
-    )
+    present = earlier.unionByName(fresh)
+    found = _similar_pairs(_within_reach(present, fresh, threshold), threshold)
+    merged = found.join(stored.toDF(*_BUSINESS_PAIR, "similarity_before"), _BUSINESS_PAIR, "full")
     changed = fresh.select("basket_id", F.lit(True)).distinct()
     for side in _BUSINESS_PAIR:
         merged = skew_join(merged, changed.toDF(side, f"{side}_changed"), side, "left")
     is_untouched = F.coalesce(*[f"{side}_changed" for side in _BUSINESS_PAIR]).isNull()
-    now = F.coalesce("similarity", F.when(is_untouched, F.col("similarity_before")))
-    merged = materialize(merged.select(*_BUSINESS_PAIR, "similarity_before", now.alias("similarity")))
-
-    def fill(column: str, entries: DataFrame) -> DataFrame:
-        (known,) = {"similarity", "similarity_before"} - {column}
-        gaps = merged.filter(F.col(column).isNull()).select(*_BUSINESS_PAIR, known, *_BUSINESS_PAIR)
-        measured = jaccard_similarity(gaps.toDF(*_BUSINESS_PAIR, "known", "id_1", "id_2"), entries)
-        return measured.select(*_BUSINESS_PAIR, "known", "similarity").toDF(
-            *_BUSINESS_PAIR, known, column
-        )
-
-    filled = run_all(
+    before = F.col("similarity_before")
+    now = F.coalesce("similarity", F.when(is_untouched, before)).alias("similarity")
+    merged = materialize(merged.select(*_BUSINESS_PAIR, before, now))
+
+    completed = run_all(
         stored.sparkSession,
-        lambda: fill("similarity_before", earlier),
-        lambda: fill("similarity", present),
+        lambda: _measure_gaps(merged, "similarity_before", earlier),
+        lambda: _measure_gaps(merged, "similarity", present),
     )
-    return union_all([merged.dropna(), *filled])
+    return union_all([merged.dropna(), *completed])
+
+
+def _within_reach(present: DataFrame, fresh: DataFrame, threshold: float) -> DataFrame:
+    """The baskets that share an item with a changed basket and are not too small to resemble it."""
+    sized = materialize(with_sizes(present))
+    changed = _having(sized, fresh, "basket_id")
+    smallest = changed.groupBy("item").agg(F.min("n_items").alias("smallest"))
+    close = skew_join(sized, smallest, "item").filter(F.expr("n_items / smallest") >= threshold)
+    return materialize(_having(present, close, "basket_id"))
+
+
+def _measure_gaps(pairs: DataFrame, column: str, entries: DataFrame) -> DataFrame:
+    """The pairs that lack a value in ``column``, with their similarity in ``entries`` there."""
+    whole_row = F.struct(*pairs.drop(column).columns)
+    gaps = pairs.filter(F.isnull(column)).select(whole_row, *_BUSINESS_PAIR)
+    measured = jaccard_similarity(gaps.toDF("known", "id_1", "id_2"), entries)
+    return measured.select("known.*", F.col("similarity").alias(column))

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlode.jobs.output import JobOutput
-from starlode.operators.profile import review_profile
+from starlode.operators.profile import review_profile, with_text_length
 from starlode.operators.states import avg_stars_by_state, rank_states
 from starlode.plans.branches import run_all
 from starlode.plans.lineage import materialize
 from starlode.sources import json_lines
 from starlode.sources.json_lines import read_json_lines
+from starlode.sources.lines import read_lines
 from starlode.sources.reports import write_csv, write_json
 
 
@@ -21,7 +22,7 @@ def report_profile(spark: SparkSession, input_path: str, output_path: str) -> Da
     The returned row also has ``n_rejected``, the number of lines that were set aside.
     """
     output = JobOutput(spark, output_path)
-    reviews = read_json_lines(spark, input_path, json_lines.REVIEW_FIELDS)
+    reviews = read_lines(spark, input_path, _parse_without_text)
 
     def produce() -> DataFrame:
         profile = materialize(review_profile(reviews.accepted))
@@ -31,6 +32,11 @@ def report_profile(spark: SparkSession, input_path: str, output_path: str) -> Da
     return output.write(produce, reviews=reviews)
 
 
+def _parse_without_text(lines: DataFrame) -> DataFrame:
+    """Texts are most of the input, so only their lengths are carried past the first scan."""
+    return with_text_length(json_lines.parse_json(lines, json_lines.REVIEW_FIELDS))
+
+
 def report_state_stars(
     spark: SparkSession, review_path: str, business_path: str, output_path: str
 ) -> DataFrame:

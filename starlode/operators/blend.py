@@ -66,7 +66,7 @@ def fit_weights(predictions: DataFrame) -> Weights:
 def predict_blend(
     ratings: DataFrame, requests: DataFrame, settings: FactorSettings = TUNED
 ) -> DataFrame:
-    """Add the parts' predictions from all ratings, their ``<part>_weight`` and the mixed ``stars``."""
+    """Add each part's prediction from all ratings, its ``<part>_weight``, and mixed ``stars``."""
     weights, parts = run_all(
         ratings.sparkSession,
         lambda: fit_weights(predict_parts(*hold_out_latest(ratings), settings)),

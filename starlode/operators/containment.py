@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlode.functions.sets import set_digest
+from starlode.operators.baskets import count_baskets
 from starlode.plans.branches import union_all
-from starlode.plans.lineage import materialize
-from starlode.plans.skew import skew_join
+from starlode.plans.lineage import measure
+from starlode.plans.skew import fan_out, skew_join
 
 
 def baskets_containing(entries: DataFrame, itemsets: DataFrame) -> DataFrame:
@@ -17,7 +20,8 @@ def baskets_containing(entries: DataFrame, itemsets: DataFrame) -> DataFrame:
     Rows have ``basket_id`` and the set's ``digest`` (see ``set_digest``). ``entries`` is read
     several times.
     """
-    return _holders(entries, _rarest_first(entries, itemsets))
+    sets, seen = _rarest_first(entries, itemsets)
+    return _holders(entries, sets.filter("size > 0"), seen["rows"])
 
 
 def count_itemset_support(entries: DataFrame, itemsets: DataFrame) -> DataFrame:
@@ -26,49 +30,45 @@ def count_itemset_support(entries: DataFrame, itemsets: DataFrame) -> DataFrame:
     Every basket contains the empty set. Equal sets are counted once, and single items need no
     join at all. Both inputs are read several times.
     """
-    sets = _rarest_first(entries, itemsets)
-    is_single = F.size("members") == 1
-    supports = union_all(
-        [
-            entries.agg(F.count_distinct("basket_id").alias("support")).withColumn(
-                "digest", set_digest(F.array().cast("array<string>"))
-            ),
-            sets.filter(is_single).select("digest", F.col("rarest_count").alias("support")),
-            _holders(entries, sets.filter(~is_single))
-            .groupBy("digest")
-            .agg(F.count("*").alias("support")),
-        ]
-    )
+    sets, seen = _rarest_first(entries, itemsets)
+    holders = _holders(entries, sets.filter("size > 1"), seen["rows"])
+    supports = [
+        holders.groupBy("digest").agg(F.count("*").alias("support")),
+        sets.filter("size = 1").select("digest", F.col("rarest_count").alias("support")),
+    ]
+    if seen["has_empty_set"]:
+        everyone = F.lit(count_baskets(entries)).alias("support")
+        supports.append(sets.filter("size = 0").select("digest", everyone))
     asked = itemsets.withColumn("digest", set_digest("items"))
-    return skew_join(asked, supports, "digest", "left").drop("digest").fillna(0, "support")
+    answered = skew_join(asked, union_all(supports), "digest", "left")
+    return answered.drop("digest").fillna(0, "support")
 
 
-def _rarest_first(entries: DataFrame, itemsets: DataFrame) -> DataFrame:
+def _rarest_first(entries: DataFrame, itemsets: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
     """The distinct sets whose items all occur, with ``members`` ordered from rare to popular."""
-    members = (
-        itemsets.select(set_digest("items").alias("digest"), F.size("items").alias("size"), "items")
-        .select("digest", "size", F.explode("items").alias("item"))
-        .distinct()
-    )
-    return materialize(
-        skew_join(members, entries.groupBy("item").count(), "item")
+    keyed = itemsets.withColumns({"digest": set_digest("items"), "size": F.size("items")})
+    members = keyed.select("digest", "size", F.explode_outer("items").alias("item"))
+    counted = F.when(F.col("count").isNotNull(), F.struct("count", "item"))
+    return measure(
+        skew_join(members, entries.groupBy("item").count(), "item", "left")
         .groupBy("digest", "size")
         .agg(
-            F.sort_array(F.collect_list(F.struct("count", "item")))["item"].alias("members"),
+            F.sort_array(F.collect_set(counted))["item"].alias("members"),
             F.min("count").alias("rarest_count"),
         )
-        .filter(F.size("members") == F.col("size"))
+        .filter(F.size("members") == F.col("size")),
+        has_empty_set=F.bool_or(F.col("size") == 0),
     )
 
 
-def _holders(entries: DataFrame, sets: DataFrame) -> DataFrame:
+def _holders(entries: DataFrame, sets: DataFrame, n_sets: int) -> DataFrame:
     """Start from the baskets of each set's rarest member and look the other members up there.
 
     A popular business that appears in many sets is thus only ever looked up, never listed.
     """
     entries = entries.select("basket_id", "item")
     n_checks = F.greatest(F.col("size") - 1, F.lit(1))
-    starts = sets.select(
+    starts = fan_out(sets, ["digest"], n_sets).select(
         "digest",
         F.col("members")[0].alias("item"),
         n_checks.alias("n_checks"),

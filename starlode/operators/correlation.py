@@ -21,8 +21,11 @@ RANKING_DECIMALS = 9
 
 
 def rating_entries(ratings: DataFrame) -> DataFrame:
-    """The rating matrix, materialized as entries of users' baskets with their ``stars``."""
-    return materialize(latest_ratings(ratings).toDF("basket_id", "item", "stars"))
+    """The rating matrix as entries of users' baskets with their ``stars``.
+
+    The searches below read entries several times, so callers materialize them.
+    """
+    return latest_ratings(ratings).toDF("basket_id", "item", "stars")
 
 
 def pearson_for_pairs(entries: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -98,7 +98,7 @@ class FactorModel:
         return best.selectExpr("query_id AS user_id", "place", "item_id AS business_id", "score")
 
     def nearest_businesses(self, k: int = 5) -> DataFrame:
-        """For each business the ``k`` others whose factors have the highest ``cosine`` to its own."""
+        """For each business the ``k`` others with the highest ``cosine`` of their factors."""
         directions = self.vectors("business").select("business_id", unit("business_factors"))
         best = top_dot_products(
             directions.toDF("query_id", "vector"),
@@ -111,7 +111,7 @@ class FactorModel:
         )
 
     def fold_in(self, ratings: DataFrame, settings: FactorSettings = STANDARD) -> DataFrame:
-        """Factor rows for the unknown users in ``ratings``, fitted to the fixed business factors."""
+        """Factor rows for the unknown users in ``ratings``, with the business factors fixed."""
         unknown = skew_join(ratings, self.vectors("user"), "user_id", "anti")
         fitted = _least_squares(unknown, "user", self.vectors("business"), settings)
         return fitted.withColumn("kind", F.lit(NEW_USER))

@@ -44,8 +44,9 @@ def _merge_targets(edges: DataFrame, draw: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(draw), end).alias("hash"), F.col(end).alias("holder"))
         for end in ("id_1", "id_2")
     ]
+    each_end = F.explode(F.array("id_1", "id_2")).alias("id")
     return (
-        edges.select(F.explode(F.array("id_1", "id_2")).alias("id"), F.least(*tickets).alias("best"))
+        edges.select(each_end, F.least(*tickets).alias("best"))
         .groupBy("id")
         .agg(F.min("best")["holder"].alias("target"))
     )

@@ -27,7 +27,8 @@ def id_dictionaries(rows: DataFrame) -> Dictionaries:
 
 def encode_ids(rows: DataFrame, dictionaries: Dictionaries) -> DataFrame:
     """Replace each ``<kind>_id`` by ``<kind>_idx``, which is null for an unknown id."""
-    return _translate(rows, dictionaries, "id", "idx").drop(*[f"{kind}_id" for kind in dictionaries])
+    encoded = _translate(rows, dictionaries, "id", "idx")
+    return encoded.drop(*[f"{kind}_id" for kind in dictionaries])
 
 
 def decode_ids(rows: DataFrame, dictionaries: Dictionaries) -> DataFrame:

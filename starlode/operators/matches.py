@@ -128,7 +128,8 @@ class Matches:
         eligible = members
         if self.copies.largest > k + 1:
             eligible = top_per_group(members, ["group_id"], ["id"], k + 1).drop("place")
-        offers = skew_join(self.directed(), eligible.toDF("other_group", "neighbour_id"), "other_group")
+        neighbours = eligible.toDF("other_group", "neighbour_id")
+        offers = skew_join(self.directed(), neighbours, "other_group")
         shortlists = top_per_group(offers, ["group_id"], order, k + 1).drop("place")
         others = skew_join(members, shortlists, "group_id").filter("id != neighbour_id")
         return top_per_group(others, ["id"], order, k).select(

@@ -1,4 +1,8 @@
-"""Predictions and recommendations from neighbours (Resnick et al., CSCW 1994)."""
+"""Predictions and recommendations from neighbours (Resnick et al., CSCW 1994).
+
+Each neighbour who knows the item in question casts a *vote*: a ``value`` that counts with the
+neighbour's ``weight``. A *tally* sums the votes on one question.
+"""
 
 from __future__ import annotations
 
@@ -11,18 +15,15 @@ from starlode.functions.stars import clamp
 from starlode.operators import correlation
 from starlode.operators.baskets import PAIR, basket_sizes
 from starlode.operators.matches import Matches
-from starlode.operators.ratings import (
-    MEAN_DEFAULT,
-    MODEL_DEFAULT,
-    flag_cold_requests,
-    user_means,
-)
+from starlode.operators.ratings import MEAN_DEFAULT, MODEL_DEFAULT, flag_cold_requests, user_means
 from starlode.operators.similarity import SIMILAR_FROM, similar_baskets
 from starlode.plans.branches import run_all
 from starlode.plans.lineage import materialize
 from starlode.plans.ranking import top_per_group
 from starlode.plans.skew import skew_join
 
+_QUESTION = ["group_id", "item"]
+
 
 def predict_user_cf(
     ratings: DataFrame, requests: DataFrame, min_weight: float = 0.0, default: float = MODEL_DEFAULT
@@ -42,11 +43,6 @@ def predict_business_cf(
     return _swap(predict_user_cf(_swap(ratings), _swap(requests), min_weight, default))
 
 
-def _swap(rows: DataFrame) -> DataFrame:
-    opposite = dict(zip(PAIR, reversed(PAIR)))
-    return rows.toDF(*[opposite.get(name, name) for name in rows.columns])
-
-
 def predict_at_thresholds(
     ratings: DataFrame,
     requests: DataFrame,
@@ -59,30 +55,27 @@ def predict_at_thresholds(
     Weights are rounded to ``decimals`` for the comparison, so that a weight of exactly one half
     is not above one half by rounding error.
     """
-    spark = ratings.sparkSession
-    entries = correlation.rating_entries(ratings)
-    is_neighbour = F.round("weight", decimals) > F.col("min_weight")
-    matches = correlation.correlated_users(entries, wanted=requests).where(
-        (F.col("weight") != 0) & (F.col("weight") >= min(thresholds))
-    )
-    asked, votes = run_all(
-        spark,
-        lambda: _with_groups(flag_cold_requests(ratings, requests), "user_id", matches),
-        lambda: _group_votes(_deviations(ratings, entries), matches),
+    entries = materialize(correlation.rating_entries(ratings))
+    matches, deviations, flagged = run_all(
+        ratings.sparkSession,
+        lambda: correlation.correlated_users(entries, wanted=requests),
+        lambda: materialize(_deviations(ratings, entries)),
+        lambda: materialize(flag_cold_requests(ratings, requests)),
     )
+    matches = matches.where((F.col("weight") != 0) & (F.col("weight") >= min(thresholds)))
+    asked = _as_questions(flagged, "user_id", "business_id", matches)
 
     threshold = F.explode(F.lit([float(value) for value in thresholds]))
-    key = ["group_id", "item", "min_weight"]
-    asked = asked.withColumn("item", F.col("business_id"))
+    key = [*_QUESTION, "min_weight"]
     tallies = (
-        _poll(asked, matches, "weight", votes)
+        _poll(asked, matches, "weight", deviations)
         .withColumn("min_weight", threshold)
-        .filter(is_neighbour)
+        .filter(F.round("weight", decimals) > F.col("min_weight"))
         .groupBy(*key)
         .agg(*_tally())
     )
-    shift = F.when(F.col("weight_sum") > 0, F.col("value_sum") / F.col("weight_sum")).otherwise(0)
-    stars = F.when(F.col("is_cold"), default).otherwise(clamp(F.col("mean_stars") + shift))
+    estimate = F.col("mean_stars") + F.zeroifnull(_average())
+    stars = F.when(F.col("is_cold"), default).otherwise(clamp(estimate))
     return (
         skew_join(asked.withColumn("min_weight", threshold), tallies, key, "left")
         .fillna(0, "n_neighbours")
@@ -100,128 +93,121 @@ def predict_from_similar_businesses(
 
     They are weighted by Jaccard similarity. Without any, the user's mean is the prediction.
     """
-    entries = correlation.rating_entries(_swap(ratings))
-    matches = similar_baskets(entries.drop("stars"), threshold)
-    asked, votes = run_all(
+    entries = materialize(correlation.rating_entries(_swap(ratings)))
+    matches, flagged = run_all(
         ratings.sparkSession,
-        lambda: _with_groups(flag_cold_requests(ratings, requests), "business_id", matches),
-        lambda: _group_votes(entries.withColumnRenamed("stars", "value"), matches),
+        lambda: similar_baskets(entries.drop("stars"), threshold),
+        lambda: materialize(flag_cold_requests(ratings, requests)),
     )
-    asked = asked.withColumn("item", F.col("user_id"))
-
-    is_own_group = F.col("group_id") == F.col("other_group")
+    asked = _as_questions(flagged, "business_id", "user_id", matches)
+    own_weight = F.when(F.col("group_id") == F.col("other_group"), F.col("weight"))
     tallies = (
-        _poll(asked, matches, "similarity", votes)
-        .groupBy("group_id", "item")
-        .agg(*_tally(), F.max(F.when(is_own_group, F.col("weight"))).alias("own_weight"))
-    )
-    # The tally of a group of copies includes the requested business itself, if the user rated it.
-    own_votes = entries.toDF("business_id", "user_id", "own_stars")
-    answered = skew_join(skew_join(asked, tallies, ["group_id", "item"], "left"), own_votes, PAIR, "left")
-    own_value = F.col("own_weight") * F.col("own_stars")
-    n_own = own_value.isNotNull().cast("int")
-    n_others = F.zeroifnull("n_neighbours") - n_own
-    average = (F.col("value_sum") - F.zeroifnull(own_value)) / (
-        F.col("weight_sum") - n_own * F.zeroifnull("own_weight")
+        _poll(asked, matches, "similarity", entries.withColumnRenamed("stars", "value"))
+        .groupBy(*_QUESTION)
+        .agg(*_tally(), F.max(own_weight).alias("own_weight"))
     )
-    estimate = F.when(n_others > 0, average).otherwise(F.col("mean_stars"))
-    stars = F.when(F.col("is_cold"), default).otherwise(clamp(estimate))
-    return answered.select(*requests.columns, n_others.alias("n_neighbours"), stars.alias("stars"))
+    tallied = skew_join(asked, tallies, _QUESTION, "left").fillna(0, "n_neighbours")
+
+    # A group of copies has voted with the requested business among them, which is taken back.
+    with_own = skew_join(tallied, entries.toDF("business_id", "user_id", "own"), PAIR, "left")
+    others = _add_vote(with_own, "own_weight", "own", times=-1)
+    stars = F.when(F.col("is_cold"), default).otherwise(clamp(F.coalesce(_average(), "mean_stars")))
+    return others.select(*requests.columns, "n_neighbours", stars.alias("stars"))
 
 
 def recommend_user_cf(
     ratings: DataFrame, k: int = 5, n_nearest: int = 10, min_shared: int = 3, min_votes: int = 2
 ) -> DataFrame:
-    """For each user the ``k`` best unrated businesses that ``min_votes`` nearest users rated.
-
-    If two votes are needed, the busiest neighbour cannot propose a business alone. That
-    neighbour's ratings are then only looked up, so a user who has rated everything is not
-    copied out to all who resemble them.
-    """
-    entries = correlation.rating_entries(ratings)
+    """For each user the ``k`` best unrated businesses that ``min_votes`` nearest users rated."""
+    entries = materialize(correlation.rating_entries(ratings))
     nearest, deviations = run_all(
         ratings.sparkSession,
         lambda: correlation.nearest_users(entries, n_nearest, min_shared),
         lambda: materialize(_deviations(ratings, entries)),
     )
-    sized = skew_join(nearest, basket_sizes(entries).toDF("neighbour_id", "n_items"), "neighbour_id")
-    busiest = F.max(F.struct("n_items", "neighbour_id", "weight")).over(Window.partitionBy("user_id"))
-    proposers = materialize(
-        sized.withColumn("busiest", F.when(F.lit(min_votes > 1), busiest))
-        .select(
-            "user_id",
-            "neighbour_id",
-            "weight",
-            F.col("busiest.neighbour_id").alias("busiest_id"),
-            F.col("busiest.weight").alias("busiest_weight"),
-        )
+    candidates = _tally_all_businesses(nearest, deviations, min_votes)
+    unrated = candidates.join(entries.toDF(*PAIR, "stars"), list(PAIR), "anti")
+    scored = skew_join(unrated, user_means(ratings), "user_id").withColumn(
+        "stars", clamp(F.col("mean_stars") + _average())
+    )
+    order = [F.round("stars", correlation.RANKING_DECIMALS).desc(), "business_id"]
+    return top_per_group(scored, ["user_id"], order, k).select(
+        "user_id", "place", "business_id", F.col("n_neighbours").cast("int"), "stars"
+    )
+
+
+def _tally_all_businesses(nearest: DataFrame, deviations: DataFrame, min_votes: int) -> DataFrame:
+    """Per user, a tally for each business that at least ``min_votes`` of their neighbours rated.
+
+    If two votes are needed, the busiest neighbour cannot propose a business alone. That
+    neighbour's ratings are then only looked up, so a user who has rated everything is not
+    copied out to all who resemble them.
+    """
+    sizes = basket_sizes(deviations).toDF("neighbour_id", "n_items")
+    neighbour = F.struct("n_items", "neighbour_id", "weight")
+    busiest = F.when(F.lit(min_votes > 1), F.max(neighbour).over(Window.partitionBy("user_id")))
+    proposers = (
+        skew_join(nearest, sizes, "neighbour_id")
+        .withColumn("busiest", busiest)
+        .selectExpr("*", "busiest.neighbour_id AS busiest_id", "busiest.weight AS busiest_weight")
         .filter(~F.col("neighbour_id").eqNullSafe(F.col("busiest_id")))
     )
+    votes = deviations.toDF("neighbour_id", "business_id", "value")
     proposals = (
-        skew_join(proposers, deviations.toDF("neighbour_id", "business_id", "value"), "neighbour_id")
-        .withColumn("n_votes", F.lit(1))
-        .groupBy(*PAIR, "busiest_id", "busiest_weight")
+        skew_join(proposers, votes.withColumn("n_votes", F.lit(1)), "neighbour_id")
+        .groupBy(*PAIR, F.col("busiest_id").alias("neighbour_id"), "busiest_weight")
         .agg(*_tally())
     )
+    with_busiest = skew_join(proposals, votes, ["neighbour_id", "business_id"], "left")
+    tallies = _add_vote(with_busiest, "busiest_weight", "value")
+    return tallies.filter(F.col("n_neighbours") >= min_votes)
 
-    last_votes = deviations.toDF("busiest_id", "business_id", "value")
-    has_last_vote = F.col("value").isNotNull().cast("int")
-    last_weight = has_last_vote * F.zeroifnull("busiest_weight")
-    shift = (F.col("value_sum") + last_weight * F.zeroifnull("value")) / (
-        F.col("weight_sum") + last_weight
-    )
-    candidates = (
-        skew_join(proposals, last_votes, ["busiest_id", "business_id"], "left")
-        .withColumn("n_neighbours", (F.col("n_neighbours") + has_last_vote).cast("int"))
-        .filter(F.col("n_neighbours") >= min_votes)
-        .join(entries.toDF(*PAIR, "stars"), list(PAIR), "anti")
-    )
-    scored = skew_join(candidates, user_means(ratings), "user_id").withColumn(
-        "stars", clamp(F.col("mean_stars") + shift)
-    )
-    order = [F.round("stars", correlation.RANKING_DECIMALS).desc(), "business_id"]
-    best = top_per_group(scored, ["user_id"], order, k)
-    return best.select("user_id", "place", "business_id", "n_neighbours", "stars")
+
+def _swap(rows: DataFrame) -> DataFrame:
+    opposite = dict(zip(PAIR, reversed(PAIR)))
+    return rows.toDF(*[opposite.get(name, name) for name in rows.columns])
 
 
 def _deviations(ratings: DataFrame, entries: DataFrame) -> DataFrame:
     """Entries whose ``value`` is how far the rating lies above its user's mean."""
     means = user_means(ratings).withColumnRenamed("user_id", "basket_id")
-    deviation = F.col("stars") - F.col("mean_stars")
-    return skew_join(entries, means, "basket_id").select("basket_id", "item", deviation.alias("value"))
+    with_means = skew_join(entries, means, "basket_id")
+    return with_means.selectExpr("basket_id", "item", "stars - mean_stars AS value")
 
 
-def _with_groups(requests: DataFrame, id_column: str, matches: Matches) -> DataFrame:
-    groups = matches.copies.members.select("id", "group_id").toDF(id_column, "group_id")
-    return materialize(skew_join(requests, groups, id_column, "left"))
+def _as_questions(requests: DataFrame, asker: str, item: str, matches: Matches) -> DataFrame:
+    """Add ``group_id``, whose neighbours are asked, and the ``item`` that they are asked about."""
+    groups = matches.copies.members.select("id", "group_id").toDF(asker, "group_id")
+    return skew_join(requests.withColumn("item", F.col(item)), groups, asker, "left")
 
 
-def _group_votes(entries: DataFrame, matches: Matches) -> DataFrame:
-    """Per group of copies and item: ``n_votes`` members hold it, and their values sum to ``value``."""
-    groups = matches.copies.members.select("id", "group_id").toDF("basket_id", "other_group")
-    return materialize(
-        skew_join(entries, groups, "basket_id")
-        .groupBy("other_group", "item")
-        .agg(F.count("*").alias("n_votes"), F.sum("value").alias("value"))
-    )
+def _poll(asked: DataFrame, matches: Matches, weight: str, values: DataFrame) -> DataFrame:
+    """The votes on each distinct question, summed per voting group of copies into ``n_votes``.
 
-
-def _poll(asked: DataFrame, matches: Matches, weight: str, votes: DataFrame) -> DataFrame:
-    """For each distinct ``group_id`` and ``item`` asked for, its neighbours' votes on that item.
-
-    That is the intersection of the group's neighbours with the item's voters. Each question
-    walks the shorter list and looks up the other, so neither a popular item nor a well-connected
-    group is listed once per request.
+    The voters are the intersection of the asker's neighbours with the item's holders. Each
+    question walks the shorter list and looks up the other, so neither a popular item nor a
+    well-connected asker is listed once per request.
     """
     links = matches.directed().select("group_id", "other_group", F.col(weight).alias("weight"))
     n_links = links.groupBy("group_id").agg(F.count("*").alias("n_links"))
-    n_voters = votes.groupBy("item").agg(F.count("*").alias("n_voters"))
-    questions = asked.select("group_id", "item").distinct()
-    sized = materialize(skew_join(skew_join(questions, n_links, "group_id"), n_voters, "item"))
-    via_links = skew_join(sized.filter("n_links <= n_voters"), links, "group_id")
-    via_votes = skew_join(sized.filter("n_links > n_voters"), votes, "item")
+    n_holders = values.groupBy("item").agg(F.count("*").alias("n_holders"))
+    linked = skew_join(asked.select(*_QUESTION).distinct(), n_links, "group_id")
+
+    groups = matches.copies.members.select("id", "group_id").toDF("basket_id", "other_group")
+    summed = (
+        skew_join(values, groups, "basket_id")
+        .groupBy("other_group", "item")
+        .agg(F.count("*").alias("n_votes"), F.sum("value").alias("value"))
+    )
+    questions, votes = run_all(
+        asked.sparkSession,
+        lambda: materialize(skew_join(linked, n_holders, "item")),
+        lambda: materialize(summed),
+    )
+    via_links = skew_join(questions.filter("n_links <= n_holders"), links, "group_id")
+    via_holders = skew_join(questions.filter("n_links > n_holders"), votes, "item")
     return skew_join(via_links, votes, ["other_group", "item"]).unionByName(
-        skew_join(via_votes, links, ["group_id", "other_group"])
+        skew_join(via_holders, links, ["group_id", "other_group"])
     )
 
 
@@ -231,3 +217,22 @@ def _tally() -> list[Column]:
         F.sum(F.col("weight") * F.col("n_votes")).alias("weight_sum"),
         F.sum(F.col("weight") * F.col("value")).alias("value_sum"),
     ]
+
+
+def _add_vote(tallies: DataFrame, weight: str, value: str, times: int = 1) -> DataFrame:
+    """Add to each tally the vote in two of its columns, where neither is null."""
+    count = F.when(F.isnotnull(weight) & F.isnotnull(value), times)
+    changes = {
+        "n_neighbours": count,
+        "weight_sum": count * F.col(weight),
+        "value_sum": count * F.col(weight) * F.col(value),
+    }
+    return tallies.withColumns(
+        {name: F.col(name) + F.zeroifnull(change) for name, change in changes.items()}
+    )
+
+
+def _average() -> Column:
+    """A tally's weighted average; null without votes or unless their weights sum above zero."""
+    is_defined = (F.col("n_neighbours") > 0) & (F.col("weight_sum") > 0)
+    return F.when(is_defined, F.col("value_sum") / F.col("weight_sum"))

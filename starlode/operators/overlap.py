@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlode.operators.baskets import basket_sizes
+from starlode.operators.baskets import basket_sizes, with_sizes
 from starlode.plans.lineage import materialize, measure
 from starlode.plans.ranking import number_in_slices, top_per_group
 from starlode.plans.skew import skew_join, tiled_join
@@ -39,13 +39,10 @@ _SLACK = 1 - 1e-9
 
 def smaller_first(pairs: DataFrame) -> DataFrame:
     """Swap the sides of each pair where needed so that ``(n_1, id_1) <= (n_2, id_2)``."""
-    swap = _side(2) < _side(1)
+    in_order = _side(1) <= _side(2)
+    partners = {"id_1": "id_2", "id_2": "id_1", "n_1": "n_2", "n_2": "n_1"}
     return pairs.withColumns(
-        {
-            f"{name}_{own}": F.when(swap, F.col(f"{name}_{other}")).otherwise(F.col(f"{name}_{own}"))
-            for name in ("id", "n")
-            for own, other in ((1, 2), (2, 1))
-        }
+        {own: F.when(in_order, F.col(own)).otherwise(F.col(partners[own])) for own in partners}
     )
 
 
@@ -109,12 +106,12 @@ def compare_requested(
 ) -> DataFrame:
     """Add sizes and ``measures``, aggregates of ``common_items``, to any rows with two ids.
 
-    Entries need no ``n_items`` here. Only the baskets that are asked about are paged, and a pair
-    that is asked for many times is compared once. Without common items the measures are null.
+    Entries come without ``n_items`` here. Only the baskets that are asked about are kept, and a
+    pair that is asked for many times is compared once. Without common items measures are null.
     """
-    sized = materialize(size_pairs(pairs, basket_sizes(entries)))
-    asked = sized.select(F.inline(F.array(_side(1), _side(2)))).toDF("n_items", "basket_id")
-    relevant = skew_join(entries.drop("n_items"), asked.distinct(), "basket_id")
+    asked = pairs.select(F.explode(F.array("id_1", "id_2")).alias("basket_id")).distinct()
+    relevant = materialize(with_sizes(skew_join(entries, asked, "basket_id", "semi")))
+    sized = size_pairs(pairs, basket_sizes(relevant))
     shared = common_items(sized.select(*SIZED_PAIR).distinct(), relevant, value=value)
     return skew_join(sized, shared.groupBy("id_1", "id_2").agg(*measures), ["id_1", "id_2"], "left")
 

@@ -23,9 +23,16 @@ def count_top_rated_reviews(above: float = TOP_RATED_ABOVE) -> Column:
     return F.count_if(is_top_rated(above=above)).alias("n_review_5_star")
 
 
+def with_text_length(reviews: DataFrame) -> DataFrame:
+    """Replace ``text`` by ``text_length``, in code points, unless that has been done."""
+    if "text" not in reviews.columns:
+        return reviews
+    return reviews.withColumn("text_length", F.length("text")).drop("text")
+
+
 def max_text_length() -> Column:
-    """Aggregate: the length of the longest text, in code points."""
-    return F.max(F.length("text")).alias("n_characters")
+    """Aggregate: the greatest ``text_length``."""
+    return F.max("text_length").alias("n_characters")
 
 
 def count_distinct_users() -> Column:
@@ -39,7 +46,7 @@ def count_distinct_businesses() -> Column:
 
 
 def review_totals() -> list[Column]:
-    """The aggregates of a profile that need no ids."""
+    """The aggregates of a profile that need no ids, over reviews ``with_text_length``."""
     return [count_useful_reviews(), count_top_rated_reviews(), max_text_length()]
 
 
@@ -88,4 +95,5 @@ def review_profile(reviews: DataFrame, k: int = TOP_LIST_LENGTH) -> DataFrame:
     n_ids = counts.agg(
         *[F.count_if(reviewed & (F.col("kind") == kind)).alias(f"n_{kind}") for kind in KINDS]
     )
-    return assemble_profile(union_all([reviews.agg(*review_totals()), n_ids]), busiest(counts, k))
+    totals = with_text_length(reviews).agg(*review_totals())
+    return assemble_profile(union_all([totals, n_ids]), busiest(counts, k))

@@ -90,12 +90,13 @@ class MeanModel:
         """
         businesses = self.businesses.withColumn("business_known", F.lit(True))
         with_user = skew_join(requests, self.users, "user_id", "left")
+        baseline = F.when(F.col("is_cold"), default).otherwise(clamp("mean_stars"))
         return (
             skew_join(with_user, businesses, "business_id", "left")
             .fillna({"n_ratings": 0, "business_known": False})
             .withColumn("user_known", F.col("n_ratings") > 0)
             .withColumn("is_cold", ~(F.col("user_known") & F.col("business_known")))
-            .withColumn("baseline", F.when(F.col("is_cold"), default).otherwise(clamp("mean_stars")))
+            .withColumn("baseline", baseline)
         )
 
     def predict(self, requests: DataFrame, default: float = MEAN_DEFAULT) -> DataFrame:

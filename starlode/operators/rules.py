@@ -47,8 +47,10 @@ def closed_itemsets(itemsets: DataFrame) -> DataFrame:
 
 
 def confident_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
-    """Rules whose ``confidence``, the share of the antecedent's baskets that also hold the
-    consequent, is at least the bound."""
+    """The rules whose ``confidence`` is at least the bound.
+
+    That is the share of the baskets with the ``antecedent`` that also hold the ``consequent``.
+    """
     bases = itemsets.select("items", "support").toDF("antecedent", "base")
     return (
         skew_join(_splits(itemsets), bases, "antecedent")

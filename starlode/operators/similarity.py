@@ -18,7 +18,7 @@ def jaccard_similarity(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     ``id_1`` and ``id_2`` may come back swapped. An unknown basket is empty, and two empty
     baskets have a null similarity. A pair that is asked for many times is compared once.
     """
-    compared = overlap.compare_requested(pairs, materialize(entries), [_n_shared()])
+    compared = overlap.compare_requested(pairs, entries, [_n_shared()])
     return _with_similarity(compared.fillna(0, "n_shared"))
 
 
@@ -35,7 +35,7 @@ def overlapping_baskets(entries: DataFrame, min_shared: int) -> Matches:
     if min_shared < 1:
         raise ValueError(f"min_shared must be at least 1, not {min_shared}")
     copies, condensed = _condense(entries)
-    condensed = materialize(condensed.filter(F.col("n_items") >= min_shared).drop("frequency"))
+    condensed = condensed.filter(F.col("n_items") >= min_shared)
     candidates = overlap.overlap_candidates(condensed, min_shared)
     return verify(copies, condensed, candidates, F.col("n_shared") >= min_shared)
 
@@ -58,7 +58,7 @@ def _condense(entries: DataFrame) -> tuple[Copies, DataFrame]:
     counted = materialize(overlap.with_frequency(entries))
     is_shared = F.col("frequency") > 1
     copies = Copies.of_baskets(counted, F.when(is_shared, F.col("item")))
-    return copies, copies.condense(counted.filter(is_shared))
+    return copies, materialize(copies.condense(counted.filter(is_shared)))
 
 
 def _n_shared() -> Column:

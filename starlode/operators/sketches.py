@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlode.functions.dates import utc_month
@@ -14,27 +14,37 @@ from starlode.operators.profile import TOP_LIST_LENGTH, busiest
 from starlode.plans.branches import union_all
 from starlode.plans.lineage import measure
 
-# 2^15 HyperLogLog registers: about 16 kB and a standard error of 0.6%.
+# 2^15 HyperLogLog registers: at most 32 kB and a standard error of 0.6%.
 LOG2_REGISTERS = 15
 
-# Counters per frequent-items sketch: counts are off by less than 0.002% of all rows.
-TRACKED_IDS = 100_000
+# Counters per frequent-items sketch: counts are off by less than 0.006% of all rows.
+TRACKED_IDS = 40_000
 SHORTLIST_LENGTH = 1_000
 
-# Quantiles are off by at most one part in this many, by rank.
-QUANTILE_ACCURACY = 10_000
+# Sketches are merged in this many lanes first, so that no task has to merge those of all tasks.
+MERGE_LANES = 1_000
+
+
+def _lane() -> Column:
+    return F.pmod(F.xxhash64(F.input_file_name()), F.lit(MERGE_LANES)).alias("lane")
 
 
 def monthly_sketches(reviews: DataFrame) -> DataFrame:
-    """Per UTC ``month``, null for undated reviews: ``n_reviews`` and a sketch of each kind of id."""
+    """Per UTC ``month``, null if undated: ``n_reviews`` and a sketch of each kind of id."""
 
     def sketch(kind: str) -> Column:
         # The sketch skips empty strings, so it is fed hashes.
         hashed = F.when(F.col(f"{kind}_id").isNotNull(), F.xxhash64(f"{kind}_id"))
-        return F.hll_sketch_agg(hashed, LOG2_REGISTERS).alias(f"{kind}_sketch")
+        return F.hll_sketch_agg(hashed, LOG2_REGISTERS).alias(kind)
 
-    return reviews.groupBy(utc_month("reviewed_at").alias("month")).agg(
-        F.count("*").alias("n_reviews"), *map(sketch, KINDS)
+    return (
+        reviews.groupBy(utc_month("reviewed_at").alias("month"), _lane())
+        .agg(F.count("*").alias("n_reviews"), *map(sketch, KINDS))
+        .groupBy("month")
+        .agg(
+            F.sum("n_reviews").alias("n_reviews"),
+            *[F.hll_union_agg(kind).alias(f"{kind}_sketch") for kind in KINDS],
+        )
     )
 
 
@@ -69,9 +79,15 @@ def approx_busiest(reviews: DataFrame, k: int = TOP_LIST_LENGTH) -> DataFrame:
     swapped for each other.
     """
     length = max(k, SHORTLIST_LENGTH)
-    sketched = [F.expr(f"approx_top_k({kind}_id, {length}, {TRACKED_IDS}).item") for kind in KINDS]
+    lanes = reviews.groupBy(_lane()).agg(
+        *[F.expr(f"approx_top_k_accumulate({kind}_id, {TRACKED_IDS}) AS {kind}s") for kind in KINDS]
+    )
+    leaders = [
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine({kind}s, {TRACKED_IDS}), {length}).item")
+        for kind in KINDS
+    ]
     shortlist, n_listed = measure(
-        reviews.agg(*sketched)
+        lanes.agg(*leaders)
         .toDF(*KINDS)
         .unpivot([], list(KINDS), "kind", "ids")
         .select("kind", F.explode("ids").alias("id")),
@@ -93,16 +109,20 @@ def approx_busiest(reviews: DataFrame, k: int = TOP_LIST_LENGTH) -> DataFrame:
 
 
 def basket_size_quantiles(interactions: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """Per orientation and ``pct``: ``n_baskets`` and the ``basket_size`` at that percentile."""
-    shares = [percent / 100 for percent in percents]
+    """Per orientation and ``pct``: ``n_baskets`` and the ``basket_size`` at that percentile.
+
+    The summary is the histogram of sizes. It is exact and yet small, because ``n`` entries
+    cannot make up baskets of more than ``sqrt(2n)`` different sizes.
+    """
+    of_kind = Window.partitionBy("kind")
     return (
         basket_sizes(entries_by_kind(interactions), ["kind"])
-        .groupBy("kind")
-        .agg(
-            F.count("*").alias("n_baskets"),
-            F.percentile_approx("n_items", shares, QUANTILE_ACCURACY).alias("basket_size"),
-        )
-        .withColumn("pct", F.lit(list(percents)))
-        .select("kind", "n_baskets", F.inline(F.arrays_zip("pct", "basket_size")))
-        .select("kind", "pct", "n_baskets", "basket_size")
+        .groupBy("kind", "n_items")
+        .count()
+        .withColumn("n_up_to", F.sum("count").over(of_kind.orderBy("n_items")))
+        .withColumn("n_baskets", F.sum("count").over(of_kind))
+        .withColumn("pct", F.explode(F.lit(list(percents))))
+        .filter(100 * F.col("n_up_to") >= F.col("pct") * F.col("n_baskets"))
+        .groupBy("kind", "pct", "n_baskets")
+        .agg(F.min("n_items").alias("basket_size"))
     )

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from starlode.functions.stars import is_finite
 from starlode.operators import profile
-from starlode.plans.branches import union_all
 from starlode.plans.ranking import number_rows, top_per_group
 from starlode.plans.skew import skew_join
 
@@ -61,7 +60,8 @@ def avg_stars_by_state(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
 
 def rank_states(state_means: DataFrame) -> DataFrame:
     """Add ``place``: by ``stars`` descending, then by state."""
-    return number_rows(state_means, _ranking_order()).withColumn("place", F.col("place").cast("int"))
+    ranked = number_rows(state_means, _ranking_order())
+    return ranked.withColumn("place", F.col("place").cast("int"))
 
 
 def top_states(state_means: DataFrame, k: int = 5) -> DataFrame:
@@ -86,7 +86,8 @@ def state_review_profile(reviews: DataFrame, businesses: DataFrame) -> DataFrame
     ``usual_stars`` is what the authors of the state's reviews give on average anywhere. A state
     whose ``stars`` exceeds it has good businesses rather than generous customers.
     """
-    per_pair = reviews.groupBy("user_id", "business_id").agg(
+    measured = profile.with_text_length(reviews)
+    per_pair = measured.groupBy("user_id", "business_id").agg(
         F.count("*").alias("n_reviews"),
         *profile.review_totals(),
         F.count(_finite_stars()).alias("n_rated"),

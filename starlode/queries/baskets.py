@@ -50,7 +50,8 @@ BASKET_DIMENSIONS_SQL = f"""
     SELECT kinds.kind, larger_than, count(basket_id) AS n_baskets,
            len(list_distinct(flatten(list(members)))) AS n_items,
            coalesce(sum(n_members), 0)::BIGINT AS n_pairs, coalesce(max(n_members), 0) AS largest
-    FROM (VALUES ('user', 0), ('user', 8), ('business', 0), ('business', 8)) kinds(kind, larger_than)
+    FROM (VALUES ('user', 0), ('user', 8), ('business', 0), ('business', 8))
+        kinds(kind, larger_than)
     LEFT JOIN ({BUILD_BASKETS_SQL}) built ON built.kind = kinds.kind AND n_members > larger_than
     GROUP BY ALL"""
 

@@ -105,8 +105,10 @@ COUNT_ITEMSET_SUPPORT_SQL = f"""
         SELECT set_id, list_sort(list_distinct(coalesce(business_ids, []))) AS items
         FROM watched_sets)
     SELECT set_id, len(items)::INT AS set_size,
-           if(set_size = 0, (SELECT count(DISTINCT basket) FROM {_ENTRIES}), count(basket)) AS support
-    FROM watched LEFT JOIN {sql.holders("watched", _ENTRIES)} USING (items) GROUP BY set_id, items"""
+           if(set_size = 0, (SELECT count(DISTINCT basket) FROM {_ENTRIES}), count(basket))
+               AS support
+    FROM watched LEFT JOIN {sql.holders("watched", _ENTRIES)} USING (items)
+    GROUP BY set_id, items"""
 
 
 def frequent_sets_by_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,12 +185,13 @@ BASKET_SUGGESTIONS_SQL = f"""
     WITH likely AS (
         SELECT antecedent AS items, consequent AS item, confidence
         FROM {_RULES} WHERE confidence >= {SUGGESTION_CONFIDENCE})
-    SELECT basket AS user_id,
-           row_number() OVER (PARTITION BY basket ORDER BY max(confidence) DESC, item)::INT AS place,
+    SELECT basket AS user_id, row_number() OVER best_first::INT AS place,
            item AS business_id, max(confidence) AS confidence
     FROM likely JOIN {sql.holders("likely", _ENTRIES)} USING (items)
     ANTI JOIN {_ENTRIES} USING (basket, item)
-    GROUP BY basket, item QUALIFY place <= {SUGGESTIONS_PER_USER}"""
+    GROUP BY basket, item
+    WINDOW best_first AS (PARTITION BY basket ORDER BY max(confidence) DESC, item)
+    QUALIFY place <= {SUGGESTIONS_PER_USER}"""
 
 
 def support_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlode.operators import correlation, evaluation, neighbours
+from starlode.plans.lineage import materialize
 from starlode.queries import sql
 from starlode.queries.inputs import read_pair_requests, read_ratings
 from starlode.sources.tables import read_table
@@ -35,7 +36,7 @@ PEARSON_FOR_PAIRS_SQL = f"""
 
 def pearson_user_similarity(spark: SparkSession, folder: str) -> DataFrame:
     """The rating correlation of all pairs of users with two or more businesses in common."""
-    pairs = correlation.correlated_users(_rating_entries(spark, folder)).pairs()
+    pairs = correlation.correlated_users(materialize(_rating_entries(spark, folder))).pairs()
     return pairs.toDF("user_id_1", "user_id_2", "n_shared", "weight")
 
 
@@ -46,7 +47,7 @@ PEARSON_USER_SIMILARITY_SQL = f"""
 
 def nearest_users(spark: SparkSession, folder: str) -> DataFrame:
     """For every user the ten whose ratings of three or more common businesses agree most."""
-    return correlation.nearest_users(_rating_entries(spark, folder))
+    return correlation.nearest_users(materialize(_rating_entries(spark, folder)))
 
 
 NEAREST_USERS_SQL = f"""

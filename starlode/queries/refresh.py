@@ -44,7 +44,8 @@ REFRESH_SIMILAR_BUSINESSES_SQL = f"""
            coalesce(earlier.similarity, 0) AS similarity_before, present.similarity,
            CASE WHEN similarity_before < 0.5 THEN 'added'
                 WHEN present.similarity < 0.5 THEN 'removed'
-                WHEN present.similarity <> similarity_before THEN 'changed' ELSE 'same' END AS status
+                WHEN present.similarity <> similarity_before THEN 'changed'
+                ELSE 'same' END AS status
     FROM {sql.overlaps(sql.entries("reviews", "business_id", "user_id"))} present
     LEFT JOIN {sql.overlaps(sql.entries(_EARLIER, "business_id", "user_id"))} earlier
         USING (id_1, id_2)

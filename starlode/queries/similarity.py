@@ -90,7 +90,8 @@ JACCARD_FOR_PAIRS_SQL = f"""
     SELECT pair_id, count(*) FILTER (in_first AND in_second) AS n_shared, count(item) AS n_either,
            n_shared / nullif(n_either, 0) AS similarity
     FROM (
-        SELECT pair_id, item, bool_or(basket = id_1) AS in_first, bool_or(basket = id_2) AS in_second
+        SELECT pair_id, item,
+               bool_or(basket = id_1) AS in_first, bool_or(basket = id_2) AS in_second
         FROM (SELECT *, unnest([id_1, id_2]) AS id FROM pair_requests WHERE kind = 'business')
         LEFT JOIN {_BUSINESS_ENTRIES} ON basket = id GROUP BY ALL)
     GROUP BY pair_id"""

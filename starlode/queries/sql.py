@@ -15,7 +15,9 @@ HELD_OUT = f"""(
 LOCATIONS = "(SELECT DISTINCT business_id, state FROM businesses WHERE state IS NOT NULL)"
 
 
-def entries(source: str, basket: str = "user_id", item: str = "business_id", scope: str = "0") -> str:
+def entries(
+    source: str, basket: str = "user_id", item: str = "business_id", scope: str = "0"
+) -> str:
     """Distinct ``scope``, ``basket`` and ``item``, with the basket's ``size``."""
     return f"""(
         SELECT *, count(*) OVER (PARTITION BY scope, basket) AS size

@@ -51,7 +51,7 @@ def parse_json(lines: DataFrame, fields: Schema) -> DataFrame:
     for name, kind in fields.items():
         fits = F.schema_of_variant(record[name]).rlike(_ACCEPTED_TYPES[kind])
         status = status.when(~fits.eqNullSafe(True), "bad_field")
-    values = [F.try_variant_get(record[name], "$", kind).alias(name) for name, kind in fields.items()]
+    values = [F.try_variant_get(record[name], "$", fields[name]).alias(name) for name in fields]
     return lines.withColumn("_elements", elements).select(
         *lines.columns, status.otherwise(OK).alias("status"), *values
     )

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from starlode.plans.branches import union_all
 from starlode.sources.filesystem import Folder
 
-# Every so many batches a merged table is also written in full, so reads span no more folders.
+# Every so many batches a merged table is also written in full. Reads start at the latest full
+# copy, so the batches before it may be archived.
 FULL_COPY_EVERY = 20
 
 _PREFIX = "batch="
@@ -43,10 +44,16 @@ class ResultStore:
 
     def merged(self, table: str, key: Sequence[str] = ()) -> DataFrame:
         """A table kept with ``Batch.merge``: all its rows, or the newest row per ``key``."""
-        batches = self._committed()
-        start = (len(batches) - 1) // FULL_COPY_EVERY * FULL_COPY_EVERY
-        base = self._read(table + _FULL_COPY if start else table, batches[start])
-        return _overlay([base, *[self._read(table, batch) for batch in batches[start + 1 :]]], key)
+        return _overlay([self._read(*layer) for layer in self.layers(table)], key)
+
+    def layers(self, table: str) -> list[tuple[str, int]]:
+        """The written tables and their batches that make up a merged table, oldest first."""
+        later: list[tuple[str, int]] = []
+        for batch in reversed(self._committed()):
+            if (self.folder / f"{_PREFIX}{batch}/{table}{_FULL_COPY}").exists():
+                return [(table + _FULL_COPY, batch), *later]
+            later.insert(0, (table, batch))
+        return later
 
     @contextmanager
     def commit(self, number: int) -> Iterator[Batch]:
@@ -55,7 +62,7 @@ class ResultStore:
         if earlier and number <= earlier[-1]:
             raise ValueError(f"batch {number} does not follow batch {earlier[-1]}")
         draft = self.folder / f"_draft-{uuid.uuid4().hex}"
-        yield Batch(self, draft, len(earlier))
+        yield Batch(self, draft, is_first=not earlier)
         draft.rename(self.folder / f"{_PREFIX}{number}")
 
     def _committed(self) -> list[int]:
@@ -71,10 +78,9 @@ class ResultStore:
 class Batch:
     """A batch being written. Until it is committed, ``store`` shows the state before it."""
 
-    def __init__(self, store: ResultStore, draft: Folder, n_earlier: int) -> None:
+    def __init__(self, store: ResultStore, draft: Folder, is_first: bool) -> None:
         self.store = store
-        self.is_first = n_earlier == 0
-        self._is_full_copy = n_earlier > 0 and n_earlier % FULL_COPY_EVERY == 0
+        self.is_first = is_first
         self._draft = draft
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
@@ -89,7 +95,7 @@ class Batch:
         The result reads the written changes until the batch ends.
         """
         written = self.replace(table, changes)
-        if self._is_full_copy:
+        if not self.is_first and len(self.store.layers(table)) >= FULL_COPY_EVERY:
             everything = _overlay([self.store.merged(table, key), written], key)
             self.replace(table + _FULL_COPY, everything)
         return written

@@ -27,7 +27,7 @@ class ReviewProfileStream(StoredStreamJob):
     def _changes(self) -> DataFrame:
         ids = both_ways(self.rows.select(*PAIR)).select("kind", "id").dropna()
         # Rows without a kind make up one group, which holds the running totals.
-        reviews = self.rows.select("useful", "stars", "text")
+        reviews = profile.with_text_length(self.rows.select("useful", "stars", "text"))
         first_sightings = ids.dropDuplicates().select(F.col("kind").alias("first_of"))
         return (
             union_all([ids, reviews, first_sightings])
