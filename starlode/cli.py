@@ -5,37 +5,61 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from starlode.jobs import interactions, load, predictions, reviews
-from starlode.operators.similarity import SIMILAR_FROM
+from starlode.jobs import interactions, load, models, predictions, refresh, reviews, summaries
+from starlode.jobs.output import JobOutput
+from starlode.jobs.streams import STREAMED_TABLES, run_stream
 from starlode.queries.catalog import all_queries
 from starlode.session import get_session
-from starlode.sources.filesystem import Folder
+
+AddCommand = Callable[..., argparse.ArgumentParser]
+
+
+class Table(str):
+    """The path of a Parquet table that the job takes as a DataFrame."""
 
 
 def run_query(spark: SparkSession, name: str, folder: str, output_path: str) -> None:
     """Run a ready-made query on a data folder and write its result as Parquet."""
-    output = Folder(spark, output_path)
-    output.require_empty()
-    all_queries()[name](spark, folder).write.parquet((output / name).path)
+    output = JobOutput(spark, output_path)
+    all_queries()[name](spark, folder).write.parquet(output.path(name))
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One command per job. Argument names are those of the job's parameters."""
+    """One command per job. Arguments are named like the job's parameters and keep its defaults."""
     parser = argparse.ArgumentParser(prog="starlode", description="Mine review data on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="command")
+    command = partial(_add_command, parser.add_subparsers(required=True, metavar="command"))
+    _add_file_commands(command)
+    _add_table_commands(command)
+
+    stream = command("stream", run_stream, name=STREAMED_TABLES, folder=str, state_path=str)
+    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--every")
+    command("query", run_query, name=all_queries(), folder=str, output_path=str)
+    return parser
+
 
-    def command(name: str, job: Callable[..., Any], **positional: type) -> argparse.ArgumentParser:
-        manual = inspect.getdoc(job).replace("``", "")
-        added = commands.add_parser(name, help=manual.splitlines()[0], description=manual)
-        added.set_defaults(job=job)
-        for argument, kind in positional.items():
+def _add_command(
+    commands: Any, title: str, job: Callable[..., Any], **positional: type | dict
+) -> argparse.ArgumentParser:
+    manual = inspect.getdoc(job).replace("``", "")
+    added = commands.add_parser(
+        title, help=manual.splitlines()[0], description=manual, argument_default=argparse.SUPPRESS
+    )
+    added.set_defaults(job=job)
+    for argument, kind in positional.items():
+        if isinstance(kind, dict):
+            added.add_argument(argument, choices=kind, metavar=argument, help="%(choices)s")
+        else:
             added.add_argument(argument, type=kind)
-        return added
+    return added
 
+
+def _add_file_commands(command: AddCommand) -> None:
     paths = {"input_path": str, "output_path": str}
     command("profile", reviews.report_profile, **paths)
     command(
@@ -53,11 +77,11 @@ def build_parser() -> argparse.ArgumentParser:
         "active-sets", interactions.report_active_user_sets, larger_than=int, support=int, **paths
     )
     for mining in (frequent, active):
-        mining.add_argument("--chunks", type=int, help="list the candidates of two-pass mining")
+        mining.add_argument("--chunks", type=int)
 
     similar = command("similar", interactions.report_similar_businesses, **paths)
-    similar.add_argument("--threshold", type=float, default=SIMILAR_FROM)
-    similar.add_argument("--method", choices=interactions.SEARCH_METHODS, default="exact")
+    similar.add_argument("--threshold", type=float)
+    similar.add_argument("--method", choices=interactions.SEARCH_METHODS)
 
     predict = command(
         "predict",
@@ -67,20 +91,40 @@ def build_parser() -> argparse.ArgumentParser:
         case=int,
         output_path=str,
     )
-    predict.add_argument("--min-weight", type=float, default=0.0)
+    predict.add_argument("--min-weight", type=float)
 
     command("load-reviews", load.load_reviews, **paths)
     command("load-businesses", load.load_businesses, **paths)
     command("load-ratings", load.load_ratings, **paths)
 
-    query = command("query", run_query)
-    query.add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
-    query.add_argument("folder")
-    query.add_argument("output_path")
-    return parser
+
+def _add_table_commands(command: AddCommand) -> None:
+    command("encode", models.store_encoded_ratings, ratings=Table, output_path=str)
+    command("train", models.store_model, ratings=Table, model_path=str)
+    command("add-users", models.add_new_users, ratings=Table, model_path=str)
+    command("score", models.store_predictions, requests=Table, model_path=str, output_path=str)
+    recommend = command("recommend", models.store_recommendations, ratings=Table, output_path=str)
+    nearest = command("nearest", models.store_nearest_businesses, ratings=Table, output_path=str)
+    for search in (recommend, nearest):
+        search.add_argument("-k", type=int)
+
+    command("signatures", summaries.store_signatures, interactions=Table, output_path=str)
+    command("sketches", summaries.store_monthly_sketches, reviews=Table, output_path=str)
+
+    delivery = {"delivery": Table, "number": int, "store_path": str}
+    command("refresh-sets", refresh.refresh_frequent_sets, **delivery, support=int)
+    similar = command("refresh-similar", refresh.refresh_similar_businesses, **delivery)
+    similar.add_argument("--threshold", type=float)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
-    arguments = vars(build_parser().parse_args(argv))
-    arguments.pop("job")(get_session(), **arguments)
+    given = vars(build_parser().parse_args(argv))
+    job, spark = given.pop("job"), get_session()
+    arguments = {
+        name: spark.read.parquet(str(value)) if isinstance(value, Table) else value
+        for name, value in given.items()
+    }
+    if "spark" in inspect.signature(job).parameters:
+        arguments["spark"] = spark
+    job(**arguments)

@@ -1,5 +1,6 @@
-"""Whole jobs from input paths to an output folder.
+"""Whole jobs: from input files or tables to results that stay on disk.
 
-A job refuses an output folder that is not empty. It writes its result into one subfolder and
-the input lines that it could not use into ``rejected/<input>``, and returns the result.
+A batch job refuses an output folder that is not empty. It writes each result into a subfolder,
+the input lines that it could not use into ``rejected/<input>``, and returns the main result.
+Refresh and stream jobs keep adding to a folder of their own.
 """

@@ -8,6 +8,7 @@ from starlode.jobs.output import JobOutput
 from starlode.operators.baskets import KINDS
 from starlode.operators.factors import STANDARD, FactorModel, FactorSettings, fit_als
 from starlode.operators.ids import Dictionaries, encode_ids, id_dictionary
+from starlode.operators.ratings import usable_ratings
 from starlode.plans.branches import run_each
 from starlode.plans.lineage import materialize, save_table
 from starlode.plans.skew import skew_join
@@ -19,6 +20,7 @@ def store_encoded_ratings(ratings: DataFrame, output_path: str) -> tuple[DataFra
     Returns readers of the written ratings and dictionaries.
     """
     output = JobOutput(ratings.sparkSession, output_path)
+    ratings = usable_ratings(ratings)
 
     def store_dictionary(kind: str) -> DataFrame:
         dictionary = id_dictionary(ratings, f"{kind}_id").select("id", "idx")
@@ -28,13 +30,27 @@ def store_encoded_ratings(ratings: DataFrame, output_path: str) -> tuple[DataFra
     return save_table(encode_ids(ratings, dictionaries), output.path("ratings")), dictionaries
 
 
+def store_model(
+    ratings: DataFrame, model_path: str, settings: FactorSettings = STANDARD
+) -> FactorModel:
+    """Train the factor model on the usable ratings and save it with its ids."""
+    return fit_als(usable_ratings(ratings), settings).save(model_path)
+
+
+def store_predictions(requests: DataFrame, model_path: str, output_path: str) -> DataFrame:
+    """Answer requests with a saved model, without training, and write ``predictions``."""
+    output = JobOutput(requests.sparkSession, output_path)
+    model = FactorModel.load(requests.sparkSession, model_path)
+    return save_table(model.predict(requests), output.path("predictions"))
+
+
 def store_recommendations(
     ratings: DataFrame, output_path: str, k: int = 10, settings: FactorSettings = STANDARD
 ) -> DataFrame:
     """Write ``factors`` and ``recommendations``, each with the two vectors behind its score."""
     output = JobOutput(ratings.sparkSession, output_path)
-    model = fit_als(ratings, settings).save(output.path("factors"))
-    best = model.recommend(ratings, k)
+    model = store_model(ratings, output.path("factors"), settings)
+    best = model.recommend(usable_ratings(ratings), k)
     explained = best
     for kind in KINDS:
         explained = skew_join(explained, model.vectors(kind), f"{kind}_id")
@@ -47,7 +63,7 @@ def store_nearest_businesses(
 ) -> DataFrame:
     """Write ``factors`` and ``neighbours``, each business's closest in the factor space."""
     output = JobOutput(ratings.sparkSession, output_path)
-    model = fit_als(ratings, settings).save(output.path("factors"))
+    model = store_model(ratings, output.path("factors"), settings)
     own = model.vectors("business").toDF("business_id", "factors")
     nearest = model.nearest_businesses(k).join(own, "business_id")
     return save_table(nearest, output.path("neighbours"))
@@ -61,6 +77,6 @@ def add_new_users(
     Existing factors are not touched, so adding the same ratings again changes nothing.
     """
     spark = ratings.sparkSession
-    newcomers = materialize(FactorModel.load(spark, model_path).fold_in(ratings, settings))
-    newcomers.write.mode("append").parquet(model_path)
+    newcomers = FactorModel.load(spark, model_path).fold_in(usable_ratings(ratings), settings)
+    materialize(newcomers).write.mode("append").parquet(model_path)
     return FactorModel.load(spark, model_path)

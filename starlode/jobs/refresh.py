@@ -14,7 +14,7 @@ from starlode.operators.containment import count_itemset_support
 from starlode.operators.itemsets import frequent_itemsets
 from starlode.operators.similarity import SIMILAR_FROM, jaccard_similarity, similar_baskets
 from starlode.plans.branches import run_all, union_all
-from starlode.plans.lineage import materialize
+from starlode.plans.lineage import materialize, scratch_scope
 from starlode.plans.skew import skew_join
 from starlode.sources.store import Batch, ResultStore
 
@@ -31,7 +31,7 @@ def refresh_frequent_sets(
     """
     store = ResultStore(delivery.sparkSession, store_path)
     if number not in store.batches():
-        with store.commit(number) as batch:
+        with scratch_scope(store.spark), store.commit(number) as batch:
             fresh = _add_entries(batch, user_baskets(delivery))
             if batch.is_first:
                 sets = frequent_itemsets(fresh, support).withColumn("support_before", F.lit(0))
@@ -60,7 +60,7 @@ def refresh_similar_businesses(
     """
     store = ResultStore(delivery.sparkSession, store_path)
     if number not in store.batches():
-        with store.commit(number) as batch:
+        with scratch_scope(store.spark), store.commit(number) as batch:
             fresh = _add_entries(batch, business_baskets(delivery))
             if batch.is_first:
                 pairs = _similar_pairs(fresh, threshold).withColumn("similarity_before", F.lit(0.0))
@@ -161,4 +161,4 @@ def _measure_gaps(pairs: DataFrame, column: str, entries: DataFrame) -> DataFram
     whole_row = F.struct(*pairs.drop(column).columns)
     gaps = pairs.filter(F.isnull(column)).select(whole_row, *_BUSINESS_PAIR)
     measured = jaccard_similarity(gaps.toDF("known", "id_1", "id_2"), entries)
-    return measured.select("known.*", F.col("similarity").alias(column))
+    return measured.select("known.*", F.zeroifnull("similarity").alias(column))

@@ -7,11 +7,12 @@ A basket can hold a large share of all rows, so the library keeps baskets in lon
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlode.plans.branches import union_all
+from starlode.plans.branches import settings_table, union_all
 from starlode.plans.lineage import materialize
 from starlode.plans.skew import skew_join
 
@@ -93,17 +94,12 @@ def build_baskets(
 
 def basket_dimensions(rows: DataFrame, bounds: Sequence[int]) -> DataFrame:
     """Per orientation and size filter: baskets, distinct items, entries and the largest basket."""
-    bound = F.explode(F.lit(list(bounds))).alias("larger_than")
     kept = (
         with_sizes(materialize(entries_by_kind(rows)), ["kind"])
-        .select("*", bound)
+        .withColumn("larger_than", F.explode(F.lit(list(bounds))))
         .filter(F.col("n_items") > F.col("larger_than"))
     )
-    every_case = (
-        rows.sparkSession.range(1, numPartitions=1)
-        .select(F.explode(F.lit(list(KINDS))).alias("kind"))
-        .select("kind", bound)
-    )
+    every_case = settings_table(rows.sparkSession, ["kind", "larger_than"], product(KINDS, bounds))
     return (
         union_all([kept, every_case])
         .groupBy("kind", "larger_than")

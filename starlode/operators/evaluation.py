@@ -15,7 +15,7 @@ from starlode.functions.vectors import dot
 from starlode.operators.factors import STANDARD, TUNED, FactorSettings, FactorTrainer, fit_als
 from starlode.operators.neighbours import predict_at_thresholds
 from starlode.operators.ratings import flag_cold_requests, predict_user_mean, user_means
-from starlode.plans.branches import run_all, run_each, union_all
+from starlode.plans.branches import run_all, run_each, settings_table, union_all
 from starlode.plans.lineage import materialize
 from starlode.plans.skew import skew_join
 
@@ -60,9 +60,7 @@ def neighbour_threshold_sweep(ratings: DataFrame, thresholds: Sequence[float]) -
     """Per ``min_weight``: how often the user-based predictor finds neighbours, and its error."""
     history, held = hold_out_latest(ratings)
     predictions = predict_at_thresholds(history, held, thresholds, decimals=9)
-    every_threshold = ratings.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit([float(value) for value in thresholds])).alias("min_weight")
-    )
+    every_threshold = settings_table(ratings.sparkSession, ["min_weight"], zip(thresholds))
     return (
         union_all([predictions, every_threshold])
         .groupBy("min_weight")

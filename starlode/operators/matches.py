@@ -106,7 +106,7 @@ class Matches:
         """Every matching pair of different ids, with ``id_1 < id_2``."""
         members = self.copies.members.select("group_id", "id")
         join = tiled_join if self.copies.largest > skew.TILE_ROWS else skew_join
-        half = skew_join(self.links, members.toDF("id_1", "one"), "id_1")
+        half = join(self.links, members.toDF("id_1", "one"), "id_1")
         return (
             join(half, members.toDF("id_2", "other"), "id_2")
             .filter((F.col("id_1") != F.col("id_2")) | (F.col("one") < F.col("other")))

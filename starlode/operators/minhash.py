@@ -7,15 +7,13 @@ their baskets. Cut into ``b`` bands of ``r`` values, they agree on a whole band
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlode.operators import overlap, similarity
 from starlode.operators.matches import PRINT, Copies, Matches
-from starlode.plans.branches import run_all, union_all
 from starlode.plans.lineage import materialize, measure
 from starlode.plans.skew import skew_join, tiled_join
 
@@ -36,6 +34,18 @@ class Banding(NamedTuple):
         """The length of the signatures that it cuts."""
         return self.n_bands * self.band_size
 
+    def buckets(self, signature: str = "signature") -> Column:
+        """The signature's bucket in each band."""
+        bands = F.when(
+            F.size(signature) == self.length, F.sequence(F.lit(0), F.lit(self.n_bands - 1))
+        ).otherwise(F.raise_error(f"{self} needs signatures of {self.length} values"))
+
+        def bucket(band: Column) -> Column:
+            positions = [band * self.band_size + offset for offset in range(self.band_size)]
+            return F.xxhash64(band, *[F.col(signature)[position] for position in positions])
+
+        return F.transform(bands, bucket)
+
 
 DEFAULT_BANDING = Banding()
 
@@ -69,16 +79,8 @@ def estimate_jaccard(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
 
 
 def band_buckets(signatures: DataFrame, banding: Banding = DEFAULT_BANDING) -> DataFrame:
-    """One row per basket and ``band``; ``bucket`` is a hash of the band's values."""
-    size = banding.band_size
-    checked = F.when(F.size("signature") == banding.length, F.col("signature")).otherwise(
-        F.raise_error(f"{banding} needs signatures of {banding.length} values")
-    )
-    buckets = F.transform(
-        F.sequence(F.lit(0), F.lit(banding.n_bands - 1)),
-        lambda band: F.xxhash64(F.slice(checked, band * size + 1, size)),
-    )
-    return signatures.select("basket_id", F.posexplode(buckets).alias("band", "bucket"))
+    """One row per basket and ``band``; ``bucket`` is a hash of the band and its values."""
+    return signatures.select("basket_id", F.posexplode(banding.buckets()).alias("band", "bucket"))
 
 
 def lsh_buckets(signatures: DataFrame, banding: Banding = DEFAULT_BANDING) -> DataFrame:
@@ -104,7 +106,7 @@ def lsh_candidate_pairs(signatures: DataFrame, banding: Banding = DEFAULT_BANDIN
     copies = Copies.by_columns(signatures.select(F.col("basket_id").alias("id"), *prints), PRINT)
     distinct = signatures.join(copies.groups.selectExpr("id AS basket_id"), "basket_id", "semi")
     between = (
-        _bucket_mates(*_shared_buckets(band_buckets(distinct, banding)))
+        _bucket_mates(*_measure_buckets(distinct, banding))
         .groupBy("id_1", "id_2")
         .agg(F.count("*").cast("int").alias("n_bands"))
     )
@@ -129,7 +131,7 @@ def similar_baskets_by_minhash(
     copies = Copies.of_baskets(entries, F.col("item"))
     condensed = copies.condense(entries)
     signatures = materialize(minhash_signatures(condensed, banding.length, seed))
-    shared, extent = _shared_buckets(band_buckets(signatures, banding))
+    shared, extent = _measure_buckets(signatures, banding)
 
     is_crowded = F.col("n_members") > CROWDED_ABOVE
     mates = _bucket_mates(shared.filter(~is_crowded), {**extent, "most_per_key": CROWDED_ABOVE})
@@ -141,67 +143,18 @@ def similar_baskets_by_minhash(
     return similarity.verify(copies, condensed, candidates, F.col("similarity") >= threshold)
 
 
-def banding_sweep(
-    entries: DataFrame, bandings: Sequence[Banding], threshold: float = similarity.SIMILAR_FROM
-) -> DataFrame:
-    """Per banding: the true pairs, the candidates, the true pairs among them, and the recall.
-
-    All bandings must cut signatures of one length. Pairs among equal baskets are counted by
-    formula, not listed.
-    """
-    spark = entries.sparkSession
-    entries = materialize(entries)
-    copies = Copies.of_baskets(entries, F.col("item"))
-    condensed = copies.condense(entries).drop("n_items")
-
-    def find_candidates() -> DataFrame:
-        signatures = materialize(minhash_signatures(condensed, bandings[0].length))
-        buckets = union_all(
-            band_buckets(signatures, banding).withColumn("n_bands", F.lit(banding.n_bands))
-            for banding in bandings
-        )
-        return _bucket_mates(*_shared_buckets(buckets)).select("n_bands", "id_1", "id_2").distinct()
-
-    def weigh(pairs: DataFrame) -> DataFrame:
-        for side in (1, 2):
-            sizes = copies.groups.select("id", "n_copies").toDF(f"id_{side}", f"copies_{side}")
-            pairs = skew_join(pairs, sizes, f"id_{side}")
-        return pairs.withColumn("n_pairs", F.col("copies_1") * F.col("copies_2"))
-
-    candidates, true_pairs = run_all(
-        spark, find_candidates, lambda: similarity.similar_baskets(condensed, threshold).pairs()
-    )
-    every_banding = F.explode(F.lit([banding.n_bands for banding in bandings])).alias("n_bands")
-    counts = ("n_true", "n_candidates", "n_found")
-    n_equal = F.expr("sum(n_copies * (n_copies - 1) div 2)")
-    tallies = [
-        spark.createDataFrame(bandings, "n_bands int, band_size int"),
-        copies.groups.agg(*[n_equal.alias(name) for name in counts]).select("*", every_banding),
-        weigh(true_pairs).agg(F.sum("n_pairs").alias("n_true")).select("*", every_banding),
-        weigh(candidates.join(true_pairs, ["id_1", "id_2"], "left")).select(
-            "n_bands",
-            F.col("n_pairs").alias("n_candidates"),
-            F.when(F.col("similarity").isNotNull(), F.col("n_pairs")).alias("n_found"),
-        ),
-    ]
-    return (
-        union_all(tallies)
-        .groupBy("n_bands")
-        .agg(F.max("band_size").alias("band_size"), *[F.sum(name).alias(name) for name in counts])
-        .fillna(0)
-        .withColumn("recall", F.try_divide("n_found", "n_true"))
-    )
+def shared_buckets(buckets: DataFrame) -> DataFrame:
+    """The rows of the buckets that have several members, with their number, ``n_members``."""
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n_members")).filter("n_members > 1")
+    return skew_join(buckets, sizes, "bucket")
 
 
-def _shared_buckets(buckets: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    """The rows of buckets with several members, with ``n_members``, and bounds for joining them."""
-    key = buckets.drop("basket_id").columns
-    sizes = buckets.groupBy(*key).agg(F.count("*").alias("n_members")).filter("n_members > 1")
-    return measure(skew_join(buckets, sizes, key), most_per_key=F.zeroifnull(F.max("n_members")))
+def _measure_buckets(signatures: DataFrame, banding: Banding) -> tuple[DataFrame, dict[str, int]]:
+    shared = shared_buckets(band_buckets(signatures, banding)).drop("band")
+    return measure(shared, most_per_key=F.zeroifnull(F.max("n_members")))
 
 
 def _bucket_mates(shared: DataFrame, extent: dict[str, int]) -> DataFrame:
     """One row per bucket and two of its members, ``id_1 < id_2``."""
-    members = shared.drop("n_members")
-    one, other = (members.withColumnRenamed("basket_id", name) for name in ("id_1", "id_2"))
-    return tiled_join(one, other, members.drop("basket_id").columns, **extent).filter("id_1 < id_2")
+    one, other = (shared.selectExpr("bucket", f"basket_id AS id_{side}") for side in (1, 2))
+    return tiled_join(one, other, "bucket", **extent).filter("id_1 < id_2")

@@ -78,22 +78,16 @@ def approx_busiest(reviews: DataFrame, k: int = TOP_LIST_LENGTH) -> DataFrame:
     shortlisted ids exactly. Only ids whose counts differ by less than the sketch's error can be
     swapped for each other.
     """
-    length = max(k, SHORTLIST_LENGTH)
-    lanes = reviews.groupBy(_lane()).agg(
-        *[F.expr(f"approx_top_k_accumulate({kind}_id, {TRACKED_IDS}) AS {kind}s") for kind in KINDS]
-    )
-    leaders = [
-        F.expr(f"approx_top_k_estimate(approx_top_k_combine({kind}s, {TRACKED_IDS}), {length}).item")
-        for kind in KINDS
-    ]
+    named = both_ways(reviews).select("kind", "id").dropna()
+    merged = f"approx_top_k_combine(sketch, {TRACKED_IDS})"
+    leaders = F.expr(f"approx_top_k_estimate({merged}, {max(k, SHORTLIST_LENGTH)})")
     shortlist, n_listed = measure(
-        lanes.agg(*leaders)
-        .toDF(*KINDS)
-        .unpivot([], list(KINDS), "kind", "ids")
-        .select("kind", F.explode("ids").alias("id")),
+        named.groupBy("kind", _lane())
+        .agg(F.expr(f"approx_top_k_accumulate(id, {TRACKED_IDS})").alias("sketch"))
+        .groupBy("kind")
+        .agg(F.explode(leaders["item"]).alias("id")),
         **{kind: F.count_if(F.col("kind") == kind) for kind in KINDS},
     )
-    named = both_ways(reviews).select("kind", "id").dropna()
     # The sketch names only ids that stand out from its error. If too few do, any others will do.
     fillers = [
         named.filter(F.col("kind") == kind).distinct().orderBy("id").limit(k)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial, reduce
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MAX_CONCURRENT_BRANCHES = 12
 
@@ -19,11 +21,11 @@ Result = TypeVar("Result")
 def run_all(spark: SparkSession, *branches: Callable[[], Any]) -> list[Any]:
     """Call the branches concurrently, so that their Spark jobs share the cluster.
 
-    They inherit the caller's job group and scheduler pool. Results keep the branches' order.
+    They inherit the caller's job group, scheduler pool and scratch scope. Results keep their order.
     """
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_BRANCHES) as pool:
-        futures = [pool.submit(inherit(branch)) for branch in branches]
+        futures = [pool.submit(copy_context().run, inherit(branch)) for branch in branches]
         return [future.result() for future in futures]
 
 
@@ -37,3 +39,9 @@ def run_each(
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack one or more tables by column name; a column that a table lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
+def settings_table(spark: SparkSession, names: Sequence[str], rows: Iterable[tuple]) -> DataFrame:
+    """The settings of a sweep as rows. Stacked onto its data, they keep empty groups alive."""
+    records = [F.struct(*[F.lit(value) for value in row]) for row in rows]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*records))).toDF(*names)

@@ -10,15 +10,19 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starlode.sources.filesystem import Folder
+from starlode.sources.filesystem import TemporaryFolder
 
 _run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = threading.Lock()
+_scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,14 +38,33 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def scratch_path(spark: SparkSession, label: str = "table") -> str:
-    """An unused path inside this run's own subfolder, which goes when the application exits."""
+def _run_folder(spark: SparkSession) -> str:
     with _run_folders_lock:
         parent = shared_folder(spark)
         run = (spark.sparkContext.applicationId, parent)
         if run not in _run_folders:
-            _run_folders[run] = Folder(spark, parent).make_temporary("starlode").path
-    return f"{_run_folders[run]}/{label}-{uuid.uuid4().hex}"
+            _run_folders[run] = TemporaryFolder(spark, parent).path
+        return _run_folders[run]
+
+
+def scratch_path(spark: SparkSession, label: str = "table") -> str:
+    """An unused path that lasts until the ``scratch_scope`` ends, or else the application."""
+    return f"{_scoped_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables of a block at its end, as long-running applications must.
+
+    Results have to be written elsewhere or collected inside the block.
+    """
+    folder = TemporaryFolder(spark, _run_folder(spark))
+    token = _scoped_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(token)
+        folder.remove()
 
 
 def save_table(table: DataFrame, path: str) -> DataFrame:

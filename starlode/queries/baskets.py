@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starlode.operators import baskets, graph, sketches
 from starlode.queries import sql
-from starlode.queries.settings import ACTIVE_ABOVE
+from starlode.settings import ACTIVE_ABOVE
 from starlode.sources.tables import read_table
 
 BASKET_PAGE_SIZE = 100

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from starlode.jobs import models
 from starlode.operators import blend, evaluation
-from starlode.operators.factors import FactorSettings, fit_als
-from starlode.operators.ratings import usable_ratings
+from starlode.operators.factors import FactorSettings
 from starlode.plans.lineage import scratch_path
 from starlode.queries.inputs import read_deliveries, read_ratings
 from starlode.sources.tables import read_table
@@ -23,7 +22,7 @@ WATCHED_ITERATIONS = (1, 2, 5, 10, 20)
 
 def als_factors(spark: SparkSession, folder: str) -> DataFrame:
     """The standard model as saved: four factors for every user and every business."""
-    return fit_als(read_ratings(spark, folder)).save(scratch_path(spark, "model")).factors
+    return models.store_model(read_ratings(spark, folder), scratch_path(spark, "model")).factors
 
 
 def als_parameter_search(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,9 +60,9 @@ def als_nearest_businesses(spark: SparkSession, folder: str) -> DataFrame:
 
 def als_fold_in_new_users(spark: SparkSession, folder: str) -> DataFrame:
     """A model of the earlier delivery of reviews, extended by the users of the later one."""
-    earlier, later = map(usable_ratings, read_deliveries(spark, folder))
+    earlier, later = read_deliveries(spark, folder)
     path = scratch_path(spark, "model")
-    fit_als(earlier).save(path)
+    models.store_model(earlier, path)
     return models.add_new_users(later, path).factors
 
 

@@ -11,7 +11,7 @@ from starlode.jobs import interactions, load, predictions, reviews
 from starlode.plans.branches import run_each, union_all
 from starlode.plans.lineage import scratch_path
 from starlode.queries import sql
-from starlode.queries.settings import ACTIVE_ABOVE, SUPPORT
+from starlode.settings import ACTIVE_ABOVE, SUPPORT
 from starlode.sources.csv_lines import audit_files
 from starlode.sources.json_lines import BUSINESS_FIELDS, REVIEW_FIELDS, REVIEW_STARS_FIELDS
 from starlode.sources.lines import scan_lines

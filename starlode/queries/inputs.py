@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlode.operators.ratings import usable_ratings
-from starlode.queries.settings import DELIVERY_CUTOFF
+from starlode.settings import DELIVERY_CUTOFF
 from starlode.sources.tables import read_table
 
 

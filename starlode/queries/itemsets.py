@@ -13,7 +13,7 @@ from starlode.operators.states import join_review_state
 from starlode.plans.branches import run_all
 from starlode.plans.lineage import materialize
 from starlode.queries import sql
-from starlode.queries.settings import ACTIVE_ABOVE, SUPPORT
+from starlode.settings import ACTIVE_ABOVE, SUPPORT
 from starlode.sources.tables import read_table
 
 ACTIVE_IN_STATE_ABOVE = 4

@@ -8,7 +8,7 @@ from starlode.jobs import refresh
 from starlode.plans.lineage import scratch_path
 from starlode.queries import sql
 from starlode.queries.inputs import read_deliveries
-from starlode.queries.settings import DELIVERY_CUTOFF, SUPPORT
+from starlode.settings import DELIVERY_CUTOFF, SUPPORT
 
 _EARLIER = f"reviews WHERE received_at < TIMESTAMPTZ '{DELIVERY_CUTOFF}'"
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starlode.jobs.summaries import store_monthly_sketches
 from starlode.operators import profile, sketches, states
-from starlode.plans.lineage import save_table, scratch_path
+from starlode.plans.lineage import scratch_path
 from starlode.queries import sql
 from starlode.sources.tables import read_table
 
@@ -51,8 +52,8 @@ def approx_top_users_and_businesses(spark: SparkSession, folder: str) -> DataFra
 
 def approx_distinct_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct users and businesses per month, per year and overall, from stored sketches."""
-    monthly = sketches.monthly_sketches(read_table(spark, folder, "reviews"))
-    return sketches.distinct_by_period(save_table(monthly, scratch_path(spark, "monthly-sketches")))
+    reviews, output = read_table(spark, folder, "reviews"), scratch_path(spark, "summaries")
+    return sketches.distinct_by_period(store_monthly_sketches(reviews, output))
 
 
 def reviews_with_state(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlode.jobs.summaries import store_signatures
 from starlode.operators import minhash, similarity
+from starlode.operators.banding import banding_sweep
 from starlode.operators.baskets import business_baskets, filter_baskets, user_baskets
 from starlode.operators.minhash import Banding
-from starlode.plans.lineage import materialize, save_table, scratch_path
+from starlode.plans.lineage import materialize, scratch_path
 from starlode.queries import sql
 from starlode.queries.inputs import read_pair_requests
-from starlode.queries.settings import ACTIVE_ABOVE, SUPPORT
+from starlode.settings import ACTIVE_ABOVE, SUPPORT
 from starlode.sources.tables import read_table
 
 NEAREST_PER_BUSINESS = 5
@@ -63,7 +65,7 @@ def lsh_candidate_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def lsh_banding_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """The recall and the number of candidates for four ways of cutting signatures into bands."""
-    return minhash.banding_sweep(_business_entries(spark, folder), SWEPT_BANDINGS)
+    return banding_sweep(_business_entries(spark, folder), SWEPT_BANDINGS)
 
 
 def similar_businesses_minhash(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +76,8 @@ def similar_businesses_minhash(spark: SparkSession, folder: str) -> DataFrame:
 
 def estimate_jaccard_for_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The user overlap of the requested business pairs, estimated from stored signatures alone."""
-    stored = save_table(_signatures(spark, folder), scratch_path(spark, "signatures"))
+    interactions = read_table(spark, folder, "interactions")
+    stored = store_signatures(interactions, scratch_path(spark, "summaries"))
     estimated = minhash.estimate_jaccard(read_pair_requests(spark, folder, "business"), stored)
     return estimated.select("pair_id", F.isnotnull("estimate").alias("is_known"), "estimate")
 

@@ -4,25 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starlode.jobs.streams import open_stream
 from starlode.plans.lineage import scratch_path
 from starlode.queries import sql
-from starlode.queries.inputs import read_ratings
 from starlode.queries.itemsets import COUNT_ITEMSET_SUPPORT_SQL
-from starlode.queries.settings import ACTIVE_ABOVE, SUPPORT
-from starlode.sources.tables import read_table, stream_table
-from starlode.streaming.baskets import ActiveBasketsStream, ItemsetSupportStream
-from starlode.streaming.ratings import RatingMatrixStream, ScoreRequestsStream
-from starlode.streaming.reviews import (
-    MonthlyTopBusinessesStream,
-    ReviewProfileStream,
-    StateStarsStream,
-)
+from starlode.settings import ACTIVE_ABOVE, SUPPORT
+
+
+def _catch_up(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return open_stream(spark, name, folder, scratch_path(spark, name)).catch_up()
 
 
 def stream_review_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The review profile as published after all reviews have streamed in."""
-    reviews = stream_table(spark, folder, "reviews")
-    return ReviewProfileStream(reviews, scratch_path(spark, "stream")).catch_up()
+    return _catch_up(spark, folder, "review_profile")
 
 
 STREAM_REVIEW_PROFILE_SQL = f"SELECT * FROM {sql.profile('reviews')}"
@@ -30,9 +25,7 @@ STREAM_REVIEW_PROFILE_SQL = f"SELECT * FROM {sql.profile('reviews')}"
 
 def stream_state_stars(spark: SparkSession, folder: str) -> DataFrame:
     """The ranking of states by mean stars after all reviews have streamed in."""
-    reviews = stream_table(spark, folder, "reviews")
-    businesses = read_table(spark, folder, "businesses")
-    return StateStarsStream(reviews, businesses, scratch_path(spark, "stream")).catch_up()
+    return _catch_up(spark, folder, "state_stars")
 
 
 STREAM_STATE_STARS_SQL = f"""
@@ -41,8 +34,7 @@ STREAM_STATE_STARS_SQL = f"""
 
 def stream_monthly_top_businesses(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's twenty most reviewed businesses after all reviews have streamed in."""
-    reviews = stream_table(spark, folder, "reviews")
-    return MonthlyTopBusinessesStream(reviews, scratch_path(spark, "stream")).catch_up()
+    return _catch_up(spark, folder, "monthly_top_businesses")
 
 
 STREAM_MONTHLY_TOP_BUSINESSES_SQL = """
@@ -57,8 +49,7 @@ STREAM_MONTHLY_TOP_BUSINESSES_SQL = """
 
 def stream_active_user_baskets(spark: SparkSession, folder: str) -> DataFrame:
     """The baskets of more than 8 businesses after all interactions have streamed in."""
-    interactions = stream_table(spark, folder, "interactions")
-    return ActiveBasketsStream(interactions, scratch_path(spark, "stream"), ACTIVE_ABOVE).catch_up()
+    return _catch_up(spark, folder, "active_user_baskets")
 
 
 STREAM_ACTIVE_USER_BASKETS_SQL = f"""
@@ -68,9 +59,7 @@ STREAM_ACTIVE_USER_BASKETS_SQL = f"""
 
 def stream_itemset_support(spark: SparkSession, folder: str) -> DataFrame:
     """The support of the watched business sets after all interactions have streamed in."""
-    interactions = stream_table(spark, folder, "interactions")
-    watched, path = read_table(spark, folder, "watched_sets"), scratch_path(spark, "stream")
-    return ItemsetSupportStream(interactions, watched, path, SUPPORT).catch_up()
+    return _catch_up(spark, folder, "itemset_support")
 
 
 STREAM_ITEMSET_SUPPORT_SQL = f"""
@@ -80,8 +69,7 @@ STREAM_ITEMSET_SUPPORT_SQL = f"""
 
 def stream_rating_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Each pair's latest rating and its user's mean after all ratings have streamed in."""
-    ratings = stream_table(spark, folder, "ratings")
-    return RatingMatrixStream(ratings, scratch_path(spark, "stream")).catch_up()
+    return _catch_up(spark, folder, "rating_upsert")
 
 
 STREAM_RATING_UPSERT_SQL = f"""
@@ -94,8 +82,7 @@ STREAM_RATING_UPSERT_SQL = f"""
 
 def stream_score_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The user-mean answers written for a stream of all requests."""
-    requests, path = stream_table(spark, folder, "score_requests"), scratch_path(spark, "stream")
-    return ScoreRequestsStream(requests, read_ratings(spark, folder), path).catch_up()
+    return _catch_up(spark, folder, "score_requests")
 
 
 STREAM_SCORE_REQUESTS_SQL = f"""

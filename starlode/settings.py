@@ -1,4 +1,4 @@
-"""The standard settings that several queries share."""
+"""The standard settings that several queries and jobs share."""
 
 # A set is frequent from this many baskets on.
 SUPPORT = 8

@@ -34,13 +34,6 @@ class Folder:
         if self.names():
             raise FileExistsError(f"{self.path} is not empty")
 
-    def make_temporary(self, prefix: str) -> Folder:
-        """Create a uniquely named subfolder that is removed when the application exits."""
-        made = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._files.mkdirs(made._location)
-        self._files.deleteOnExit(made._location)
-        return made
-
     def rename(self, target: Folder) -> None:
         """Give the folder a new path at which nothing lies yet."""
         if target.exists() or not self._files.rename(self._location, target._location):
@@ -53,3 +46,17 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named subfolder. It is the only kind of folder that is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/starlode-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._location)
+        self._files.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove it now instead of when the application exits."""
+        self._files.cancelDeleteOnExit(self._location)
+        self._files.delete(self._location, True)

@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from starlode.plans.lineage import scratch_scope
 from starlode.sources.store import Batch, ResultStore
 
 
@@ -61,5 +62,5 @@ class StoredStreamJob(StreamJob):
             # A replay after a stop: the results are stored, but Spark's state must still advance.
             changes.write.format("noop").mode("append").save()
             return
-        with self.store.commit(number) as batch:
+        with scratch_scope(self.spark), self.store.commit(number) as batch:
             self._publish(changes, batch)

@@ -51,7 +51,7 @@ class ScoreRequestsStream(StreamJob):
 
     def __init__(self, requests: DataFrame, ratings: DataFrame, path: str) -> None:
         super().__init__(requests, path)
-        self.predictions = MeanModel.of(ratings).materialized().predict(requests)
+        self.predictions = MeanModel.of(usable_ratings(ratings)).materialized().predict(requests)
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(self.predictions.schema).parquet(f"{self.path}/predictions")

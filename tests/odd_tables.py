@@ -1,4 +1,4 @@
-"""Small tables with every kind of odd row. All of it, broken lines included, is made up for tests."""
+"""Small tables with every kind of odd row. All of it, broken lines too, is made up for tests."""
 
 from __future__ import annotations
 
@@ -44,7 +44,8 @@ STARS = [1.0, 2.0, 3.0, 4.0, 5.0] * 5 + [4.5, 0.0, 10.0, None, float("nan"), flo
 
 
 def _pairs(chance: random.Random) -> list[tuple]:
-    pairs = [(user, chance.choice(BUSINESSES)) for user in USERS for _ in range(chance.randint(1, 14))]
+    visitors = [user for user in USERS for _ in range(chance.randint(1, 14))]
+    pairs = [(user, chance.choice(BUSINESSES)) for user in visitors]
     pairs += [(user, "hot") for user in USERS]
     pairs += [("hot", business) for business in BUSINESSES]
     pairs += [("hot", f"unvisited{number}") for number in range(8)]
@@ -73,19 +74,20 @@ def _files(chance: random.Random, lines: list[str], headers: tuple[str, ...] = (
     for half, header in zip(halves, headers):
         half.insert(0, header)
         half.insert(len(half) // 2, header)
-    rows = _numbered([(f"file{number}", line) for number, half in enumerate(halves) for line in half])
-    return chance.sample(rows, len(rows))
+    rows = [(f"file{number}", line) for number, half in enumerate(halves) for line in half]
+    return chance.sample(_numbered(rows), len(rows))
 
 
 def _csv(chance: random.Random, rows: list[tuple], header: str) -> list[tuple]:
     lines = [",".join("" if value is None else str(value) for value in row) for row in rows]
-    lines += ["", "u1", "u1;b1;4", "u2,b2, 4 ,more,fields", 'u3,b3,"4"', "u4,b4,+.45e1", "u5,b5,1e999"]
+    lines += ["", "u1", "u1;b1;4", "u2,b2, 4 ,more,fields"]
+    lines += ['u3,b3,"4"', "u4,b4,+.45e1", "u5,b5,1e999"]
     return _files(chance, lines, (header, header.upper()))
 
 
 def _json(chance: random.Random, rows: list[tuple], table: str) -> list[tuple]:
     records = [dict(zip(SCHEMAS[table], row)) for row in rows]
-    lines = [json.dumps(record, default=str, ensure_ascii=chance.random() < 0.5) for record in records]
+    lines = [json.dumps(one, default=str, ensure_ascii=chance.random() < 0.5) for one in records]
     lines = [line.replace("NaN", '"n/a"').replace("Infinity", '"4"') for line in lines]
     return _files(chance, [*lines, "", "null", "[]", "{}", lines[0][:-5], f"  {lines[1]} "])
 
@@ -108,7 +110,8 @@ def build(seed: int = 5) -> dict[str, list[tuple]]:
         for pair in _pairs(chance)
     ]
     listed = [*BUSINESSES[2:], *BUSINESSES[5:20], "hot", "hot", "never", None]
-    businesses = [(name, "Shop", None, chance.choice(["AZ"] * 6 + ["az", "", None])) for name in listed]
+    states = ["AZ"] * 6 + ["az", "", None]
+    businesses = [(name, "Shop", None, chance.choice(states)) for name in listed]
     businesses += [(f"target{number}", "Shop", "Town", "") for number in range(9)]
     ratings = [(*pair, _stars(chance, *pair)) for pair in _pairs(chance)]
     users = [*USERS, "hot", "bot1", "bot2", "ring0", "only1", "stranger", None]

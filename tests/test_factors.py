@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -15,7 +17,7 @@ from starlode.plans.lineage import materialize
 from starlode.queries import factors as queries
 from starlode.queries.files import PREDICT_RATINGS_USER_MEAN_SQL, predict_ratings_als
 from starlode.queries.inputs import read_ratings
-from starlode.queries.settings import DELIVERY_CUTOFF
+from starlode.settings import DELIVERY_CUTOFF
 from tests import brute_force
 from tests.brute_force import rmse
 from tests.compare import assert_matches_sql, assert_rows
@@ -46,7 +48,9 @@ def test_factors_fit_the_ratings(spark, sample_folder, ratings):
     assert_fits(table, ratings)
 
 
-def test_an_id_too_busy_for_one_block_is_fitted_by_aggregation(spark, sample_folder, ratings, monkeypatch):
+def test_an_id_too_busy_for_one_block_is_fitted_by_aggregation(
+    spark, sample_folder, ratings, monkeypatch
+):
     monkeypatch.setattr(factors, "MAX_RATINGS_PER_BLOCK", 100)
     monkeypatch.setattr(factors, "ALS", None)
     model = fit_als(read_ratings(spark, sample_folder), FactorSettings(iterations=3))
@@ -64,7 +68,9 @@ def test_every_request_line_gets_a_prediction_on_the_scale(spark, odd_folder):
     assert table.groupby(["user_id", "business_id"]).stars.nunique().max() == 1
 
 
-def test_recommendations_are_the_true_best_unrated_businesses(spark, odd_folder, tmp_path, as_if_large):
+def test_recommendations_are_the_true_best_unrated_businesses(
+    spark, odd_folder, tmp_path, as_if_large
+):
     found = models.store_recommendations(read_ratings(spark, odd_folder), str(tmp_path)).toPandas()
     saved = FactorModel.load(spark, f"{tmp_path}/factors").factors.toPandas()
     businesses = vectors(saved, "business")
@@ -123,7 +129,8 @@ def test_new_users_get_their_least_squares_factors(spark, sample_folder):
     reviews = brute_force.usable(brute_force.read(sample_folder, "reviews"))
     earlier = reviews[reviews.received_at < DELIVERY_CUTOFF]
     assert_fits(table, earlier)
-    later = reviews[~reviews.user_id.isin(earlier.user_id) & reviews.business_id.isin(earlier.business_id)]
+    is_new_user = ~reviews.user_id.isin(earlier.user_id)
+    later = reviews[is_new_user & reviews.business_id.isin(earlier.business_id)]
     businesses, newcomers = vectors(table, "business"), vectors(table, "new_user")
     assert newcomers.keys() == set(later.user_id) != set()
     for user, own in later.groupby("user_id"):
@@ -139,8 +146,9 @@ def test_adding_the_same_users_again_changes_nothing(spark, tmp_path):
         [("old", "b", 1.0), ("new", "b", 5.0), ("lost", "elsewhere", 2.0)],
         "user_id string, business_id string, stars double",
     )
+    settings = FactorSettings(rank=2, regularisation=1)
     for _ in range(2):
-        model = models.add_new_users(arrivals, f"{tmp_path}/model", FactorSettings(2, regularisation=1))
+        model = models.add_new_users(arrivals, f"{tmp_path}/model", settings)
         assert_rows(model.factors, [*rows, ("new_user", "new", 1, [0.0, 2.0])])
     assert_rows(model.predict(arrivals.drop("stars")).select("stars"), [(1.0,), (4.0,), (3.0,)])
 
@@ -153,14 +161,15 @@ def test_tuned_model_beats_the_user_mean_without_seeing_the_answers(spark, sampl
     assert set(zip(cold.baseline, cold.predicted)) == {(3.6, 3.0)}
 
     is_held = F.col("rating_id").isin(tested.index.tolist())
-    altered = read_ratings(spark, sample_folder).withColumn("stars", F.when(is_held, 1.0).otherwise(F.col("stars")))
+    other_answers = F.when(is_held, 1.0).otherwise(F.col("stars"))
+    altered = read_ratings(spark, sample_folder).withColumn("stars", other_answers)
     again = evaluation.factor_backtest(altered).toPandas().set_index("rating_id")
     assert np.allclose(again.predicted[tested.index], tested.predicted, rtol=0, atol=1e-9)
 
 
 def test_the_best_setting_beats_the_user_mean(spark, sample_folder):
     table = queries.als_parameter_search(spark, sample_folder).toPandas()
-    assert set(zip(table.n_factors, table.reg_pct)) == {(n, pct) for n in (2, 4, 8) for pct in (1, 10, 30)}
+    assert set(zip(table.n_factors, table.reg_pct)) == set(product((2, 4, 8), (1, 10, 30)))
     (best,) = table[table.is_best].itertuples()
     assert best.holdout_rmse == table.holdout_rmse.min() < best.baseline_rmse
     assert (table.train_rmse < table.holdout_rmse).all()
@@ -185,7 +194,8 @@ def test_loss_falls_with_every_iteration(spark, sample_folder, ratings):
 )
 def test_blend_weights_are_the_best_mix(spark, actual, expected):
     parts = [F.rand(seed).alias(f"{part}_stars") for seed, part in zip((10, 20, 30), blend.PARTS)]
-    rows = spark.range(500).select(*parts).selectExpr("*", f"{actual} AS actual", "false AS is_cold")
+    predictions = spark.range(500).select(*parts)
+    rows = predictions.selectExpr("*", f"{actual} AS actual", "false AS is_cold")
     assert list(blend.fit_weights(rows).values()) == pytest.approx(expected, abs=1e-6)
 
 
@@ -193,11 +203,14 @@ def test_blend_is_about_as_good_as_its_best_part_on_unseen_ratings(spark, sample
     table = blend.predict_blend(*evaluation.hold_out_latest(read_ratings(spark, sample_folder)))
     warm = table.filter("NOT is_cold").toPandas()
     errors = {part: rmse(warm[f"{part}_stars"] - warm.actual) for part in blend.PARTS}
-    assert rmse(warm.stars - warm.actual) <= min(1.02 * min(errors.values()), 0.9 * errors["user_mean"])
+    assert rmse(warm.stars - warm.actual) <= 1.02 * min(errors.values())
+    assert rmse(warm.stars - warm.actual) <= 0.9 * errors["user_mean"]
 
 
 def test_blend_answers_every_request(spark, odd_folder):
     table = queries.blend_predictions(spark, odd_folder).toPandas()
-    assert sorted(table.request_id) == sorted(brute_force.read(odd_folder, "score_requests").request_id)
+    requests = brute_force.read(odd_folder, "score_requests")
+    mixed = sum(table[f"{part}_stars"] * table[f"{part}_weight"] for part in blend.PARTS)
+    assert sorted(table.request_id) == sorted(requests.request_id)
     assert table.stars.between(1, 5).all()
-    assert np.allclose(table.stars, sum(table[f"{part}_stars"] * table[f"{part}_weight"] for part in blend.PARTS))
+    assert np.allclose(table.stars, mixed)

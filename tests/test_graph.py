@@ -17,19 +17,20 @@ def degrees(pairs) -> Counter:
 
 
 def peel(pairs: set[tuple[str, str]], bound: int) -> list[tuple]:
-    core = pairs
+    core, before = pairs, degrees(pairs)
     while True:
         counts = degrees(core)
-        kept = {pair for pair in core if min(counts["user", pair[0]], counts["business", pair[1]]) > bound}
+        kept = {pair for pair in core if all(counts[end] > bound for end in degrees([pair]))}
         if kept == core:
-            return [(*end, count, degrees(pairs)[end]) for end, count in counts.items()]
+            return [(*end, count, before[end]) for end, count in counts.items()]
         core = kept
 
 
 def test_components_follow_long_chains_and_wide_stars(spark):
     chain = [(f"c{number}", f"c{number + 1}") for number in range(300)]
     star = [(f"s{number}", "s") for number in range(300)]
-    links = spark.createDataFrame([*chain, *star, ("x", "x1"), ("x1", "x"), ("y", "y")], "id_1 string, id_2 string")
+    odd_links = [("x", "x1"), ("x1", "x"), ("y", "y")]
+    links = spark.createDataFrame(chain + star + odd_links, "id_1 string, id_2 string")
     members = defaultdict(list)
     for vertex, component in connected_components(links).collect():
         members[component].append(vertex[0])
@@ -39,8 +40,8 @@ def test_components_follow_long_chains_and_wide_stars(spark):
 @pytest.mark.parametrize("fixture", ["sample_folder", "odd_folder"])
 def test_core_equals_repeated_filtering(spark, request, fixture):
     folder = request.getfixturevalue(fixture)
-    pairs = set(brute_force.read(folder, "interactions").dropna().itertuples(index=False, name=None))
-    expected = peel(pairs, 4)
+    interactions = brute_force.read(folder, "interactions").dropna()
+    expected = peel(set(zip(interactions.user_id, interactions.business_id)), 4)
     assert expected
     assert_rows(dense_interaction_core(spark, folder), expected)
 

@@ -16,7 +16,7 @@ from tests.compare import assert_matches_sql, assert_rows
 def random_baskets(seed: int, count: int = 25) -> brute_force.Baskets:
     chance = random.Random(seed)
     items = ["", "10", "2", "A", "a", "a,b", "b", "c", "é"]
-    return {f"u{number}": set(chance.sample(items, chance.randint(1, 8))) for number in range(count)}
+    return {f"u{n}": set(chance.sample(items, chance.randint(1, 8))) for n in range(count)}
 
 
 @pytest.mark.parametrize("support", [1, 3, 7, 26])

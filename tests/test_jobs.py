@@ -7,6 +7,7 @@ import json
 import pytest
 
 from starlode import cli
+from starlode.sources.json_lines import REVIEW_FIELDS
 from tests.compare import assert_rows, read_parts
 
 # The input files, broken lines included, are made up for the tests.
@@ -21,11 +22,13 @@ REVIEWS = [
 STATES = {"b1": "AZ", "b2": "NV", "b3": "AZ", "b5": "WI", "b6": "CA"}
 FILES = {
     "reviews.json": [
-        *[json.dumps(dict(zip(("user_id", "business_id", "stars", "useful", "text"), row))) for row in REVIEWS],
+        *[json.dumps(dict(zip(REVIEW_FIELDS, row))) for row in REVIEWS],
         '{"user_id": "cut off',
     ],
     "businesses.json": [json.dumps({"business_id": key, "state": STATES[key]}) for key in STATES],
-    "visits.csv": "user,shop u1,10 u1,10 u1,2 u1,9 u2,10 u2,2 user,shop u2,9 u3,10 u3,2 u4,9 u4,7 u5".split(),
+    "visits.csv": (
+        "user,shop u1,10 u1,10 u1,2 u1,9 u2,10 u2,2 user,shop u2,9 u3,10 u3,2 u4,9 u4,7 u5"
+    ).split(),
     "ratings.csv": (
         "user,shop,stars u1,b1,5 u1,b2,3 u1,b3,2 u2,b1,4 u2,b2,2 u2,b4,5 u3,b1,1 u3,b2,5 u3,b4,2 "
         "u4,b1,2 u4,b2,2 u5,b1,5 u5,b2,4 u5,b3,n/a"
@@ -66,7 +69,8 @@ def test_profile_is_one_json_object(spark, run):
     }
     (rejected,) = spark.read.parquet(f"{output}/rejected/reviews").collect()
     assert rejected.file_name.endswith("reviews.json")
-    assert (rejected.line_id, rejected.line, rejected.status) == (7, FILES["reviews.json"][-1], "malformed")
+    assert rejected.line == FILES["reviews.json"][-1]
+    assert (rejected.line_id, rejected.status) == (7, "malformed")
 
 
 def test_states_are_ranked_by_the_mean_over_reviews(run):
@@ -134,13 +138,24 @@ def test_factor_predictions_stay_on_the_scale(run):
 def test_loading_keeps_typed_rows_apart_from_rejected_lines(spark, run):
     output = run("load-ratings ratings.csv out")
     ratings = spark.read.parquet(f"{output}/ratings").orderBy("line_id").collect()
-    assert [f"{row.user_id},{row.business_id},{row.stars:g}" for row in ratings] == FILES["ratings.csv"][1:-1]
+    lines = [f"{row.user_id},{row.business_id},{row.stars:g}" for row in ratings]
+    assert lines == FILES["ratings.csv"][1:-1]
     rejected = spark.read.parquet(f"{output}/rejected/ratings")
     assert_rows(rejected.select("line", "status"), [("u5,b3,n/a", "bad_stars")])
 
 
 def test_a_query_can_be_run_by_name(spark, run, sample_folder):
-    assert spark.read.parquet(f"{run(f'query top_states {sample_folder} out')}/top_states").count() == 5
+    output = run(f"query top_states {sample_folder} out")
+    assert spark.read.parquet(f"{output}/top_states").count() == 5
+
+
+def test_a_saved_model_scores_requests_in_a_later_job(spark, run, odd_folder, tmp_path):
+    run(f"train {odd_folder}/ratings.parquet {tmp_path}/model")
+    output = run(f"score {odd_folder}/score_requests.parquet {tmp_path}/model out")
+    predictions = spark.read.parquet(f"{output}/predictions").filter("stars BETWEEN 1 AND 5")
+    requests = spark.read.parquet(f"{odd_folder}/score_requests.parquet")
+    assert_rows(predictions.select(*requests.columns), requests)
+    assert not predictions.filter("NOT is_cold").isEmpty()
 
 
 @pytest.mark.parametrize(

@@ -45,11 +45,13 @@ def test_rounding_error_is_not_mistaken_for_correlation(spark, as_if_large):
     )
     measured = correlation.pearson_for_pairs(correlation.rating_entries(ratings), pairs)
     weights = dict(measured.select("name", "weight").collect())
-    assert weights == {"constant": 0, "arch": 0, "huge": pytest.approx(1), "tiny": pytest.approx(-1)}
+    assert weights["constant"] == weights["arch"] == 0
+    assert (weights["huge"], weights["tiny"]) == pytest.approx((1, -1))
 
 
 def test_a_threshold_that_admits_nobody_leaves_the_user_mean(spark, odd_folder):
-    ratings, requests = read_ratings(spark, odd_folder), read_table(spark, odd_folder, "score_requests")
+    ratings = read_ratings(spark, odd_folder)
+    requests = read_table(spark, odd_folder, "score_requests")
     predicted = neighbours.predict_user_cf(ratings, requests, min_weight=1.0, default=3.6)
     assert_rows(predicted.drop("n_neighbours"), predict_user_mean(ratings, requests))
 

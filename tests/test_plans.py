@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from starlode.plans import skew
 from starlode.plans.branches import run_all
-from starlode.plans.lineage import measure, shared_folder
+from starlode.plans.lineage import materialize, measure, scratch_scope, shared_folder
 from starlode.plans.ranking import number_in_slices, number_rows, top_per_group
+from starlode.sources.filesystem import Folder
 from tests.compare import assert_rows
 from tests.limits import session_settings
 
@@ -25,7 +26,8 @@ SPLIT_SMALL_PARTITIONS = {
 
 
 def largest_partition(table) -> int:
-    return max(Counter(row[-1] for row in table.select("*", F.spark_partition_id()).collect()).values())
+    rows = table.select("*", F.spark_partition_id()).collect()
+    return max(Counter(row[-1] for row in rows).values())
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
@@ -34,6 +36,15 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in table.inputFiles())
 
 
+def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
+    kept = materialize(spark.range(1))
+    with scratch_scope(spark):
+        (scoped,) = run_all(spark, lambda: materialize(kept))
+        files = scoped.inputFiles()
+    assert not any(Folder(spark, file).exists() for file in files)
+    assert kept.count() == 1
+
+
 def test_skew_join_splits_a_hot_key_that_a_plain_join_leaves_in_one_task(spark):
     rows = spark.range(60_000, numPartitions=10).selectExpr(
         "if(id % 3 = 0, -1, id) AS key", "sha2(string(id), 256) AS payload"
@@ -46,7 +57,7 @@ def test_skew_join_splits_a_hot_key_that_a_plain_join_leaves_in_one_task(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_skew_join_returns_what_a_plain_join_returns(spark, how):
-    left = spark.createDataFrame([("a", 1), ("a", 2), (None, 3), ("", 4), ("c", 5)], "k string, x int")
+    left = spark.createDataFrame(enumerate(["a", "a", None, "", "c"]), "x int, k string")
     right = spark.createDataFrame([("a", 6), ("a", 7), (None, 8), ("", 9)], "k string, y int")
     assert_rows(skew.skew_join(left, right, "k", how), left.join(right, "k", how))
 
@@ -67,7 +78,7 @@ def test_tiled_join_spreads_a_hot_key_and_makes_each_match_once(spark, monkeypat
 
 def test_number_rows_counts_on_across_partitions(spark, as_if_large):
     words = [str(number) for number in random.Random(1).sample(range(10_000), 500)]
-    numbered = number_rows(spark.createDataFrame([(word,) for word in words], "word string"), ["word"])
+    numbered = number_rows(spark.createDataFrame(zip(words), "word string"), ["word"])
     assert len(numbered.inputFiles()) > 1
     assert_rows(numbered, [(word, place) for place, word in enumerate(sorted(words), 1)])
 

@@ -15,12 +15,17 @@ QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 
 # What the queries without SQL return for empty tables: one row per setting, or nothing.
-ROWS_WITHOUT_INPUT = {"approx_distinct_by_month": 1, "lsh_banding_sweep": 4, "als_parameter_search": 9}
+ROWS_WITHOUT_INPUT = {
+    "approx_distinct_by_month": 1,
+    "lsh_banding_sweep": 4,
+    "als_parameter_search": 9,
+}
 
 
 def start_selected(request, check: Callable[[Query], int]) -> Iterator[dict[str, Future]]:
     """Check the selected queries of a test class side by side, as they mostly wait for Spark."""
-    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    selected = [item for item in request.session.items if item.cls is request.cls]
+    names = [item.callspec.params["name"] for item in selected]
     with ThreadPoolExecutor(5) as pool:
         yield {name: pool.submit(check, QUERIES[name]) for name in names}
         pool.shutdown(cancel_futures=True)

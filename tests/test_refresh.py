@@ -18,10 +18,12 @@ def deliveries() -> list[list[tuple[str, str]]]:
     chance = random.Random(8)
 
     def visits(town: str, count: int) -> list[tuple[str, str]]:
-        return [(f"{town}{chance.randrange(9)}", f"{town}{chance.randrange(7)}") for _ in range(count)]
+        numbers = [(chance.randrange(9), chance.randrange(7)) for _ in range(count)]
+        return [(f"{town}{user}", f"{town}{business}") for user, business in numbers]
 
     first, second = visits("north", 55) + visits("south", 55), visits("north", 9)
-    second += [(f"tourist{number}", "north0") for number in range(6)]
+    first += [("local", "kiosk"), ("local", "stall")]
+    second += [("tourist", "kiosk"), ("guide", "kiosk"), ("tourist", "inn"), ("tourist", "bar")]
     return [first, second, first[:5] + second]
 
 
@@ -32,13 +34,19 @@ def group(pairs) -> brute_force.Baskets:
     return baskets
 
 
+def set_status(before: int, now: int) -> str:
+    if before < 3:
+        return "new"
+    return "same" if before == now else "grown"
+
+
 def test_frequent_sets_follow_deliveries(spark, tmp_path):
     seen, statuses = [], set()
     for number, delivery in enumerate(deliveries()):
         before = defaultdict(int, brute_force.frequent(group(seen), 1))
         seen += delivery
         expected = [
-            (items, now, before[items], "new" if before[items] < 3 else "grown" if now > before[items] else "same")
+            (items, now, before[items], set_status(before[items], now))
             for items, now in brute_force.frequent(group(seen), 3).items()
         ]
         statuses.update(row[-1] for row in expected if number == 1)

@@ -40,8 +40,9 @@ def signatures(spark, folder, baskets) -> dict[str, np.ndarray]:
 
 
 def agreeing_bands(signatures, band_size: int) -> dict[tuple[str, str], int]:
+    bands = {key: signature.reshape(-1, band_size) for key, signature in signatures.items()}
     counts = {
-        (one, other): int((signatures[one] == signatures[other]).reshape(-1, band_size).all(1).sum())
+        (one, other): int((bands[one] == bands[other]).all(1).sum())
         for one, other in combinations(sorted(signatures), 2)
     }
     return {pair: count for pair, count in counts.items() if count}
@@ -62,9 +63,11 @@ def test_a_huge_group_of_near_copies_is_never_paired_up(spark):
         "lpad(id, 5, '0') AS basket_id", "explode(array('crawler', 'robot', string(id))) AS item"
     )
     matches = similarity.similar_baskets(entries)
-    assert_rows(matches.clusters().groupBy("cluster_id", "cluster_size", "n_links").count(), [("00000", 50_000, 49_999, 50_000)])
+    clusters = matches.clusters().groupBy("cluster_id", "cluster_size", "n_links").count()
+    assert_rows(clusters, [("00000", 50_000, 49_999, 50_000)])
     nearest = matches.nearest(F.col("similarity"), 2).groupBy("place", "neighbour_id").count()
-    assert_rows(nearest, [(1, "00000", 49_999), (1, "00001", 1), (2, "00001", 49_998), (2, "00002", 2)])
+    expected = [(1, "00000", 49_999), (1, "00001", 1), (2, "00001", 49_998), (2, "00002", 2)]
+    assert_rows(nearest, expected)
 
 
 def test_the_holders_of_a_hot_item_are_never_paired_up(spark):
@@ -80,21 +83,28 @@ def test_the_holders_of_a_hot_item_are_never_paired_up(spark):
 def test_signatures_estimate_similarity(baskets, truth, signatures):
     estimates = {pair: np.mean(signatures[pair[0]] == signatures[pair[1]]) for pair in truth}
     assert {len(signature) for signature in signatures.values()} == {150}
-    assert np.mean([abs(estimates[pair] - value) <= 0.15 for pair, value in truth.items() if value]) >= 0.99
+    is_close = [abs(estimates[pair] - value) <= 0.15 for pair, value in truth.items() if value]
+    assert np.mean(is_close) >= 0.99
     assert all(estimates[pair] == value for pair, value in truth.items() if value in (0, 1))
     nested = [pair for pair in truth if baskets[pair[0]] <= baskets[pair[1]]]
     assert all((signatures[part] >= signatures[whole]).all() for part, whole in nested)
 
 
-def test_candidates_and_buckets_are_the_agreements_of_the_signatures(spark, folder, truth, signatures):
+def test_candidates_and_buckets_are_the_agreements_of_the_signatures(
+    spark, folder, truth, signatures
+):
     expected = agreeing_bands(signatures, 3)
-    assert_rows(queries.lsh_candidate_pairs(spark, folder), [(*pair, n) for pair, n in expected.items()])
+    candidates = queries.lsh_candidate_pairs(spark, folder)
+    assert_rows(candidates, [(*pair, n) for pair, n in expected.items()])
     buckets = queries.lsh_buckets(spark, folder).collect()
-    assert Counter(pair for row in buckets for pair in combinations(row.business_ids, 2)) == expected
+    mates = [pair for row in buckets for pair in combinations(row.business_ids, 2)]
+    assert Counter(mates) == expected
     assert sum(value >= 0.5 and pair not in expected for pair, value in truth.items()) <= 3
 
 
-def test_hashed_search_keeps_the_true_pairs_of_crowded_buckets(spark, folder, truth, signatures, as_if_large):
+def test_hashed_search_keeps_the_true_pairs_of_crowded_buckets(
+    spark, folder, truth, signatures, as_if_large
+):
     rows = queries.similar_businesses_minhash(spark, folder).collect()
     found = {(one, other): value for one, other, value in rows}
     assert len(found) == len(rows)
@@ -108,7 +118,8 @@ def test_banding_sweep_counts_exactly(spark, folder, truth, signatures):
     for banding in queries.SWEPT_BANDINGS:
         candidates = agreeing_bands(signatures, banding.band_size)
         n_found = len(true_pairs.intersection(candidates))
-        expected.append((*banding, len(true_pairs), len(candidates), n_found, n_found / len(true_pairs)))
+        recall = n_found / len(true_pairs)
+        expected.append((*banding, len(true_pairs), len(candidates), n_found, recall))
     assert_rows(queries.lsh_banding_sweep(spark, folder), expected)
 
 
