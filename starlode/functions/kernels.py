@@ -1,4 +1,4 @@
-"""Dense linear algebra on Arrow batches, for the steps that SQL expressions cannot do well.
+"""Small routines on Arrow batches, for the steps that SQL expressions cannot do well.
 
 This is the only Python that runs on executors. It is sent along with each task, so the package
 need not be installed there; NumPy, pandas and PyArrow must be.
@@ -7,6 +7,7 @@ need not be installed there; NumPy, pandas and PyArrow must be.
 from __future__ import annotations
 
 import sys
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -52,6 +53,21 @@ def solve(matrices: pa.Array, targets: pa.Array) -> pa.Array:
     return _as_lists(np.full(n_rows, rank), solutions.ravel())
 
 
+def unravel(ends: pa.Table) -> pa.Table:
+    """Each ``vertex`` that runs out of ``spare`` edges; its fall takes one from each ``other``."""
+    spare, partners = {}, defaultdict(list)
+    for end in ends.to_pylist():
+        spare[end["vertex"]] = end["spare"]
+        partners[end["vertex"]].append(end["other"])
+    fallen = [vertex for vertex, count in spare.items() if count < 0]
+    for vertex in fallen:
+        for other in spare.keys() & partners[vertex]:
+            spare[other] -= 1
+            if spare[other] == -1:
+                fallen.append(other)
+    return pa.table({"vertex": pa.array(fallen, ends["vertex"].type)})
+
+
 class Cones:
     """Unit ``axes`` that divide all directions among themselves.
 

@@ -48,7 +48,7 @@ def correlated_users(
     """
     is_large_enough = F.col("n_items") >= min_shared
     copies = Copies.of_baskets(entries, F.struct("item", "stars"))
-    condensed = copies.condense(entries).filter(is_large_enough)
+    condensed = copies.condense(overlap.with_frequency(entries)).filter(is_large_enough)
     is_wanted = None
     if wanted is not None:
         members = copies.members.join(wanted.selectExpr("user_id AS id").distinct(), "id", "semi")

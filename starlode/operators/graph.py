@@ -1,13 +1,11 @@
-"""Graph algorithms as loops of joins. Each pass is written out, so plans stay shallow."""
+"""Connected components as a loop of joins. Each pass is written out, so plans stay shallow."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlode.operators.baskets import PAIR, both_ways, distinct_pairs
-from starlode.plans.branches import union_all
-from starlode.plans.lineage import materialize, measure
+from starlode.plans.lineage import measure
 from starlode.plans.skew import skew_join
 
 
@@ -50,31 +48,3 @@ def _merge_targets(edges: DataFrame, draw: int) -> DataFrame:
         .groupBy("id")
         .agg(F.min("best")["holder"].alias("target"))
     )
-
-
-def dense_core(interactions: DataFrame, larger_than: int) -> DataFrame:
-    """The users and businesses left once all with ``larger_than`` partners or fewer are gone.
-
-    Dropping one can push its partners under the bound, so this repeats until nothing changes.
-    ``n_core`` counts an id's partners in the core and ``n_all`` those in the input. The pairs
-    are written once; a pass rewrites only the counts.
-    """
-    sides = both_ways(materialize(distinct_pairs(interactions).select(*PAIR)))
-    is_sparse = F.col("n_core") <= larger_than
-    other_kind = F.when(F.col("kind") == "user", "business").otherwise("user")
-    counts = sides.groupBy("kind", "id").agg(
-        F.count("*").alias("n_core"), F.count("*").alias("n_all")
-    )
-    while True:
-        counts, seen = measure(counts, sparse=F.count_if(is_sparse))
-        if not seen["sparse"]:
-            return counts
-        losses = skew_join(sides, counts.filter(is_sparse), ["kind", "id"], "semi").select(
-            other_kind.alias("kind"), F.col("other_id").alias("id"), F.lit(-1).alias("n_core")
-        )
-        counts = (
-            union_all([counts.filter(~is_sparse), losses])
-            .groupBy("kind", "id")
-            .agg(F.sum("n_core").alias("n_core"), F.max("n_all").alias("n_all"))
-            .dropna(subset="n_all")
-        )

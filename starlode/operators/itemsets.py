@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from starlode.functions.sets import set_label
 from starlode.operators.baskets import count_baskets, with_sizes
 from starlode.operators.containment import count_itemset_support
-from starlode.operators.overlap import common_items, overlap_candidates
+from starlode.operators.overlap import common_items, item_frequencies, overlap_candidates
 from starlode.plans.branches import run_each, union_all
 from starlode.plans.lineage import materialize, measure
 from starlode.plans.ranking import number_rows
@@ -77,7 +77,9 @@ class _Search:
         keys = [*self.within, *stem]
         # Transposed, each item is a basket of its holders, and frequent pairs are large overlaps.
         transposed = entries.select(*keys, "item", "basket_id").toDF(*keys, "basket_id", "item")
-        holders = materialize(with_sizes(transposed, keys).filter(F.col("n_items") >= self.support))
+        frequent = with_sizes(transposed, keys).filter(F.col("n_items") >= self.support)
+        frequencies = item_frequencies(transposed, keys)
+        holders = materialize(skew_join(frequent, frequencies, [*keys, "item"]))
         singles = holders.select(
             *self.within,
             F.array(*stem, "basket_id").alias("items"),

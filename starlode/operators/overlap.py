@@ -4,8 +4,9 @@ Both searches filter and then verify. The filter pairs baskets only through thei
 (prefix filtering: Chaudhuri, Ganti and Kaushik, ICDE 2006; Xiao, Wang, Lin and Yu, WWW 2008)
 and provably keeps every qualifying pair. ``common_items`` then intersects the survivors.
 
-Entries here carry ``n_items``, the size of their basket, and are read several times, so callers
-materialize them. Pairs have ``id_1``, ``id_2`` and the sizes ``n_1 <= n_2``.
+Entries here carry ``n_items``, the size of their basket, and ``frequency``, at least the number of
+baskets that hold their item. They are read several times, so callers materialize them. Pairs have
+``id_1``, ``id_2`` and the sizes ``n_1 <= n_2``.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlode.operators.baskets import basket_sizes, with_sizes
+from starlode.plans.branches import run_all
 from starlode.plans.lineage import materialize, measure
 from starlode.plans.ranking import number_in_slices, top_per_group
 from starlode.plans.skew import skew_join, tiled_join
@@ -118,7 +120,12 @@ def compare_requested(
 
 def with_frequency(entries: DataFrame) -> DataFrame:
     """Add to each entry ``frequency``, the number of baskets that hold its item."""
-    return skew_join(entries, entries.groupBy("item").agg(F.count("*").alias("frequency")), "item")
+    return skew_join(entries, item_frequencies(entries), "item")
+
+
+def item_frequencies(entries: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """``frequency`` for every item."""
+    return entries.groupBy(*within, "item").agg(F.count("*").alias("frequency"))
 
 
 def overlap_candidates(
@@ -133,39 +140,14 @@ def overlap_candidates(
     Baskets pair only if they agree on ``within``. ``wanted``, a condition that is constant per
     basket, limits the search to pairs with at least one wanted side.
     """
-    basket, item = [*within, "basket_id"], [*within, "item"]
-    popular = entries.groupBy(*item).count().filter(F.col("count") > POPULAR_ABOVE)
-    counted = skew_join(entries, popular, item, "left")
-    held_back = (
-        top_per_group(
-            counted.filter(F.col("count").isNotNull()),
-            basket,
-            [F.desc("count"), "item"],
-            min(min_shared - 1, MAX_HELD_BACK),
-        )
-        .groupBy(*basket)
-        .agg(F.collect_list("item").alias("held_back"))
-    )
-    held = F.coalesce("held_back", F.array())
-    offered, seen = measure(
-        skew_join(counted, held_back, basket, "left")
-        .filter(~F.array_contains(held, F.col("item")))
-        .select(
-            *item,
-            "basket_id",
-            "n_items",
-            F.size(held).alias("n_held"),
-            (F.lit(True) if wanted is None else wanted).alias("wanted"),
-            "count",
-        ),
-        most_per_key=F.coalesce(F.max("count"), F.lit(POPULAR_ABOVE)),
-    )
-
-    left = offered.filter("wanted").drop("wanted", "count").toDF(*item, "id_1", "n_1", "held_1")
-    right = offered.drop("count").toDF(*item, "id_2", "n_2", "held_2", "wanted")
+    offered, extent = _hold_back(entries, min(min_shared - 1, MAX_HELD_BACK), within)
+    is_wanted = F.lit(True) if wanted is None else wanted
+    item, own = [*within, "item"], ["basket_id", "n_items", "n_held"]
+    left = offered.filter(is_wanted).select(*item, *own).toDF(*item, "id_1", "n_1", "held_1")
+    right = offered.select(*item, *own, is_wanted).toDF(*item, "id_2", "n_2", "held_2", "wanted")
     return smaller_first(
-        tiled_join(left, right, item, **seen)
-        .filter((F.col("id_1") < F.col("id_2")) | ~F.col("wanted"))
+        tiled_join(left, right, item, **extent)
+        .filter("id_1 < id_2 OR NOT wanted")
         .groupBy(*within, *SIZED_PAIR)
         .agg((F.count("*") + F.max(F.least("held_1", "held_2"))).alias("at_most"))
         .filter(F.col("at_most") >= min_shared)
@@ -173,13 +155,40 @@ def overlap_candidates(
     )
 
 
+def _hold_back(
+    entries: DataFrame, limit: int, within: Sequence[str]
+) -> tuple[DataFrame, dict[str, int]]:
+    """The entries less each basket's ``n_held`` most popular ones, and bounds for joining them."""
+    basket = [*within, "basket_id"]
+    popular = entries.filter(F.col("frequency") > POPULAR_ABOVE)
+    is_held = F.col("place") <= limit
+    lists = (
+        top_per_group(popular, basket, [F.desc("frequency"), "item"], limit + 1)
+        .groupBy(*basket)
+        .agg(
+            F.collect_list(F.when(is_held, F.col("item"))).alias("held"),
+            F.max(F.when(~is_held, F.col("frequency"))).alias("most_offered"),
+        )
+    )
+    (lists, seen), n_entries = run_all(
+        entries.sparkSession, lambda: measure(lists, most=F.max("most_offered")), entries.count
+    )
+    held = F.coalesce("held", F.array())
+    offered = (
+        skew_join(entries.filter("frequency > 1"), lists, basket, "left")
+        .filter(~F.array_contains(held, F.col("item")))
+        .withColumn("n_held", F.size(held))
+    )
+    return offered, {"rows": n_entries, "most_per_key": seen["most"] or POPULAR_ABOVE}
+
+
 def jaccard_candidates(entries: DataFrame, threshold: float) -> DataFrame:
     """A superset of the pairs whose Jaccard similarity reaches ``threshold``.
 
-    Entries need ``frequency``; items that only one basket holds may be left out. With each
-    basket's items ordered from rare to popular, ``rest`` counts an item and those after it. At
-    the first item that a pair shares, both rests must cover the overlap that the pair needs.
-    That rules out the popular end of every basket, and partners of very different size.
+    With each basket's items ordered from rare to popular, ``rest`` counts an item and those after
+    it. At the first item that a pair shares, both rests must cover the overlap that the pair
+    needs. That rules out the popular end of every basket, and partners of very different size.
+    Items that only one basket holds may be left out of the entries.
     """
     tier = F.floor(4 * F.log2("frequency")) * _SLICES_PER_FREQUENCY
     popular_first = -(tier + F.pmod(F.xxhash64("item"), F.lit(_SLICES_PER_FREQUENCY)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlode.operators import baskets, graph, sketches
+from starlode.operators import baskets, core, sketches
 from starlode.queries import sql
 from starlode.settings import ACTIVE_ABOVE
 from starlode.sources.tables import read_table
@@ -64,4 +64,4 @@ def approx_basket_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def dense_interaction_core(spark: SparkSession, folder: str) -> DataFrame:
     """The users and businesses that each keep more than 4 partners among one another."""
-    return graph.dense_core(read_table(spark, folder, "interactions"), CORE_ABOVE)
+    return core.dense_core(read_table(spark, folder, "interactions"), CORE_ABOVE)

@@ -3,27 +3,30 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import pytest
 
-from starlode.operators.graph import connected_components, dense_core
+from starlode.operators import core
+from starlode.operators.baskets import KINDS
+from starlode.operators.graph import connected_components
 from starlode.queries.baskets import dense_interaction_core
 from tests import brute_force
 from tests.compare import assert_rows
 
 
 def degrees(pairs) -> Counter:
-    return Counter(end for pair in pairs for end in zip(("user", "business"), pair))
+    return Counter(end for pair in pairs for end in zip(KINDS, pair))
 
 
 def peel(pairs: set[tuple[str, str]], bound: int) -> list[tuple]:
-    core, before = pairs, degrees(pairs)
+    left, before = pairs, degrees(pairs)
     while True:
-        counts = degrees(core)
-        kept = {pair for pair in core if all(counts[end] > bound for end in degrees([pair]))}
-        if kept == core:
+        counts = degrees(left)
+        kept = {pair for pair in left if all(counts[end] > bound for end in zip(KINDS, pair))}
+        if kept == left:
             return [(*end, count, before[end]) for end, count in counts.items()]
-        core = kept
+        left = kept
 
 
 def test_components_follow_long_chains_and_wide_stars(spark):
@@ -46,10 +49,16 @@ def test_core_equals_repeated_filtering(spark, request, fixture):
     assert_rows(dense_interaction_core(spark, folder), expected)
 
 
-def test_a_chain_unravels_up_to_the_ring_that_it_hangs_from(spark):
+@pytest.mark.parametrize("length, max_piece_edges", [(500, 10_000), (7, 8)])
+def test_a_chain_unravels_up_to_its_ring_in_few_passes(spark, monkeypatch, length, max_piece_edges):
+    passes = Mock(wraps=core.measure)
+    monkeypatch.setattr(core, "measure", passes)
+    monkeypatch.setattr(core, "MAX_PIECE_EDGES", max_piece_edges)
     ring = [(f"r{number}", f"r{(number + step) % 3}") for number in range(3) for step in (0, 1)]
-    chain = [(f"c{number}", f"c{number + step}") for number in range(4) for step in (0, 1)]
+    chain = [(f"c{number}", f"c{number + step}") for number in range(length) for step in (0, 1)]
     pairs = {*ring, *chain, ("r0", "c0")}
-    core = dense_core(spark.createDataFrame(sorted(pairs), "user_id string, business_id string"), 1)
-    assert_rows(core, peel(pairs, 1))
-    assert core.count() == 6
+    table = spark.createDataFrame(sorted(pairs), "user_id string, business_id string")
+    expected = peel(pairs, 1)
+    assert len(expected) == 6
+    assert_rows(core.dense_core(table, 1), expected)
+    assert passes.call_count <= 16
