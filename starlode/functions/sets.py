@@ -1,10 +1,13 @@
-"""Expressions on sets of ids, held as sorted arrays without repeats."""
+"""Expressions on sets of ids. As a value, a set is a sorted array without repeats."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The two 64-bit halves of a fingerprint.
+PRINT = ("print_1", "print_2")
+
 
 def as_set(ids: Column | str) -> Column:
     """The distinct non-null members of a list, ascending. A null list is the empty set."""
@@ -16,6 +19,15 @@ def set_digest(items: Column | str) -> Column:
     return F.unhex(F.sha2(F.to_json(items), 256))
 
 
+def fingerprint(member: Column) -> list[Column]:
+    """Aggregates named ``PRINT`` that identify a set from one row per member, ignoring nulls.
+
+    They are combined on the map side, so sets of any size are compared without being gathered.
+    """
+    hashes = [F.when(member.isNotNull(), F.xxhash64(F.lit(name), member)) for name in PRINT]
+    return [F.bit_xor(F.zeroifnull(value)).alias(name) for name, value in zip(PRINT, hashes)]
+
+
 def set_label(items: Column | str) -> Column:
     """A set as reports show it: ``('a')`` or ``('a', 'b')``, with ids unescaped."""
     return F.concat(F.lit("('"), F.array_join(items, "', '"), F.lit("')"))

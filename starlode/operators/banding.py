@@ -65,8 +65,9 @@ def _count_candidates(signatures: DataFrame, bandings: Sequence[Banding]) -> Dat
     same larger buckets are interchangeable for that, so they are merged before they are paired.
     The crowded buckets of a popular item shrink most, the largest to a single row.
     """
+    n_buckets = signatures.count() * sum(banding.n_bands for banding in bandings)
     buckets = (
-        fan_out(signatures, ["basket_id"])
+        fan_out(signatures, ["basket_id"], n_buckets)
         .select("basket_id", _per_banding(bandings, "buckets", Banding.buckets))
         .select("basket_id", "n_bands", F.explode("buckets").alias("bucket"))
     )

@@ -2,9 +2,9 @@
 
 Every set is filed under its rarest item. Joins find the frequent pairs and their baskets; the
 pairs of one rarest item form a *class* that holds all that is needed to grow its sets (Zaki,
-TKDE 2000). Small classes are folded into one row each and grown by array intersections. A class
-too large for a row goes through the joins again, one item deeper (after Moens, Aksehirli and
-Goethals, IEEE BigData 2013).
+TKDE 2000). Small classes are folded into one row each and grown by array intersections. In a
+larger class, baskets that agree are merged into one weighted basket. If it is still too large, it
+goes through the joins again, one item deeper (after Moens, Aksehirli and Goethals, BigData 2013).
 
 ``pyspark.ml.fpm.FPGrowth`` is not used because it needs each basket as one array and a list of
 all frequent items in one process. With an absolute support, both grow with the data.
@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starlode.functions.sets import set_label
+from starlode.functions.sets import PRINT, fingerprint, set_label
 from starlode.operators.baskets import count_baskets, with_sizes
 from starlode.operators.containment import count_itemset_support
 from starlode.operators.overlap import common_items, item_frequencies, overlap_candidates
@@ -31,6 +31,9 @@ from starlode.plans.skew import fan_out, skew_join
 # A class with more entries than this is not folded into one row.
 MAX_FOLDED_ENTRIES = 20_000
 
+# A folded basket is one integer: its weight, above this many bits of its number in the class.
+_NUMBER_BITS = 20
+
 # Sets grow by this many items between two redistributions of the work.
 LEVELS_PER_PASS = 5
 
@@ -94,25 +97,30 @@ class _Search:
             .toDF(*class_key, "item", "basket_id")
         )
 
-        deeper = []
-        large = classes.groupBy(*class_key).count().filter(F.col("count") > MAX_FOLDED_ENTRIES)
-        if seen["rows"] > MAX_FOLDED_ENTRIES and not large.isEmpty():
-            deeper = self._mine(skew_join(classes, large, class_key, "semi"), stem)
-            classes = skew_join(classes, large, class_key, "anti")
-        folded = self._fold(fan_out(classes, class_key, seen["rows"]), stem)
+        small, large = _split_by_size(classes, class_key, seen["rows"])
+        small, deeper = small.withColumn("weight", F.lit(1).cast("long")), []
+        if large is not None:
+            merged, found = measure(_merge_equal_baskets(large, class_key))
+            shrunk, still_large = _split_by_size(merged, class_key, found["rows"])
+            small = small.unionByName(shrunk)
+            if still_large is not None:
+                names = still_large.select(*class_key).distinct()
+                deeper = self._mine(materialize(skew_join(classes, names, class_key, "semi")), stem)
+        folded = self._fold(fan_out(small, class_key, seen["rows"]), stem)
         return [singles, *self._grow(folded), *deeper]
 
     def _fold(self, classes: DataFrame, stem: list[str]) -> DataFrame:
         """One row per class: its ``items``, and ``branches``: each next item with its baskets."""
         class_key = [*self.within, *stem]
         number = F.dense_rank().over(Window.partitionBy(*class_key).orderBy("basket_id"))
+        branch = F.struct("support", "item", "baskets")
         return (
-            classes.withColumn("basket", number)
+            classes.withColumn("basket", F.shiftleft("weight", _NUMBER_BITS) + number)
             .groupBy(*class_key, "item")
-            .agg(F.collect_list("basket").alias("baskets"))
-            .filter(F.size("baskets") >= self.listed_from)
+            .agg(F.sum("weight").alias("support"), F.collect_list("basket").alias("baskets"))
+            .filter(F.col("support") >= self.listed_from)
             .groupBy(*class_key)
-            .agg(F.sort_array(F.collect_list(F.struct("item", "baskets"))).alias("branches"))
+            .agg(F.sort_array(F.collect_list(branch)).alias("branches"))
             .select(*self.within, F.array(*stem).alias("items"), "branches")
         )
 
@@ -133,21 +141,43 @@ class _Search:
 
     def _node_and_children(self) -> Column:
         """A child takes one branch's item and narrows the later branches to its own baskets."""
-        return F.expr(f"""
-            array_prepend(
-                transform(branches, (branch, position) -> struct(
-                    array_append(items, branch.item) AS items,
-                    bigint(size(branch.baskets)) AS support,
-                    filter(
-                        transform(
-                            filter(slice(branches, position + 2, size(branches)), later ->
-                                least(size(branch.baskets), size(later.baskets)) >= {self.support}),
-                            later -> struct(
-                                later.item AS item,
-                                array_intersect(branch.baskets, later.baskets) AS baskets)),
-                        narrowed -> size(narrowed.baskets) >= {self.listed_from}) AS branches)),
-                struct(items, support, slice(branches, 1, 0) AS branches))
-        """)
+        partners = f"""filter(
+            slice(branches, position + 2, size(branches)),
+            later -> least(branch.support, later.support) >= {self.support})"""
+        narrowed = f"""transform({partners}, later -> struct(
+            later.item AS item, array_intersect(branch.baskets, later.baskets) AS baskets))"""
+        total = f"aggregate(next.baskets, 0L, (sum, one) -> sum + shiftright(one, {_NUMBER_BITS}))"
+        weighed = f"""transform({narrowed}, next -> struct(
+            {total} AS support, next.item AS item, next.baskets AS baskets))"""
+        children = f"""transform(branches, (branch, position) -> struct(
+            array_append(items, branch.item) AS items,
+            branch.support AS support,
+            filter({weighed}, next -> next.support >= {self.listed_from}) AS branches))"""
+        itself = "struct(items, support, slice(branches, 1, 0) AS branches)"
+        return F.expr(f"array_prepend({children}, {itself})")
+
+
+def _split_by_size(
+    classes: DataFrame, class_key: list[str], n_entries: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The entries of the classes that fit into a row, and those of the others if there are any."""
+    large = classes.groupBy(*class_key).count().filter(F.col("count") > MAX_FOLDED_ENTRIES)
+    if n_entries <= MAX_FOLDED_ENTRIES or large.isEmpty():
+        return classes, None
+    large = materialize(large)
+    small = skew_join(classes, large, class_key, "anti")
+    return small, skew_join(classes, large, class_key, "semi")
+
+
+def _merge_equal_baskets(classes: DataFrame, class_key: list[str]) -> DataFrame:
+    """Keep one of the baskets with the same items in a class; ``weight`` says for how many."""
+    kept = (
+        classes.groupBy(*class_key, "basket_id")
+        .agg(*fingerprint(F.col("item")))
+        .groupBy(*class_key, *PRINT)
+        .agg(F.min("basket_id").alias("basket_id"), F.count("*").alias("weight"))
+    )
+    return skew_join(classes, kept.drop(*PRINT), [*class_key, "basket_id"])
 
 
 def son_candidates(entries: DataFrame, support: int, chunks: int = 2) -> DataFrame:

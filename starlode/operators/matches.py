@@ -13,15 +13,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starlode.functions.sets import PRINT, fingerprint
 from starlode.operators.graph import connected_components
 from starlode.plans import skew
 from starlode.plans.lineage import materialize, measure
 from starlode.plans.ranking import top_per_group
 from starlode.plans.skew import skew_join, tiled_join
 
-# The two 64-bit halves of a fingerprint.
-PRINT = ("print_1", "print_2")
-
 
 @dataclass(frozen=True)
 class Copies:
@@ -41,19 +39,9 @@ class Copies:
 
     @classmethod
     def of_baskets(cls, entries: DataFrame, content: Column) -> Copies:
-        """Group baskets of equal size, ``n_items``, whose non-null ``content`` values are equal.
-
-        The values are compared through a 128-bit fingerprint that is summed on the map side, so
-        no basket is ever gathered.
-        """
-        halves = [
-            F.bit_xor(
-                F.when(content.isNotNull(), F.xxhash64(F.lit(half), content)).otherwise(0)
-            ).alias(name)
-            for half, name in enumerate(PRINT)
-        ]
+        """Group the baskets of equal size, ``n_items``, and equal non-null ``content`` values."""
         prints = entries.groupBy(F.col("basket_id").alias("id")).agg(
-            F.count("*").alias("n_items"), *halves
+            F.count("*").alias("n_items"), *fingerprint(content)
         )
         return cls.by_columns(prints, ["n_items", *PRINT])
 

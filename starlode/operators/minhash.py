@@ -12,8 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starlode.functions.sets import PRINT
 from starlode.operators import overlap, similarity
-from starlode.operators.matches import PRINT, Copies, Matches
+from starlode.operators.matches import Copies, Matches
 from starlode.plans.lineage import materialize, measure
 from starlode.plans.skew import skew_join, tiled_join
 

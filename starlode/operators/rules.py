@@ -76,11 +76,8 @@ def suggest_items(
     entries: DataFrame, itemsets: DataFrame, min_confidence: float, k: int
 ) -> DataFrame:
     """For each basket the ``k`` missing items that the rules it meets predict most confidently."""
-    rules = materialize(
-        confident_rules(itemsets, min_confidence)
-        .select("antecedent", "consequent", "confidence")
-        .toDF("items", "item", "confidence")
-    )
+    decisive = _decisive_rules(confident_rules(itemsets, min_confidence))
+    rules = materialize(decisive.toDF("items", "item", "confidence"))
     outcomes = rules.select(set_digest("items").alias("digest"), "item", "confidence")
     predicted = (
         skew_join(baskets_containing(entries, rules), outcomes, "digest")
@@ -90,3 +87,24 @@ def suggest_items(
     missing = predicted.join(entries, ["basket_id", "item"], "anti")
     best = top_per_group(missing, ["basket_id"], [F.desc("confidence"), "item"], k)
     return best.select("basket_id", "place", "item", "confidence")
+
+
+def _decisive_rules(rules: DataFrame) -> DataFrame:
+    """Drop the rules that cannot change a suggestion, which in a dense group are nearly all.
+
+    A certain rule finds no basket that lacks its consequent. A rule that is no more confident
+    than the same rule with one condition fewer is outdone wherever it applies.
+    """
+    uncertain = rules.filter("confidence < 1").select("antecedent", "consequent", "confidence")
+    uncertain = materialize(uncertain)
+    shortened = uncertain.withColumn("dropped", F.explode("antecedent")).withColumn(
+        "shorter", F.array_remove("antecedent", F.col("dropped"))
+    )
+    rivals = uncertain.toDF("shorter", "consequent", "rival")
+    return (
+        skew_join(shortened, rivals, ["shorter", "consequent"], "left")
+        .groupBy(*uncertain.columns)
+        .agg(F.zeroifnull(F.max("rival")).alias("rival"))
+        .filter("confidence > rival")
+        .drop("rival")
+    )

@@ -73,7 +73,8 @@ def _search(
             visits, contents = tile(visits, contents, key, QUERIES_PER_TASK, page_size)
             key += TILE_KEYS
         visits = visits.join(skipped, ["query_id", "page"], "left")
-        left, right = (fan_out(side, key).groupBy(*key) for side in (visits, contents))
+        n_results = seen["rows"] * k
+        left, right = (fan_out(side, key, n_results).groupBy(*key) for side in (visits, contents))
         return left.cogroup(right).applyInArrow(
             lambda asking, page: kernels.best_on_page(asking, page, k), _SCORES
         )

@@ -16,15 +16,20 @@ from starlode.streaming.job import StoredStreamJob
 
 
 class _BasketStream(StoredStreamJob):
-    """Stores each user's basket as one row per business, so no piece of state grows with it."""
+    """Its state is the stored ``entries``, one row per user and business, so no row of it grows."""
 
     def _changes(self) -> DataFrame:
-        return user_baskets(self.rows.select(*PAIR))
+        return self.rows.select(*PAIR)
 
-    def _earlier_entries(self, fresh: DataFrame) -> DataFrame:
-        """What the baskets that get ``fresh`` entries held before."""
-        changed = fresh.select("basket_id").distinct()
-        return materialize(skew_join(self.store.merged("entries"), changed, "basket_id", "semi"))
+    def _absorb(self, changes: DataFrame, batch: Batch) -> tuple[DataFrame | None, DataFrame]:
+        """Store the new entries; return the baskets that the batch names, before and after it."""
+        if batch.is_first:
+            return None, batch.merge("entries", user_baskets(changes))
+        delivered = materialize(user_baskets(changes))
+        named = delivered.select("basket_id").distinct()
+        before = materialize(skew_join(self.store.merged("entries"), named, "basket_id", "semi"))
+        fresh = batch.merge("entries", delivered.join(before, delivered.columns, "anti"))
+        return before, before.unionByName(fresh)
 
 
 class ActiveBasketsStream(_BasketStream):
@@ -38,9 +43,7 @@ class ActiveBasketsStream(_BasketStream):
         return self.store.merged("baskets", ["user_id"])
 
     def _publish(self, changes: DataFrame, batch: Batch) -> None:
-        entries = batch.merge("entries", changes)
-        if not batch.is_first:
-            entries = entries.unionByName(self._earlier_entries(entries))
+        _, entries = self._absorb(changes, batch)
         baskets = build_baskets(filter_baskets(entries, self.larger_than))
         batch.merge("baskets", baskets.toDF("user_id", "business_ids", "n_businesses"), ["user_id"])
 
@@ -64,16 +67,11 @@ class ItemsetSupportStream(_BasketStream):
         return self.store.snapshot("supports")
 
     def _publish(self, changes: DataFrame, batch: Batch) -> None:
-        fresh = batch.merge("entries", changes)
-        if batch.is_first:
-            supports = self._count(fresh)
-        else:
-            earlier = self._earlier_entries(fresh)
-            terms = [
-                self.result(),
-                self._count(earlier.unionByName(fresh)),
-                self._count(earlier).withColumn("support", -F.col("support")),
-            ]
+        before, after = self._absorb(changes, batch)
+        supports = self._count(after)
+        if before is not None:
+            counted_twice = self._count(before).withColumn("support", -F.col("support"))
+            terms = [self.result(), supports, counted_twice]
             supports = union_all(terms).groupBy("set_id").agg(F.sum("support").alias("support"))
         is_frequent = F.col("support") >= self.support
         batch.replace("supports", supports.withColumn("is_frequent", is_frequent))

@@ -41,6 +41,16 @@ def test_huge_baskets_that_are_too_few_to_matter_are_not_paired_up(spark):
     assert_rows(found.filter("size(items) > 1"), [(["0", "1"], 8)])
 
 
+def test_a_large_group_of_similar_baskets_is_mined_as_one(spark):
+    # Listing the baskets of each of these 4,095 sets would take 20 million rows.
+    entries = spark.range(5_000).selectExpr(
+        "string(id) AS basket_id", "explode(array_append(sequence(1, 12), -id)) AS item"
+    )
+    found = itemsets.frequent_itemsets(entries.selectExpr("basket_id", "string(item) AS item"), 8)
+    assert_rows(found.distinct().groupBy("support").count(), [(5_000, 2**12 - 1)])
+    assert found.count() == 2**12 - 1
+
+
 def test_candidates_have_true_supports_and_include_the_frequent_sets(spark):
     baskets = random_baskets(4)
     rows = itemsets.candidate_itemsets(entries_of(spark, baskets), 7).collect()
