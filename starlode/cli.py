@@ -14,7 +14,7 @@ from starlode.jobs import interactions, load, models, predictions, refresh, revi
 from starlode.jobs.output import JobOutput
 from starlode.jobs.streams import STREAMED_TABLES, run_stream
 from starlode.queries.catalog import all_queries
-from starlode.session import get_session
+from starlode.session import get_session, submitted_settings
 
 AddCommand = Callable[..., argparse.ArgumentParser]
 
@@ -117,10 +117,11 @@ def _add_table_commands(command: AddCommand) -> None:
     similar.add_argument("--threshold", type=float)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the job that the arguments name, in a new session unless one is given."""
     given = vars(build_parser().parse_args(argv))
-    job, spark = given.pop("job"), get_session()
+    job = given.pop("job")
+    spark = spark or get_session(settings=submitted_settings())
     arguments = {
         name: spark.read.parquet(str(value)) if isinstance(value, Table) else value
         for name, value in given.items()

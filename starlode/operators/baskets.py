@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starlode.plans.branches import settings_table, union_all
 from starlode.plans.lineage import materialize
+from starlode.plans.ranking import collect_sorted
 from starlode.plans.skew import skew_join
 
 KINDS = ("user", "business")
@@ -83,13 +84,13 @@ def build_baskets(
     longer basket is dealt by hash onto rows of about that many members, numbered by ``page``.
     """
     keys = [*within, "basket_id"]
-    if page_size is not None:
-        page = F.pmod(F.xxhash64("item"), F.ceil(F.col("n_items") / page_size))
-        entries = with_sizes(entries, within).withColumn("page", page)
-        keys.append("page")
-    return entries.groupBy(*keys).agg(
-        F.sort_array(F.collect_list("item")).alias("members"), F.count("*").alias("n_members")
-    )
+    if page_size is None:
+        built = collect_sorted(entries, keys, "item", "members")
+    else:
+        page = F.pmod(F.xxhash64("item"), F.ceil(F.col("n_items") / page_size)).alias("page")
+        members = F.sort_array(F.collect_list("item")).alias("members")
+        built = with_sizes(entries, within).groupBy(*keys, page).agg(members)
+    return built.withColumn("n_members", F.size("members").cast("long"))
 
 
 def basket_dimensions(rows: DataFrame, bounds: Sequence[int]) -> DataFrame:

@@ -16,6 +16,7 @@ from starlode.functions.sets import PRINT
 from starlode.operators import overlap, similarity
 from starlode.operators.matches import Copies, Matches
 from starlode.plans.lineage import materialize, measure
+from starlode.plans.ranking import collect_sorted
 from starlode.plans.skew import skew_join, tiled_join
 
 SIGNATURE_LENGTH = 150
@@ -88,14 +89,10 @@ def lsh_buckets(signatures: DataFrame, banding: Banding = DEFAULT_BANDING) -> Da
     """Per ``band``, each group of two or more baskets that agree on it, as sorted ``members``.
 
     A group is one row here. Where one may outgrow a task, use ``band_buckets`` instead.
+    ``signatures`` is read twice.
     """
-    return (
-        band_buckets(signatures, banding)
-        .groupBy("band", "bucket")
-        .agg(F.sort_array(F.collect_list("basket_id")).alias("members"))
-        .filter(F.size("members") > 1)
-        .select("band", "members")
-    )
+    shared = shared_buckets(band_buckets(signatures, banding))
+    return collect_sorted(shared, ["band", "bucket"], "basket_id", "members").drop("bucket")
 
 
 def lsh_candidate_pairs(signatures: DataFrame, banding: Banding = DEFAULT_BANDING) -> DataFrame:

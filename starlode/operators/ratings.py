@@ -16,6 +16,7 @@ from starlode.functions.stars import clamp, is_finite
 from starlode.operators.baskets import PAIR, both_ways
 from starlode.plans.branches import run_each
 from starlode.plans.lineage import materialize
+from starlode.plans.ranking import collect_sorted
 from starlode.plans.skew import skew_join
 
 # What a request gets if its user or business has no rating: from a model, and from a plain mean.
@@ -56,13 +57,9 @@ def rating_vectors(ratings: DataFrame) -> DataFrame:
     This is an export format in which a vector is one row and must fit into one task's memory.
     Everything else in the library works on ``latest_ratings``, which has no such limit.
     """
-    cells = F.sort_array(F.collect_list(F.struct("other_id", "stars"))).alias("cells")
-    return (
-        both_ways(latest_ratings(ratings))
-        .groupBy("kind", "id")
-        .agg(cells)
-        .select("kind", "id", F.col("cells.other_id").alias("other_ids"), "cells.stars")
-    )
+    cells = both_ways(latest_ratings(ratings)).withColumn("cell", F.struct("other_id", "stars"))
+    vectors = collect_sorted(cells, ["kind", "id"], "cell", "cells")
+    return vectors.select("kind", "id", F.col("cells.other_id").alias("other_ids"), "cells.stars")
 
 
 @dataclass(frozen=True)

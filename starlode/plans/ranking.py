@@ -1,4 +1,4 @@
-"""Ranks and row numbers that never sort a whole table, or a whole hot group, in one task."""
+"""Ranks, row numbers and sorted lists that never sort a whole table or hot group in one task."""
 
 from __future__ import annotations
 
@@ -68,3 +68,17 @@ def number_in_slices(
         .withColumn(name, F.col(name) + F.coalesce("_offset", F.lit(0)))
         .drop("_slice", "_offset")
     )
+
+
+def collect_sorted(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
+    """One row per group with its distinct values, one per input row, as an ascending array.
+
+    Range partitions cut a hot group into pieces that are gathered and sorted in parallel. Only
+    laying the pieces end to end is left to one task, whose memory the finished array must fit.
+    """
+    pieces = (
+        rows.repartitionByRange(*group, value)
+        .groupBy(*group, F.spark_partition_id())
+        .agg(F.sort_array(F.collect_list(value)).alias("piece"))
+    )
+    return pieces.groupBy(*group).agg(F.flatten(F.sort_array(F.collect_list("piece"))).alias(name))

@@ -55,7 +55,7 @@ def minhash_signatures(spark: SparkSession, folder: str) -> DataFrame:
 
 def lsh_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of businesses that agree on a whole band of their signatures."""
-    return minhash.lsh_buckets(_signatures(spark, folder)).toDF("band", "business_ids")
+    return minhash.lsh_buckets(materialize(_signatures(spark, folder))).toDF("band", "business_ids")
 
 
 def lsh_candidate_pairs(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -39,6 +40,12 @@ def local_settings(cores: int, memory: str) -> dict[str, str]:
     }
 
 
+def submitted_settings() -> dict[str, str]:
+    """The values that ``spark-submit`` or the cluster's defaults give to ``DEFAULT_SETTINGS``."""
+    values = {name: SparkContext.getSystemProperty(name) for name in DEFAULT_SETTINGS}
+    return {name: value for name, value in values.items() if value is not None}
+
+
 def get_session(
     app_name: str = "starlode", settings: Mapping[str, str] | None = None
 ) -> SparkSession:

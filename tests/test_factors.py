@@ -13,8 +13,10 @@ from starlode.jobs import models
 from starlode.operators import blend, evaluation, factors
 from starlode.operators.factors import FactorModel, FactorSettings, fit_als
 from starlode.operators.vector_search import top_dot_products
+from starlode.plans.branches import run_each
 from starlode.plans.lineage import materialize
 from starlode.queries import factors as queries
+from starlode.queries.catalog import Query
 from starlode.queries.files import PREDICT_RATINGS_USER_MEAN_SQL, predict_ratings_als
 from starlode.queries.inputs import read_ratings
 from starlode.settings import DELIVERY_CUTOFF
@@ -28,6 +30,21 @@ def ratings(sample_folder) -> pd.DataFrame:
     return brute_force.usable(brute_force.read(sample_folder, "ratings"))
 
 
+@pytest.fixture(scope="module")
+def results(spark, sample_folder) -> dict[Query, pd.DataFrame]:
+    """Query results on the sample, computed side by side."""
+    wanted = [
+        queries.als_factors,
+        queries.als_recommendations,
+        queries.als_fold_in_new_users,
+        queries.als_holdout_predictions,
+        queries.als_parameter_search,
+        queries.als_convergence,
+    ]
+    tables = run_each(spark, lambda query: query(spark, sample_folder).toPandas(), wanted)
+    return dict(zip(wanted, tables))
+
+
 def vectors(table: pd.DataFrame, kind: str) -> dict[str, np.ndarray]:
     return {row.id: np.array(row.factors) for row in table[table.kind == kind].itertuples()}
 
@@ -42,8 +59,8 @@ def assert_fits(table: pd.DataFrame, ratings: pd.DataFrame) -> None:
         assert counts.to_dict() == ratings[f"{kind}_id"].value_counts().to_dict()
 
 
-def test_factors_fit_the_ratings(spark, sample_folder, ratings):
-    table = queries.als_factors(spark, sample_folder).toPandas()
+def test_factors_fit_the_ratings(results, ratings):
+    table = results[queries.als_factors]
     assert set(table.factors.map(len)) == {4}
     assert_fits(table, ratings)
 
@@ -84,8 +101,8 @@ def test_recommendations_are_the_true_best_unrated_businesses(
         assert listed.business_id.is_unique
 
 
-def test_recommendations_show_the_factors_behind_their_scores(spark, sample_folder, ratings):
-    found = queries.als_recommendations(spark, sample_folder).toPandas()
+def test_recommendations_show_the_factors_behind_their_scores(results, ratings):
+    found = results[queries.als_recommendations]
     products = np.stack(found.user_factors) * np.stack(found.business_factors)
     assert len(found) == 10 * ratings.user_id.nunique()
     assert np.allclose(products.sum(1), found.score)
@@ -124,8 +141,8 @@ def test_vector_search_copes_with_copies_zeros_and_negative_scores(spark, as_if_
     assert_rows(found.select("query_id", "place", "score"), expected)
 
 
-def test_new_users_get_their_least_squares_factors(spark, sample_folder):
-    table = queries.als_fold_in_new_users(spark, sample_folder).toPandas()
+def test_new_users_get_their_least_squares_factors(results, sample_folder):
+    table = results[queries.als_fold_in_new_users]
     reviews = brute_force.usable(brute_force.read(sample_folder, "reviews"))
     earlier = reviews[reviews.received_at < DELIVERY_CUTOFF]
     assert_fits(table, earlier)
@@ -153,8 +170,10 @@ def test_adding_the_same_users_again_changes_nothing(spark, tmp_path):
     assert_rows(model.predict(arrivals.drop("stars")).select("stars"), [(1.0,), (4.0,), (3.0,)])
 
 
-def test_tuned_model_beats_the_user_mean_without_seeing_the_answers(spark, sample_folder, ratings):
-    tested = queries.als_holdout_predictions(spark, sample_folder).toPandas().set_index("rating_id")
+def test_tuned_model_beats_the_user_mean_without_seeing_the_answers(
+    spark, sample_folder, results, ratings
+):
+    tested = results[queries.als_holdout_predictions].set_index("rating_id")
     assert set(tested.index) == set(ratings.groupby("user_id").rating_id.max())
     warm, cold = tested[~tested.is_cold], tested[tested.is_cold]
     assert rmse(warm.predicted - warm.actual) <= 0.95 * rmse(warm.baseline - warm.actual)
@@ -167,16 +186,16 @@ def test_tuned_model_beats_the_user_mean_without_seeing_the_answers(spark, sampl
     assert np.allclose(again.predicted[tested.index], tested.predicted, rtol=0, atol=1e-9)
 
 
-def test_the_best_setting_beats_the_user_mean(spark, sample_folder):
-    table = queries.als_parameter_search(spark, sample_folder).toPandas()
+def test_the_best_setting_beats_the_user_mean(results):
+    table = results[queries.als_parameter_search]
     assert set(zip(table.n_factors, table.reg_pct)) == set(product((2, 4, 8), (1, 10, 30)))
     (best,) = table[table.is_best].itertuples()
     assert best.holdout_rmse == table.holdout_rmse.min() < best.baseline_rmse
     assert (table.train_rmse < table.holdout_rmse).all()
 
 
-def test_loss_falls_with_every_iteration(spark, sample_folder, ratings):
-    table = queries.als_convergence(spark, sample_folder).toPandas().sort_values("n_rounds")
+def test_loss_falls_with_every_iteration(results, ratings):
+    table = results[queries.als_convergence].sort_values("n_rounds")
     baseline = rmse(ratings.groupby("user_id").stars.transform("mean") - ratings.stars)
     assert list(table.n_rounds) == [1, 2, 5, 10, 20]
     assert set(table.n_ratings) == {len(ratings)}

@@ -38,15 +38,14 @@ FILES = {
 
 
 @pytest.fixture
-def run(spark, tmp_path, monkeypatch):
+def run(spark, tmp_path):
     """Runs a command line in which file names stand for the files above; gives the output."""
-    monkeypatch.setattr(cli, "get_session", lambda: spark)
     for name, lines in FILES.items():
         (tmp_path / name).write_text("\n".join(lines) + "\n")
 
     def run_command(command: str):
-        words = command.split()
-        cli.main([str(tmp_path / word) if word in (*FILES, "out") else word for word in words])
+        paths = {name: str(tmp_path / name) for name in (*FILES, "out")}
+        cli.main([paths.get(word, word) for word in command.split()], spark)
         return tmp_path / "out"
 
     return run_command

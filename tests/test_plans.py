@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starlode.plans import skew
 from starlode.plans.branches import run_all
 from starlode.plans.lineage import materialize, measure, scratch_scope, shared_folder
-from starlode.plans.ranking import number_in_slices, number_rows, top_per_group
+from starlode.plans.ranking import collect_sorted, number_in_slices, number_rows, top_per_group
 from starlode.sources.filesystem import Folder
 from tests.compare import assert_rows
 from tests.limits import session_settings
@@ -90,6 +90,12 @@ def test_number_in_slices_equals_a_plain_row_number(spark):
     assert_rows(number_in_slices(rows, "team", slice_key, ["id"], "place"), expected)
 
 
+def test_collect_sorted_joins_the_pieces_of_a_hot_group_in_order(spark, as_if_large):
+    rows = spark.range(300).selectExpr("if(id < 290, 'large', 'small') AS team", "-id AS value")
+    expected = [("large", list(range(-289, 1))), ("small", list(range(-299, -289)))]
+    assert_rows(collect_sorted(rows, ["team"], "value", "values"), expected)
+
+
 def test_top_per_group_limits_before_the_shuffle(spark, capsys):
     top = top_per_group(spark.range(99).selectExpr("id % 2 AS team", "id"), ["team"], ["id"], 2)
     top.explain()

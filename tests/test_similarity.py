@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starlode.operators import minhash, similarity
+from starlode.plans.branches import run_all
 from starlode.queries import similarity as queries
 from tests import brute_force
 from tests.brute_force import entries_of
@@ -75,9 +76,14 @@ def test_the_holders_of_a_hot_item_are_never_paired_up(spark):
     entries = spark.range(50_000).selectExpr(
         "string(id) AS basket_id", "explode(array('crawler', string(id), string(id + 1))) AS item"
     )
-    assert similarity.overlapping_baskets(entries, 2).pairs().count() == 49_999
-    assert similarity.similar_baskets(entries).pairs().count() == 49_999
-    assert minhash.similar_baskets_by_minhash(entries).pairs().count() >= 0.99 * 49_999
+    overlapping, similar, hashed = run_all(
+        spark,
+        lambda: similarity.overlapping_baskets(entries, 2).pairs().count(),
+        lambda: similarity.similar_baskets(entries).pairs().count(),
+        lambda: minhash.similar_baskets_by_minhash(entries).pairs().count(),
+    )
+    assert overlapping == similar == 49_999
+    assert hashed >= 0.99 * similar
 
 
 def test_signatures_estimate_similarity(baskets, truth, signatures):
