@@ -35,12 +35,18 @@ MAX_INDEX = 2**31 - 1
 
 @dataclass(frozen=True)
 class FactorSettings:
-    """How a model is trained. Equal seeds and data give equal starting points."""
+    """How a model is trained. Equal seeds and data give equal starting points.
+
+    From a random start, loosely connected towns can settle on factors of opposite signs, which
+    ruins predictions between them. ``same_signs`` prevents that: MLlib then keeps all factors
+    non-negative. Training by aggregation needs no such limit, as it starts from positive values.
+    """
 
     rank: int = 4
     iterations: int = 20
     regularisation: float = 0.01
     seed: int = 42
+    same_signs: bool = False
 
     def __post_init__(self) -> None:
         if self.rank < 1 or self.iterations < 1 or self.regularisation <= 0:
@@ -50,7 +56,7 @@ class FactorSettings:
 STANDARD = FactorSettings()
 
 # With ten or so ratings per user the standard model overfits. This one predicts unseen ratings.
-TUNED = FactorSettings(rank=8, iterations=10, regularisation=0.2)
+TUNED = FactorSettings(iterations=10, regularisation=0.1, same_signs=True)
 
 
 @dataclass(frozen=True)
@@ -153,6 +159,7 @@ class FactorTrainer:
             maxIter=settings.iterations,
             regParam=settings.regularisation,
             seed=settings.seed,
+            nonnegative=settings.same_signs,
             numUserBlocks=n_blocks,
             numItemBlocks=n_blocks,
             userCol="user_idx",
