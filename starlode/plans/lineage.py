@@ -7,12 +7,12 @@ estimates do not compound over the passes of a loop.
 
 from __future__ import annotations
 
-import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -26,15 +26,13 @@ _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=Non
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; only a local master may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``, or else one in the session's warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
+        if folder.startswith("file:") and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="starlode-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
     return folder
 
 
@@ -83,3 +81,39 @@ def measure(table: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str
     observation = Observation()
     named = [value.alias(name) for name, value in {"rows": F.count("*"), **aggregates}.items()]
     return materialize(table.observe(observation, *named)), observation.get
+
+
+def frees_scratch(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator write out its result and remove all its other intermediate tables.
+
+    Its first argument must be a DataFrame.
+    """
+
+    @wraps(operator)
+    def tidy(table: DataFrame, *arguments: Any, **options: Any) -> DataFrame:
+        path = scratch_path(table.sparkSession)
+        with scratch_scope(table.sparkSession):
+            return save_table(operator(table, *arguments, **options), path)
+
+    return tidy
+
+
+class Passes:
+    """Scratch space for a loop in which each pass reads only the tables of the pass before."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._previous: TemporaryFolder | None = None
+
+    @contextmanager
+    def next_pass(self) -> Iterator[None]:
+        """Keep the tables of the block, and remove those of the previous pass at its end."""
+        folder = TemporaryFolder(self._spark, _scoped_folder.get() or _run_folder(self._spark))
+        token = _scoped_folder.set(folder.path)
+        try:
+            yield
+        finally:
+            _scoped_folder.reset(token)
+        if self._previous is not None:
+            self._previous.remove()
+        self._previous = folder
