@@ -14,7 +14,7 @@ from starlode.functions import kernels
 from starlode.operators.baskets import KINDS, distinct_pairs
 from starlode.operators.graph import connected_components
 from starlode.plans.branches import union_all
-from starlode.plans.lineage import materialize, measure
+from starlode.plans.lineage import Passes, frees_scratch, materialize, measure
 from starlode.plans.skew import skew_join
 
 # Every so many passes, whole chains of vertices with at most so many spare edges are followed.
@@ -25,6 +25,7 @@ FRAGILE_UP_TO = 2
 MAX_PIECE_EDGES = 500_000
 
 
+@frees_scratch
 def dense_core(interactions: DataFrame, larger_than: int) -> DataFrame:
     """The users and businesses that keep more than ``larger_than`` partners among one another.
 
@@ -36,24 +37,30 @@ def dense_core(interactions: DataFrame, larger_than: int) -> DataFrame:
     ends = edges.select(F.stack(F.lit(2), *KINDS, *reversed(KINDS)).alias("vertex", "other"))
     spare = F.col("n_core") - (larger_than + 1)
 
-    counts = ends.groupBy("vertex").agg(F.count("*").alias("n_core"), F.count("*").alias("n_all"))
-    for number in count(1):
-        counts, seen = measure(counts, sparse=F.count_if(spare < 0))
-        if not seen["sparse"]:
-            break
+    def without_sparse(counts: DataFrame, follows_chains: bool) -> DataFrame:
         fallen = counts.filter(spare < 0).select("vertex")
         standing = counts.filter(spare >= 0)
-        if number % PASSES_PER_SHORTCUT == 0:
+        if follows_chains:
             fragile = counts.filter(spare <= FRAGILE_UP_TO).select("vertex", spare.alias("spare"))
             fallen = materialize(fallen.union(_follow_chains(ends, fragile)).distinct())
             standing = counts.join(fallen, "vertex", "anti")
         lost = skew_join(ends, fallen, "vertex", "semi")
-        counts = (
+        return (
             union_all([standing, lost.selectExpr("other AS vertex", "-1 AS n_core")])
             .groupBy("vertex")
             .agg(F.sum("n_core").alias("n_core"), F.max("n_all").alias("n_all"))
             .dropna(subset="n_all")
         )
+
+    counts = ends.groupBy("vertex").agg(F.count("*").alias("n_core"), F.count("*").alias("n_all"))
+    passes = Passes(interactions.sparkSession)
+    for number in count():
+        with passes.next_pass():
+            if number:
+                counts = without_sparse(counts, number % PASSES_PER_SHORTCUT == 0)
+            counts, seen = measure(counts, sparse=F.count_if(spare < 0))
+        if not seen["sparse"]:
+            break
     name = F.split("vertex", ":", 2)
     return counts.select(name[0].alias("kind"), name[1].alias("id"), "n_core", "n_all")
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlode.plans.lineage import measure
+from starlode.plans.lineage import Passes, frees_scratch, materialize, measure
 from starlode.plans.skew import skew_join
 
 
+@frees_scratch
 def connected_components(links: DataFrame) -> DataFrame:
     """A ``component`` for every ``id`` that ``id_1`` and ``id_2`` link to another id.
 
@@ -19,14 +20,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.select("id_1", "id_2").filter("id_1 != id_2")
     merges: list[DataFrame] = []
+    passes = Passes(links.sparkSession)
     while True:
-        merge = _merge_targets(edges, draw=len(merges))
+        merge = materialize(_merge_targets(edges, draw=len(merges)))
         merges.append(merge)
         for side in ("id_1", "id_2"):
             edges = skew_join(edges, merge.toDF(side, f"new_{side}"), side)
         ends = ("new_id_1", "new_id_2")
         contracted = edges.select(F.least(*ends).alias("id_1"), F.greatest(*ends).alias("id_2"))
-        edges, left = measure(contracted.filter("id_1 != id_2").distinct())
+        with passes.next_pass():
+            edges, left = measure(contracted.filter("id_1 != id_2").distinct())
         if not left["rows"]:
             break
 

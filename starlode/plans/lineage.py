@@ -7,6 +7,7 @@ estimates do not compound over the passes of a loop.
 
 from __future__ import annotations
 
+import inspect
 import threading
 import uuid
 from collections.abc import Callable, Iterator
@@ -50,19 +51,32 @@ def scratch_path(spark: SparkSession, label: str = "table") -> str:
     return f"{_scoped_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def _writing_to(folder: TemporaryFolder) -> Iterator[None]:
+    token = _scoped_folder.set(folder.path)
+    try:
+        yield
+    except BaseException:
+        folder.remove()
+        raise
+    finally:
+        _scoped_folder.reset(token)
+
+
+def _subfolder(spark: SparkSession) -> TemporaryFolder:
+    return TemporaryFolder(spark, _scoped_folder.get() or _run_folder(spark))
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate tables of a block at its end, as long-running applications must.
 
     Results have to be written elsewhere or collected inside the block.
     """
-    folder = TemporaryFolder(spark, _run_folder(spark))
-    token = _scoped_folder.set(folder.path)
-    try:
+    folder = _subfolder(spark)
+    with _writing_to(folder):
         yield
-    finally:
-        _scoped_folder.reset(token)
-        folder.remove()
+    folder.remove()
 
 
 def save_table(table: DataFrame, path: str) -> DataFrame:
@@ -84,16 +98,19 @@ def measure(table: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str
 
 
 def frees_scratch(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make an operator write out its result and remove all its other intermediate tables.
+    """Make a function remove those of its intermediate tables that its result does not read.
 
-    Its first argument must be a DataFrame.
+    Its first argument must be a session or a DataFrame.
     """
 
     @wraps(operator)
-    def tidy(table: DataFrame, *arguments: Any, **options: Any) -> DataFrame:
-        path = scratch_path(table.sparkSession)
-        with scratch_scope(table.sparkSession):
-            return save_table(operator(table, *arguments, **options), path)
+    def tidy(*arguments: Any, **options: Any) -> DataFrame:
+        first = inspect.signature(operator).bind(*arguments, **options).args[0]
+        folder = _subfolder(first.sparkSession if isinstance(first, DataFrame) else first)
+        with _writing_to(folder):
+            result = operator(*arguments, **options)
+        folder.remove_all_but({name for file in result.inputFiles() for name in file.split("/")})
+        return result
 
     return tidy
 
@@ -103,17 +120,18 @@ class Passes:
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._previous: TemporaryFolder | None = None
+        self._latest: TemporaryFolder | None = None
 
     @contextmanager
     def next_pass(self) -> Iterator[None]:
         """Keep the tables of the block, and remove those of the previous pass at its end."""
-        folder = TemporaryFolder(self._spark, _scoped_folder.get() or _run_folder(self._spark))
-        token = _scoped_folder.set(folder.path)
-        try:
+        folder = _subfolder(self._spark)
+        with _writing_to(folder):
             yield
-        finally:
-            _scoped_folder.reset(token)
-        if self._previous is not None:
-            self._previous.remove()
-        self._previous = folder
+        self.clear()
+        self._latest = folder
+
+    def clear(self) -> None:
+        """Remove the tables of the latest pass too."""
+        if self._latest is not None:
+            self._latest.remove()

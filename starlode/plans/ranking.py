@@ -17,6 +17,11 @@ Order = Sequence[Column | str]
 _ROW_BITS = 33
 
 
+def is_first_of_partition() -> Column:
+    """Whether a row is the first that its task sees."""
+    return F.monotonically_increasing_id() % (1 << _ROW_BITS) == 0
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Order, k: int, name: str = "place"
 ) -> DataFrame:
@@ -82,3 +87,22 @@ def collect_sorted(rows: DataFrame, group: Sequence[str], value: str, name: str)
         .agg(F.sort_array(F.collect_list(value)).alias("piece"))
     )
     return pieces.groupBy(*group).agg(F.flatten(F.sort_array(F.collect_list("piece"))).alias(name))
+
+
+def sorted_pages(rows: DataFrame, group: Sequence[str], value: str, page_size: int) -> DataFrame:
+    """Each group's ascending ``values``, cut into rows of ``page_size`` with a ``page`` from 0.
+
+    All of a group's rows have its ``n_values`` and its ``least`` value. No task holds a group.
+    """
+    if page_size < 1:
+        raise ValueError(f"page_size must be at least 1, not {page_size}")
+    numbered = number_rows(rows.select(*group, value), [*group, value], "_place")
+    extents = numbered.groupBy(*group).agg(
+        F.min("_place").alias("_first"), F.count("*").alias("n_values"), F.min(value).alias("least")
+    )
+    page = F.expr(f"(_place - _first) div {page_size:d}").alias("page")
+    return (
+        skew_join(numbered, extents, group)
+        .groupBy(*group, "least", "n_values", page)
+        .agg(F.sort_array(F.collect_list(value)).alias("values"))
+    )

@@ -13,7 +13,7 @@ from starlode.plans.lineage import measure
 # Input rows that are worth a task of their own in a step that multiplies them.
 FAN_OUT_ROWS = 8_000
 
-TILE_ROWS = 1_000
+TILE_ROWS = 500
 TILE_KEYS = ("_tile_row", "_tile_column")
 
 

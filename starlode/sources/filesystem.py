@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Container
 
 from pyspark.sql import SparkSession
 
@@ -51,8 +52,8 @@ class Folder:
 class TemporaryFolder(Folder):
     """A new, uniquely named subfolder. It is the only kind of folder that is ever removed."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        super().__init__(spark, f"{parent.rstrip('/')}/starlode-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, label: str = "starlode") -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
         self._files.mkdirs(self._location)
         self._files.deleteOnExit(self._location)
 
@@ -60,3 +61,9 @@ class TemporaryFolder(Folder):
         """Remove it now instead of when the application exits."""
         self._files.cancelDeleteOnExit(self._location)
         self._files.delete(self._location, True)
+
+    def remove_all_but(self, kept: Container[str]) -> None:
+        """Remove the entries whose names are not among the ``kept``."""
+        for name in self.names():
+            if name not in kept:
+                self._files.delete((self / name)._location, True)

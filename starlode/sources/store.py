@@ -2,28 +2,41 @@
 
 Each batch writes its tables to a hidden folder, which is then renamed to ``batch=<number>``.
 Readers therefore see a batch completely or not at all, and a replayed batch is recognised by
-its number. Nothing is overwritten or deleted. Like Spark's own stream checkpoints, this needs
-a file system with atomic renames, and one writer at a time.
+its number. A committed batch is never overwritten or deleted. Like Spark's own stream
+checkpoints, this needs a file system with atomic renames, and one writer at a time.
 """
 
 from __future__ import annotations
 
-import uuid
+import re
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlode.plans.branches import union_all
-from starlode.sources.filesystem import Folder
+from starlode.sources.filesystem import Folder, TemporaryFolder
 
-# Every so many batches a merged table is also written in full. Reads start at the latest full
-# copy, so the batches before it may be archived.
-FULL_COPY_EVERY = 20
+# This many layers of one level are combined into one layer of the next. Reads thus open few
+# layers, while a row is stored only once per level: at most five times in a million batches.
+LAYERS_PER_MERGE = 20
 
 _PREFIX = "batch="
-_FULL_COPY = ".full"
+
+
+class Layer(NamedTuple):
+    """A table's changes from batch ``first`` to batch ``last``, in whose folder they lie."""
+
+    level: int
+    first: int
+    last: int
+
+    def name(self, table: str) -> str:
+        """The name under which the layer is written."""
+        return f"{table}.{self.level}.from{self.first}" if self.level else table
 
 
 class ResultStore:
@@ -44,16 +57,29 @@ class ResultStore:
 
     def merged(self, table: str, key: Sequence[str] = ()) -> DataFrame:
         """A table kept with ``Batch.merge``: all its rows, or the newest row per ``key``."""
-        return _overlay([self._read(*layer) for layer in self.layers(table)], key)
-
-    def layers(self, table: str) -> list[tuple[str, int]]:
-        """The written tables and their batches that make up a merged table, oldest first."""
-        later: list[tuple[str, int]] = []
-        for batch in reversed(self._committed()):
-            if (self.folder / f"{_PREFIX}{batch}/{table}{_FULL_COPY}").exists():
-                return [(table + _FULL_COPY, batch), *later]
-            later.insert(0, (table, batch))
-        return later
+        return _overlay(self.read_layers(table, self.layers(table)), key)
+
+    def layers(self, table: str) -> list[Layer]:
+        """The written parts that make up a merged table, oldest first."""
+        batches, layers = self._committed(), []
+        while batches:
+            names = (self.folder / f"{_PREFIX}{batches[-1]}").names()
+            merges = (
+                re.fullmatch(rf"{re.escape(table)}\.(\d+)\.from(-?\d+)", name) for name in names
+            )
+            level, first = next((map(int, m.groups()) for m in merges if m), (0, batches[-1]))
+            layers.insert(0, Layer(level, first, batches[-1]))
+            batches = batches[: bisect_left(batches, first)]
+        return layers
+
+    def read_layers(self, table: str, layers: Sequence[Layer]) -> list[DataFrame]:
+        """The rows of each of some layers."""
+        return [self._read(layer.name(table), layer.last) for layer in layers]
+
+    def expired(self, merged_tables: Sequence[str], keep: int = 1) -> list[int]:
+        """The batches before the latest ``keep`` that no read needs, for a retention job."""
+        needed = {layer.last for table in merged_tables for layer in self.layers(table)}
+        return [batch for batch in self.batches()[: -max(keep, 1)] if batch not in needed]
 
     @contextmanager
     def commit(self, number: int) -> Iterator[Batch]:
@@ -61,9 +87,12 @@ class ResultStore:
         earlier = self.batches()
         if earlier and number <= earlier[-1]:
             raise ValueError(f"batch {number} does not follow batch {earlier[-1]}")
-        draft = self.folder / f"_draft-{uuid.uuid4().hex}"
-        yield Batch(self, draft, is_first=not earlier)
-        draft.rename(self.folder / f"{_PREFIX}{number}")
+        draft = TemporaryFolder(self.spark, self.folder.path, "_draft")
+        try:
+            yield Batch(self, draft, number, is_first=not earlier)
+            draft.rename(self.folder / f"{_PREFIX}{number}")
+        finally:
+            draft.remove()
 
     def _committed(self) -> list[int]:
         batches = self.batches()
@@ -78,8 +107,9 @@ class ResultStore:
 class Batch:
     """A batch being written. Until it is committed, ``store`` shows the state before it."""
 
-    def __init__(self, store: ResultStore, draft: Folder, is_first: bool) -> None:
+    def __init__(self, store: ResultStore, draft: Folder, number: int, is_first: bool) -> None:
         self.store = store
+        self.number = number
         self.is_first = is_first
         self._draft = draft
 
@@ -95,9 +125,14 @@ class Batch:
         The result reads the written changes until the batch ends.
         """
         written = self.replace(table, changes)
-        if not self.is_first and len(self.store.layers(table)) >= FULL_COPY_EVERY:
-            everything = _overlay([self.store.merged(table, key), written], key)
-            self.replace(table + _FULL_COPY, everything)
+        older = [] if self.is_first else self.store.layers(table)
+        level = 0
+        while sum(layer.level == level for layer in older) + 1 >= LAYERS_PER_MERGE:
+            level += 1
+        if level:
+            absorbed = [layer for layer in older if layer.level < level]
+            combined = _overlay([*self.store.read_layers(table, absorbed), written], key)
+            self.replace(Layer(level, absorbed[0].first, self.number).name(table), combined)
         return written
 
 

@@ -14,8 +14,9 @@ from tests.limits import lowered_limits
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = get_session("starlode-tests", local_settings(cores=8, memory="6g"))
+def spark(tmp_path_factory) -> SparkSession:
+    scratch = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch"))}
+    session = get_session("starlode-tests", local_settings(cores=8, memory="6g") | scratch)
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -24,6 +25,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     """Realistic tables of a few thousand rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
