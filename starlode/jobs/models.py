@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starlode.jobs.output import JobOutput
 from starlode.operators.baskets import KINDS
@@ -10,7 +10,7 @@ from starlode.operators.factors import STANDARD, FactorModel, FactorSettings, fi
 from starlode.operators.ids import Dictionaries, encode_ids, id_dictionary
 from starlode.operators.ratings import usable_ratings
 from starlode.plans.branches import run_each
-from starlode.plans.lineage import materialize, save_table
+from starlode.plans.lineage import frees_scratch, materialize, save_table, scratch_scope
 from starlode.plans.skew import skew_join
 
 
@@ -34,16 +34,23 @@ def store_model(
     ratings: DataFrame, model_path: str, settings: FactorSettings = STANDARD
 ) -> FactorModel:
     """Train the factor model on the usable ratings and save it with its ids."""
-    return fit_als(usable_ratings(ratings), settings).save(model_path)
+    with scratch_scope(ratings.sparkSession):
+        return fit_als(usable_ratings(ratings), settings).save(model_path)
 
 
-def store_predictions(requests: DataFrame, model_path: str, output_path: str) -> DataFrame:
-    """Answer requests with a saved model, without training, and write ``predictions``."""
-    output = JobOutput(requests.sparkSession, output_path)
-    model = FactorModel.load(requests.sparkSession, model_path)
-    return save_table(model.predict(requests), output.path("predictions"))
+def score_requests(
+    spark: SparkSession, model_path: str, request_path: str, output_path: str
+) -> DataFrame:
+    """Answer a Parquet table of requests from a saved model alone, and write ``predictions``.
+
+    They are in the order of ``request_id``, each with the two vectors behind it.
+    """
+    output = JobOutput(spark, output_path)
+    predictions = FactorModel.load(spark, model_path).explain(spark.read.parquet(request_path))
+    return save_table(predictions.orderBy("request_id"), output.path("predictions"))
 
 
+@frees_scratch
 def store_recommendations(
     ratings: DataFrame, output_path: str, k: int = 10, settings: FactorSettings = STANDARD
 ) -> DataFrame:
@@ -58,6 +65,7 @@ def store_recommendations(
     return save_table(explained.select(*columns), output.path("recommendations"))
 
 
+@frees_scratch
 def store_nearest_businesses(
     ratings: DataFrame, output_path: str, k: int = 5, settings: FactorSettings = STANDARD
 ) -> DataFrame:
@@ -78,5 +86,6 @@ def add_new_users(
     """
     spark = ratings.sparkSession
     newcomers = FactorModel.load(spark, model_path).fold_in(usable_ratings(ratings), settings)
-    materialize(newcomers).write.mode("append").parquet(model_path)
+    with scratch_scope(spark):
+        materialize(newcomers).write.mode("append").parquet(model_path)
     return FactorModel.load(spark, model_path)

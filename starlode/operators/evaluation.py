@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -84,7 +83,7 @@ def factor_grid_search(ratings: DataFrame, grid: Sequence[FactorSettings]) -> Da
     """Per setting, the errors on history and on the held-out ratings that are not cold.
 
     ``is_best`` marks the lowest held-out error; ties go to the lower rank, then the lower
-    regularisation. The models share one encoding of the history and train side by side.
+    regularisation. The models share one layout of the history and train side by side.
     """
     spark = ratings.sparkSession
     history, held = hold_out_latest(ratings)
@@ -109,7 +108,8 @@ def factor_grid_search(ratings: DataFrame, grid: Sequence[FactorSettings]) -> Da
             )
         )
 
-    one_row_each = union_all(run_each(spark, assess, grid))
+    with trainer:
+        one_row_each = union_all(run_each(spark, assess, grid))
     place = F.row_number().over(Window.orderBy("holdout_rmse", "rank", "regularisation"))
     return one_row_each.withColumn("is_best", place == 1)
 
@@ -117,7 +117,7 @@ def factor_grid_search(ratings: DataFrame, grid: Sequence[FactorSettings]) -> Da
 def factor_convergence(
     ratings: DataFrame, iterations: Sequence[int], settings: FactorSettings = STANDARD
 ) -> DataFrame:
-    """The fit after each number of ``iterations`` from one start, beside that of user means.
+    """The fit after each number of ``iterations`` of one run, beside that of user means.
 
     ``loss`` is what training minimises: the mean squared error plus the penalty on the factors.
     """
@@ -127,12 +127,14 @@ def factor_convergence(
         lambda: FactorTrainer(ratings),
         lambda: materialize(skew_join(ratings, user_means(ratings), "user_id")),
     )
+    with trainer:
+        models = trainer.snapshots(settings, iterations)
     error = F.col("score") - F.col("stars")
     size = dot("user_factors", "user_factors") + dot("business_factors", "business_factors")
 
     def assess(count: int) -> DataFrame:
         return (
-            trainer.fit(replace(settings, iterations=count))
+            models[count]
             .score(with_means)
             .groupBy(F.lit(count).alias("iterations"))
             .agg(
@@ -143,4 +145,4 @@ def factor_convergence(
             )
         )
 
-    return union_all(run_each(spark, assess, iterations))
+    return union_all(map(assess, iterations))

@@ -7,46 +7,47 @@ product. The penalty on a vector's size is weighted by its number of ratings.
 from __future__ import annotations
 
 import math
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlode.functions import kernels
+from starlode.functions import blocks, kernels
 from starlode.functions.stars import clamp
 from starlode.functions.vectors import dot, unit
-from starlode.operators.baskets import KINDS, PAIR
-from starlode.operators.ids import encode_ids, id_dictionaries
+from starlode.operators.baskets import KINDS, PAIR, both_ways
 from starlode.operators.ratings import MODEL_DEFAULT
 from starlode.operators.vector_search import top_dot_products
-from starlode.plans.branches import run_all, union_all
-from starlode.plans.lineage import materialize, measure, save_table
+from starlode.plans.branches import union_all
+from starlode.plans.lineage import Passes, materialize, measure, save_table
 from starlode.plans.skew import skew_join
 
 FACTOR_SCHEMA = "kind string, id string, n_ratings bigint, factors array<double>"
 NEW_USER = "new_user"
 
-# MLlib keeps all ratings of an id in one block and indexes ids with 32 bits.
-MIN_RATINGS_PER_BLOCK = 20_000
-MAX_RATINGS_PER_BLOCK = 10_000_000
-MAX_INDEX = 2**31 - 1
+# Blocks are sized between these bounds to suit the cores. An id is split once it would fill
+# more than the given share of a block. None of this changes what is learned.
+MIN_PAIRS_PER_BLOCK = 20_000
+MAX_PAIRS_PER_BLOCK = 1_000_000
+SPLIT_ABOVE_SHARE = 0.1
+
+# The factors are written out, which cuts their lineage, after at most this many iterations.
+ITERATIONS_PER_PASS = 5
 
 
 @dataclass(frozen=True)
 class FactorSettings:
-    """How a model is trained. Equal seeds and data give equal starting points.
+    """How a model is trained. Equal seeds and data give equal models on any cluster.
 
-    From a random start, loosely connected towns can settle on factors of opposite signs, which
-    ruins predictions between them. ``same_signs`` prevents that: MLlib then keeps all factors
-    non-negative. Training by aggregation needs no such limit, as it starts from positive values.
+    Training starts from positive factors. From a start with both signs, loosely connected towns
+    could settle on opposite signs, which would ruin predictions between them.
     """
 
     rank: int = 4
     iterations: int = 20
     regularisation: float = 0.01
     seed: int = 42
-    same_signs: bool = False
 
     def __post_init__(self) -> None:
         if self.rank < 1 or self.iterations < 1 or self.regularisation <= 0:
@@ -56,7 +57,7 @@ class FactorSettings:
 STANDARD = FactorSettings()
 
 # With ten or so ratings per user the standard model overfits. This one predicts unseen ratings.
-TUNED = FactorSettings(iterations=10, regularisation=0.1, same_signs=True)
+TUNED = FactorSettings(iterations=10, regularisation=0.1)
 
 
 @dataclass(frozen=True)
@@ -87,10 +88,16 @@ class FactorModel:
 
     def predict(self, requests: DataFrame, default: float = MODEL_DEFAULT) -> DataFrame:
         """Add ``is_cold`` and ``stars``: the clamped score, or ``default`` for a cold request."""
+        return self.explain(requests, default).drop("user_factors", "business_factors")
+
+    def explain(self, requests: DataFrame, default: float = MODEL_DEFAULT) -> DataFrame:
+        """``predict``, together with the factors of both sides."""
         return self.score(requests).select(
             *requests.columns,
             F.col("score").isNull().alias("is_cold"),
             F.coalesce(clamp("score"), F.lit(default)).alias("stars"),
+            "user_factors",
+            "business_factors",
         )
 
     def recommend(self, ratings: DataFrame, k: int = 10) -> DataFrame:
@@ -119,110 +126,136 @@ class FactorModel:
     def fold_in(self, ratings: DataFrame, settings: FactorSettings = STANDARD) -> DataFrame:
         """Factor rows for the unknown users in ``ratings``, with the business factors fixed."""
         unknown = skew_join(ratings, self.vectors("user"), "user_id", "anti")
-        fitted = _least_squares(unknown, "user", self.vectors("business"), settings)
-        return fitted.withColumn("kind", F.lit(NEW_USER))
+        known = [F.col("business_factors")[position] for position in range(settings.rank)]
+        gram = [x * y + (settings.regularisation if x is y else 0) for x in known for y in known]
+        shares = skew_join(unknown, self.vectors("business"), "business_id").select(
+            F.lit(NEW_USER).alias("kind"),
+            F.col("user_id").alias("id"),
+            F.lit(1).alias("n_ratings"),
+            F.array(*gram, *[x * F.col("stars") for x in known]).alias("equations"),
+        )
+        return _solve(shares, settings.rank)
 
 
 class FactorTrainer:
-    """Ratings prepared once, so that several models can be fitted to them."""
+    """Ratings laid out once per kind, for fitting several models within a ``with`` block.
+
+    Ids are dealt to blocks by hash, and a busy id's ratings to several. The blocks stay cached, so
+    an iteration shuffles only factors (see ``starlode.functions.blocks``). MLlib's ALS is not used
+    because it keeps all ratings of an id in one block and seeds its start by block.
+    """
 
     def __init__(self, ratings: DataFrame) -> None:
-        self._ratings = ratings.select(*PAIR, "stars")
-        self._dictionaries = id_dictionaries(self._ratings)
-        limits = union_all(self._dictionaries.values()).agg(F.max("n_rows"), F.max("idx"))
-        (self._encoded, seen), (busiest, last_index) = run_all(
-            ratings.sparkSession,
-            lambda: measure(encode_ids(self._ratings, self._dictionaries)),
-            limits.first,
-        )
-        self.n_ratings = seen["rows"]
-        self._fits_blocks = bool(self.n_ratings) and (
-            busiest <= MAX_RATINGS_PER_BLOCK and last_index <= MAX_INDEX
-        )
+        self._spark = ratings.sparkSession
+        self._tables = Passes(self._spark)
+        with self._tables.next_pass():
+            totals = [F.count("*").alias("n"), F.sum("stars").alias("star_sum")]
+            pairs, seen = measure(ratings.groupBy(*PAIR).agg(*totals))
+            cores = self._spark.sparkContext.defaultParallelism
+            self._n_blocks = max(
+                min(cores, seen["rows"] // MIN_PAIRS_PER_BLOCK),
+                math.ceil(seen["rows"] / MAX_PAIRS_PER_BLOCK),
+            )
+            self._blocks = self._lay_out(pairs, seen["rows"]) if seen["rows"] else {}
+
+    def __enter__(self) -> FactorTrainer:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        for table in self._blocks.values():
+            table.unpersist()
+        self._tables.clear()
 
     def fit(self, settings: FactorSettings = STANDARD) -> FactorModel:
-        """Train with MLlib, or by plain aggregation if some id has too many ratings for it."""
-        if not self.n_ratings:
-            return FactorModel(self._ratings.sparkSession.createDataFrame([], FACTOR_SCHEMA))
-        solver = self._fit_in_blocks if self._fits_blocks else self._fit_by_aggregation
-        return FactorModel(solver(settings))
-
-    def _fit_in_blocks(self, settings: FactorSettings) -> DataFrame:
-        cores = self._ratings.sparkSession.sparkContext.defaultParallelism
-        n_blocks = max(
-            2,
-            min(cores, self.n_ratings // MIN_RATINGS_PER_BLOCK),
-            math.ceil(self.n_ratings / MAX_RATINGS_PER_BLOCK),
+        """Train one model."""
+        return self.snapshots(settings, [settings.iterations])[settings.iterations]
+
+    def snapshots(self, settings: FactorSettings, after: Collection[int]) -> dict[int, FactorModel]:
+        """The models that one run passes through after the given numbers of iterations."""
+        if not self._blocks:
+            return dict.fromkeys(after, FactorModel(self._spark.createDataFrame([], FACTOR_SCHEMA)))
+        rank, seed, penalty = settings.rank, settings.seed, settings.regularisation
+        n_blocks = self._n_blocks
+        stored_by_kind = {kind: table.groupBy("block") for kind, table in self._blocks.items()}
+
+        def start(stored):
+            return blocks.start(stored, rank, seed, n_blocks)
+
+        def step(stored, received):
+            return blocks.step(stored, received, penalty, n_blocks)
+
+        def finish(stored, received):
+            return blocks.finish(stored, received, penalty)
+
+        def deliver(messages: DataFrame, kind: str, kernel=step, schema=blocks.MESSAGE_SCHEMA):
+            met = stored_by_kind[kind].cogroup(messages.groupBy("receiver"))
+            return met.applyInArrow(kernel, schema)
+
+        from_users = stored_by_kind["user"].applyInArrow(start, blocks.MESSAGE_SCHEMA)
+        models, passes = {}, Passes(self._spark)
+        for iteration in range(1, max(after) + 1):
+            if iteration in after or iteration % ITERATIONS_PER_PASS == 0:
+                with passes.next_pass():
+                    from_users = materialize(from_users)
+            from_businesses = deliver(from_users, "business")
+            if iteration in after:
+                shares = union_all(
+                    deliver(sent, to, finish, blocks.EQUATION_SCHEMA).withColumn("kind", F.lit(to))
+                    for to, sent in (("user", from_businesses), ("business", from_users))
+                )
+                models[iteration] = FactorModel(materialize(_solve(shares, rank)))
+            from_users = deliver(from_businesses, "user")
+        passes.clear()
+        return models
+
+    def _lay_out(self, pairs: DataFrame, n_pairs: int) -> dict[str, DataFrame]:
+        most = max(1, int(SPLIT_ABOVE_SHARE * n_pairs / self._n_blocks))
+        busy = materialize(
+            both_ways(pairs)
+            .groupBy("kind", "id")
+            .agg(F.ceil(F.count("*") / most).alias("n_slices"))
+            .filter("n_slices > 1")
         )
-        fitted = ALS(
-            rank=settings.rank,
-            maxIter=settings.iterations,
-            regParam=settings.regularisation,
-            seed=settings.seed,
-            nonnegative=settings.same_signs,
-            numUserBlocks=n_blocks,
-            numItemBlocks=n_blocks,
-            userCol="user_idx",
-            itemCol="business_idx",
-            ratingCol="stars",
-        ).fit(self._encoded)
-        named = (
-            indexed.toDF("idx", "features")
-            .join(self._dictionaries[kind], "idx")
-            .select(
-                F.lit(kind).alias("kind"),
-                "id",
-                F.col("n_rows").alias("n_ratings"),
-                F.col("features").cast("array<double>").alias("factors"),
+        for kind, other in (KINDS, KINDS[::-1]):
+            slices = busy.filter(F.col("kind") == kind).selectExpr(f"id AS {kind}_id", "n_slices")
+            own_slice = F.zeroifnull(F.pmod(F.xxhash64(f"{other}_id", F.lit(kind)), "n_slices"))
+            first_block = F.pmod(F.xxhash64(f"{kind}_id", F.lit(kind)), F.lit(self._n_blocks))
+            pairs = skew_join(pairs, slices, f"{kind}_id", "left").select(
+                *pairs.columns,
+                ((first_block + own_slice) % self._n_blocks).alias(f"{kind}_block"),
+                F.isnotnull("n_slices").alias(f"{kind}_is_split"),
+            )
+
+        def seen_from(kind: str, other: str) -> DataFrame:
+            sides = [
+                F.col(f"{side}_{name}").alias(prefix + name)
+                for side, prefix in ((kind, ""), (other, "other_"))
+                for name in ("id", "block", "is_split")
+            ]
+            return (
+                pairs.select(*sides, F.xxhash64(f"{kind}_id").alias("hash"), "n", "star_sum")
+                .groupBy("block")
+                .applyInArrow(blocks.lay_out, blocks.BLOCK_SCHEMA)
+                .repartition(self._n_blocks, "block")
+                .persist()
             )
-            for kind, indexed in zip(KINDS, (fitted.userFactors, fitted.itemFactors))
-        )
-        return materialize(union_all(named))
-
-    def _fit_by_aggregation(self, settings: FactorSettings) -> DataFrame:
-        draws = [
-            F.xxhash64(F.lit(settings.seed), F.lit(position), "id") / 2.0**64 + 0.5
-            for position in range(settings.rank)
-        ]
-        fixed = self._dictionaries["user"].select("id", F.array(*draws))
-        fitted = {}
-        for _ in range(settings.iterations):
-            for kind in reversed(KINDS):
-                fitted[kind] = materialize(_least_squares(self._ratings, kind, fixed, settings))
-                fixed = fitted[kind].select("id", "factors")
-        return union_all(fitted.values())
+
+        return {kind: seen_from(kind, other) for kind, other in (KINDS, KINDS[::-1])}
 
 
 def fit_als(ratings: DataFrame, settings: FactorSettings = STANDARD) -> FactorModel:
     """Train one model on all ratings, repeats included."""
-    return FactorTrainer(ratings).fit(settings)
-
+    with FactorTrainer(ratings) as trainer:
+        return trainer.fit(settings)
 
-def _least_squares(
-    ratings: DataFrame, kind: str, fixed: DataFrame, settings: FactorSettings
-) -> DataFrame:
-    """The best factors for each id of ``kind``, given ids and factors of the other kind.
 
-    The normal equations are plain sums, so a busy id's ratings are combined on the map side.
-    """
-    (other,) = set(PAIR) - {f"{kind}_id"}
-    positions = range(settings.rank)
-    penalty = F.count("*") * settings.regularisation
-    known = [F.col("known")[position] for position in positions]
-    gram = [
-        F.sum(known[row] * known[column]) + (penalty if row == column else 0)
-        for row in positions
-        for column in positions
-    ]
-    target = [F.sum(factor * F.col("stars")) for factor in known]
+def _solve(shares: DataFrame, rank: int) -> DataFrame:
+    """Factor rows from shares of normal ``equations``, which are combined on the map side."""
+    sums = [f"sum(equations[{position}])" for position in range(rank * (rank + 1))]
+    gram, target = (F.expr(f"array({', '.join(part)})") for part in (sums[:-rank], sums[-rank:]))
     solution = F.arrow_udf(kernels.solve, "array<double>")("gram", "target")
     return (
-        skew_join(ratings, fixed.toDF(other, "known"), other)
-        .groupBy(F.col(f"{kind}_id").alias("id"))
-        .agg(
-            F.count("*").alias("n_ratings"),
-            F.array(*gram).alias("gram"),
-            F.array(*target).alias("target"),
-        )
-        .select(F.lit(kind).alias("kind"), "id", "n_ratings", solution.alias("factors"))
+        shares.groupBy("kind", "id")
+        .agg(F.sum("n_ratings").alias("n_ratings"), gram.alias("gram"), target.alias("target"))
+        .select("kind", "id", "n_ratings", solution.alias("factors"))
     )

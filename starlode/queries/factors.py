@@ -10,7 +10,7 @@ from starlode.operators import blend, evaluation
 from starlode.operators.factors import FactorSettings
 from starlode.plans.lineage import scratch_path
 from starlode.queries.inputs import read_deliveries, read_ratings
-from starlode.sources.tables import read_table
+from starlode.sources.tables import read_table, table_path
 
 SEARCH_GRID = [
     FactorSettings(rank=rank, regularisation=regularisation)
@@ -25,6 +25,14 @@ def als_factors(spark: SparkSession, folder: str) -> DataFrame:
     return models.store_model(read_ratings(spark, folder), scratch_path(spark, "model")).factors
 
 
+def als_score_from_saved_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request answered by a second job, from the standard model that a first job saved."""
+    model, output = scratch_path(spark, "model"), scratch_path(spark, "scores")
+    models.store_model(read_ratings(spark, folder), model)
+    scored = models.score_requests(spark, model, table_path(folder, "score_requests"), output)
+    return scored.select("request_id", "is_cold", "stars", "user_factors", "business_factors")
+
+
 def als_parameter_search(spark: SparkSession, folder: str) -> DataFrame:
     """The errors of three ranks and three regularisations on each user's latest rating."""
     searched = evaluation.factor_grid_search(read_ratings(spark, folder), SEARCH_GRID)

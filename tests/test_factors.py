@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from itertools import product
 
 import numpy as np
@@ -20,6 +21,7 @@ from starlode.queries.catalog import Query
 from starlode.queries.files import PREDICT_RATINGS_USER_MEAN_SQL, predict_ratings_als
 from starlode.queries.inputs import read_ratings
 from starlode.settings import DELIVERY_CUTOFF
+from starlode.sources.csv_lines import read_rating_lines
 from tests import brute_force
 from tests.brute_force import rmse
 from tests.compare import assert_matches_sql, assert_rows
@@ -34,7 +36,9 @@ def ratings(sample_folder) -> pd.DataFrame:
 def results(spark, sample_folder) -> dict[Query, pd.DataFrame]:
     """Query results on the sample, computed side by side."""
     wanted = [
+        predict_ratings_als,
         queries.als_factors,
+        queries.als_score_from_saved_model,
         queries.als_recommendations,
         queries.als_fold_in_new_users,
         queries.als_holdout_predictions,
@@ -65,13 +69,59 @@ def test_factors_fit_the_ratings(results, ratings):
     assert_fits(table, ratings)
 
 
-def test_an_id_too_busy_for_one_block_is_fitted_by_aggregation(
-    spark, sample_folder, ratings, monkeypatch
+def test_a_hot_business_is_split_and_the_model_does_not_depend_on_the_blocks(
+    spark, ratings, monkeypatch
 ):
-    monkeypatch.setattr(factors, "MAX_RATINGS_PER_BLOCK", 100)
-    monkeypatch.setattr(factors, "ALS", None)
-    model = fit_als(read_ratings(spark, sample_folder), FactorSettings(iterations=3))
-    assert_fits(model.factors.toPandas(), ratings)
+    crowd = [(f"fan{n}", "hot", 1.0 + n % 5) for n in range(len(ratings) // 2)]
+    crowd += [(user, "hot", 4.0) for user in ratings.user_id.unique()]
+    columns = ["user_id", "business_id", "stars"]
+    skewed = pd.concat([ratings[columns], pd.DataFrame(crowd, columns=columns)], ignore_index=True)
+    table = materialize(spark.createDataFrame(skewed))
+    whole = fit_als(table).factors.toPandas().sort_values(["kind", "id"])
+
+    monkeypatch.setattr(factors, "MAX_PAIRS_PER_BLOCK", len(skewed) // 7)
+    with factors.FactorTrainer(table) as trainer:
+        rows = trainer._blocks["business"].collect()
+        split = trainer.fit().factors.toPandas().sort_values(["kind", "id"])
+    assert max(len(pickle.loads(row.content).columns) for row in rows) < len(skewed) / 4
+    assert np.allclose(np.stack(split.factors), np.stack(whole.factors), atol=1e-6)
+    assert_fits(split, skewed)
+
+    users, businesses = vectors(split, "user"), vectors(split, "business")
+    for user, own in skewed[skewed.user_id.isin(ratings.user_id)].groupby("user_id"):
+        known = np.stack([businesses[business] for business in own.business_id])
+        gram = known.T @ known + 0.01 * len(own) * np.eye(4)
+        assert np.allclose(gram @ users[user], known.T @ own.stars)
+
+
+def assert_beats_user_means(predicted: pd.DataFrame, ratings: pd.DataFrame) -> None:
+    means = ratings.assign(mean=ratings.groupby("user_id").stars.transform("mean").clip(1, 5))
+    known = predicted.merge(means, on=["user_id", "business_id"], suffixes=("", "_given"))
+    assert len(known) >= 20
+    assert rmse(known.stars - known.stars_given) <= rmse(known["mean"] - known.stars_given)
+
+
+def test_requested_pairs_with_ratings_are_predicted_better_than_by_user_means(
+    spark, sample_folder, results
+):
+    lines = read_rating_lines(spark, f"{sample_folder}/rating_lines.parquet")
+    assert_beats_user_means(results[predict_ratings_als], lines.accepted.toPandas())
+
+
+def test_a_saved_model_answers_with_the_products_of_its_factors(results, ratings, sample_folder):
+    requests = brute_force.read(sample_folder, "score_requests")
+    scored = results[queries.als_score_from_saved_model].merge(requests)
+    assert sorted(scored.request_id) == sorted(requests.request_id)
+    users, businesses = (
+        vectors(results[queries.als_factors], kind) for kind in ("user", "business")
+    )
+    for row in scored.itertuples():
+        own, other = users.get(row.user_id), businesses.get(row.business_id)
+        assert row.user_factors == pytest.approx(own, abs=1e-6)
+        assert row.business_factors == pytest.approx(other, abs=1e-6)
+        assert row.is_cold == (own is None or other is None)
+        assert row.stars == pytest.approx(3 if row.is_cold else np.clip(own @ other, 1, 5))
+    assert_beats_user_means(scored, ratings)
 
 
 def test_every_request_line_gets_a_prediction_on_the_scale(spark, odd_folder):
