@@ -11,7 +11,7 @@ from starlode.functions.sets import set_digest
 from starlode.operators.baskets import count_baskets
 from starlode.plans.branches import union_all
 from starlode.plans.lineage import measure
-from starlode.plans.skew import fan_out, skew_join
+from starlode.plans.skew import skew_join, tiled_join
 
 
 def baskets_containing(entries: DataFrame, itemsets: DataFrame) -> DataFrame:
@@ -20,8 +20,8 @@ def baskets_containing(entries: DataFrame, itemsets: DataFrame) -> DataFrame:
     Rows have ``basket_id`` and the set's ``digest`` (see ``set_digest``). ``entries`` is read
     several times.
     """
-    sets, seen = _rarest_first(entries, itemsets)
-    return _holders(entries, sets.filter("size > 0"), seen["rows"])
+    sets, _ = _rarest_first(entries, itemsets)
+    return _holders(entries, sets.filter("size > 0"))
 
 
 def count_itemset_support(entries: DataFrame, itemsets: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def count_itemset_support(entries: DataFrame, itemsets: DataFrame) -> DataFrame:
     join at all. Both inputs are read several times.
     """
     sets, seen = _rarest_first(entries, itemsets)
-    holders = _holders(entries, sets.filter("size > 1"), seen["rows"])
+    holders = _holders(entries, sets.filter("size > 1"))
     supports = [
         holders.groupBy("digest").agg(F.count("*").alias("support")),
         sets.filter("size = 1").select("digest", F.col("rarest_count").alias("support")),
@@ -61,20 +61,20 @@ def _rarest_first(entries: DataFrame, itemsets: DataFrame) -> tuple[DataFrame, d
     )
 
 
-def _holders(entries: DataFrame, sets: DataFrame, n_sets: int) -> DataFrame:
+def _holders(entries: DataFrame, sets: DataFrame) -> DataFrame:
     """Start from the baskets of each set's rarest member and look the other members up there.
 
     A popular business that appears in many sets is thus only ever looked up, never listed.
     """
     entries = entries.select("basket_id", "item")
     n_checks = F.greatest(F.col("size") - 1, F.lit(1))
-    starts = fan_out(sets, ["digest"], n_sets).select(
+    starts = sets.select(
         "digest",
         F.col("members")[0].alias("item"),
         n_checks.alias("n_checks"),
         F.slice("members", -n_checks, n_checks).alias("checks"),
     )
-    checks = skew_join(starts, entries, "item").select(
+    checks = tiled_join(starts, entries, "item").select(
         "digest", "basket_id", "n_checks", F.explode("checks").alias("item")
     )
     return (

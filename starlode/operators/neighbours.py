@@ -7,6 +7,7 @@ neighbour's ``weight``. A *tally* sums the votes on one question.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from starlode.operators.similarity import SIMILAR_FROM, similar_baskets
 from starlode.plans.branches import run_all
 from starlode.plans.lineage import materialize
 from starlode.plans.ranking import top_per_group
-from starlode.plans.skew import skew_join
+from starlode.plans.skew import skew_join, tiled_join
 
 _QUESTION = ["group_id", "item"]
 
@@ -52,8 +53,8 @@ def predict_at_thresholds(
 ) -> DataFrame:
     """``predict_user_cf`` once per ``min_weight`` in ``thresholds``, from one neighbour search.
 
-    Weights are rounded to ``decimals`` for the comparison, so that a weight of exactly one half
-    is not above one half by rounding error.
+    Weights are rounded to ``decimals``, so that a weight of exactly one half is not above one half
+    by rounding error.
     """
     entries = materialize(correlation.rating_entries(ratings))
     matches, deviations, flagged = run_all(
@@ -62,7 +63,9 @@ def predict_at_thresholds(
         lambda: materialize(_deviations(ratings, entries)),
         lambda: materialize(flag_cold_requests(ratings, requests)),
     )
-    matches = matches.where((F.col("weight") != 0) & (F.col("weight") >= min(thresholds)))
+    weight = F.col("weight")
+    rounded = replace(matches, links=matches.links.withColumn("weight", F.round(weight, decimals)))
+    matches = rounded.where((weight != 0) & (weight >= min(thresholds)))
     asked = _as_questions(flagged, "user_id", "business_id", matches)
 
     threshold = F.explode(F.lit([float(value) for value in thresholds]))
@@ -70,7 +73,7 @@ def predict_at_thresholds(
     tallies = (
         _poll(asked, matches, "weight", deviations)
         .withColumn("min_weight", threshold)
-        .filter(F.round("weight", decimals) > F.col("min_weight"))
+        .filter(weight > F.col("min_weight"))
         .groupBy(*key)
         .agg(*_tally())
     )
@@ -141,7 +144,7 @@ def _tally_all_businesses(nearest: DataFrame, deviations: DataFrame, min_votes:
 
     If two votes are needed, the busiest neighbour cannot propose a business alone. That
     neighbour's ratings are then only looked up, so a user who has rated everything is not
-    copied out to all who resemble them.
+    copied out to all who resemble them. The ratings of the other neighbours are joined in tiles.
     """
     sizes = basket_sizes(deviations).toDF("neighbour_id", "n_items")
     neighbour = F.struct("n_items", "neighbour_id", "weight")
@@ -154,7 +157,7 @@ def _tally_all_businesses(nearest: DataFrame, deviations: DataFrame, min_votes:
     )
     votes = deviations.toDF("neighbour_id", "business_id", "value")
     proposals = (
-        skew_join(proposers, votes.withColumn("n_votes", F.lit(1)), "neighbour_id")
+        tiled_join(materialize(proposers), votes.withColumn("n_votes", F.lit(1)), "neighbour_id")
         .groupBy(*PAIR, F.col("busiest_id").alias("neighbour_id"), "busiest_weight")
         .agg(*_tally())
     )
@@ -204,8 +207,11 @@ def _poll(asked: DataFrame, matches: Matches, weight: str, values: DataFrame) ->
         lambda: materialize(skew_join(linked, n_holders, "item")),
         lambda: materialize(summed),
     )
-    via_links = skew_join(questions.filter("n_links <= n_holders"), links, "group_id")
-    via_holders = skew_join(questions.filter("n_links > n_holders"), votes, "item")
+    via_links, via_holders = run_all(
+        asked.sparkSession,
+        lambda: tiled_join(questions.filter("n_links <= n_holders"), links, "group_id"),
+        lambda: tiled_join(questions.filter("n_links > n_holders"), votes, "item"),
+    )
     return skew_join(via_links, votes, ["other_group", "item"]).unionByName(
         skew_join(via_holders, links, ["group_id", "other_group"])
     )

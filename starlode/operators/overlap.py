@@ -24,9 +24,9 @@ from starlode.plans.skew import skew_join, tiled_join
 
 SIZED_PAIR = ("id_1", "id_2", "n_1", "n_2")
 
-# An item in more baskets than this is popular; a basket holds back at most so many such items.
+# An item in more baskets than this is popular; a basket lists at most so many such items.
 POPULAR_ABOVE = 64
-MAX_HELD_BACK = 200
+MAX_LISTED = 200
 
 # A basket with more items than this is sorted slice by slice.
 SLICED_ABOVE = 100_000
@@ -137,76 +137,119 @@ def overlap_candidates(
     rarest item that a qualifying pair shares is therefore held back by neither, and the pair
     meets there. A pair stays if its meetings plus what both hold back could reach the bound.
 
+    If that item is popular itself, most of its holders share nothing else. Light baskets then
+    meet on two items at once, a wedge, and only heavy ones, which have more wedges than fellow
+    holders, meet on single items (degree order: Chiba and Nishizeki, SIAM J. Comput. 1985).
+
     Baskets pair only if they agree on ``within``. ``wanted``, a condition that is constant per
     basket, limits the search to pairs with at least one wanted side.
     """
-    offered, extent = _hold_back(entries, min(min_shared - 1, MAX_HELD_BACK), within)
+    points, extent = _meeting_points(entries, min_shared, within)
     is_wanted = F.lit(True) if wanted is None else wanted
-    item, own = [*within, "item"], ["basket_id", "n_items", "n_held"]
-    left = offered.filter(is_wanted).select(*item, *own).toDF(*item, "id_1", "n_1", "held_1")
-    right = offered.select(*item, *own, is_wanted).toDF(*item, "id_2", "n_2", "held_2", "wanted")
-    return smaller_first(
-        tiled_join(left, right, item, **extent)
-        .filter("id_1 < id_2 OR NOT wanted")
+    leads = F.when(F.col("is_crowd"), ~F.col("is_light")).otherwise(is_wanted)
+    point, own = [*within, "point"], ["basket_id", "n_items", "n_held", "mask", is_wanted]
+    left = points.filter(leads).select(*point, *own, "n_met")
+    right = points.select(*point, *own, leads)
+    met = tiled_join(
+        left.toDF(*point, "id_1", "n_1", "held_1", "mask_1", "wanted_1", "n_met"),
+        right.toDF(*point, "id_2", "n_2", "held_2", "mask_2", "wanted_2", "leads"),
+        point,
+        **extent,
+    ).filter("(id_1 < id_2 OR NOT leads) AND id_1 != id_2 AND (wanted_1 OR wanted_2)")
+    return (
+        smaller_first(met)
         .groupBy(*within, *SIZED_PAIR)
-        .agg((F.count("*") + F.max(F.least("held_1", "held_2"))).alias("at_most"))
-        .filter(F.col("at_most") >= min_shared)
-        .drop("at_most")
+        .agg(F.expr("sum(n_met) + max(if(mask_1 & mask_2 = 0, 0, least(held_1, held_2))) AS bound"))
+        .filter(F.col("bound") >= min_shared)
+        .drop("bound")
     )
 
 
-def _hold_back(
-    entries: DataFrame, limit: int, within: Sequence[str]
+def _meeting_points(
+    entries: DataFrame, min_shared: int, within: Sequence[str]
 ) -> tuple[DataFrame, dict[str, int]]:
-    """The entries less each basket's ``n_held`` most popular ones, and bounds for joining them."""
-    basket = [*within, "basket_id"]
+    """Each basket at each ``point``, a hash of ``n_met`` items, and bounds for joining them.
+
+    ``mask`` has a bit for each of the basket's popular items, so two baskets without a common bit
+    share none. ``is_crowd`` marks the points that are one popular item.
+    """
+    basket, limit = [*within, "basket_id"], min(min_shared - 1, MAX_LISTED)
     popular = entries.filter(F.col("frequency") > POPULAR_ABOVE)
-    is_held = F.col("place") <= limit
+    n_popular = F.count("*")
+    is_complete = n_popular <= MAX_LISTED
+    is_light = F.lit(min_shared > 1) & is_complete & (n_popular <= F.avg("frequency"))
+    ranked = F.sort_array(F.collect_list(F.struct("place", "item")))["item"]
     lists = (
-        top_per_group(popular, basket, [F.desc("frequency"), "item"], limit + 1)
+        top_per_group(popular, basket, [F.desc("frequency"), "item"], MAX_LISTED + 1)
         .groupBy(*basket)
         .agg(
-            F.collect_list(F.when(is_held, F.col("item"))).alias("held"),
-            F.max(F.when(~is_held, F.col("frequency"))).alias("most_offered"),
+            F.when(is_light, ranked).otherwise(F.slice(ranked, 1, limit)).alias("listed"),
+            is_light.alias("is_light"),
+            F.expr(f"if(count(*) > {MAX_LISTED}, -1, bit_or(shiftleft(1L, hash(item)))) AS mask"),
+            F.max(F.when(F.col("place") > limit, F.col("frequency"))).alias("most_offered"),
         )
     )
     (lists, seen), n_entries = run_all(
         entries.sparkSession, lambda: measure(lists, most=F.max("most_offered")), entries.count
     )
-    held = F.coalesce("held", F.array())
+
+    # An offered item forms a wedge with each more popular one that could be the second shared.
+    place, first = F.col("place"), max(limit, 1)
+    seconds = F.slice("listed", first, F.when(F.col("is_light") & (place > 0), place - first))
+    wedges = F.transform(seconds, lambda second: F.xxhash64("item", second))
+    points = F.array_prepend(F.coalesce(wedges, F.array()), F.xxhash64("item"))
     offered = (
         skew_join(entries.filter("frequency > 1"), lists, basket, "left")
-        .filter(~F.array_contains(held, F.col("item")))
-        .withColumn("n_held", F.size(held))
+        .withColumn("place", F.zeroifnull(F.array_position("listed", F.col("item"))).cast("int"))
+        .filter(~place.between(1, limit))
+        .select("*", F.posexplode(points).alias("position", "point"))
+        .withColumns(
+            {
+                "n_met": F.least(F.col("position") + 1, F.lit(2)),
+                "is_crowd": (F.col("position") == 0) & (F.col("frequency") > POPULAR_ABOVE),
+                "n_held": F.least(F.zeroifnull(F.array_size("listed")), F.lit(limit)),
+                "mask": F.zeroifnull("mask"),
+            }
+        )
     )
     return offered, {"rows": n_entries, "most_per_key": seen["most"] or POPULAR_ABOVE}
 
 
-def jaccard_candidates(entries: DataFrame, threshold: float) -> DataFrame:
+def jaccard_candidates(
+    entries: DataFrame, threshold: float, wanted: Column | None = None
+) -> DataFrame:
     """A superset of the pairs whose Jaccard similarity reaches ``threshold``.
 
     With each basket's items ordered from rare to popular, ``rest`` counts an item and those after
     it. At the first item that a pair shares, both rests must cover the overlap that the pair
     needs. That rules out the popular end of every basket, and partners of very different size.
-    Items that only one basket holds may be left out of the entries.
+    Items that only one basket holds may be left out of the entries. ``wanted`` limits the search
+    as in ``overlap_candidates``.
     """
     tier = F.floor(4 * F.log2("frequency")) * _SLICES_PER_FREQUENCY
     popular_first = -(tier + F.pmod(F.xxhash64("item"), F.lit(_SLICES_PER_FREQUENCY)))
     slice_key = F.when(F.col("n_items") > SLICED_ABOVE, popular_first)
     share = threshold / (1 + threshold) * _SLACK
+    entries = entries.withColumn("wanted", F.lit(True) if wanted is None else wanted)
     offered, seen = measure(
         number_in_slices(entries, "basket_id", slice_key, [popular_first, "item"], "rest")
         .filter(F.col("rest") >= threshold * _SLACK * F.col("n_items"))
-        .select("item", "basket_id", "n_items", "rest", "frequency"),
+        .select("item", "basket_id", "n_items", "rest", "wanted", "frequency"),
         most_per_key=F.coalesce(F.max("frequency"), F.lit(0)),
     )
 
-    larger = offered.drop("frequency").toDF("item", "id_2", "n_2", "rest_2")
-    smaller = larger.toDF("item", "id_1", "n_1", "rest_1").filter(
-        F.col("rest_1") >= 2 * share * F.col("n_1")
-    )
+    offered = offered.drop("frequency")
+    smaller = offered.filter(F.col("rest") >= 2 * share * F.col("n_items"))
+    # A wanted basket accepts any smaller one, and the others accept only the wanted.
+    accepted = F.explode(F.expr("if(wanted, array(true, false), array(true))"))
+    larger = offered if wanted is None else offered.withColumn("wanted", accepted)
     return (
-        tiled_join(smaller, larger, "item", **seen)
+        tiled_join(
+            smaller.toDF("item", "id_1", "n_1", "rest_1", "wanted"),
+            larger.toDF("item", "id_2", "n_2", "rest_2", "wanted"),
+            ["item", "wanted"],
+            **seen,
+        )
         .filter(_side(1) < _side(2))
         .filter(F.least("rest_1", "rest_2") >= share * (F.col("n_1") + F.col("n_2")))
         .select(*SIZED_PAIR)

@@ -8,18 +8,19 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from starlode.operators import itemsets, minhash, overlap, vector_search
+from starlode.operators import factors, itemsets, minhash, overlap, vector_search
 from starlode.plans import skew
 
 _LOW_LIMITS = [
     (skew, "TILE_ROWS", 4),
     (skew, "FAN_OUT_ROWS", 10),
     (overlap, "POPULAR_ABOVE", 5),
-    (overlap, "MAX_HELD_BACK", 4),
+    (overlap, "MAX_LISTED", 4),
     (overlap, "SLICED_ABOVE", 6),
     (overlap, "PAGE_ITEMS", 4),
     (itemsets, "MAX_FOLDED_ENTRIES", 30),
     (itemsets, "LEVELS_PER_PASS", 2),
+    (factors, "MAX_PAIRS_PER_BLOCK", 1_500),
     (minhash, "CROWDED_ABOVE", 2),
     (vector_search, "MIN_PAGE_SIZE", 25),
     (vector_search, "QUERIES_PER_TASK", 40),
@@ -41,8 +42,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 @contextmanager
 def lowered_limits(spark: SparkSession) -> Iterator[None]:
-    """Apply the low limits, and keep small shuffle partitions from being merged into one."""
-    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    """Apply the low limits, shuffle every join, and merge no small shuffle partitions."""
+    unmerged = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     with pytest.MonkeyPatch.context() as patch, session_settings(spark, unmerged):
         for module, name, value in _LOW_LIMITS:
             patch.setattr(module, name, value)

@@ -4,13 +4,22 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
+from starlode.operators import containment
 from starlode.plans import skew
 from starlode.plans.branches import run_all
-from starlode.plans.lineage import materialize, measure, scratch_scope, shared_folder
+from starlode.plans.lineage import (
+    Passes,
+    frees_scratch,
+    materialize,
+    measure,
+    scratch_scope,
+    shared_folder,
+)
 from starlode.plans.ranking import collect_sorted, number_in_slices, number_rows, top_per_group
 from starlode.sources.filesystem import Folder
 from tests.compare import assert_rows
@@ -45,6 +54,37 @@ def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
     assert kept.count() == 1
 
 
+def test_operators_and_loops_keep_only_the_tables_that_are_still_read(spark):
+    written = []
+
+    @frees_scratch
+    def count_up(table):
+        passes = Passes(spark)
+        written.extend(materialize(table).inputFiles())
+        for _ in range(3):
+            with passes.next_pass():
+                table = materialize(table.selectExpr("id + 1 AS id"))
+            written.extend(table.inputFiles())
+        return table
+
+    assert_rows(count_up(table=spark.range(1, numPartitions=1)), [(3,)])
+    assert [Folder(spark, file).exists() for file in written] == [False, False, False, True]
+
+
+def test_sets_with_one_common_member_are_spread_over_tasks(spark, monkeypatch):
+    joins = []
+    monkeypatch.setattr(
+        containment, "tiled_join", lambda *sides: joins.append(skew.tiled_join(*sides)) or joins[0]
+    )
+    cells = spark.range(5_000 * 40)
+    entries = cells.selectExpr("string(id div 40) AS basket_id", "string(id % 40) AS item")
+    sets = [(sorted(["0", str(a), str(b)]),) for a, b in combinations(range(1, 40), 2)]
+    with session_settings(spark, SPLIT_SMALL_PARTITIONS):
+        containment.baskets_containing(entries, spark.createDataFrame(sets, "items array<string>"))
+        per_task = [row[1] for row in joins[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 741 * 5_000 >= 4 * max(per_task)
+
+
 def test_skew_join_splits_a_hot_key_that_a_plain_join_leaves_in_one_task(spark):
     rows = spark.range(60_000, numPartitions=10).selectExpr(
         "if(id % 3 = 0, -1, id) AS key", "sha2(string(id), 256) AS payload"
