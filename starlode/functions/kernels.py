@@ -1,7 +1,7 @@
 """Small routines on Arrow batches, for the steps that SQL expressions cannot do well.
 
-This is the only Python that runs on executors. It is sent along with each task, so the package
-need not be installed there; NumPy, pandas and PyArrow must be.
+They are sent along with each task, so the package need not be installed on executors; NumPy,
+pandas and PyArrow must be.
 """
 
 from __future__ import annotations
@@ -53,6 +53,18 @@ def solve(matrices: pa.Array, targets: pa.Array) -> pa.Array:
     return _as_lists(np.full(n_rows, rank), solutions.ravel())
 
 
+def leaders(batches: Iterator[pa.RecordBatch], capacity: int, k: int) -> Iterator[pa.RecordBatch]:
+    """The ``k`` commonest values of ``id`` and their counts, remembering ``capacity`` at a time."""
+    kept: list[pa.Table] = []
+    for batch in batches:
+        seen = pa.table({"id": batch["id"], "n": np.ones(len(batch), np.int64)})
+        counts = pa.concat_tables([*kept, seen]).group_by("id").aggregate([("n", "sum")])
+        ranked = counts.sort_by([("n_sum", "descending"), ("id", "ascending")])
+        kept = [ranked.rename_columns({"n_sum": "n"})[:capacity]]
+    for table in kept:
+        yield from table[:k].to_batches()
+
+
 def unravel(ends: pa.Table) -> pa.Table:
     """Each ``vertex`` that runs out of ``spare`` edges; its fall takes one from each ``other``."""
     spare, partners = {}, defaultdict(list)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starlode.functions import kernels
 from starlode.functions.dates import utc_month
 from starlode.operators.baskets import KINDS, basket_sizes, both_ways, entries_by_kind
 from starlode.operators.profile import TOP_LIST_LENGTH, busiest
@@ -26,7 +28,7 @@ MERGE_LANES = 1_000
 
 
 def _lane() -> Column:
-    return F.pmod(F.xxhash64(F.input_file_name()), F.lit(MERGE_LANES)).alias("lane")
+    return (F.spark_partition_id() % MERGE_LANES).alias("lane")
 
 
 def monthly_sketches(reviews: DataFrame) -> DataFrame:
@@ -88,12 +90,8 @@ def approx_busiest(reviews: DataFrame, k: int = TOP_LIST_LENGTH) -> DataFrame:
         .agg(F.explode(leaders["item"]).alias("id")),
         **{kind: F.count_if(F.col("kind") == kind) for kind in KINDS},
     )
-    # The sketch names only ids that stand out from its error. If too few do, any others will do.
-    fillers = [
-        named.filter(F.col("kind") == kind).distinct().orderBy("id").limit(k)
-        for kind in KINDS
-        if n_listed[kind] < k
-    ]
+    # The sketch names only ids that stand out from its error, which on a long tail may be too few.
+    fillers = [_local_leaders(named, kind, k) for kind in KINDS if n_listed[kind] < k]
     counts = (
         named.join(F.broadcast(union_all([shortlist, *fillers])), ["kind", "id"], "semi")
         .groupBy("kind", "id")
@@ -102,6 +100,21 @@ def approx_busiest(reviews: DataFrame, k: int = TOP_LIST_LENGTH) -> DataFrame:
     return busiest(counts, k).select("kind", "place", "id", "n_reviews")
 
 
+def _local_leaders(named: DataFrame, kind: str, k: int) -> DataFrame:
+    """A shortlist drawn from the ``k`` busiest ids of every partition."""
+    leaders = partial(kernels.leaders, capacity=max(k, TRACKED_IDS), k=k)
+    return (
+        named.filter(F.col("kind") == kind)
+        .select("id")
+        .mapInArrow(leaders, "id string, n long")
+        .groupBy("id")
+        .agg(F.sum("n").alias("n"))
+        .orderBy(F.desc("n"), "id")
+        .limit(max(k, SHORTLIST_LENGTH))
+        .select(F.lit(kind).alias("kind"), "id")
+    )
+
+
 def basket_size_quantiles(interactions: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Per orientation and ``pct``: ``n_baskets`` and the ``basket_size`` at that percentile.
 

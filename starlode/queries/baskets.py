@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starlode.operators import baskets, core, sketches
 from starlode.queries import sql
-from starlode.settings import ACTIVE_ABOVE
+from starlode.settings import ACTIVE_ABOVE, PAGE_SIZE
 from starlode.sources.tables import read_table
 
-BASKET_PAGE_SIZE = 100
 SIZE_PERCENTILES = (25, 50, 75, 90, 99)
 CORE_ABOVE = 4
 
@@ -38,7 +37,7 @@ BUILD_BASKETS_SQL = f"""
 def basket_pages(spark: SparkSession, folder: str) -> DataFrame:
     """All baskets in rows of about 100 members, for exports in which no row may grow unbounded."""
     entries = baskets.entries_by_kind(read_table(spark, folder, "interactions"))
-    return baskets.build_baskets(entries, ["kind"], BASKET_PAGE_SIZE)
+    return baskets.build_baskets(entries, ["kind"], PAGE_SIZE)
 
 
 def basket_dimensions(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,3 +8,6 @@ ACTIVE_ABOVE = 8
 
 # Reviews received before this instant are the earlier of two deliveries.
 DELIVERY_CUTOFF = "2024-10-01 00:00:00+00:00"
+
+# Paged exports hold this many members per row.
+PAGE_SIZE = 100
