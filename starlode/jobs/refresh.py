@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlode.operators.baskets import business_baskets, user_baskets, with_sizes
+from starlode.operators import increments
+from starlode.operators.baskets import business_baskets, user_baskets
 from starlode.operators.containment import count_itemset_support
 from starlode.operators.itemsets import frequent_itemsets
-from starlode.operators.similarity import SIMILAR_FROM, jaccard_similarity, similar_baskets
-from starlode.plans.branches import run_all, union_all
+from starlode.operators.similarity import SIMILAR_FROM, similar_baskets
 from starlode.plans.lineage import materialize, scratch_scope
 from starlode.plans.skew import skew_join
 from starlode.sources.store import Batch, ResultStore
@@ -87,24 +87,20 @@ def _add_entries(batch: Batch, delivered: DataFrame) -> DataFrame:
     return batch.merge("entries", delivered)
 
 
-def _having(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
-    return skew_join(rows, others.select(column).distinct(), column, "semi")
-
-
 def _merge_itemsets(
     stored: DataFrame, earlier: DataFrame, fresh: DataFrame, support: int
 ) -> DataFrame:
-    """Mine the region in which supports can have grown (after Cheung et al., ICDE 1996).
+    """Mine only the region in which supports can have grown (after Cheung et al., ICDE 1996).
 
-    A set gains a basket only if it lies within a changed basket and includes a fresh item. So
-    the baskets that hold a fresh item, cut down to the items of changed baskets, give its exact
-    support. For all other sets the region may count too few, and the stored support stands.
+    It gives the exact support of every frequent set that gained a basket. For all other sets it
+    may count too few, and the stored support stands.
     """
-    present = earlier.unionByName(fresh)
-    relevant_baskets = _having(present, _having(present, fresh, "item"), "basket_id")
-    region = _having(relevant_baskets, _having(present, fresh, "basket_id"), "item")
+    present = increments.describe(earlier, fresh)
+    singles = present.filter(F.col("is_fresh") & (F.col("frequency") >= support))
+    larger = frequent_itemsets(materialize(increments.growth_region(present, support)), support)
     merged = materialize(
-        frequent_itemsets(materialize(region), support)
+        larger.filter("size(items) > 1")
+        .union(singles.select(F.array("item"), "frequency").distinct())
         .join(stored.selectExpr("items", "support AS support_before"), "items", "full")
         .withColumn("support", F.greatest("support", "support_before"))
     )
@@ -123,42 +119,19 @@ def _similar_pairs(entries: DataFrame, threshold: float) -> DataFrame:
 def _merge_pairs(
     stored: DataFrame, earlier: DataFrame, fresh: DataFrame, threshold: float
 ) -> DataFrame:
-    """Search the region that the fresh entries can affect, and complete both similarities.
-
-    A stored pair that the search does not find again is measured anew if it has a changed side,
-    and kept otherwise. A pair found for the first time is measured in the earlier entries.
-    """
-    present = earlier.unionByName(fresh)
-    found = _similar_pairs(_within_reach(present, fresh, threshold), threshold)
-    merged = found.join(stored.toDF(*_BUSINESS_PAIR, "similarity_before"), _BUSINESS_PAIR, "full")
+    """Measure the stored pairs with a changed side, and the pairs that can have become similar."""
+    present = increments.describe(earlier, fresh)
     changed = fresh.select("basket_id", F.lit(True)).distinct()
-    for side in _BUSINESS_PAIR:
-        merged = skew_join(merged, changed.toDF(side, f"{side}_changed"), side, "left")
-    is_untouched = F.coalesce(*[f"{side}_changed" for side in _BUSINESS_PAIR]).isNull()
-    before = F.col("similarity_before")
-    now = F.coalesce("similarity", F.when(is_untouched, before)).alias("similarity")
-    merged = materialize(merged.select(*_BUSINESS_PAIR, before, now))
-
-    completed = run_all(
-        stored.sparkSession,
-        lambda: _measure_gaps(merged, "similarity_before", earlier),
-        lambda: _measure_gaps(merged, "similarity", present),
+    marked = stored.toDF("id_1", "id_2", "similarity")
+    for side in ("id_1", "id_2"):
+        marked = skew_join(marked, changed.toDF(side, f"{side}_changed"), side, "left")
+    is_touched = F.coalesce("id_1_changed", "id_2_changed", F.lit(False))
+    doubtful = increments.rising_pairs(present, threshold).union(
+        marked.filter(is_touched).select("id_1", "id_2")
+    )
+    measured = increments.similarity_changes(materialize(doubtful.distinct()), present)
+    return (
+        measured.filter(F.greatest("similarity_before", "similarity") >= threshold)
+        .union(marked.filter(~is_touched).select("id_1", "id_2", "similarity", "similarity"))
+        .toDF(*_BUSINESS_PAIR, "similarity_before", "similarity")
     )
-    return union_all([merged.dropna(), *completed])
-
-
-def _within_reach(present: DataFrame, fresh: DataFrame, threshold: float) -> DataFrame:
-    """The baskets that share an item with a changed basket and are not too small to resemble it."""
-    sized = materialize(with_sizes(present))
-    changed = _having(sized, fresh, "basket_id")
-    smallest = changed.groupBy("item").agg(F.min("n_items").alias("smallest"))
-    close = skew_join(sized, smallest, "item").filter(F.expr("n_items / smallest") >= threshold)
-    return materialize(_having(present, close, "basket_id"))
-
-
-def _measure_gaps(pairs: DataFrame, column: str, entries: DataFrame) -> DataFrame:
-    """The pairs that lack a value in ``column``, with their similarity in ``entries`` there."""
-    whole_row = F.struct(*pairs.drop(column).columns)
-    gaps = pairs.filter(F.isnull(column)).select(whole_row, *_BUSINESS_PAIR)
-    measured = jaccard_similarity(gaps.toDF("known", "id_1", "id_2"), entries)
-    return measured.select("known.*", F.zeroifnull("similarity").alias(column))

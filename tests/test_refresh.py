@@ -5,7 +5,14 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import pytest
+
 from starlode.jobs.refresh import refresh_frequent_sets, refresh_similar_businesses
+from starlode.operators import increments
+from starlode.operators.baskets import business_baskets, user_baskets
+from starlode.operators.itemsets import frequent_itemsets
+from starlode.operators.similarity import similar_baskets
+from starlode.plans.lineage import materialize
 from starlode.sources.store import ResultStore
 from tests import brute_force
 from tests.compare import assert_rows
@@ -79,3 +86,37 @@ def test_similar_pairs_follow_deliveries(spark, tmp_path):
         stored = ResultStore(spark, str(tmp_path)).snapshot("pairs")
         assert_rows(stored, [(*row[:2], row[3]) for row in expected if row[-1] != "removed"])
     assert statuses == {"added", "removed", "changed", "same"}
+
+
+@pytest.fixture(scope="module")
+def small_delivery(spark):
+    """Many towns with a hot user and a hot business, and a later 1% that names both of them."""
+    chance = random.Random(4)
+    towns = [(t, chance.randrange(7), chance.randrange(5)) for t in range(300) for _ in range(25)]
+    visits = {(f"{town}u{user}", f"{town}b{business}") for town, user, business in towns}
+    visits |= {pair for user, business in visits for pair in [("hot", business), (user, "hot")]}
+    rows = [("hot", "hot"), *chance.sample(sorted(visits), len(visits))]
+    later, earlier = rows[1 : len(rows) // 100], rows[:1] + rows[len(rows) // 100 :]
+    assert all("hot" in ids for ids in zip(*later))
+    return [
+        materialize(spark.createDataFrame(part, PAIRS).coalesce(1)) for part in (earlier, later)
+    ]
+
+
+def test_a_small_delivery_mines_a_small_region(spark, tmp_path, small_delivery):
+    present = increments.describe(*map(user_baskets, small_delivery))
+    assert increments.growth_region(present, 4).count() < 0.2 * present.count()
+    for number, delivery in enumerate(small_delivery):
+        refreshed = refresh_frequent_sets(delivery, number, str(tmp_path), 4)
+    expected = frequent_itemsets(present.select("basket_id", "item"), 4)
+    assert_rows(refreshed.select("items", "support"), expected)
+
+
+def test_a_small_delivery_probes_few_pairs(spark, tmp_path, small_delivery):
+    present = increments.describe(*map(business_baskets, small_delivery))
+    expected = similar_baskets(present.select("basket_id", "item")).pairs()
+    assert increments.rising_pairs(present, 0.5).distinct().count() < 0.25 * expected.count()
+    for number, delivery in enumerate(small_delivery):
+        refresh_similar_businesses(delivery, number, str(tmp_path))
+    stored = ResultStore(spark, str(tmp_path)).snapshot("pairs")
+    assert_rows(stored, expected.select("id_1", "id_2", "similarity"))
