@@ -16,7 +16,7 @@ from starlode.functions.sets import PRINT
 from starlode.operators import overlap, similarity
 from starlode.operators.matches import Copies, Matches
 from starlode.plans.lineage import materialize, measure
-from starlode.plans.ranking import collect_sorted
+from starlode.plans.ranking import collect_sorted, sorted_pages
 from starlode.plans.skew import skew_join, tiled_join
 
 SIGNATURE_LENGTH = 150
@@ -71,13 +71,16 @@ def minhash_signatures(
 
 def estimate_jaccard(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     """Add ``estimate``, the share of agreeing positions; null unless both ids have signatures."""
-    signed = pairs
-    for side in (1, 2):
-        known = signatures.select("basket_id", "signature").toDF(f"id_{side}", f"signature_{side}")
-        signed = skew_join(signed, known, f"id_{side}", "left")
     agreements = F.zip_with("signature_1", "signature_2", lambda one, other: one == other)
     estimate = F.array_size(F.array_remove(agreements, False)) / F.array_size("signature_1")
-    return signed.select(*pairs.columns, estimate.alias("estimate"))
+    return _with_signatures(pairs, signatures).select(*pairs.columns, estimate.alias("estimate"))
+
+
+def _with_signatures(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
+    for side in (1, 2):
+        known = signatures.select("basket_id", "signature").toDF(f"id_{side}", f"signature_{side}")
+        pairs = skew_join(pairs, known, f"id_{side}", "left")
+    return pairs
 
 
 def band_buckets(signatures: DataFrame, banding: Banding = DEFAULT_BANDING) -> DataFrame:
@@ -88,13 +91,23 @@ def band_buckets(signatures: DataFrame, banding: Banding = DEFAULT_BANDING) -> D
 def lsh_buckets(signatures: DataFrame, banding: Banding = DEFAULT_BANDING) -> DataFrame:
     """Per ``band``, each group of two or more baskets that agree on it, as sorted ``members``.
 
-    A group is one row here. Where one may outgrow a task, use ``band_buckets`` instead.
+    A group is one row here. Where one may outgrow a task, use ``lsh_bucket_pages`` instead.
     ``signatures`` is read twice.
     """
     shared = shared_buckets(band_buckets(signatures, banding))
     return collect_sorted(shared, ["band", "bucket"], "basket_id", "members").drop("bucket")
 
 
+def lsh_bucket_pages(
+    signatures: DataFrame, page_size: int, banding: Banding = DEFAULT_BANDING
+) -> DataFrame:
+    """The same buckets in rows of bounded length; ``bucket_id`` is a bucket's least member."""
+    shared = shared_buckets(band_buckets(signatures, banding))
+    return sorted_pages(shared, ["band", "bucket"], "basket_id", page_size).selectExpr(
+        "band", "least AS bucket_id", "page", "values AS members", "n_values AS n_members"
+    )
+
+
 def lsh_candidate_pairs(signatures: DataFrame, banding: Banding = DEFAULT_BANDING) -> DataFrame:
     """The pairs ``id_1 < id_2`` that agree on a whole band, and on how many, ``n_bands``.
 
@@ -122,7 +135,8 @@ def similar_baskets_by_minhash(
 
     Similarities are exact; a true pair is missed with the small probability given above. A
     popular item with low hashes draws unrelated baskets into one crowded bucket. Its members go
-    through the exact prefix filter instead of being paired up, which loses no true pair.
+    through the exact prefix filter instead of being paired up. That changes only the plan: the
+    result is the true pairs that agree on a band, however large their bucket is.
     """
     similarity.check_threshold(threshold)
     entries = materialize(entries)
@@ -137,7 +151,9 @@ def similar_baskets_by_minhash(
     if extent["most_per_key"] > CROWDED_ABOVE:
         crowd = skew_join(condensed, shared.filter(is_crowded), "basket_id", "semi")
         filtered = overlap.jaccard_candidates(materialize(overlap.with_frequency(crowd)), threshold)
-        candidates = candidates.unionByName(filtered).distinct()
+        agree = F.arrays_overlap(banding.buckets("signature_1"), banding.buckets("signature_2"))
+        banded = _with_signatures(filtered, signatures).filter(agree).select(*filtered.columns)
+        candidates = candidates.unionByName(banded).distinct()
     return similarity.verify(copies, condensed, candidates, F.col("similarity") >= threshold)
 
 

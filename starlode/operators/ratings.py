@@ -16,7 +16,7 @@ from starlode.functions.stars import clamp, is_finite
 from starlode.operators.baskets import PAIR, both_ways
 from starlode.plans.branches import run_each
 from starlode.plans.lineage import materialize
-from starlode.plans.ranking import collect_sorted
+from starlode.plans.ranking import collect_sorted, sorted_pages
 from starlode.plans.skew import skew_join
 
 # What a request gets if its user or business has no rating: from a model, and from a plain mean.
@@ -55,13 +55,23 @@ def rating_vectors(ratings: DataFrame) -> DataFrame:
     """The rows and columns of the rating matrix as parallel arrays, ``other_ids`` and ``stars``.
 
     This is an export format in which a vector is one row and must fit into one task's memory.
-    Everything else in the library works on ``latest_ratings``, which has no such limit.
+    ``rating_vector_pages`` has no such limit, and nothing else in the library reads either.
     """
-    cells = both_ways(latest_ratings(ratings)).withColumn("cell", F.struct("other_id", "stars"))
-    vectors = collect_sorted(cells, ["kind", "id"], "cell", "cells")
+    vectors = collect_sorted(_cells(ratings), ["kind", "id"], "cell", "cells")
     return vectors.select("kind", "id", F.col("cells.other_id").alias("other_ids"), "cells.stars")
 
 
+def rating_vector_pages(ratings: DataFrame, page_size: int) -> DataFrame:
+    """The same vectors in rows of bounded length, each with its vector's ``n_entries``."""
+    pages = sorted_pages(_cells(ratings), ["kind", "id"], "cell", page_size)
+    cells = ["values.other_id AS other_ids", "values.stars"]
+    return pages.selectExpr("kind", "id", "page", *cells, "n_values AS n_entries")
+
+
+def _cells(ratings: DataFrame) -> DataFrame:
+    return both_ways(latest_ratings(ratings)).withColumn("cell", F.struct("other_id", "stars"))
+
+
 @dataclass(frozen=True)
 class MeanModel:
     """All that the user-mean predictor knows: ``user_means`` and the businesses that were rated."""

@@ -11,6 +11,7 @@ from starlode.plans.branches import union_all
 from starlode.plans.lineage import scratch_path
 from starlode.queries import sql
 from starlode.queries.inputs import read_ratings
+from starlode.settings import PAGE_SIZE
 from starlode.sources.tables import read_table
 
 HISTORY_BANDS = [0, 1, 5, 10, 20]
@@ -91,6 +92,20 @@ RATING_VECTORS_SQL = f"""
     FROM {sql.both_ways(sql.matrix(sql.RATINGS))} GROUP BY kind, id"""
 
 
+def rating_vector_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The same matrix in rows of at most 100 entries, so that the busiest id fits too."""
+    return ratings.rating_vector_pages(read_ratings(spark, folder), PAGE_SIZE)
+
+
+RATING_VECTOR_PAGES_SQL = f"""
+    SELECT kind, id, skipped // {PAGE_SIZE} AS page,
+           other_ids[skipped + 1 : skipped + {PAGE_SIZE}] AS other_ids,
+           stars[skipped + 1 : skipped + {PAGE_SIZE}] AS stars, n_entries
+    FROM (
+        SELECT *, len(stars) AS n_entries, unnest(range(0, len(stars), {PAGE_SIZE})) AS skipped
+        FROM ({RATING_VECTORS_SQL}))"""
+
+
 def user_mean_holdout_errors(spark: SparkSession, folder: str) -> DataFrame:
     """The user-mean predictor's error on each user's latest rating, by length of history."""
     return evaluation.user_mean_errors(read_ratings(spark, folder), HISTORY_BANDS)

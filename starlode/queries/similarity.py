@@ -13,7 +13,7 @@ from starlode.operators.minhash import Banding
 from starlode.plans.lineage import materialize, scratch_path
 from starlode.queries import sql
 from starlode.queries.inputs import read_pair_requests
-from starlode.settings import ACTIVE_ABOVE, SUPPORT
+from starlode.settings import ACTIVE_ABOVE, PAGE_SIZE, SUPPORT
 from starlode.sources.tables import read_table
 
 NEAREST_PER_BUSINESS = 5
@@ -58,6 +58,12 @@ def lsh_buckets(spark: SparkSession, folder: str) -> DataFrame:
     return minhash.lsh_buckets(materialize(_signatures(spark, folder))).toDF("band", "business_ids")
 
 
+def lsh_bucket_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The same groups in rows of at most 100 businesses, so that the most crowded one fits too."""
+    pages = minhash.lsh_bucket_pages(materialize(_signatures(spark, folder)), PAGE_SIZE)
+    return pages.withColumnRenamed("members", "business_ids")
+
+
 def lsh_candidate_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of businesses worth an exact comparison because they agree on a band."""
     return _named(minhash.lsh_candidate_pairs(materialize(_signatures(spark, folder))), "business")

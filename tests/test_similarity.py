@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 from itertools import combinations
 
@@ -10,8 +11,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from starlode.operators import minhash, similarity
+from starlode.operators import minhash, overlap, similarity
+from starlode.operators.baskets import with_sizes
 from starlode.plans.branches import run_all
+from starlode.plans.lineage import materialize
 from starlode.queries import similarity as queries
 from tests import brute_force
 from tests.brute_force import entries_of
@@ -108,14 +111,63 @@ def test_candidates_and_buckets_are_the_agreements_of_the_signatures(
     assert sum(value >= 0.5 and pair not in expected for pair, value in truth.items()) <= 3
 
 
+@pytest.mark.parametrize("crowded_above", [2, 10_000])
+def test_hashed_search_gives_the_true_pairs_that_share_a_band_at_any_bucket_size(
+    spark, folder, truth, signatures, monkeypatch, crowded_above
+):
+    monkeypatch.setattr(minhash, "CROWDED_ABOVE", crowded_above)
+    entries = entries_of(spark, brute_force.baskets_of(folder, "business"))
+    found = minhash.similar_baskets_by_minhash(entries, banding=minhash.Banding(25, 6)).pairs()
+    expected = [
+        (*pair, truth[pair]) for pair in agreeing_bands(signatures, 6) if truth[pair] >= 0.5
+    ]
+    assert len(expected) < sum(value >= 0.5 for value in truth.values())
+    assert_rows(found.select("id_1", "id_2", "similarity"), expected)
+
+
 def test_hashed_search_keeps_the_true_pairs_of_crowded_buckets(
     spark, folder, truth, signatures, as_if_large
 ):
-    rows = queries.similar_businesses_minhash(spark, folder).collect()
-    found = {(one, other): value for one, other, value in rows}
+    expected = [
+        (*pair, truth[pair]) for pair in agreeing_bands(signatures, 3) if truth[pair] >= 0.5
+    ]
+    assert_rows(queries.similar_businesses_minhash(spark, folder), expected)
+
+
+def test_bucket_pages_add_up_to_the_whole_buckets(spark, folder, monkeypatch):
+    monkeypatch.setattr(queries, "PAGE_SIZE", 3)
+    expected = [
+        (band, members[0], skipped // 3, members[skipped : skipped + 3], len(members))
+        for band, members in queries.lsh_buckets(spark, folder).collect()
+        for skipped in range(0, len(members), 3)
+    ]
+    assert max(row[2] for row in expected) > 0
+    assert_rows(queries.lsh_bucket_pages(spark, folder), expected)
+
+
+def test_candidates_follow_the_true_pairs_when_every_item_is_popular(spark):
+    chance = random.Random(0)
+    baskets = {str(n): frozenset(map(str, chance.sample(range(100), 2))) for n in range(20_000)}
+    entries = materialize(overlap.with_frequency(with_sizes(entries_of(spark, baskets))))
+    n_true = sum(n * (n - 1) // 2 for n in Counter(baskets.values()).values())
+    assert overlap.overlap_candidates(entries, 2).count() == n_true
+
+
+@pytest.mark.parametrize("min_shared", [1, 2, 3, 6])
+def test_light_and_heavy_baskets_lose_no_partner(spark, as_if_large, min_shared):
+    chance, weights = random.Random(min_shared), [1 / (n + 2) for n in range(60)]
+    baskets = {
+        str(n): set(map(str, chance.choices(range(60), weights, k=chance.choice([2, 3, 5, 8, 30]))))
+        for n in range(50)
+    }
+    entries = materialize(overlap.with_frequency(with_sizes(entries_of(spark, baskets))))
+    is_wanted = F.col("basket_id") < "3"
+    rows = overlap.overlap_candidates(entries, min_shared, wanted=is_wanted).collect()
+    found = {tuple(sorted((row.id_1, row.id_2))) for row in rows}
+    pairs = [(one, other) for one, other in combinations(sorted(baskets), 2) if one < "3"]
     assert len(found) == len(rows)
-    assert all(truth[pair] == value >= 0.5 for pair, value in found.items())
-    assert all(pair in found for pair in agreeing_bands(signatures, 3) if truth[pair] >= 0.5)
+    true_pairs = {(a, b) for a, b in pairs if len(baskets[a] & baskets[b]) >= min_shared}
+    assert true_pairs and found >= true_pairs
 
 
 def test_banding_sweep_counts_exactly(spark, folder, truth, signatures):
