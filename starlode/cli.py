@@ -62,13 +62,9 @@ def _add_command(
 def _add_file_commands(command: AddCommand) -> None:
     paths = {"input_path": str, "output_path": str}
     command("profile", reviews.report_profile, **paths)
-    command(
-        "state-stars",
-        reviews.report_state_stars,
-        review_path=str,
-        business_path=str,
-        output_path=str,
-    )
+    deliveries = {"review_path": str, "business_path": str, "output_path": str}
+    command("state-stars", reviews.report_state_stars, **deliveries)
+    command("export-states", reviews.export_state_ratings, **deliveries)
 
     frequent = command(
         "frequent-sets", interactions.report_frequent_sets, case=int, support=int, **paths
@@ -102,7 +98,7 @@ def _add_table_commands(command: AddCommand) -> None:
     command("encode", models.store_encoded_ratings, ratings=Table, output_path=str)
     command("train", models.store_model, ratings=Table, model_path=str)
     command("add-users", models.add_new_users, ratings=Table, model_path=str)
-    command("score", models.store_predictions, requests=Table, model_path=str, output_path=str)
+    command("score", models.score_requests, model_path=str, request_path=str, output_path=str)
     recommend = command("recommend", models.store_recommendations, ratings=Table, output_path=str)
     nearest = command("nearest", models.store_nearest_businesses, ratings=Table, output_path=str)
     for search in (recommend, nearest):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starlode.jobs.output import JobOutput
 from starlode.operators import itemsets
@@ -11,9 +10,9 @@ from starlode.operators.baskets import business_baskets, filter_baskets, user_ba
 from starlode.operators.minhash import similar_baskets_by_minhash
 from starlode.operators.similarity import SIMILAR_FROM, check_threshold, similar_baskets
 from starlode.plans.branches import run_all
-from starlode.plans.lineage import materialize
+from starlode.plans.lineage import frees_scratch, materialize
 from starlode.sources.csv_lines import read_pair_lines
-from starlode.sources.reports import write_csv, write_itemset_report
+from starlode.sources.reports import write_itemset_report, write_verbatim_csv
 
 # Case 1 finds sets of businesses in users' baskets, case 2 sets of users in businesses' baskets.
 BASKET_CASES = {1: user_baskets, 2: business_baskets}
@@ -21,6 +20,7 @@ BASKET_CASES = {1: user_baskets, 2: business_baskets}
 SEARCH_METHODS = {"exact": similar_baskets, "minhash": similar_baskets_by_minhash}
 
 
+@frees_scratch
 def report_frequent_sets(
     spark: SparkSession,
     case: int,
@@ -28,35 +28,32 @@ def report_frequent_sets(
     input_path: str,
     output_path: str,
     larger_than: int = 0,
-    chunks: int | None = None,
+    chunks: int = 1,
 ) -> DataFrame:
     """Write the candidates and the frequent sets as text to ``<output>/report``.
 
-    Only baskets with more than ``larger_than`` items count. The candidates include every
-    frequent set. They are the sets that the search counted or, given ``chunks``, those of
-    two-pass mining over that many chunks, which can be exponentially more. Returns the frequent
-    sets as ``itemset``, ``set_size``, ``support`` and ``place``.
+    Only baskets with more than ``larger_than`` items count. The candidates are the sets that are
+    frequent within one of the ``chunks``. With one chunk they are just the frequent sets; with
+    more they can be exponentially many. Returns the candidates as ``itemset``, ``set_size``,
+    ``support``, ``is_frequent`` and ``place``.
     """
     if case not in BASKET_CASES:
         raise ValueError(f"case must be one of {sorted(BASKET_CASES)}, not {case!r}")
-    itemsets.check_support(support)
+    itemsets.check_support(support, chunks)
     output = JobOutput(spark, output_path)
     interactions = read_pair_lines(spark, input_path)
 
     def produce() -> DataFrame:
         entries = filter_baskets(BASKET_CASES[case](interactions.accepted), larger_than)
-        if chunks is None:
-            candidates = materialize(itemsets.candidate_itemsets(entries, support))
-        else:
-            candidates = materialize(itemsets.son_candidates(entries, support, chunks))
-        frequent = candidates.filter(F.col("support") >= support).select("items", "support")
+        candidates = materialize(itemsets.son_candidates(entries, support, chunks))
+        frequent = candidates.filter("is_frequent")
         sections = {"Candidates:": candidates, "Frequent Itemsets:": frequent}
         ranked, _ = run_all(
             spark,
-            lambda: itemsets.sort_itemsets(frequent),
+            lambda: itemsets.sort_itemsets(candidates),
             lambda: write_itemset_report(sections, output.path("report")),
         )
-        return ranked.select("itemset", "set_size", "support", "place")
+        return ranked.select("itemset", "set_size", "support", "is_frequent", "place")
 
     return output.write(produce, interactions=interactions)
 
@@ -67,12 +64,13 @@ def report_active_user_sets(
     support: int,
     input_path: str,
     output_path: str,
-    chunks: int | None = None,
+    chunks: int = 1,
 ) -> DataFrame:
     """Report the frequent business sets among users with more than ``larger_than`` businesses."""
     return report_frequent_sets(spark, 1, support, input_path, output_path, larger_than, chunks)
 
 
+@frees_scratch
 def report_similar_businesses(
     spark: SparkSession,
     input_path: str,
@@ -95,9 +93,7 @@ def report_similar_businesses(
         matches = SEARCH_METHODS[method](business_baskets(interactions.accepted), threshold)
         columns = ["business_id_1", "business_id_2", "similarity"]
         pairs = materialize(matches.pairs().select("id_1", "id_2", "similarity").toDF(*columns))
-        write_csv(
-            pairs, output.path("pairs"), columns, columns[:2], spaced_header=True, quoted=False
-        )
+        write_verbatim_csv(pairs, output.path("pairs"), columns, columns[:2])
         return pairs
 
     return output.write(produce, interactions=interactions)

@@ -1,4 +1,7 @@
-"""Turn raw lines into typed Parquet tables, with the unusable lines kept beside them."""
+"""Turn raw lines into typed Parquet tables, with the unusable lines kept beside them.
+
+A table is partitioned by ``status``, so its usable rows are the folder ``status=ok``.
+"""
 
 from __future__ import annotations
 
@@ -13,21 +16,19 @@ from starlode.sources.lines import ParsedLines
 def load_reviews(spark: SparkSession, input_path: str, output_path: str) -> ParsedLines:
     """Load review JSON lines into ``<output>/reviews``."""
     output = JobOutput(spark, output_path)
-    return _store(output, "reviews", read_json_lines(spark, input_path, REVIEW_FIELDS))
+    lines = read_json_lines(spark, input_path, REVIEW_FIELDS, output.path("reviews"))
+    return output.write(lambda: lines, reviews=lines)
 
 
 def load_businesses(spark: SparkSession, input_path: str, output_path: str) -> ParsedLines:
     """Load business JSON lines into ``<output>/businesses``."""
     output = JobOutput(spark, output_path)
-    return _store(output, "businesses", read_json_lines(spark, input_path, BUSINESS_FIELDS))
+    lines = read_json_lines(spark, input_path, BUSINESS_FIELDS, output.path("businesses"))
+    return output.write(lambda: lines, businesses=lines)
 
 
 def load_ratings(spark: SparkSession, input_path: str, output_path: str) -> ParsedLines:
     """Load rating CSV lines into ``<output>/ratings``; ``line_id`` keeps their order."""
     output = JobOutput(spark, output_path)
-    return _store(output, "ratings", read_rating_lines(spark, input_path))
-
-
-def _store(output: JobOutput, name: str, lines: ParsedLines) -> ParsedLines:
-    output.write(lambda: lines.accepted.write.parquet(output.path(name)), **{name: lines})
-    return lines
+    lines = read_rating_lines(spark, input_path, output.path("ratings"))
+    return output.write(lambda: lines, ratings=lines)

@@ -12,13 +12,14 @@ from starlode.operators.factors import fit_als
 from starlode.operators.neighbours import predict_user_cf
 from starlode.operators.ratings import predict_user_mean
 from starlode.plans.branches import run_all
-from starlode.plans.lineage import materialize
+from starlode.plans.lineage import frees_scratch, materialize
 from starlode.sources.csv_lines import read_pair_lines, read_rating_lines
-from starlode.sources.reports import write_csv
+from starlode.sources.reports import write_verbatim_csv
 
 FACTOR_MODEL, NEIGHBOURS, USER_MEAN = 1, 2, 3
 
 
+@frees_scratch
 def report_predictions(
     spark: SparkSession,
     training_path: str,
@@ -50,14 +51,8 @@ def report_predictions(
     def produce() -> DataFrame:
         known = ratings.accepted.withColumnRenamed("line_id", "rating_id")
         predictions = materialize(predictors[case](known, requests.accepted))
-        write_csv(
-            predictions,
-            output.path("predictions"),
-            ["user_id", "business_id", "stars"],
-            ["line_id"],
-            spaced_header=True,
-            quoted=False,
-        )
+        columns = ["user_id", "business_id", "stars"]
+        write_verbatim_csv(predictions, output.path("predictions"), columns, ["line_id"])
         return predictions.drop("line_id")
 
     return output.write(produce, ratings=ratings, requests=requests)

@@ -1,21 +1,24 @@
-"""Reports on review JSON lines."""
+"""Reports on review JSON lines, and their export as rating files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlode.functions.stars import is_finite
 from starlode.jobs.output import JobOutput
+from starlode.operators.baskets import PAIR
 from starlode.operators.profile import review_profile, with_text_length
-from starlode.operators.states import avg_stars_by_state, rank_states
+from starlode.operators.states import avg_stars_by_state, join_review_state, rank_states
 from starlode.plans.branches import run_all
-from starlode.plans.lineage import materialize
+from starlode.plans.lineage import frees_scratch, materialize
 from starlode.sources import json_lines
 from starlode.sources.json_lines import read_json_lines
-from starlode.sources.lines import read_lines
-from starlode.sources.reports import write_csv, write_json
+from starlode.sources.lines import OK, read_lines
+from starlode.sources.reports import write_csv, write_json, write_verbatim_csv_by
 
 
+@frees_scratch
 def report_profile(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Write the review profile as one JSON object to ``<output>/profile``.
 
@@ -34,9 +37,10 @@ def report_profile(spark: SparkSession, input_path: str, output_path: str) -> Da
 
 def _parse_without_text(lines: DataFrame) -> DataFrame:
     """Texts are most of the input, so only their lengths are carried past the first scan."""
-    return with_text_length(json_lines.parse_json(lines, json_lines.REVIEW_FIELDS))
+    return with_text_length(json_lines.parse_json(lines, json_lines.REVIEW_PROFILE_FIELDS))
 
 
+@frees_scratch
 def report_state_stars(
     spark: SparkSession, review_path: str, business_path: str, output_path: str
 ) -> DataFrame:
@@ -54,3 +58,49 @@ def report_state_stars(
         return ranking
 
     return output.write(produce, reviews=reviews, businesses=businesses)
+
+
+@frees_scratch
+def export_state_ratings(
+    spark: SparkSession, review_path: str, business_path: str, output_path: str
+) -> DataFrame:
+    """Write each state's ratings as CSV that the mining, similarity and prediction jobs read.
+
+    The files lie in ``<output>/ratings/folder=<name>``. A code of capitals and digits is its own
+    name, and any other state gets a digest; the table ``<output>/states`` lists them all. Reviews
+    whose ids cannot stand in unquoted CSV are rejected. Returns the exported rows.
+    """
+    output = JobOutput(spark, output_path)
+    reviews, businesses = run_all(
+        spark,
+        lambda: read_lines(spark, review_path, _parse_exportable),
+        lambda: read_json_lines(spark, business_path, json_lines.BUSINESS_FIELDS),
+    )
+    columns, state = list(json_lines.REVIEW_RATING_FIELDS), F.col("state")
+    folder = F.when(state.rlike(r"\A[A-Z0-9]{1,16}\z"), state).otherwise(F.sha2(state, 256))
+
+    def produce() -> DataFrame:
+        listings = materialize(businesses.accepted.drop("line_id").distinct())
+        located = join_review_state(reviews.accepted, listings).select("state", *columns)
+        filed = located.withColumn("folder", folder)
+        states = filed.groupBy("state", "folder").agg(F.count("*").alias("n_ratings"))
+        run_all(
+            spark,
+            lambda: write_verbatim_csv_by(filed, output.path("ratings"), columns, "folder"),
+            lambda: states.write.parquet(output.path("states")),
+        )
+        return located
+
+    return output.write(produce, reviews=reviews, businesses=businesses)
+
+
+def _parse_exportable(lines: DataFrame) -> DataFrame:
+    user_fits, business_fits = (F.col(name).rlike(r"\A[^,\r\n]+\z") for name in PAIR)
+    status = (
+        F.when(F.col("status") != OK, F.col("status"))
+        .when(~(user_fits & business_fits), "bad_id")
+        .when(~is_finite("stars"), "bad_stars")
+        .otherwise(OK)
+    )
+    parsed = json_lines.parse_json(lines, json_lines.REVIEW_RATING_FIELDS)
+    return parsed.withColumn("status", status)

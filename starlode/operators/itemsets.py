@@ -24,7 +24,7 @@ from starlode.operators.baskets import count_baskets, with_sizes
 from starlode.operators.containment import count_itemset_support
 from starlode.operators.overlap import common_items, item_frequencies, overlap_candidates
 from starlode.plans.branches import run_each, union_all
-from starlode.plans.lineage import materialize, measure
+from starlode.plans.lineage import frees_scratch, materialize, measure
 from starlode.plans.ranking import number_rows
 from starlode.plans.skew import fan_out, skew_join
 
@@ -37,38 +37,27 @@ _NUMBER_BITS = 20
 # Sets grow by this many items between two redistributions of the work.
 LEVELS_PER_PASS = 5
 
-# A sample is sized to hold a set of threshold support this often: a standard error of 6%.
-SAMPLED_SUPPORT = 256
 
-
-def check_support(support: int) -> None:
-    """Refuse a support that every conceivable set would reach."""
-    if support < 1:
-        raise ValueError(f"support must be at least 1, not {support}")
+def check_support(support: int, chunks: int = 1) -> None:
+    """Refuse a support that every conceivable set would reach, or that no chunk could."""
+    if min(support, chunks) < 1:
+        raise ValueError(f"support and chunks must be at least 1, not {support} and {chunks}")
 
 
+@frees_scratch
 def frequent_itemsets(entries: DataFrame, support: int, within: Sequence[str] = ()) -> DataFrame:
     """One row per frequent set: sorted ``items`` and their exact ``support``.
 
     Each combination of the ``within`` columns is mined separately, all in the same pass.
     """
-    return _Search(support, listed_from=support, within=list(within)).run(entries)
-
-
-def candidate_itemsets(entries: DataFrame, support: int) -> DataFrame:
-    """The frequent sets, and those that the search counted on its way but found too rare.
-
-    Only frequent sets are extended, so this costs little more than ``frequent_itemsets``.
-    """
-    return _Search(support, listed_from=1, within=[]).run(entries)
+    return _Search(support, list(within)).run(entries)
 
 
 @dataclass(frozen=True)
 class _Search:
-    """Extends the sets that reach ``support`` and lists all it meets that reach ``listed_from``."""
+    """Extends the sets that reach ``support``, separately ``within`` some columns."""
 
     support: int
-    listed_from: int
     within: list[str]
 
     def run(self, entries: DataFrame) -> DataFrame:
@@ -118,7 +107,7 @@ class _Search:
             classes.withColumn("basket", F.shiftleft("weight", _NUMBER_BITS) + number)
             .groupBy(*class_key, "item")
             .agg(F.sum("weight").alias("support"), F.collect_list("basket").alias("baskets"))
-            .filter(F.col("support") >= self.listed_from)
+            .filter(F.col("support") >= self.support)
             .groupBy(*class_key)
             .agg(F.sort_array(F.collect_list(branch)).alias("branches"))
             .select(*self.within, F.array(*stem).alias("items"), "branches")
@@ -141,9 +130,7 @@ class _Search:
 
     def _node_and_children(self) -> Column:
         """A child takes one branch's item and narrows the later branches to its own baskets."""
-        partners = f"""filter(
-            slice(branches, position + 2, size(branches)),
-            later -> least(branch.support, later.support) >= {self.support})"""
+        partners = "slice(branches, position + 2, size(branches))"
         narrowed = f"""transform({partners}, later -> struct(
             later.item AS item, array_intersect(branch.baskets, later.baskets) AS baskets))"""
         total = f"aggregate(next.baskets, 0L, (sum, one) -> sum + shiftright(one, {_NUMBER_BITS}))"
@@ -152,7 +139,7 @@ class _Search:
         children = f"""transform(branches, (branch, position) -> struct(
             array_append(items, branch.item) AS items,
             branch.support AS support,
-            filter({weighed}, next -> next.support >= {self.listed_from}) AS branches))"""
+            filter({weighed}, next -> next.support >= {self.support}) AS branches))"""
         itself = "struct(items, support, slice(branches, 1, 0) AS branches)"
         return F.expr(f"array_prepend({children}, {itself})")
 
@@ -180,6 +167,7 @@ def _merge_equal_baskets(classes: DataFrame, class_key: list[str]) -> DataFrame:
     return skew_join(classes, kept.drop(*PRINT), [*class_key, "basket_id"])
 
 
+@frees_scratch
 def son_candidates(entries: DataFrame, support: int, chunks: int = 2) -> DataFrame:
     """The candidates of two-pass mining (Savasere, Omiecinski and Navathe, VLDB 1995).
 
@@ -190,9 +178,10 @@ def son_candidates(entries: DataFrame, support: int, chunks: int = 2) -> DataFra
     Candidates multiply as ``support / chunks`` falls. Chunks are not units of parallelism, so
     there is no reason to raise their number with the size of the cluster.
     """
-    check_support(support)
-    if chunks < 1:
-        raise ValueError(f"chunks must be at least 1, not {chunks}")
+    check_support(support, chunks)
+    if chunks == 1:
+        found = frequent_itemsets(entries, support)
+        return found.selectExpr("items", "1 AS n_chunks", "support", "true AS is_frequent")
     chunk = F.conv(F.substring(F.md5("basket_id"), 1, 15), 16, 10).cast("long") % chunks
     dealt = materialize(entries.withColumn("chunk", chunk))
     sizes = dict(dealt.groupBy("chunk").agg(F.count_distinct("basket_id")).collect()) or {0: 1}
@@ -242,18 +231,20 @@ def support_sweep(entries: DataFrame, bounds: Sequence[int], supports: Sequence[
     )
 
 
-def sample_frequent_itemsets(
-    entries: DataFrame, share: float, least_support: int, seed: int = 0
+@frees_scratch
+def widespread_itemsets(
+    entries: DataFrame, share: float, least_support: int, sample: float = 1.0, seed: int = 0
 ) -> DataFrame:
-    """Estimate the sets in a ``share`` of all baskets from a sample (Toivonen, VLDB 1996).
+    """The sets in a ``share`` of all baskets, and in at least ``least_support``.
 
-    The threshold is at least ``least_support`` baskets. The sample takes whole baskets by hash,
-    so it is repeatable, and its size does not grow with the data. While the threshold is at
-    most ``SAMPLED_SUPPORT`` it holds every basket and the result is exact.
+    By default all baskets are mined. A ``sample`` below 1 takes that fraction of them, whole and
+    by hash, and scales the supports back up (Toivonen, VLDB 1996).
     """
+    if not 0 < sample <= 1:
+        raise ValueError(f"sample must be above 0 and at most 1, not {sample}")
     entries = materialize(entries)
     threshold = max(least_support, math.ceil(round(share * count_baskets(entries), 6)))
-    sampled_support = min(threshold, SAMPLED_SUPPORT)
+    sampled_support = math.ceil(sample * threshold)
     draw = F.pmod(F.xxhash64(F.lit(seed), "basket_id"), F.lit(threshold))
     found = frequent_itemsets(entries.filter(draw < sampled_support), sampled_support)
     scaled = F.round(F.col("support") * (threshold / sampled_support)).cast("long")

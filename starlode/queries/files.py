@@ -12,8 +12,8 @@ from starlode.plans.branches import run_each, union_all
 from starlode.plans.lineage import scratch_path
 from starlode.queries import sql
 from starlode.settings import ACTIVE_ABOVE, SUPPORT
+from starlode.sources import json_lines
 from starlode.sources.csv_lines import audit_files
-from starlode.sources.json_lines import BUSINESS_FIELDS, REVIEW_FIELDS, REVIEW_STARS_FIELDS
 from starlode.sources.lines import scan_lines
 from starlode.sources.tables import table_path
 
@@ -59,16 +59,18 @@ def _accepted(lines: str, columns: str = "*") -> str:
     return f"(SELECT {columns} FROM {lines} WHERE status = 'ok')"
 
 
+_LABEL = """
+    '(''' || array_to_string(items, ''', ''') || ''')' AS itemset, len(items)::INT AS set_size"""
+_PLACE = "row_number() OVER (ORDER BY len(items), items) AS place"
+
+
 def _itemset_report_sql(basket_entries: str, larger_than: int = 0) -> str:
-    return f"""
-        SELECT '(''' || array_to_string(items, ''', ''') || ''')' AS itemset,
-               len(items)::INT AS set_size, support,
-               row_number() OVER (ORDER BY len(items), items) AS place
-        FROM {sql.itemsets(basket_entries, SUPPORT, larger_than)}"""
+    sets = sql.itemsets(basket_entries, SUPPORT, larger_than)
+    return f"SELECT {_LABEL}, support, {_PLACE} FROM {sets}"
 
 
-_REVIEW_LINES = _json_sql("review_lines", REVIEW_FIELDS)
-_BUSINESS_LINES = _json_sql("business_lines", BUSINESS_FIELDS)
+_REVIEW_LINES = _json_sql("review_lines", json_lines.REVIEW_FIELDS)
+_BUSINESS_LINES = _json_sql("business_lines", json_lines.BUSINESS_FIELDS)
 _INTERACTIONS = _accepted(_csv_sql("interaction_lines"))
 _RATINGS = _accepted(_csv_sql("rating_lines", needs_stars=True), "*, number AS stars")
 _REQUESTS = _accepted(_csv_sql("request_lines"), "request_id, user_id, business_id")
@@ -96,14 +98,36 @@ def state_stars_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 STATE_STARS_REPORT_SQL = "SELECT * FROM " + sql.state_ranking(
-    _accepted(_json_sql("review_lines", REVIEW_STARS_FIELDS)), _accepted(_BUSINESS_LINES)
+    _accepted(_json_sql("review_lines", json_lines.REVIEW_STARS_FIELDS)), _accepted(_BUSINESS_LINES)
 )
 
 
+def export_state_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ratings of the raw review lines, once for every state in which their business lies."""
+    return reviews.export_state_ratings(
+        spark,
+        table_path(folder, "review_lines"),
+        table_path(folder, "business_lines"),
+        scratch_path(spark, "state-ratings"),
+    )
+
+
+EXPORT_STATE_RATINGS_SQL = rf"""
+    SELECT state, user_id, business_id, stars
+    FROM {_accepted(_json_sql("review_lines", json_lines.REVIEW_RATING_FIELDS))}
+    JOIN {_accepted(_BUSINESS_LINES, "DISTINCT business_id, state")} USING (business_id)
+    WHERE isfinite(stars)
+        AND regexp_full_match(user_id || ',' || business_id, '[^,\r\n]+,[^,\r\n]+')"""
+
+
+def _mine(spark: SparkSession, folder: str, case: int, **options: int) -> DataFrame:
+    lines, output = table_path(folder, "interaction_lines"), scratch_path(spark, "sets")
+    return interactions.report_frequent_sets(spark, case, SUPPORT, lines, output, **options)
+
+
 def frequent_business_sets_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every set of businesses that at least 8 users have in common, in report order."""
-    lines = table_path(folder, "interaction_lines")
-    return interactions.report_frequent_sets(spark, 1, SUPPORT, lines, scratch_path(spark, "sets"))
+    return _mine(spark, folder, case=1).drop("is_frequent")
 
 
 FREQUENT_BUSINESS_SETS_REPORT_SQL = _itemset_report_sql(sql.entries(_INTERACTIONS))
@@ -111,8 +135,7 @@ FREQUENT_BUSINESS_SETS_REPORT_SQL = _itemset_report_sql(sql.entries(_INTERACTION
 
 def frequent_user_sets_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every set of users who have at least 8 businesses in common, in report order."""
-    lines = table_path(folder, "interaction_lines")
-    return interactions.report_frequent_sets(spark, 2, SUPPORT, lines, scratch_path(spark, "sets"))
+    return _mine(spark, folder, case=2).drop("is_frequent")
 
 
 FREQUENT_USER_SETS_REPORT_SQL = _itemset_report_sql(
@@ -123,12 +146,23 @@ FREQUENT_USER_SETS_REPORT_SQL = _itemset_report_sql(
 def active_user_business_sets_report(spark: SparkSession, folder: str) -> DataFrame:
     """The frequent business sets among users with more than 8 businesses, in report order."""
     lines, output = table_path(folder, "interaction_lines"), scratch_path(spark, "sets")
-    return interactions.report_active_user_sets(spark, ACTIVE_ABOVE, SUPPORT, lines, output)
+    sets = interactions.report_active_user_sets(spark, ACTIVE_ABOVE, SUPPORT, lines, output)
+    return sets.drop("is_frequent")
 
 
 ACTIVE_USER_BUSINESS_SETS_REPORT_SQL = _itemset_report_sql(sql.entries(_INTERACTIONS), ACTIVE_ABOVE)
 
 
+def son_business_sets_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The business sets that are frequent within one of two chunks of users, in report order."""
+    return _mine(spark, folder, case=1, chunks=2)
+
+
+SON_BUSINESS_SETS_REPORT_SQL = f"""
+    SELECT {_LABEL}, support, is_frequent, {_PLACE}
+    FROM {sql.two_pass_sets(_INTERACTIONS, SUPPORT)}"""
+
+
 def similar_businesses_report(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of businesses in the raw interaction lines whose users overlap by half or more."""
     lines = table_path(folder, "interaction_lines")

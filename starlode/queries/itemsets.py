@@ -10,9 +10,11 @@ from starlode.functions.stars import is_top_rated
 from starlode.operators import containment, itemsets, rules
 from starlode.operators.baskets import business_baskets, count_baskets, filter_baskets, user_baskets
 from starlode.operators.states import join_review_state
+from starlode.operators.suggestions import backtest_suggestions
 from starlode.plans.branches import run_all
 from starlode.plans.lineage import materialize
 from starlode.queries import sql
+from starlode.queries.inputs import read_deliveries
 from starlode.settings import ACTIVE_ABOVE, SUPPORT
 from starlode.sources.tables import read_table
 
@@ -77,17 +79,9 @@ def son_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return _as_businesses(itemsets.son_candidates(_user_entries(spark, folder), SUPPORT))
 
 
-_CHUNKED = f"""(
-    SELECT *, count(DISTINCT basket) OVER (PARTITION BY scope) AS n_chunk,
-           count(DISTINCT basket) OVER () AS n_all
-    FROM {sql.entries("interactions", scope="('0x' || md5(user_id)[15])::INT % 2")})"""
-
 SON_CANDIDATES_SQL = f"""
-    WITH passed AS (
-        SELECT items, count(*)::INT AS n_chunks
-        FROM {sql.itemsets(_CHUNKED, f"{SUPPORT} * n_chunk / n_all")} GROUP BY items)
-    SELECT items AS business_ids, n_chunks, count(*) AS support, support >= {SUPPORT} AS is_frequent
-    FROM passed JOIN {sql.holders("passed", _ENTRIES)} USING (items) GROUP BY items, n_chunks"""
+    SELECT items AS business_ids, n_chunks, support, is_frequent
+    FROM {sql.two_pass_sets("interactions", SUPPORT)}"""
 
 
 def count_itemset_support(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,6 +188,14 @@ BASKET_SUGGESTIONS_SQL = f"""
     QUALIFY place <= {SUGGESTIONS_PER_USER}"""
 
 
+def suggestion_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How often three ways of suggesting from the earlier reviews foresee the later ones."""
+    earlier, later = map(user_baskets, read_deliveries(spark, folder))
+    return backtest_suggestions(
+        earlier, later, SUPPORT, SUGGESTION_CONFIDENCE, SUGGESTIONS_PER_USER
+    )
+
+
 def support_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """How many frequent business sets of each size several supports and size filters give."""
     swept = itemsets.support_sweep(_user_entries(spark, folder), SWEPT_SIZE_FILTERS, SWEPT_SUPPORTS)
@@ -212,6 +214,6 @@ SUPPORT_THRESHOLD_SWEEP_SQL = f"""
 
 
 def approx_frequent_business_sets(spark: SparkSession, folder: str) -> DataFrame:
-    """A sampled estimate of the business sets that 0.02% of all users, and at least 8, share."""
+    """A first look at the data: only the business sets that 0.02% of all users, and 8, share."""
     entries = _user_entries(spark, folder)
-    return _as_businesses(itemsets.sample_frequent_itemsets(entries, WIDESPREAD_SHARE, SUPPORT))
+    return _as_businesses(itemsets.widespread_itemsets(entries, WIDESPREAD_SHARE, SUPPORT))

@@ -58,6 +58,21 @@ def holders(sets: str, basket_entries: str) -> str:
         GROUP BY items, basket HAVING count(*) = len(items))"""
 
 
+def two_pass_sets(source: str, support: int) -> str:
+    """The sets that are frequent in ``n_chunks`` of two, with their overall ``support``."""
+    chunked = f"""(
+        SELECT *, count(DISTINCT basket) OVER (PARTITION BY scope) AS n_chunk,
+               count(DISTINCT basket) OVER () AS n_all
+        FROM {entries(source, scope="('0x' || md5(user_id)[15])::INT % 2")})"""
+    return f"""(
+        WITH passed AS (
+            SELECT items, count(*)::INT AS n_chunks
+            FROM {itemsets(chunked, f"{support} * n_chunk / n_all")} GROUP BY items)
+        SELECT items, n_chunks, count(*) AS support, support >= {support} AS is_frequent
+        FROM passed JOIN {holders("passed", entries(source))} USING (items)
+        GROUP BY items, n_chunks)"""
+
+
 def overlaps(basket_entries: str) -> str:
     """All ordered pairs of baskets with a common item, own pairs included, and their overlap."""
     return f"""(

@@ -7,13 +7,15 @@ is a header, wherever it stands.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlode.functions.stars import is_finite
 from starlode.plans.lineage import materialize
 from starlode.plans.skew import skew_join
-from starlode.sources.lines import HEADER, OK, ParsedLines, read_lines
+from starlode.sources.lines import HEADER, OK, ParsedLines, read_lines, scan_heads
 
 _DECIMAL_NUMBER = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
@@ -22,19 +24,21 @@ def _field(position: int) -> Column:
     return F.get(F.split("line", ",", 4), position)
 
 
-def mark_headers(lines: DataFrame) -> DataFrame:
-    """Add ``is_header``.
+def mark_headers(lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
+    """Add ``is_header``. The first lines are sought among ``heads``, by default among all lines.
 
-    The first lines are materialized so that Spark knows their size and can broadcast them.
-    Left to an estimate, it would shuffle every raw line by its file name.
+    Only numbers are aggregated, so no line is sorted. Both steps are materialized so that Spark
+    knows their size and can broadcast them, instead of shuffling every raw line.
     """
-    firsts = lines.groupBy("file_name").agg(F.min_by("line", "line_id").alias("first_line"))
-    return skew_join(lines, materialize(firsts), "file_name").select(
-        *lines.columns, (F.col("line") == F.col("first_line")).alias("is_header")
+    heads = lines if heads is None else heads
+    lowest = materialize(heads.groupBy("file_name").agg(F.min("line_id").alias("line_id")))
+    firsts = heads.join(lowest, lowest.columns, "semi").selectExpr("file_name", "line AS header")
+    return skew_join(lines, materialize(firsts), "file_name", "left").select(
+        *lines.columns, (F.col("line") == F.col("header")).alias("is_header")
     )
 
 
-def parse_pairs(lines: DataFrame) -> DataFrame:
+def parse_pairs(lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     """Add ``status`` (``header``, ``bad_id`` or ``ok``), ``user_id`` and ``business_id``."""
     user, business = _field(0), _field(1)
     status = (
@@ -42,17 +46,17 @@ def parse_pairs(lines: DataFrame) -> DataFrame:
         .when((user != "") & (business != ""), OK)
         .otherwise("bad_id")
     )
-    return mark_headers(lines).select(
+    return mark_headers(lines, heads).select(
         *lines.columns, status.alias("status"), user.alias("user_id"), business.alias("business_id")
     )
 
 
-def parse_ratings(lines: DataFrame) -> DataFrame:
+def parse_ratings(lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     """As ``parse_pairs``, plus ``stars``; ``bad_stars`` marks all but finite decimal numbers."""
     stars = F.when(_field(2).rlike(_DECIMAL_NUMBER), _field(2).try_cast("double"))
     status = F.when((F.col("status") != OK) | is_finite("stars"), F.col("status"))
     return (
-        parse_pairs(lines)
+        parse_pairs(lines, heads)
         .withColumn("stars", stars)
         .withColumn("status", status.otherwise("bad_stars"))
     )
@@ -60,12 +64,13 @@ def parse_ratings(lines: DataFrame) -> DataFrame:
 
 def read_pair_lines(spark: SparkSession, path: str) -> ParsedLines:
     """Read interaction or request files."""
-    return read_lines(spark, path, parse_pairs)
+    return read_lines(spark, path, partial(parse_pairs, heads=scan_heads(spark, path)))
 
 
-def read_rating_lines(spark: SparkSession, path: str) -> ParsedLines:
+def read_rating_lines(spark: SparkSession, path: str, table_path: str | None = None) -> ParsedLines:
     """Read rating files."""
-    return read_lines(spark, path, parse_ratings)
+    parse = partial(parse_ratings, heads=scan_heads(spark, path))
+    return read_lines(spark, path, parse, table_path)
 
 
 def audit_files(lines: DataFrame) -> DataFrame:

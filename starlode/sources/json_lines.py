@@ -10,13 +10,16 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlode.sources.lines import OK, ParsedLines, read_lines
 
 Schema = Mapping[str, str]
 
+# Takes integers of any size and gives them as doubles, for uses that need no exact value.
+ANY_INTEGER = "integer"
+
 REVIEW_FIELDS = {
     "user_id": "string",
     "business_id": "string",
@@ -24,6 +27,8 @@ REVIEW_FIELDS = {
     "useful": "bigint",
     "text": "string",
 }
+REVIEW_PROFILE_FIELDS = {**REVIEW_FIELDS, "useful": ANY_INTEGER}
+REVIEW_RATING_FIELDS = {"user_id": "string", "business_id": "string", "stars": "double"}
 REVIEW_STARS_FIELDS = {"business_id": "string", "stars": "double"}
 BUSINESS_FIELDS = {"business_id": "string", "state": "string"}
 
@@ -33,7 +38,24 @@ _ACCEPTED_TYPES = {
     "bigint": "^BIGINT",
     "double": "^(BIGINT|DECIMAL|DOUBLE)",
 }
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNestingDepth": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
+
+
+def _typed(value: Column, name: str, kind: str) -> tuple[Column, Column]:
+    """Whether a field's value has the declared kind, and the value as a column of that kind."""
+    if kind != ANY_INTEGER:
+        fits = F.schema_of_variant(value).rlike(_ACCEPTED_TYPES[kind])
+        return fits, F.try_variant_get(value, "$", kind)
+    # A variant cannot tell a huge integer from a decimal, so such rare lines are read again.
+    is_number, number = _typed(value, name, "double")
+    is_small, _ = _typed(value, name, "bigint")
+    token = F.from_json("line", f"`{name}` string", _STANDARD_JSON)[name]
+    return F.when(is_small, True).when(is_number, token.rlike(r"\A-?[0-9]+\z")), number
 
 
 def parse_json(lines: DataFrame, fields: Schema) -> DataFrame:
@@ -47,16 +69,18 @@ def parse_json(lines: DataFrame, fields: Schema) -> DataFrame:
 
     record = F.get("_elements", 0)
     is_object = record.isNotNull() & F.get("_elements", 1)["_seal"].eqNullSafe(seal)
-    status = F.when(~is_object, "malformed")
+    status, values = F.when(~is_object, "malformed"), []
     for name, kind in fields.items():
-        fits = F.schema_of_variant(record[name]).rlike(_ACCEPTED_TYPES[kind])
+        fits, value = _typed(record[name], name, kind)
         status = status.when(~fits.eqNullSafe(True), "bad_field")
-    values = [F.try_variant_get(record[name], "$", fields[name]).alias(name) for name in fields]
+        values.append(value.alias(name))
     return lines.withColumn("_elements", elements).select(
         *lines.columns, status.otherwise(OK).alias("status"), *values
     )
 
 
-def read_json_lines(spark: SparkSession, path: str, fields: Schema) -> ParsedLines:
+def read_json_lines(
+    spark: SparkSession, path: str, fields: Schema, table_path: str | None = None
+) -> ParsedLines:
     """Read JSON lines; fields outside the schema are ignored."""
-    return read_lines(spark, path, partial(parse_json, fields=fields))
+    return read_lines(spark, path, partial(parse_json, fields=fields), table_path)

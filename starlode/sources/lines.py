@@ -76,29 +76,53 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, path: str, parse: Parser) -> ParsedLines:
-    """Parse all lines under ``path``. ``parse`` adds ``status`` and the value columns."""
-    parsed = parse(scan_lines(spark, path))
-    values = parsed.drop("line_id", "file_name", "line", "status").columns
-    is_rejected = ~F.col("status").isin(OK, HEADER)
-    kept = {name: F.when(F.col("status") == OK, F.col(name)) for name in values}
-    rows, seen = measure(
-        parsed.withColumns({"line": F.when(is_rejected, F.col("line")), **kept}),
-        rejected=F.count_if(is_rejected),
+def scan_heads(spark: SparkSession, path: str) -> DataFrame:
+    """Lines among which each file's first has its lowest ``line_id``; of text, the first splits."""
+    if is_archive(path):
+        return scan_lines(spark, path)
+    return (
+        spark.read.text(path)
+        .filter("_metadata.file_block_start = 0")
+        .select(F.monotonically_increasing_id(), "_metadata.file_path", "value")
+        .toDF("line_id", "file_name", "line")
     )
-    return ParsedLines(rows if is_archive(path) else _number_lines(rows), values, seen["rejected"])
 
 
-def _number_lines(rows: DataFrame) -> DataFrame:
+def read_lines(
+    spark: SparkSession, path: str, parse: Parser, table_path: str | None = None
+) -> ParsedLines:
+    """Parse all lines under ``path``. ``parse`` adds ``status`` and the value columns.
+
+    The parsed lines are written once: to scratch space, or for good to ``table_path``, where
+    they are partitioned by status.
+    """
+    lines = scan_lines(spark, path)
+    parsed = parse(lines)
+    values = parsed.drop("line_id", "file_name", "line", "status").columns
+    is_rejected = ~F.col("status").isin(OK, HEADER)
+    kept = {name: F.when(F.col("status") == OK, F.col(name)) for name in values}
+    rows = parsed.withColumns({"line": F.when(is_rejected, F.col("line")), **kept})
+    if table_path is None:
+        rows, seen = measure(rows, rejected=F.count_if(is_rejected))
+        numbered = rows if is_archive(path) else _number_lines(rows, rows)
+        return ParsedLines(numbered, values, seen["rejected"])
+    numbered = rows if is_archive(path) else _number_lines(rows, lines)
+    numbered.write.partitionBy("status").parquet(table_path)
+    stored = spark.read.schema(numbered.schema).parquet(table_path)
+    return ParsedLines(stored, values, stored.filter(is_rejected).count())
+
+
+def _number_lines(rows: DataFrame, positions: DataFrame) -> DataFrame:
     """Replace provisional positions by 1, 2, 3, ... through the files in order of their names.
 
-    The lines themselves are not sorted. The running total has one row per input split.
+    The lines themselves are not sorted. The running total has one row per input split, and is
+    taken from ``positions``, the cheapest table with the same lines.
     """
     located = rows.select("*", "line_id.block", "line_id.serial")
     so_far = F.sum("n_lines").over(Window.orderBy("file_name", "block"))
     shifts = (
-        located.groupBy("file_name", "block")
-        .agg(F.count("*").alias("n_lines"), F.max("serial").alias("last"))
+        positions.groupBy("file_name", "line_id.block")
+        .agg(F.count("*").alias("n_lines"), F.max("line_id.serial").alias("last"))
         .select("file_name", "block", (so_far - F.col("last")).alias("shift"))
     )
     return (

@@ -8,38 +8,44 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starlode.functions.sets import set_label
 from starlode.plans.branches import union_all
-from starlode.plans.ranking import Order
+from starlode.plans.ranking import Order, is_first_of_partition
 from starlode.sources.filesystem import Folder
 
+_UNTRIMMED = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-def write_csv(
-    rows: DataFrame,
-    path: str,
-    columns: Sequence[str],
-    order: Order,
-    spaced_header: bool = False,
-    quoted: bool = True,
-) -> None:
-    """Write sorted CSV with a header in every part.
 
-    ``spaced_header`` puts a space after the header's commas. Without ``quoted`` values are
-    written verbatim, which suits ids that were themselves read from unquoted CSV.
+def write_csv(rows: DataFrame, path: str, columns: Sequence[str], order: Order) -> None:
+    """Write sorted CSV with a header in every part, quoting the values that need it."""
+    rows.orderBy(*order).select(*columns).write.csv(path, header=True, escape='"', **_UNTRIMMED)
+
+
+def write_verbatim_csv(rows: DataFrame, path: str, columns: Sequence[str], order: Order) -> None:
+    """Write sorted lines of values as they are, which suits ids that came from unquoted CSV.
+
+    Every part starts with a header that has a space after its commas. The lines are written as
+    text, because Spark's CSV writer cannot be kept from quoting some values.
     """
-    gap = " " if spaced_header else ""
-    titles = [columns[0], *[gap + name for name in columns[1:]]]
-    rows.orderBy(*order).select(*columns).toDF(*titles).write.csv(
-        path,
-        header=True,
-        quote='"' if quoted else "",
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    header, written = ", ".join(columns) + "\n", Observation()
+    line = F.concat_ws("", F.when(is_first_of_partition(), header), F.concat_ws(",", *columns))
+    rows.orderBy(*order).select(line).observe(written, F.count("*").alias("rows")).write.text(path)
+    if not written.get["rows"]:
+        Folder(rows.sparkSession, path).write_text("part-header.txt", header)
+
+
+def write_verbatim_csv_by(rows: DataFrame, path: str, columns: Sequence[str], key: str) -> None:
+    """Write such files, unsorted and without a shuffle, to one subfolder per value of ``key``.
+
+    No value may be empty or hold a comma or line break. A carriage return can then stand in for
+    the characters to which the CSV writer would react.
+    """
+    titles = [columns[0], *[f" {name}" for name in columns[1:]]]
+    writer = rows.select(key, *columns).toDF(key, *titles).write.partitionBy(key)
+    writer.options(quote="\r", escape="\r", comment="\r").csv(path, header=True, **_UNTRIMMED)
 
 
 def write_json(record: DataFrame, path: str) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from hashlib import md5
 
 import pytest
 
@@ -51,13 +52,18 @@ def test_a_large_group_of_similar_baskets_is_mined_as_one(spark):
     assert found.count() == 2**12 - 1
 
 
-def test_candidates_have_true_supports_and_include_the_frequent_sets(spark):
+@pytest.mark.parametrize("chunks", [1, 2])
+def test_candidates_depend_only_on_the_data_and_the_chunks(spark, as_if_large, chunks):
     baskets = random_baskets(4)
-    rows = itemsets.candidate_itemsets(entries_of(spark, baskets), 7).collect()
-    found = {tuple(items): support for items, support in rows}
-    assert len(found) == len(rows)
-    assert brute_force.frequent(baskets, 7).items() < found.items()
-    assert found.items() < brute_force.frequent(baskets, 1).items()
+    supports, expected = brute_force.frequent(baskets, 1), {}
+    for number in range(chunks):
+        dealt = {
+            key for key in baskets if int(md5(key.encode()).hexdigest()[14], 16) % chunks == number
+        }
+        found = brute_force.frequent({key: baskets[key] for key in dealt}, 7 * len(dealt) / 25)
+        expected |= {items: supports[items] for items in found}
+    candidates = itemsets.son_candidates(entries_of(spark, baskets), 7, chunks)
+    assert_rows(candidates.select("items", "support"), expected.items())
 
 
 @pytest.mark.parametrize("chunks", [1, 3])
@@ -71,7 +77,7 @@ def test_two_pass_mining_finds_the_same_sets_for_any_number_of_chunks(spark, chu
 def test_sampled_supports_are_close_to_the_true_ones(spark):
     baskets = random_baskets(6, count=10_000)
     truth, threshold = brute_force.frequent(baskets, 1), 1_500
-    rows = itemsets.sample_frequent_itemsets(entries_of(spark, baskets), 0.15, 8).collect()
+    rows = itemsets.widespread_itemsets(entries_of(spark, baskets), 0.15, 8, sample=0.17).collect()
     found = {tuple(items): support for items, support in rows}
     clearly_frequent = [items for items, support in truth.items() if support >= 1.25 * threshold]
     errors = [abs(support / truth[items] - 1) for items, support in found.items()]
@@ -80,6 +86,9 @@ def test_sampled_supports_are_close_to_the_true_ones(spark):
     assert 0 < max(errors) <= 0.25
 
 
-def test_a_low_threshold_needs_no_sample(spark, sample_folder):
+def test_nothing_is_sampled_unless_that_is_asked_for(spark, sample_folder):
+    baskets = random_baskets(6, count=2_000)
+    widespread = itemsets.widespread_itemsets(entries_of(spark, baskets), 0.25, 8)
+    assert_rows(widespread, brute_force.frequent(baskets, 500).items())
     found = approx_frequent_business_sets(spark, sample_folder)
     assert_matches_sql(found, FREQUENT_BUSINESS_SETS_SQL, sample_folder)

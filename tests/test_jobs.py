@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pandas as pd
 import pytest
 
 from starlode import cli
@@ -136,7 +137,7 @@ def test_factor_predictions_stay_on_the_scale(run):
 
 def test_loading_keeps_typed_rows_apart_from_rejected_lines(spark, run):
     output = run("load-ratings ratings.csv out")
-    ratings = spark.read.parquet(f"{output}/ratings").orderBy("line_id").collect()
+    ratings = spark.read.parquet(f"{output}/ratings/status=ok").orderBy("line_id").collect()
     lines = [f"{row.user_id},{row.business_id},{row.stars:g}" for row in ratings]
     assert lines == FILES["ratings.csv"][1:-1]
     rejected = spark.read.parquet(f"{output}/rejected/ratings")
@@ -150,11 +151,12 @@ def test_a_query_can_be_run_by_name(spark, run, sample_folder):
 
 def test_a_saved_model_scores_requests_in_a_later_job(spark, run, odd_folder, tmp_path):
     run(f"train {odd_folder}/ratings.parquet {tmp_path}/model")
-    output = run(f"score {odd_folder}/score_requests.parquet {tmp_path}/model out")
+    output = run(f"score {tmp_path}/model {odd_folder}/score_requests.parquet out")
     predictions = spark.read.parquet(f"{output}/predictions").filter("stars BETWEEN 1 AND 5")
     requests = spark.read.parquet(f"{odd_folder}/score_requests.parquet")
     assert_rows(predictions.select(*requests.columns), requests)
     assert not predictions.filter("NOT is_cold").isEmpty()
+    assert pd.read_parquet(output / "predictions").request_id.is_monotonic_increasing
 
 
 @pytest.mark.parametrize(
