@@ -1,24 +1,33 @@
-"""Every query whose result SQL can state returns what that SQL returns."""
+"""Queries return what their SQL and plain Python say they do, with the promised columns."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from configparser import ConfigParser
+from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructType
 
+from starlode.plans.lineage import materialize
 from starlode.queries.catalog import Query, all_queries, sql_of
-from tests.compare import assert_matches_sql
+from tests.by_hand import EXPECTED, Tables
+from tests.compare import assert_matches_sql, assert_rows
 from tests.limits import lowered_limits
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 
+RESULTS = ConfigParser()
+RESULTS.read(Path(__file__).with_name("result_columns.ini"))
+
 # What the queries without SQL return for empty tables: one row per setting, or nothing.
 ROWS_WITHOUT_INPUT = {
     "approx_distinct_by_month": 1,
     "lsh_banding_sweep": 4,
     "als_parameter_search": 9,
+    "suggestion_backtest": 3,
 }
 
 
@@ -42,16 +51,29 @@ def on_sample(request, spark, sample_folder):
 
 @pytest.fixture(scope="class")
 def on_odd_rows(request, spark, odd_folder):
+    def check(query: Query) -> int:
+        if query.__name__ not in EXPECTED:
+            return comparison(spark, odd_folder)(query)
+        result = materialize(query(spark, odd_folder))
+        expected = list(EXPECTED[query.__name__](Tables(odd_folder)))
+        assert_rows(result, expected)
+        if sql_of(query):
+            assert_matches_sql(result, sql_of(query), odd_folder)
+        return len(expected)
+
     with lowered_limits(spark):
-        yield from start_selected(request, comparison(spark, odd_folder))
+        yield from start_selected(request, check)
 
 
 @pytest.fixture(scope="class")
 def on_nothing(request, spark, empty_folder):
     def check(query: Query) -> int:
+        result = query(spark, empty_folder)
+        if columns := RESULTS["columns"].get(query.__name__):
+            assert result.schema.simpleString() == StructType.fromDDL(columns).simpleString()
         if sql_of(query):
-            return comparison(spark, empty_folder)(query)
-        n_rows = len(query(spark, empty_folder).collect())
+            return assert_matches_sql(result, sql_of(query), empty_folder)
+        n_rows = len(result.collect())
         assert n_rows == ROWS_WITHOUT_INPUT.get(query.__name__, 0)
         return n_rows
 
@@ -65,8 +87,8 @@ class TestSampleData:
 
 
 class TestOddRowsOnThePathsForLargeInputs:
-    @pytest.mark.parametrize("name", WITH_SQL)
-    def test_matches_sql(self, on_odd_rows, name):
+    @pytest.mark.parametrize("name", dict.fromkeys([*WITH_SQL, *EXPECTED]))
+    def test_matches_sql_and_plain_python(self, on_odd_rows, name):
         assert on_odd_rows[name].result() > 0
 
 
@@ -74,3 +96,9 @@ class TestEmptyTables:
     @pytest.mark.parametrize("name", QUERIES)
     def test_gives_the_empty_result(self, on_nothing, name):
         on_nothing[name].result()
+
+
+def test_suggestions_are_backtested_on_the_sample_as_in_plain_python(spark, sample_folder):
+    expected = list(EXPECTED["suggestion_backtest"](Tables(sample_folder)))
+    assert all(n_hits > 0 for *_, n_hits in expected)
+    assert_rows(QUERIES["suggestion_backtest"](spark, sample_folder), expected)
