@@ -21,6 +21,10 @@ from starlode.llm.batches import fold_groups, text_or_empty
 # The kinds of events.
 MESSAGE, DELTA, EDIT, REGENERATE, DELETE = "message", "delta", "edit", "regenerate", "delete"
 
+# A task folds this many turns of a conversation, and a result row holds about this much text.
+BLOCK_TURNS = 256
+PART_CHARS = 500_000
+
 _PARTS = (
     "conv_id long, block long, part long, n_turns long, text string, "
     "loss_spans array<struct<start: long, end: long>>"
@@ -120,8 +124,8 @@ def format_conversations(
     events: DataFrame,
     template: Template = Template(),
     loss_roles: Sequence[str] = ("assistant",),
-    turns_per_block: int = 256,
-    part_chars: int = 500_000,
+    turns_per_block: int = BLOCK_TURNS,
+    part_chars: int = PART_CHARS,
 ) -> DataFrame:
     """Render a log of ``conv_id``, ``turn``, ``message_id``, ``seq``, ``kind``, ``role``, ``text``.
 
