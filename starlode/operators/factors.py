@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from starlode.functions.vectors import dot, unit
 from starlode.operators.baskets import KINDS, PAIR, both_ways
 from starlode.operators.ratings import MODEL_DEFAULT
 from starlode.operators.vector_search import top_dot_products
-from starlode.plans.branches import union_all
+from starlode.plans.branches import run_all, union_all
 from starlode.plans.lineage import Passes, materialize, measure, save_table
 from starlode.plans.skew import skew_join
 
@@ -232,15 +233,19 @@ class FactorTrainer:
                 for side, prefix in ((kind, ""), (other, "other_"))
                 for name in ("id", "block", "is_split")
             ]
-            return (
+            laid_out = (
                 pairs.select(*sides, F.xxhash64(f"{kind}_id").alias("hash"), "n", "star_sum")
                 .groupBy("block")
                 .applyInArrow(blocks.lay_out, blocks.BLOCK_SCHEMA)
                 .repartition(self._n_blocks, "block")
                 .persist()
             )
+            # Only a filled cache tells Spark its partitioning, which spares it all shuffles.
+            laid_out.count()
+            return laid_out
 
-        return {kind: seen_from(kind, other) for kind, other in (KINDS, KINDS[::-1])}
+        by_user, by_business = (partial(seen_from, *kinds) for kinds in (KINDS, KINDS[::-1]))
+        return dict(zip(KINDS, run_all(self._spark, by_user, by_business)))
 
 
 def fit_als(ratings: DataFrame, settings: FactorSettings = STANDARD) -> FactorModel:
