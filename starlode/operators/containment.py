@@ -20,8 +20,8 @@ def baskets_containing(entries: DataFrame, itemsets: DataFrame) -> DataFrame:
     Rows have ``basket_id`` and the set's ``digest`` (see ``set_digest``). ``entries`` is read
     several times.
     """
-    sets, _ = _rarest_first(entries, itemsets)
-    return _holders(entries, sets.filter("size > 0"))
+    sets, seen = _rarest_first(entries, itemsets)
+    return _holders(entries, sets.filter("size > 0"), seen["n_starts"])
 
 
 def count_itemset_support(entries: DataFrame, itemsets: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def count_itemset_support(entries: DataFrame, itemsets: DataFrame) -> DataFrame:
     join at all. Both inputs are read several times.
     """
     sets, seen = _rarest_first(entries, itemsets)
-    holders = _holders(entries, sets.filter("size > 1"))
+    holders = _holders(entries, sets.filter("size > 1"), seen["n_starts"])
     supports = [
         holders.groupBy("digest").agg(F.count("*").alias("support")),
         sets.filter("size = 1").select("digest", F.col("rarest_count").alias("support")),
@@ -58,10 +58,11 @@ def _rarest_first(entries: DataFrame, itemsets: DataFrame) -> tuple[DataFrame, d
         )
         .filter(F.size("members") == F.col("size")),
         has_empty_set=F.bool_or(F.col("size") == 0),
+        n_starts=F.zeroifnull(F.sum("rarest_count")),
     )
 
 
-def _holders(entries: DataFrame, sets: DataFrame) -> DataFrame:
+def _holders(entries: DataFrame, sets: DataFrame, n_starts: int) -> DataFrame:
     """Start from the baskets of each set's rarest member and look the other members up there.
 
     A popular business that appears in many sets is thus only ever looked up, never listed.
@@ -74,7 +75,7 @@ def _holders(entries: DataFrame, sets: DataFrame) -> DataFrame:
         n_checks.alias("n_checks"),
         F.slice("members", -n_checks, n_checks).alias("checks"),
     )
-    checks = tiled_join(starts, entries, "item").select(
+    checks = tiled_join(starts, entries, "item", n_matches=n_starts).select(
         "digest", "basket_id", "n_checks", F.explode("checks").alias("item")
     )
     return (

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from starlode.operators.matches import Matches
 from starlode.operators.ratings import MEAN_DEFAULT, MODEL_DEFAULT, flag_cold_requests, user_means
 from starlode.operators.similarity import SIMILAR_FROM, similar_baskets
 from starlode.plans.branches import run_all
-from starlode.plans.lineage import materialize
+from starlode.plans.lineage import materialize, measure
 from starlode.plans.ranking import top_per_group
 from starlode.plans.skew import skew_join, tiled_join
 
@@ -149,15 +150,17 @@ def _tally_all_businesses(nearest: DataFrame, deviations: DataFrame, min_votes:
     sizes = basket_sizes(deviations).toDF("neighbour_id", "n_items")
     neighbour = F.struct("n_items", "neighbour_id", "weight")
     busiest = F.when(F.lit(min_votes > 1), F.max(neighbour).over(Window.partitionBy("user_id")))
-    proposers = (
+    proposers, seen = measure(
         skew_join(nearest, sizes, "neighbour_id")
         .withColumn("busiest", busiest)
         .selectExpr("*", "busiest.neighbour_id AS busiest_id", "busiest.weight AS busiest_weight")
-        .filter(~F.col("neighbour_id").eqNullSafe(F.col("busiest_id")))
+        .filter(~F.col("neighbour_id").eqNullSafe(F.col("busiest_id"))),
+        n_votes=F.sum("n_items"),
     )
     votes = deviations.toDF("neighbour_id", "business_id", "value")
     proposals = (
-        tiled_join(materialize(proposers), votes.withColumn("n_votes", F.lit(1)), "neighbour_id")
+        tiled_join(proposers, votes, "neighbour_id", n_matches=seen["n_votes"])
+        .withColumn("n_votes", F.lit(1))
         .groupBy(*PAIR, F.col("busiest_id").alias("neighbour_id"), "busiest_weight")
         .agg(*_tally())
     )
@@ -202,16 +205,15 @@ def _poll(asked: DataFrame, matches: Matches, weight: str, values: DataFrame) ->
         .groupBy("other_group", "item")
         .agg(F.count("*").alias("n_votes"), F.sum("value").alias("value"))
     )
-    questions, votes = run_all(
+    walked = F.zeroifnull(F.sum(F.least("n_links", "n_holders")))
+    (questions, seen), votes = run_all(
         asked.sparkSession,
-        lambda: materialize(skew_join(linked, n_holders, "item")),
+        lambda: measure(skew_join(linked, n_holders, "item"), walked=walked),
         lambda: materialize(summed),
     )
-    via_links, via_holders = run_all(
-        asked.sparkSession,
-        lambda: tiled_join(questions.filter("n_links <= n_holders"), links, "group_id"),
-        lambda: tiled_join(questions.filter("n_links > n_holders"), votes, "item"),
-    )
+    walk = partial(tiled_join, n_matches=seen["walked"])
+    via_links = walk(questions.filter("n_links <= n_holders"), links, "group_id")
+    via_holders = walk(questions.filter("n_links > n_holders"), votes, "item")
     return skew_join(via_links, votes, ["other_group", "item"]).unionByName(
         skew_join(via_holders, links, ["group_id", "other_group"])
     )

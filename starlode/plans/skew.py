@@ -92,14 +92,18 @@ def tiled_join(
     on: str | Sequence[str],
     rows: int | None = None,
     most_per_key: int | None = None,
+    n_matches: int | None = None,
 ) -> DataFrame:
     """An inner join for keys that repeat on both sides.
 
     The output of such a key grows with the product of its counts while its input stays small,
     so adaptive execution does not see the skew. Here the key's tiles go to different tasks.
-    Known bounds on either side's ``rows``, in all and per key, can save counting them.
+    Known bounds on either side's ``rows``, in all and per key, can save counting them. If all
+    ``n_matches`` are known to fill only a few tiles, there is nothing to spread.
     """
     keys = _names(on)
+    if n_matches is not None and n_matches <= 4 * TILE_ROWS**2:
+        return skew_join(left, right, keys)
     if most_per_key is None or most_per_key > TILE_ROWS:
         left, right = tile(left, right, keys, TILE_ROWS, TILE_ROWS)
         keys, rows = [*keys, *TILE_KEYS], None

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlode.functions.sets import PRINT
 from starlode.functions.stars import is_finite
 from starlode.plans.lineage import materialize
 from starlode.plans.skew import skew_join
@@ -27,15 +28,18 @@ def _field(position: int) -> Column:
 def mark_headers(lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     """Add ``is_header``. The first lines are sought among ``heads``, by default among all lines.
 
-    Only numbers are aggregated, so no line is sorted. Both steps are materialized so that Spark
-    knows their size and can broadcast them, instead of shuffling every raw line.
+    Lines are compared by a 128-bit fingerprint, because Spark would sort all lines to aggregate
+    text. The fingerprints are materialized so that Spark knows their size and can broadcast them,
+    instead of shuffling every raw line.
     """
+    prints = {name: F.xxhash64(F.lit(name), "line") for name in PRINT}
     heads = lines if heads is None else heads
-    lowest = materialize(heads.groupBy("file_name").agg(F.min("line_id").alias("line_id")))
-    firsts = heads.join(lowest, lowest.columns, "semi").selectExpr("file_name", "line AS header")
-    return skew_join(lines, materialize(firsts), "file_name", "left").select(
-        *lines.columns, (F.col("line") == F.col("header")).alias("is_header")
+    firsts = heads.groupBy("file_name").agg(
+        *[F.min_by(value, "line_id").alias(name) for name, value in prints.items()]
     )
+    is_header = F.array(*prints.values()).eqNullSafe(F.array(*PRINT)).alias("is_header")
+    marked = skew_join(lines, materialize(firsts), "file_name", "left")
+    return marked.select(*lines.columns, is_header)
 
 
 def parse_pairs(lines: DataFrame, heads: DataFrame | None = None) -> DataFrame:
