@@ -9,7 +9,9 @@ A group needs only enough links to hold it together, so its pairs are never list
 1. Exact copies are linked to their first and take no further part.
 2. Each document is tested against one pivot, a central member of its buckets. That joins a group
    of near copies with one test per member.
-3. Where a bucket still holds several groups, all pairs across those groups are tested, in tiles
+3. A bucket that is still crowded, as by pages that share a template, loses the members that have
+   too many shingles of their own to reach the threshold with anyone there.
+4. Where a bucket still holds several groups, the pairs across those groups are tested, in tiles
    of bounded size. Nothing is capped, so no link between groups is lost.
 """
 
@@ -28,7 +30,7 @@ from starlode.llm.signatures import HASH_TYPE, SKETCH, Likeness
 from starlode.llm.tables import document_key, join_facts, unused_name
 from starlode.operators.graph import connected_components
 from starlode.plans.branches import run_all, union_all
-from starlode.plans.lineage import frees_scratch, materialize
+from starlode.plans.lineage import frees_scratch, materialize, measure
 from starlode.plans.ranking import top_per_group
 from starlode.plans.skew import skew_join
 
@@ -37,6 +39,10 @@ from starlode.plans.skew import skew_join
 SIDE_BYTES = 2_000_000
 _LEAST_BYTES = 2_000
 
+# With more members than this outside a bucket's largest group, counting shingles is cheaper than
+# comparing signatures. It changes the plan only.
+CROWDED_ABOVE = 64
+
 _BUCKET = ["band", "bucket"]
 _TILE = [*_BUCKET, "low", "high"]
 _SURVIVORS = (
@@ -85,7 +91,7 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     smallest = components.groupBy("component").agg(F.min("id").alias("component_id"))
     named = skew_join(components, smallest, "component").withColumnRenamed("id", "doc_id")
     component_id = F.coalesce("component_id", "doc_id")
-    return (
+    return materialize(
         sketches.groupBy("doc_id")
         .agg(F.max("n_shingles").alias("n_shingles"), F.count("*").alias("n_rows"))
         .join(named, "doc_id", "left")
@@ -138,7 +144,10 @@ def _near_links(originals: DataFrame, texts: DataFrame, likeness: Likeness) -> D
 
     to_pivots = verified(stars)
     components = connected_components(to_pivots).toDF("doc_id", "component")
-    return to_pivots.union(verified(materialize(_split_buckets(members, components))))
+    buckets, seen = measure(_split_buckets(members, components), crowded=F.count_if("is_crowded"))
+    if seen["crowded"]:
+        buckets = materialize(_without_loners(buckets, texts, likeness))
+    return to_pivots.union(verified(buckets))
 
 
 def _shared_buckets(originals: DataFrame, likeness: Likeness) -> DataFrame:
@@ -188,11 +197,49 @@ def _split_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
         labelled.groupBy(*_BUCKET, "component")
         .count()
         .groupBy(*_BUCKET)
-        .agg(F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("n_parts"))
-        .filter("n_parts > 1")
+        .agg(
+            F.max(F.struct("count", "component"))["component"].alias("main"),
+            (F.sum("count") - F.max("count")).alias("n_probes"),
+        )
+        .filter("n_probes > 0")
+    )
+    return skew_join(labelled, largest, _BUCKET).select(
+        *labelled.columns,
+        (F.col("component") != F.col("main")).alias("is_probe"),
+        (F.col("n_probes") > CROWDED_ABOVE).alias("is_crowded"),
+    )
+
+
+def _without_loners(buckets: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Take out of crowded buckets the members that provably link with nobody in them.
+
+    If ``p`` of a text's ``n`` shingles are in no other text of the crowd, it shares at most
+    ``n - p`` with a text of ``m``, and their union has at least ``max(n, m + p)``.
+    """
+    crowded = buckets.filter("is_crowded")
+    sets = join_facts(texts, crowded.select("doc_id").distinct(), "left_semi").select(
+        "doc_id",
+        F.xxhash64("doc_id", "text").alias("mark"),
+        map_texts("text", likeness.hashed_sets, "array<long>").alias("shingles"),
+    )
+    # Its mark is one more shingle of each text, so that a text without any of its own gets a row.
+    shingle = F.explode(F.array_append("shingles", F.col("mark"))).alias("shingle")
+    owner, n, p = ["doc_id", "mark", "n"], F.col("n"), F.col("count") - 1
+    largest_union = (n - p) / likeness.threshold + 1e-6
+    limits = materialize(
+        sets.select("doc_id", "mark", F.size("shingles").alias("n"), shingle)
+        .groupBy("shingle")
+        .agg(F.count("*").alias("n_holders"), *[F.max(name).alias(name) for name in owner])
+        .filter("n_holders = 1")
+        .groupBy(*owner)
+        .count()
+        .groupBy("doc_id")
+        .agg(F.min(n).alias("n"), F.max(F.when(n <= largest_union, largest_union - p)).alias("m"))
     )
-    is_probe = (F.col("component") != F.col("main.component")).alias("is_probe")
-    return skew_join(labelled, largest, _BUCKET).select(*labelled.columns, is_probe)
+    limited = crowded.join(limits, "doc_id")
+    smallest = limited.groupBy(*_BUCKET).agg(F.min("n").alias("smallest"))
+    hopeful = skew_join(limited, smallest, _BUCKET).filter("smallest <= m")
+    return buckets.filter("NOT is_crowded").union(hopeful.select(*buckets.columns))
 
 
 def _tiles(buckets: DataFrame) -> DataFrame:

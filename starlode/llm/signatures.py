@@ -11,6 +11,7 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 
+from starlode.llm.batches import as_lists
 from starlode.llm.features import GOLDEN, hash_runs, mix, ranges
 
 # A signature keeps 16 bits of each minimum. Chance agreement can only add candidates.
@@ -112,25 +113,34 @@ class Likeness:
 
     def sketch(self, texts: list[str]) -> pa.Array:
         """The ``n_shingles`` and the ``signature`` of each text; no signature for an empty set."""
-        hashes, lengths = self._shingle_hashes(texts)
-        bounds = np.append(0, np.cumsum(lengths[lengths > 0]))
-        for start, end in pairwise(bounds.tolist()):
-            hashes[start:end].sort()
-        is_new = hashes != np.roll(hashes, 1)
-        is_new[bounds[:-1]] = True
-        rows = np.repeat(np.arange(len(texts)), lengths)
-        n_shingles = np.bincount(rows[is_new], minlength=len(texts))
+        hashes, lengths = self._distinct_hashes(texts)
+        starts = (np.cumsum(lengths) - lengths)[lengths > 0]
 
         # Each hash function multiplies by an odd number, which permutes the odd 32-bit numbers.
         odd = hashes.astype(np.uint32) | 1
         factors = mix(np.arange(1, self.n_hashes + 1, dtype=np.uint64)).astype(np.uint32) | 1
-        minima = np.stack([np.minimum.reduceat(odd * factor, bounds[:-1]) for factor in factors], 1)
+        minima = np.stack([np.minimum.reduceat(odd * factor, starts) for factor in factors], 1)
         signatures = iter(((minima * GOLDEN) >> np.uint64(48)).astype(HASH_TYPE))
         packed = [next(signatures).tobytes() if length else None for length in lengths]
         return pa.StructArray.from_arrays(
-            [n_shingles, pa.array(packed, pa.binary())], ["n_shingles", "signature"]
+            [lengths, pa.array(packed, pa.binary())], ["n_shingles", "signature"]
         )
 
+    def hashed_sets(self, texts: list[str]) -> pa.Array:
+        """The set of each text as a list of 64-bit hashes."""
+        hashes, lengths = self._distinct_hashes(texts)
+        return as_lists(lengths, hashes.view(np.int64))
+
+    def _distinct_hashes(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        hashes, lengths = self._shingle_hashes(texts)
+        bounds = np.append(0, np.cumsum(lengths[lengths > 0]))
+        for start, end in pairwise(bounds.tolist()):
+            hashes[start:end].sort()
+        is_new = hashes != np.roll(hashes, 1)
+        is_new[bounds[:-1]] = True
+        rows = np.repeat(np.arange(len(texts)), lengths)
+        return hashes[is_new], np.bincount(rows[is_new], minlength=len(texts))
+
     def _shingle_hashes(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The 64-bit hashes of all shingles, repeats included, and how many each text has."""
         encoded = [b" " + text.encode().lower() for text in texts]

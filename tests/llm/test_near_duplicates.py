@@ -79,7 +79,11 @@ def test_the_chosen_miss_probability_holds_and_unlike_pairs_are_pruned(threshold
     assert chance_to_survive(threshold - 0.25) < 0.001
 
 
-def test_groups_equal_brute_force_when_buckets_span_many_tiles(spark, monkeypatch, as_if_large):
+@pytest.mark.parametrize("crowded_above", [2, 1_000])
+def test_groups_equal_brute_force_when_buckets_span_many_tiles(
+    spark, monkeypatch, as_if_large, crowded_above
+):
+    monkeypatch.setattr(near_duplicates, "CROWDED_ABOVE", crowded_above)
     monkeypatch.setattr(near_duplicates, "SIDE_BYTES", 16_000)
     monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", 0)
     line, unique = words(1, 400), [f"w{n}" for n in range(22)]
@@ -94,8 +98,8 @@ def test_groups_equal_brute_force_when_buckets_span_many_tiles(spark, monkeypatc
     assert_rows(found, groups_by_brute_force(texts, 3, 85))
 
 
-def test_a_huge_group_takes_about_one_test_per_member(spark, monkeypatch):
-    # Any two of these 6,000 near copies are candidates: 18 million pairs.
+def test_huge_buckets_take_about_one_test_per_member(spark, monkeypatch):
+    # 2,000 copies, 4,000 near copies and 3,000 pages of one template: 22 million candidate pairs.
     tiles, dealt = near_duplicates._tiles, []
 
     def count_pairs(buckets):
@@ -105,11 +109,14 @@ def test_a_huge_group_takes_about_one_test_per_member(spark, monkeypatch):
         return tiles(buckets)
 
     monkeypatch.setattr(near_duplicates, "_tiles", count_pairs)
+    copy = f"'{prose(1, 120)} ' || greatest(id, 2000)"
+    page = f"concat_ws(' ', '{prose(2, 120)}', transform(sequence(1, 16), n -> id || '-' || n))"
     docs = spark.range(9_000, numPartitions=3).selectExpr(
-        "id AS doc_id", f"'{prose(1, 120)} ' || greatest(id, 3000) AS text"
+        "id AS doc_id", f"if(id < 6000, {copy}, {page}) AS text"
     )
-    assert_rows(find_near_duplicates(docs).groupBy("component_id").count(), [(0, 9_000)])
-    assert sum(dealt) <= 2 * 6_000
+    expected = [(0, 6_000), *[(doc_id, 1) for doc_id in range(6_000, 9_000)]]
+    assert_rows(find_near_duplicates(docs).groupBy("component_id").count(), expected)
+    assert sum(dealt) <= 12_000
 
 
 def test_one_whole_row_of_each_group_stays(spark):
