@@ -82,7 +82,7 @@ def pack_documents(
     length: int = SEQUENCE_LENGTH,
     open_windows: int = 128,
     end_id: int = END_OF_DOCUMENT,
-    partitions_per_merge: int = 64,
+    partitions_per_merge: int = 4,
 ) -> DataFrame:
     """One row per piece of a document, with its place in a sequence of at most ``length`` ids.
 
