@@ -25,7 +25,7 @@ UNDETERMINED = "und"
 # The most languages times hash buckets that a model may have; every task holds that table.
 MAX_MODEL_CELLS = 1 << 24
 
-_MAX_ROUNDS = 50
+_MAX_ITERATIONS = 50
 _TOLERANCE = 1e-3
 
 _RESULT = "lang_pred string, score double, languages array<struct<lang: string, share: double>>"
@@ -96,7 +96,7 @@ def estimate_shares(likelihoods: np.ndarray, weights: np.ndarray) -> tuple[np.nd
     There is one row per n-gram, and the ``weights`` of the rows add up to 1.
     """
     shares = np.full(likelihoods.shape[1], 1 / likelihoods.shape[1])
-    for _ in range(_MAX_ROUNDS if len(shares) > 1 else 0):
+    for _ in range(_MAX_ITERATIONS if len(shares) > 1 else 0):
         before, shares = shares, shares * ((weights / (likelihoods @ shares)) @ likelihoods)
         if np.abs(shares - before).max() < _TOLERANCE:
             break
