@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 from collections import Counter
 from itertools import combinations
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from starlode.operators import containment
+from starlode.operators import containment, neighbours
+from starlode.operators.matches import Copies, Matches
 from starlode.plans import skew
 from starlode.plans.branches import run_all
 from starlode.plans.lineage import (
@@ -45,6 +47,17 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in table.inputFiles())
 
 
+def test_without_a_checkpoint_folder_the_warehouse_is_used_if_executors_share_it():
+    def session(master: str, warehouse: str) -> SimpleNamespace:
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf={"spark.sql.warehouse.dir": warehouse}, sparkContext=context)
+
+    assert shared_folder(session("yarn", "hdfs:/tables")) == "hdfs:/tables/starlode.scratch"
+    assert shared_folder(session("local[2]", "file:/tables")) == "file:/tables/starlode.scratch"
+    with pytest.raises(RuntimeError):
+        shared_folder(session("yarn", "file:/tables"))
+
+
 def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
     kept = materialize(spark.range(1))
     with scratch_scope(spark):
@@ -71,20 +84,50 @@ def test_operators_and_loops_keep_only_the_tables_that_are_still_read(spark):
     assert [Folder(spark, file).exists() for file in written] == [False, False, False, True]
 
 
-def test_sets_with_one_common_member_are_spread_over_tasks(spark, monkeypatch):
+@pytest.fixture
+def rows_per_task(spark, monkeypatch):
+    """Gives for a many-to-many join that an operator has planned how many rows each task makes."""
     joins = []
-    monkeypatch.setattr(
-        containment, "tiled_join", lambda *sides: joins.append(skew.tiled_join(*sides)) or joins[0]
-    )
+
+    def record(*sides, **bounds):
+        joins.append(skew.tiled_join(*sides, **bounds))
+        return joins[-1]
+
+    for module in (containment, neighbours):
+        monkeypatch.setattr(module, "tiled_join", record)
+    with session_settings(spark, SPLIT_SMALL_PARTITIONS):
+        yield lambda n: dict(joins[n].groupBy(F.spark_partition_id()).count().collect()).values()
+
+
+def test_sets_with_one_common_member_are_spread_over_tasks(spark, rows_per_task):
     cells = spark.range(5_000 * 40)
     entries = cells.selectExpr("string(id div 40) AS basket_id", "string(id % 40) AS item")
     sets = [(sorted(["0", str(a), str(b)]),) for a, b in combinations(range(1, 40), 2)]
-    with session_settings(spark, SPLIT_SMALL_PARTITIONS):
-        containment.baskets_containing(entries, spark.createDataFrame(sets, "items array<string>"))
-        per_task = [row[1] for row in joins[0].groupBy(F.spark_partition_id()).count().collect()]
+    containment.baskets_containing(entries, spark.createDataFrame(sets, "items array<string>"))
+    per_task = rows_per_task(0)
     assert sum(per_task) == 741 * 5_000 >= 4 * max(per_task)
 
 
+def test_a_second_heavy_neighbour_is_spread_over_tasks(spark, rows_per_task):
+    ids = spark.range(2 * 2_500).selectExpr("string(id div 2) AS id", "string(id % 2) AS heavy")
+    nearest = ids.selectExpr("id AS user_id", "heavy AS neighbour_id", "1D AS weight")
+    deviations = ids.selectExpr("heavy AS basket_id", "id AS item", "1D AS value")
+    neighbours._tally_all_businesses(nearest, deviations, min_votes=2)
+    per_task = rows_per_task(0)
+    assert sum(per_task) == 2_500**2 >= 4 * max(per_task)
+
+
+def test_votes_on_a_much_requested_item_are_spread_over_tasks(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(skew, "TILE_ROWS", 20)
+    members = spark.range(150).selectExpr("string(id) AS id", "string(id) AS group_id")
+    links = spark.range(150**2).selectExpr("string(id div 150)", "string(id % 150)", "1D")
+    matches = Matches(Copies(members, 1), links.toDF("id_1", "id_2", "w").filter("id_1 <= id_2"))
+    values = spark.range(100).selectExpr("string(id) AS basket_id", "'hot' AS item", "1D AS value")
+    neighbours._poll(members.withColumn("item", F.lit("hot")), matches, "w", values)
+    per_task = rows_per_task(1)
+    assert sum(per_task) == 150 * 100 >= 4 * max(per_task)
+
+
 def test_skew_join_splits_a_hot_key_that_a_plain_join_leaves_in_one_task(spark):
     rows = spark.range(60_000, numPartitions=10).selectExpr(
         "if(id % 3 = 0, -1, id) AS key", "sha2(string(id), 256) AS payload"
