@@ -11,6 +11,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -182,11 +183,12 @@ class FactorTrainer:
         def start(stored):
             return blocks.start(stored, rank, seed, n_blocks)
 
+        # The shares of split ids go to every block number, also to one that was dealt no id.
         def step(stored, received):
-            return blocks.step(stored, received, penalty, n_blocks)
+            return blocks.step(stored, received, penalty, n_blocks) if stored else pa.table({})
 
         def finish(stored, received):
-            return blocks.finish(stored, received, penalty)
+            return blocks.finish(stored, received, penalty) if stored else pa.table({})
 
         def deliver(messages: DataFrame, kind: str, kernel=step, schema=blocks.MESSAGE_SCHEMA):
             met = stored_by_kind[kind].cogroup(messages.groupBy("receiver"))

@@ -94,6 +94,15 @@ def test_a_hot_business_is_split_and_the_model_does_not_depend_on_the_blocks(
         assert np.allclose(gram @ users[user], known.T @ own.stars)
 
 
+def test_blocks_without_ratings_do_not_disturb_training(spark, monkeypatch):
+    monkeypatch.setattr(factors, "MAX_PAIRS_PER_BLOCK", 1)
+    cells = spark.range(12).selectExpr(
+        "string(id % 2) AS user_id", "string(id div 2) AS business_id"
+    )
+    model = fit_als(cells.withColumn("stars", F.lit(4.0)), FactorSettings(iterations=2))
+    assert [row.stars for row in model.predict(cells).collect()] == pytest.approx([4] * 12, abs=0.1)
+
+
 def assert_beats_user_means(predicted: pd.DataFrame, ratings: pd.DataFrame) -> None:
     means = ratings.assign(mean=ratings.groupby("user_id").stars.transform("mean").clip(1, 5))
     known = predicted.merge(means, on=["user_id", "business_id"], suffixes=("", "_given"))
