@@ -22,10 +22,11 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starlode.llm.batches import fold_groups, map_texts, text_or_empty
+from starlode.llm.batches import blocks, fold_groups, map_texts, text_or_empty
 from starlode.llm.signatures import HASH_TYPE, SKETCH, Likeness
 from starlode.llm.tables import document_key, join_facts, unused_name
 from starlode.operators.graph import connected_components
@@ -48,6 +49,7 @@ _TILE = [*_BUCKET, "low", "high"]
 _SURVIVORS = (
     "band int, bucket long, low long, high long, doc_id long, component long, partners array<long>"
 )
+_SHINGLE_COUNTS = "shingle long, n_holders long, doc_id long, mark long, n long"
 _LINKS = "id_1 long, id_2 long"
 
 
@@ -217,24 +219,20 @@ def _without_loners(buckets: DataFrame, texts: DataFrame, likeness: Likeness) ->
     ``n - p`` with a text of ``m``, and their union has at least ``max(n, m + p)``.
     """
     crowded = buckets.filter("is_crowded")
-    sets = join_facts(texts, crowded.select("doc_id").distinct(), "left_semi").select(
-        "doc_id",
-        F.xxhash64("doc_id", "text").alias("mark"),
-        map_texts("text", likeness.hashed_sets, "array<long>").alias("shingles"),
-    )
-    # Its mark is one more shingle of each text, so that a text without any of its own gets a row.
-    shingle = F.explode(F.array_append("shingles", F.col("mark"))).alias("shingle")
+    crowd = join_facts(texts, crowded.select("doc_id").distinct(), "left_semi")
     owner, n, p = ["doc_id", "mark", "n"], F.col("n"), F.col("count") - 1
     largest_union = (n - p) / likeness.threshold + 1e-6
     limits = materialize(
-        sets.select("doc_id", "mark", F.size("shingles").alias("n"), shingle)
+        crowd.withColumn("mark", F.xxhash64("doc_id", "text"))
+        .mapInArrow(partial(_count_shingles, likeness), _SHINGLE_COUNTS)
         .groupBy("shingle")
-        .agg(F.count("*").alias("n_holders"), *[F.max(name).alias(name) for name in owner])
+        .agg(F.sum("n_holders").alias("n_holders"), *[F.max(name).alias(name) for name in owner])
         .filter("n_holders = 1")
         .groupBy(*owner)
         .count()
+        .filter(n <= largest_union)
         .groupBy("doc_id")
-        .agg(F.min(n).alias("n"), F.max(F.when(n <= largest_union, largest_union - p)).alias("m"))
+        .agg(F.min(n).alias("n"), F.max(largest_union - p).alias("m"))
     )
     limited = crowded.join(limits, "doc_id")
     smallest = limited.groupBy(*_BUCKET).agg(F.min("n").alias("smallest"))
@@ -242,6 +240,24 @@ def _without_loners(buckets: DataFrame, texts: DataFrame, likeness: Likeness) ->
     return buckets.filter("NOT is_crowded").union(hopeful.select(*buckets.columns))
 
 
+def _count_shingles(
+    likeness: Likeness, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per block of texts, each shingle with its number of holders and one of them.
+
+    A text's mark counts as one more shingle, so that a text without any of its own is named too.
+    """
+    for texts in (batch[block] for batch in batches for block in blocks(batch["text"])):
+        hashes, sizes = likeness.hashed_sets(texts["text"].to_pylist())
+        marks, each = texts["mark"].to_numpy(), np.arange(len(texts))
+        shingles, firsts, counts = np.unique(
+            np.append(hashes.view(np.int64), marks), return_index=True, return_counts=True
+        )
+        rows = np.append(np.repeat(each, sizes), each)[firsts]
+        columns = [shingles, counts, texts["doc_id"].take(rows), marks[rows], sizes[rows]]
+        yield pa.record_batch(columns, ["shingle", "n_holders", "doc_id", "mark", "n"])
+
+
 def _tiles(buckets: DataFrame) -> DataFrame:
     """Deal a bucket out so that each probe meets each other member in exactly one tile.
 

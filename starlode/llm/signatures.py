@@ -11,7 +11,6 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 
-from starlode.llm.batches import as_lists
 from starlode.llm.features import GOLDEN, hash_runs, mix, ranges
 
 # A signature keeps 16 bits of each minimum. Chance agreement can only add candidates.
@@ -113,7 +112,7 @@ class Likeness:
 
     def sketch(self, texts: list[str]) -> pa.Array:
         """The ``n_shingles`` and the ``signature`` of each text; no signature for an empty set."""
-        hashes, lengths = self._distinct_hashes(texts)
+        hashes, lengths = self.hashed_sets(texts)
         starts = (np.cumsum(lengths) - lengths)[lengths > 0]
 
         # Each hash function multiplies by an odd number, which permutes the odd 32-bit numbers.
@@ -126,12 +125,8 @@ class Likeness:
             [lengths, pa.array(packed, pa.binary())], ["n_shingles", "signature"]
         )
 
-    def hashed_sets(self, texts: list[str]) -> pa.Array:
-        """The set of each text as a list of 64-bit hashes."""
-        hashes, lengths = self._distinct_hashes(texts)
-        return as_lists(lengths, hashes.view(np.int64))
-
-    def _distinct_hashes(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def hashed_sets(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The sets of all texts as 64-bit hashes, laid end to end, and their sizes."""
         hashes, lengths = self._shingle_hashes(texts)
         bounds = np.append(0, np.cumsum(lengths[lengths > 0]))
         for start, end in pairwise(bounds.tolist()):
