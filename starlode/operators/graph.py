@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from starlode.plans.lineage import Passes, frees_scratch, materialize, measure
 from starlode.plans.skew import skew_join
 
+# Hashes are drawn anew only after this many passes. Under one draw a star collapses in two passes,
+# whereas a new draw for each pass would take about the logarithm of its size.
+PASSES_PER_DRAW = 3
+
 
 @frees_scratch
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     passes = Passes(links.sparkSession)
     while True:
-        merge = materialize(_merge_targets(edges, draw=len(merges)))
+        merge = materialize(_merge_targets(edges, draw=len(merges) // PASSES_PER_DRAW))
         merges.append(merge)
         for side in ("id_1", "id_2"):
             edges = skew_join(edges, merge.toDF(side, f"new_{side}"), side)
