@@ -9,7 +9,7 @@ from itertools import groupby, islice, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
@@ -24,6 +24,17 @@ _ROW_BYTES = 64
 
 _ROWS_PER_RESULT = 256
 
+# Spark's default batches of 64 MB are held several times over, outside the heap and in Python.
+ARROW_BATCH_BYTES = 2 << 20
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches() -> None:
+    """Lower the session's Arrow batch size, unless its user has chosen one."""
+    settings = SparkSession.active().conf
+    if settings.get(_ARROW_BATCH_SETTING, None) is None:
+        settings.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
 
 def text_or_empty(text: Column | str) -> Column:
     """A text with null read as empty and bytes that are not UTF-8 replaced."""
@@ -54,6 +65,7 @@ def map_texts(
         parts = [kernel(texts[block].to_pylist()) for block in blocks(texts, block_bytes)]
         return pa.concat_arrays(parts)
 
+    _use_small_batches()
     # The mark only keeps the optimizer from copying the call into filters and running it twice.
     return F.arrow_udf(in_blocks, result_type).asNondeterministic()(text_or_empty(text))
 
@@ -80,6 +92,7 @@ def sum_by_class(
         cells = np.flatnonzero(totals)
         yield from pa.table({"cell": cells, "n": totals[cells]}).to_batches(1 << 16)
 
+    _use_small_batches()
     sums = (
         texts.select("class_index", text_or_empty("text").alias("text"))
         .mapInArrow(partial_sums, "cell long, n long")
@@ -110,6 +123,7 @@ def fold_partitions(
         while chunk := list(islice(results, _ROWS_PER_RESULT)):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=result_schema)
 
+    _use_small_batches()
     return rows.mapInArrow(run, schema)
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import json
 import os
 import re
+from functools import cached_property
 
 import numpy as np
 import tiktoken
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -39,16 +41,24 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        values = str.maketrans(_byte_values())
-        ranks = {
+        self._definition = definition.encode()
+        parts, values = json.loads(definition), str.maketrans(_byte_values())
+        self._added = [token["content"] for token in parts["added_tokens"]]
+        self._ranks = {
             token.translate(values).encode("latin-1"): rank
-            for token, rank in self._tokenizer.get_vocab().items()
+            for token, rank in parts["model"]["vocab"].items()
             if token not in self._added
         }
-        self._merger = tiktoken.Encoding(
-            "byte-level", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={}
+
+    # Each library takes tens of megabytes, so a process loads it only when a text needs it.
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_buffer(self._definition)
+
+    @cached_property
+    def _merger(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding(
+            "byte-level", pat_str=PRE_TOKEN, mergeable_ranks=self._ranks, special_tokens={}
         )
 
     def encode(self, text: str) -> np.ndarray:
@@ -72,13 +82,15 @@ class SharedTokenizer:
             definition = file.read()
         if not _is_plain_byte_level(definition):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-        self._shared = spark.sparkContext.broadcast({"definition": definition})
+        # Broadcasts use plain pickle, which would send only the name of the encoder's class.
+        packed = cloudpickle.dumps(Encoder(definition))
+        self._shared = spark.sparkContext.broadcast({"packed": packed})
 
     def encoder(self) -> Encoder:
         """The encoder of this process; it lives as long as the broadcast does."""
         shared = self._shared.value
         if "encoder" not in shared:
-            shared["encoder"] = Encoder(shared["definition"])
+            shared["encoder"] = cloudpickle.loads(shared["packed"])
         return shared["encoder"]
 
 

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starlode.llm import features
-from starlode.llm.batches import blocks, map_texts
+from starlode.llm.batches import ARROW_BATCH_BYTES, blocks, map_texts
 
 TEXTS = st.lists(st.text("abAéж1. \n😀", max_size=30), min_size=1, max_size=4)
 
@@ -57,3 +57,12 @@ def test_broken_bytes_reach_a_kernel_as_replacement_characters(spark):
     # Deliberately corrupted text, made up for the test.
     broken = spark.sql("SELECT CAST(X'61FF62' AS string) AS text")
     assert broken.select(map_texts("text", pa.array, "string")).first()[0] == "a\ufffdb"
+
+
+def test_python_gets_long_texts_in_small_batches(spark):
+    texts = spark.range(2_000, numPartitions=1).selectExpr("repeat('x', 10000) AS text")
+    copied = texts.select(map_texts("text", pa.array, "string"))
+    sizes = copied.mapInArrow(
+        lambda batches: (pa.record_batch({"n": [batch.nbytes]}) for batch in batches), "n long"
+    )
+    assert max(row.n for row in sizes.collect()) < 2 * ARROW_BATCH_BYTES
