@@ -17,8 +17,10 @@ from starlode.streaming.job import StoredStreamJob
 class ReviewProfileStream(StoredStreamJob):
     """Publishes the review profile after every batch.
 
-    Spark's state holds a count per id. Counts only grow, so the new top lists are among the old
-    ones and the ids that changed. A batch therefore costs in proportion to its own size.
+    Spark's one state store holds a count per id. Counts only grow, so the new top lists are among
+    the old ones and the ids that changed. An id is new if its first batch is also its latest, and
+    the new ones are added to the published numbers of ids. A batch therefore costs in proportion
+    to its own size.
     """
 
     def result(self) -> DataFrame:
@@ -28,25 +30,31 @@ class ReviewProfileStream(StoredStreamJob):
         ids = both_ways(self.rows.select(*PAIR)).select("kind", "id").dropna()
         # Rows without a kind make up one group, which holds the running totals.
         reviews = profile.with_text_length(self.rows.select("useful", "stars", "text"))
-        first_sightings = ids.dropDuplicates().select(F.col("kind").alias("first_of"))
+        # In a stream, the current time is the start of the batch, and a replay sees the same one.
         return (
-            union_all([ids, reviews, first_sightings])
+            union_all([ids, reviews])
+            .withColumn("batch_time", F.current_timestamp())
             .groupBy("kind", "id")
             .agg(
                 F.count("*").alias("n_reviews"),
                 *profile.review_totals(),
-                *[F.count_if(F.col("first_of") == kind).alias(f"n_{kind}") for kind in KINDS],
+                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
             )
         )
 
     def _publish(self, changes: DataFrame, batch: Batch) -> None:
-        known = batch.replace("changes", changes)
+        changes = batch.replace("changes", changes)
+        known = changes.drop("is_new")
+        n_ids = changes.filter("is_new").select(
+            *[(F.col("kind") == kind).cast("long").alias(f"n_{kind}") for kind in KINDS]
+        )
         if not batch.is_first:
+            n_ids = n_ids.union(self.result().select(*n_ids.columns))
             figures = known.drop("kind", "id").columns
             both = known.unionByName(self.store.snapshot("standings").drop("place"))
             known = both.groupBy("kind", "id").agg(*[F.max(name).alias(name) for name in figures])
         standings = batch.replace("standings", profile.busiest(known))
-        totals = standings.filter("kind IS NULL")
+        totals = union_all([standings.filter("kind IS NULL"), n_ids])
         leaders = standings.select("kind", "id", "n_reviews", "place").dropna()
         batch.replace("profile", profile.assemble_profile(totals, leaders))
 
