@@ -63,6 +63,15 @@ def test_negative_neighbours_count_only_while_the_weights_sum_to_more_than_zero(
     assert_rows(predicted, [("asker", "b2", 3, 3.0 + (3 - 1 - 1) / 1), ("asker", "b3", 1, 3.0)])
 
 
+def test_weights_are_rounded_before_they_are_compared_and_averaged(spark):
+    # The weights are 1 and 0.866, or 0.9 to one decimal; the deviations are 1.5 and -0.75.
+    ratings = ratings_of(spark, asker=[1, 2, 3], friend=[1, 2, 3, 4], other=[2, 2, 5, 2])
+    requests = spark.createDataFrame([("asker", "b3")], REQUEST)
+    predicted = neighbours.predict_at_thresholds(ratings, requests, [0.88, 0.9], decimals=1)
+    both = 2 + (1.5 - 0.9 * 0.75) / 1.9
+    assert_rows(predicted, [("asker", "b3", 0.88, 2, both), ("asker", "b3", 0.9, 1, 3.5)])
+
+
 def test_one_vote_can_be_enough_for_a_recommendation(spark):
     ratings = ratings_of(spark, asker=[1, 2, 3], friend=[2, 3, 4, 5, 1])
     recommended = neighbours.recommend_user_cf(ratings, min_votes=1)
