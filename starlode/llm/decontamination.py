@@ -24,6 +24,7 @@ from starlode.llm.batches import as_lists, map_texts, text_or_empty
 from starlode.llm.features import BLANK, DIGIT, GOLDEN, LETTER, code_points, fold_case, ranges
 from starlode.llm.tables import document_key, join_facts
 from starlode.plans.branches import union_all
+from starlode.plans.lineage import materialize
 
 _LEAKS = "array<struct<item_id: long, start: long, end: long, edits: long>>"
 
@@ -216,8 +217,12 @@ def find_leaks(
     """One row for each ``doc_id`` and the ``item_id`` of each benchmark ``text`` that it leaks.
 
     ``start`` and ``end`` span the matching passages, in code points of the document, and ``edits``
-    is the distance of the closest. Documents are searched where they lie, against one shard of
-    the benchmark per scan. An index takes about 100 bytes for each of its ``shard_chars``.
+    is the distance of the closest.
+
+    Documents are searched where they lie, against one shard of the benchmark per scan. A shard is
+    whole items of at most ``shard_chars`` in all, or one longer item. Only its texts are broadcast;
+    executors index them, at about 100 bytes a character. Its leaks are written out before the next
+    shard is read, so the memory needed does not grow with the benchmark.
 
     Null and empty texts match nothing. A repeated item counts once, a repeated document each
     time, and null ids are reported as they are. Other columns are ignored, and if either table
@@ -227,8 +232,18 @@ def find_leaks(
     items = items.filter(F.length("text") >= matching.min_chars).distinct()
 
     def search(shard: list[tuple]) -> DataFrame:
-        leaks = map_texts("text", PassageIndex(shard, matching).search, _LEAKS, _BLOCK_BYTES)
-        return docs.select("doc_id", leaks.alias("leaks")).select("doc_id", F.inline("leaks"))
+        shared = docs.sparkSession.sparkContext.broadcast({"items": shard})
+
+        def leaks_of(texts: list[str]) -> pa.Array:
+            held = shared.value
+            if "index" not in held:
+                held["index"] = PassageIndex(held["items"], matching)
+            return held["index"].search(texts)
+
+        leaks = map_texts("text", leaks_of, _LEAKS, _BLOCK_BYTES).alias("leaks")
+        found = materialize(docs.select("doc_id", leaks).select("doc_id", F.inline("leaks")))
+        shared.destroy()
+        return found
 
     return union_all(map(search, _shards(items.toLocalIterator(), shard_chars)))
 
