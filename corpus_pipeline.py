@@ -14,7 +14,7 @@ from starlode.llm.decontamination import drop_contaminated
 from starlode.llm.near_duplicates import drop_near_duplicates
 from starlode.llm.packing import pack_documents
 from starlode.llm.quality_rules import drop_low_quality
-from starlode.llm.tables import read_corpus_table
+from starlode.llm.tables import read_corpus_table, read_texts
 from starlode.llm.tokenizer import SharedTokenizer
 from starlode.llm.toxicity import drop_toxic, fit_toxicity
 from starlode.plans.lineage import Passes, materialize
@@ -25,7 +25,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Every row is judged by its own text, a null one as empty, whatever its other columns hold.
     """
-    labelled, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    labelled, labels = read_texts(spark, sf_dir), read_corpus_table(spark, sf_dir, "labels")
     return drop_toxic(docs, fit_toxicity(labelled, labels))
 
 
@@ -72,7 +72,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each result is written as Parquet to the shared checkpoint folder and read back by the next
     stage, so a lost executor costs only tasks of the stage that is running.
     """
-    docs, passes = read_corpus_table(spark, sf_dir, "documents"), Passes(spark)
+    docs, passes = read_texts(spark, sf_dir), Passes(spark)
     for _, stage in STAGES:
         with passes.next_pass():
             docs = materialize(stage(spark, docs, sf_dir))

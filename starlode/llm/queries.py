@@ -16,7 +16,7 @@ from starlode.llm.near_duplicates import find_near_duplicates
 from starlode.llm.packing import pack_documents
 from starlode.llm.quality_rules import BASE_POLICY, apply_policy, build_ledger, rule_ablations
 from starlode.llm.signatures import Likeness
-from starlode.llm.tables import is_held_out, join_facts, read_corpus_table
+from starlode.llm.tables import is_held_out, join_facts, read_corpus_table, read_texts
 from starlode.llm.tokenizer import SharedTokenizer
 from starlode.llm.toxicity import TOXIC_FROM, fit_toxicity
 from starlode.llm.urls import (
@@ -40,7 +40,7 @@ URL_RULES = (
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity, learning from the labels that are not held out."""
-    docs = read_corpus_table(spark, folder, "documents")
+    docs = read_texts(spark, folder)
     model = fit_toxicity(docs, read_corpus_table(spark, folder, "labels").filter(~is_held_out()))
     scored = docs.select("doc_id", is_held_out().alias("held_out"), model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
@@ -48,14 +48,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Find the languages of every document, learning from the documents that are not held out."""
-    docs = read_corpus_table(spark, folder, "documents")
+    docs = read_texts(spark, folder)
     found = fit_languages(docs.filter(~is_held_out())).identify().alias("found")
     return docs.select("doc_id", found).select("doc_id", is_held_out().alias("held_out"), "found.*")
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 2048 ids, and list each piece with a checksum."""
-    pieces = pack_documents(read_corpus_table(spark, folder, "documents"), SharedTokenizer(spark))
+    pieces = pack_documents(read_texts(spark, folder), SharedTokenizer(spark))
     crc = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", crc, "doc_tokens", "sequence_id", "offset")
 
@@ -66,7 +66,7 @@ def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
     The draw takes the same share of the corpus as the good labels have of all labels, or
     everything if no label is good.
     """
-    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    docs = read_texts(spark, folder).select("doc_id", "text")
     labels, is_good = read_corpus_table(spark, folder, "labels"), F.col("quality") == 1
     target = join_facts(docs, labels.filter(is_good).select("doc_id"), "left_semi")
     share = labels.agg(F.avg(is_good.cast("int"))).first()[0] or 1.0
@@ -75,7 +75,7 @@ def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents whose sets of three-word shingles overlap by 85% or more."""
-    docs = read_corpus_table(spark, folder, "documents")
+    docs = read_texts(spark, folder)
     return find_near_duplicates(docs, Likeness(shingle_words=3, threshold=0.85)).drop("n_rows")
 
 
@@ -110,7 +110,7 @@ FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n
 
 def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Measure every document, and judge it by the base rules and by the current policy."""
-    ledger = apply_policy(build_ledger(read_corpus_table(spark, folder, "documents")))
+    ledger = apply_policy(build_ledger(read_texts(spark, folder)))
     return ledger.select(
         "doc_id",
         "n_words",
@@ -130,7 +130,7 @@ def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_rule_ablations(spark: SparkSession, folder: str) -> DataFrame:
     """For every policy version and rule, the documents that dropping the rule would bring back."""
-    return rule_ablations(build_ledger(read_corpus_table(spark, folder, "documents")))
+    return rule_ablations(build_ledger(read_texts(spark, folder)))
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,14 +138,14 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
     The vocabulary comes from the pages' own text, and the training labels from suspect words.
     """
-    pages = read_corpus_table(spark, folder, "pages")
+    pages = read_texts(spark, folder, "pages")
     segmenter = fit_segmenter(pages.select(F.regexp_replace("html", "<[^<>]*>", " ").alias("text")))
     return judge_urls(pages, fit_url_model(label_by_words(pages, segmenter), segmenter), URL_RULES)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Tell for every document how many benchmark items it leaks, and where the first one is."""
-    docs = read_corpus_table(spark, folder, "documents")
+    docs = read_texts(spark, folder)
     leak = F.struct("item_id", "start", "end", "edits")
     leaking = (
         find_leaks(docs, read_corpus_table(spark, folder, "benchmark"))

@@ -6,17 +6,39 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlode.plans.lineage import measure
+from starlode.sources.filesystem import Folder
 from starlode.sources.tables import table_path
 
 # At a few numbers per row, this many rows take well under 100 MB in an executor.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# The usual size of a Parquet row group, which one task reads whole, and the stored text that is
+# worth a task of its own.
+_ROW_GROUP_BYTES = 128 << 20
+MIN_TASK_BYTES = 1 << 20
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``documents``, ``labels``, ``benchmark``, ``pages`` or ``conversations``."""
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_texts(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
+    """A table whose texts are about to be worked on, in enough partitions for the cores.
+
+    That work costs far more than moving the texts, so a table whose few row groups would leave
+    most cores idle is dealt out anew. Any larger table stays where it lies.
+    """
+    table, cores = read_corpus_table(spark, folder, name), spark.sparkContext.defaultParallelism
+    n_files = len(table.inputFiles())
+    if 2 * n_files >= cores:
+        return table
+    n_bytes = Folder(spark, table_path(folder, name)).n_bytes()
+    n_readers = n_files + n_bytes // _ROW_GROUP_BYTES
+    n_tasks = min(cores, n_bytes // MIN_TASK_BYTES)
+    return table.repartition(n_tasks) if n_tasks > 2 * n_readers else table
+
+
 def is_held_out() -> Column:
     """Whether a ``doc_id`` belongs to the fixed third that is kept for measuring accuracy."""
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
