@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlode.plans.lineage import measure
-from starlode.sources.filesystem import Folder
 from starlode.sources.tables import table_path
 
 # At a few numbers per row, this many rows take well under 100 MB in an executor.
@@ -30,12 +29,12 @@ def read_texts(spark: SparkSession, folder: str, name: str = "documents") -> Dat
     most cores idle is dealt out anew. Any larger table stays where it lies.
     """
     table, cores = read_corpus_table(spark, folder, name), spark.sparkContext.defaultParallelism
-    n_files = len(table.inputFiles())
-    if 2 * n_files >= cores:
+    if 2 * len(table.inputFiles()) >= cores:
         return table
-    n_bytes = Folder(spark, table_path(folder, name)).n_bytes()
-    n_readers = n_files + n_bytes // _ROW_GROUP_BYTES
-    n_tasks = min(cores, n_bytes // MIN_TASK_BYTES)
+    files = spark.read.format("binaryFile").load(table_path(folder, name))
+    sizes = [file["length"] for file in files.select("length").collect()]
+    n_readers = sum(1 + size // _ROW_GROUP_BYTES for size in sizes)
+    n_tasks = min(cores, sum(sizes) // MIN_TASK_BYTES)
     return table.repartition(n_tasks) if n_tasks > 2 * n_readers else table
 
 
