@@ -30,10 +30,6 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._location)]
 
-    def n_bytes(self) -> int:
-        """The size of everything at this path."""
-        return self._files.getContentSummary(self._location).getLength()
-
     def require_empty(self) -> None:
         """Refuse a folder that has content, before a job spends hours on its way to writing."""
         if self.names():
