@@ -32,7 +32,7 @@ def run_query(spark: SparkSession, name: str, folder: str, output_path: str) ->
 def build_parser() -> argparse.ArgumentParser:
     """One command per job. Arguments are named like the job's parameters and keep its defaults."""
     parser = argparse.ArgumentParser(prog="starlode", description="Mine review data on Spark.")
-    command = partial(_add_command, parser.add_subparsers(required=True, metavar="command"))
+    command = commands_of(parser)
     _add_file_commands(command)
     _add_table_commands(command)
 
@@ -43,6 +43,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def commands_of(parser: argparse.ArgumentParser) -> AddCommand:
+    """A function that adds a command, given its title, its job and the types of its arguments."""
+    return partial(_add_command, parser.add_subparsers(required=True, metavar="command"))
+
+
 def _add_command(
     commands: Any, title: str, job: Callable[..., Any], **positional: type | dict
 ) -> argparse.ArgumentParser:
@@ -113,15 +118,18 @@ def _add_table_commands(command: AddCommand) -> None:
     similar.add_argument("--threshold", type=float)
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run the job that the arguments name, in a new session unless one is given."""
-    given = vars(build_parser().parse_args(argv))
-    job = given.pop("job")
-    spark = spark or get_session(settings=submitted_settings())
+def call_job(spark: SparkSession, job: Callable[..., Any], **given: Any) -> Any:
+    """Call a job with parsed arguments; tables are read, and the session is passed if wanted."""
     arguments = {
         name: spark.read.parquet(str(value)) if isinstance(value, Table) else value
         for name, value in given.items()
     }
     if "spark" in inspect.signature(job).parameters:
         arguments["spark"] = spark
-    job(**arguments)
+    return job(**arguments)
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the job that the arguments name, in a new session unless one is given."""
+    given = vars(build_parser().parse_args(argv))
+    call_job(spark or get_session(settings=submitted_settings()), **given)
