@@ -4,7 +4,7 @@ Operators take DataFrames, read only the columns that they name, and work on who
 else in the library depends on this package.
 
 Its code is sent along with each task, so it need not be installed on executors. NumPy, PyArrow
-and, for packing and token counts, ``tokenizers`` must be.
+and, for packing and token counts, ``tokenizers`` and ``tiktoken`` must be.
 """
 
 import sys
