@@ -263,11 +263,12 @@ def _tiles(buckets: DataFrame) -> DataFrame:
 
     Probes and other members form blocks, and a tile is two blocks of which at least the ``low``
     one holds probes. ``side`` is -1 in the low block, 1 in the high one, and 0 if they are one.
+    Once its loners are gone, a bucket may hold only probes, which still meet each other, or none.
     """
     is_probe, n_probing, n_other = F.col("is_probe"), F.col("n_probing"), F.col("n_other")
     grids = buckets.groupBy(*_BUCKET).agg(
         *[
-            F.ceil(F.sum(F.when(kind, F.col("weight"))) / SIDE_BYTES).alias(name)
+            F.ceil(F.sum(F.when(kind, F.col("weight")).otherwise(0)) / SIDE_BYTES).alias(name)
             for name, kind in (("n_probing", is_probe), ("n_other", ~is_probe))
         ]
     )
@@ -275,7 +276,7 @@ def _tiles(buckets: DataFrame) -> DataFrame:
     own = F.when(is_probe, F.pmod(draw, n_probing)).otherwise(n_probing + F.pmod(draw, n_other))
     n_met = n_probing + F.when(is_probe, n_other).otherwise(0)
     return (
-        skew_join(buckets, grids, _BUCKET)
+        skew_join(buckets, grids.filter(n_probing > 0), _BUCKET)
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_met - 1)))
         .select(
             *_BUCKET,

@@ -98,6 +98,16 @@ def test_groups_equal_brute_force_when_buckets_span_many_tiles(
     assert_rows(found, groups_by_brute_force(texts, 3, 85))
 
 
+def test_a_pair_among_template_pages_is_linked_when_all_others_are_loners(spark):
+    # Made-up pages that overlap by 78%. Only 2 and 3 reach 83%, and first meet in a crowded bucket.
+    tails = [[f"{page}-{n}" for n in range(16)] for page in range(1_000)]
+    tails[3][:4] = tails[2][:4]
+    texts = [" ".join(words(2, 120) + tail) for tail in tails]
+    expected = groups_by_brute_force(texts, 5, 80)
+    assert [doc_id for doc_id, _, _, kept, _ in expected if not kept] == [3]
+    assert_rows(find_near_duplicates(documents(spark, enumerate(texts))), expected)
+
+
 def test_huge_buckets_take_about_one_test_per_member(spark, monkeypatch):
     # 2,000 copies, 4,000 near copies and 3,000 pages of one template: 22 million candidate pairs.
     tiles, dealt = near_duplicates._tiles, []
