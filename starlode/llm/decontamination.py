@@ -2,8 +2,9 @@
 
 By the q-gram lemma, a text within ``k`` edits of a passage of ``m`` characters shares at least
 ``m + 1 - q * (k + 1)`` of its q-grams, on ``k + 1`` adjacent diagonals. Shared q-grams are counted
-in overlapping bands of diagonals (Rasmussen, Stoye and Myers, J. Comput. Biol. 2006), and only
-bands that reach the bound are aligned. The filter loses no match.
+in overlapping bands of diagonals (Rasmussen, Stoye and Myers, J. Comput. Biol. 2006), over a
+window that slides along the item, and only passages that reach the bound in a band are aligned.
+The filter loses no match.
 
 Texts are compared in lower case, with each run of spaces and punctuation as one blank.
 """
@@ -39,14 +40,15 @@ _BLOCK_BYTES = 1 << 19
 class Matching:
     """What counts as a leak.
 
-    An item is cut into passages of ``passage_chars`` that start every ``stride`` characters, so a
-    part of it is found too. A shorter item is one passage, unless it has fewer than ``min_chars``
-    and would occur by chance. A passage may differ by ``error_rate`` edits per character, though
-    never by so many that no q-gram need survive.
+    A passage is ``passage_chars`` of an item, by default from any of its characters on, so a part
+    of it is found wherever it starts; a larger ``stride`` skips starts and can miss short quotes.
+    A shorter item is one passage, unless it has fewer than ``min_chars`` and would occur by chance.
+    A passage may differ by ``error_rate`` edits per character, though never by so many that no
+    q-gram need survive.
     """
 
     passage_chars: int = 80
-    stride: int = 20
+    stride: int = 1
     min_chars: int = 30
     error_rate: float = 0.08
     q: int = 10
@@ -89,8 +91,17 @@ def _qgram_hashes(chars: np.ndarray, q: int) -> np.ndarray:
     return hashes
 
 
+def _merged(matches: np.ndarray) -> np.ndarray:
+    """Row, item, first start, last end and fewest edits of the matches of each row and item."""
+    matches = matches[:, np.lexsort(matches[1::-1])]
+    firsts = np.flatnonzero(np.diff(matches[:2], prepend=-1).any(0))
+    merged = np.minimum.reduceat(matches, firsts, axis=1)
+    merged[3] = np.maximum.reduceat(matches[3], firsts)
+    return merged
+
+
 class PassageIndex:
-    """The q-grams of some benchmark items, sorted by hash, each with its passage and offset."""
+    """The q-grams of some benchmark items, sorted by hash, each once with its offset in them."""
 
     def __init__(self, items: Sequence[tuple[int | None, str]], matching: Matching) -> None:
         self.matching = matching
@@ -98,11 +109,11 @@ class PassageIndex:
         chars, rows, _ = _normalise([text for _, text in items])
         bounds = pairwise(np.searchsorted(rows, np.arange(len(items) + 1)).tolist())
         passages = [
-            (item, first + start, size)
-            for item, (first, last) in enumerate(bounds)
-            for start, size in matching.passages(last - first)
+            np.array(matching.passages(last - first), np.int64).reshape(-1, 2) + (first, 0)
+            for first, last in bounds
         ]
-        self.items, self.starts, self.lengths = np.array(passages, np.int64).reshape(-1, 3).T
+        self.starts, self.lengths = np.vstack([np.empty((0, 2), np.int64), *passages]).T.copy()
+        self.items = rows[self.starts]
         self.chars = np.pad(chars, (0, matching.passage_chars))
         self.budgets = matching.budget(self.lengths)
         n_grams = self.lengths - matching.q + 1
@@ -113,10 +124,12 @@ class PassageIndex:
         self.bin_width = self.slack + 1
         self.width = 2 * self.bin_width + 2 * self.slack
 
-        hashes = _qgram_hashes(chars, matching.q)[ranges(self.starts, n_grams)]
+        heads = np.flatnonzero(np.diff(self.items, prepend=-1))
+        ends = np.searchsorted(rows, self.items[heads], "right")
+        offsets = ranges(self.starts[heads], ends - self.starts[heads] - matching.q + 1)
+        hashes = _qgram_hashes(chars, matching.q)[offsets]
         order = np.argsort(hashes)
-        self.gram_passages = np.repeat(np.arange(len(passages), dtype=np.int32), n_grams)[order]
-        self.gram_offsets = ranges(np.zeros_like(n_grams), n_grams).astype(np.int32)[order]
+        self.gram_offsets = offsets.astype(np.int32)[order]
         self.hashes, self.firsts, self.n_entries = np.unique(
             hashes[order], return_index=True, return_counts=True
         )
@@ -133,27 +146,19 @@ class PassageIndex:
         stream = np.zeros(len(chars) + (len(texts) + 1) * gap, np.uint32)
         stream[places] = chars
 
-        matches = [np.empty((4, 0), np.int64)]
+        leaks = [np.empty((5, 0), np.int64)]
         for passages, diagonals in self._bands(stream):
             for at in range(0, len(passages), _BANDS_AT_ONCE):
                 some = slice(at, at + _BANDS_AT_ONCE)
-                matches.append(self._align(stream, passages[some], diagonals[some]))
-        passages, starts, ends, edits = np.concatenate(matches, axis=1)
-
-        first, last = np.searchsorted(places, starts), np.searchsorted(places, ends) - 1
-        columns = [rows[first], self.items[passages], origins[first], origins[last] + 1, edits]
-        leaks = (
-            pa.table(columns, ["row", "item", "start", "end", "edits"])
-            .group_by(["row", "item"], use_threads=False)
-            .aggregate([("start", "min"), ("end", "max"), ("edits", "min")])
-            .sort_by("row")
-        )
-        spans = [leaks[name].to_numpy() for name in ("start_min", "end_max", "edits_min")]
+                found, starts, ends, edits = self._align(stream, passages[some], diagonals[some])
+                first, last = np.searchsorted(places, starts), np.searchsorted(places, ends) - 1
+                columns = [rows[first], self.items[found], origins[first], origins[last] + 1, edits]
+                leaks.append(_merged(np.stack(columns)))
+        leaking, items, *spans = _merged(np.concatenate(leaks, axis=1))
         fields = pa.StructArray.from_arrays(
-            [self.item_ids.take(leaks["item"].to_numpy()), *spans],
-            ["item_id", "start", "end", "edits"],
+            [self.item_ids.take(items), *spans], ["item_id", "start", "end", "edits"]
         )
-        return as_lists(np.bincount(leaks["row"].to_numpy(), minlength=len(texts)), fields)
+        return as_lists(np.bincount(leaking, minlength=len(texts)), fields)
 
     def _bands(self, stream: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The passages and first diagonals of the bands that reach the bound of the lemma."""
@@ -167,35 +172,75 @@ class PassageIndex:
         cuts = np.flatnonzero(np.diff((np.cumsum(n_hits) - n_hits) // _HITS_AT_ONCE, prepend=-1))
         for start, end in pairwise([*cuts.tolist(), len(places)]):
             some = slice(start, end + self.matching.passage_chars + self.slack)
-            entries = ranges(self.firsts[grams[some]], n_hits[some])
-            diagonals = np.repeat(places[some], n_hits[some]) - self.gram_offsets[entries]
-            keys = self.gram_passages[entries].astype(np.int64) << 32 | diagonals // self.bin_width
-            bins, counts = np.unique(keys, return_counts=True)
-            counts[:-1] += np.where(np.diff(bins) == 1, counts[1:], 0)
-            passages, bins = np.divmod(bins[counts >= self.min_hits[bins >> 32]], 1 << 32)
-            yield passages, bins * self.bin_width
+            offsets = self.gram_offsets[ranges(self.firsts[grams[some]], n_hits[some])]
+            bins = (np.repeat(places[some], n_hits[some]) - offsets) // self.bin_width
+            # A hit also counts in the band below its own, unless that has nothing to add.
+            hits = bins << 32 | offsets
+            below = hits[np.isin(bins - 1, bins, kind="table")] - (1 << 32)
+            yield from self._slide(np.sort(np.append(hits, below)))
+
+    def _slide(self, hits: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The passages that hold enough hits of one band, each with its first diagonal there.
+
+        ``hits`` are sorted, each a band above 32 bits of offset. A hit answers for the passages in
+        which it comes first, and those must reach as far as the hit that completes the bound.
+        """
+        bands, offsets = hits >> 32, hits & 0xFFFFFFFF
+        last = np.searchsorted(self.starts, offsets, "right") - 1
+        completing = np.arange(len(hits)) + self.min_hits[last] - 1
+        reach = self.lengths[last] - self.matching.q - (hits.take(completing, mode="clip") - hits)
+        reach[1:] = np.minimum(reach[1:], np.diff(hits) - 1)
+        enough = np.flatnonzero((completing < len(hits)) & (reach >= 0))
+        for at in range(0, len(enough), _BANDS_AT_ONCE):
+            some = enough[at : at + _BANDS_AT_ONCE]
+            first = np.maximum(
+                np.searchsorted(self.starts, offsets[some] - reach[some]),
+                np.searchsorted(self.items, self.items[last[some]]),
+            )
+            counts = last[some] + 1 - first
+            passages = ranges(first, counts)
+            yield passages, np.repeat(bands[some], counts) * self.bin_width + self.starts[passages]
 
     def _align(self, stream: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
         """Passage, start, end and edits of each band's best alignment, if it is within budget.
 
-        All bands advance through their passages together. A cell holds its edits times the width
-        plus the diagonal on which its path began.
+        A passage that stands unchanged where its first q-gram first occurs needs no table of edits.
         """
         width, n_rows, lengths = self.width, self.matching.passage_chars, self.lengths[passages]
         lowest = diagonals - self.slack
         text = sliding_window_view(stream, n_rows + width)[lowest]
         pattern = sliding_window_view(self.chars, n_rows)[self.starts[passages]]
-        cells = np.tile(np.arange(width), (len(passages), 1))
-        final, ramp = cells.copy(), np.arange(width) * width
-        for row in range(lengths.max()):
-            after = cells + width * (text[:, row : row + width] != pattern[:, row, None])
-            np.minimum(after[:, :-1], cells[:, 1:] + width, out=after[:, :-1])
-            cells = np.minimum.accumulate(after - ramp, axis=1) + ramp
-            np.copyto(final, cells, where=(lengths == row + 1)[:, None])
-        edits, began = np.divmod(final.min(1), width)
-        found = np.stack([passages, lowest + began, lowest + final.argmin(1) + lengths, edits])
+        opens = [text[:, at : at + width] == pattern[:, at, None] for at in range(self.matching.q)]
+        began = np.all(opens, axis=0).argmax(1)
+        differs = sliding_window_view(stream, n_rows)[lowest + began] != pattern
+        changed = (differs & (np.arange(n_rows) < lengths[:, None])).any(1)
+        best = np.stack([np.zeros_like(began), began, began])
+        if changed.any():
+            best[:, changed] = self._fewest_edits(text[changed], pattern[changed], lengths[changed])
+        edits, began, ended = best
+        found = np.stack([passages, lowest + began, lowest + ended + lengths, edits])
         return found[:, edits <= self.budgets[passages]]
 
+    def _fewest_edits(self, text: np.ndarray, pattern: np.ndarray, lengths: np.ndarray) -> tuple:
+        """The edits of each band's best alignment, and the diagonals on which it begins and ends.
+
+        All bands advance through their passages together. A cell holds its edits times the width
+        plus the diagonal on which its path began.
+        """
+        width, text, pattern = self.width, text.T.copy(), pattern.T.copy()
+        cells = np.tile(np.arange(width, dtype=np.int32)[:, None], len(lengths))
+        final, edit, last_rows = cells.copy(), np.int32(width), set((lengths - 1).tolist())
+        # Doubling steps add up to any run of insertions that a budget allows.
+        steps = [1 << power for power in range(self.slack.bit_length())]
+        for row in range(lengths.max()):
+            above, cells = cells, cells + edit * (text[row : row + width] != pattern[row])
+            np.minimum(cells[:-1], above[1:] + edit, out=cells[:-1])
+            for step in steps:
+                np.minimum(cells[step:], cells[:-step] + step * edit, out=cells[step:])
+            if row in last_rows:
+                np.copyto(final, cells, where=lengths == row + 1)
+        return *np.divmod(final.min(0), width), final.argmin(0)
+
 
 def _shards(items: Iterable[tuple], shard_chars: int) -> Iterator[list[tuple]]:
     shard, size = [], 0

@@ -26,10 +26,11 @@ def fewest_edits(passage: str, text: str) -> int:
     return min(row)
 
 
+@pytest.mark.parametrize("stride", [1, 10])
 @pytest.mark.parametrize("hits_at_once", [1 << 20, 25])
-def test_exactly_the_passages_within_their_budget_are_found(monkeypatch, hits_at_once):
+def test_exactly_the_passages_within_their_budget_are_found(monkeypatch, hits_at_once, stride):
     monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", hits_at_once)
-    chance, matching = random.Random(2), Matching(30, 10, 12, error_rate=0.14, q=4)
+    chance, matching = random.Random(2), Matching(30, stride, 12, error_rate=0.14, q=4)
 
     def letters(count: int) -> str:
         return "".join(chance.choices("abcd", k=count))
@@ -54,6 +55,18 @@ def test_exactly_the_passages_within_their_budget_are_found(monkeypatch, hits_at
         assert {leak["item_id"]: leak["edits"] for leak in leaks} == expected
 
 
+@pytest.mark.parametrize("n_edits", [0, 6, 7])
+def test_a_quote_of_one_passage_has_its_whole_budget_wherever_it_starts(n_edits):
+    # The item is made up, and its quotes are corrupted on purpose.
+    item = prose(1, 50).replace(" ", "")
+    quotes = [list(item[start : start + 80]) for start in range(len(item) - 79)]
+    for quote in quotes:
+        quote[9 : 10 * n_edits : 10] = "7" * n_edits
+    index = PassageIndex([(0, prose(2, 8, "east")), (1, item)], Matching())
+    leaks = [{"item_id": 1, "start": 0, "end": 80, "edits": n_edits}] if n_edits <= 6 else []
+    assert index.search(list(map("".join, quotes))).to_pylist() == [leaks] * len(quotes)
+
+
 def test_leaks_are_found_in_disguise_in_part_and_at_the_end_of_a_long_text(spark):
     question, answer, filler = prose(1, 40, "south"), prose(2, 8, "east"), prose(3, 90_000)
     items = [(1, question), (1, question), (None, answer), (3, "Two words"), (4, None), (5, "")]
