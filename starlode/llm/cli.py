@@ -63,7 +63,8 @@ def _judge_urls(pages: DataFrame, examples: DataFrame, texts: DataFrame) -> Data
 
     Names are split into the words of ``texts``.
     """
-    return urls.judge_urls(pages, urls.fit_url_model(examples, urls.fit_segmenter(texts)))
+    segmenter = urls.fit_segmenter(texts, urls=pages.select("url").union(examples.select("url")))
+    return urls.judge_urls(pages, urls.fit_url_model(examples, segmenter))
 
 
 def _count_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:

@@ -139,7 +139,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     The vocabulary comes from the pages' own text, and the training labels from suspect words.
     """
     pages = read_texts(spark, folder, "pages")
-    segmenter = fit_segmenter(pages.select(F.regexp_replace("html", "<[^<>]*>", " ").alias("text")))
+    texts = pages.select(F.regexp_replace("html", "<[^<>]*>", " ").alias("text"))
+    segmenter = fit_segmenter(texts, urls=pages)
     return judge_urls(pages, fit_url_model(label_by_words(pages, segmenter), segmenter), URL_RULES)
 
 

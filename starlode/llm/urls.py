@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlode.llm.batches import map_texts, sum_by_class
+from starlode.plans.lineage import measure, scratch_scope
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -105,21 +106,49 @@ class Segmenter:
         return map_texts(name, lambda names: pa.array(self.split_all(names), kind), "array<string>")
 
 
+def _stretches(urls: DataFrame) -> DataFrame:
+    """Every ``word`` that the segmenter can look up in the host and path of some ``url``."""
+    kind = pa.list_(pa.string())
+
+    def runs(addresses: list[str]) -> pa.Array:
+        return pa.array([_RUNS.findall(address.lower()) for address in addresses], kind)
+
+    def longest_stretches(names: list[str]) -> pa.Array:
+        return pa.array(
+            [[name[at : at + MAX_WORD_CHARS] for at in range(len(name))] for name in names], kind
+        )
+
+    parts = urls.select(F.concat(*split_url()).alias("part"))
+    for cut in (runs, longest_stretches):
+        cuts = parts.select(map_texts("part", cut, "array<string>").alias("parts"))
+        parts = cuts.select(F.explode("parts").alias("part")).distinct()
+    sized = parts.withColumn("size", F.explode(F.sequence(F.lit(1), F.length("part"))))
+    return sized.select(F.left("part", "size").alias("word")).distinct()
+
+
 def fit_segmenter(
     texts: DataFrame,
     extra_words: Sequence[str] = SUSPECT_WORDS + ADDRESS_WORDS,
-    vocabulary_size: int = 100_000,
+    urls: DataFrame | None = None,
 ) -> Segmenter:
-    """Count the words of every ``text``, and keep the ``vocabulary_size`` commonest as the model.
+    """Count the words of every ``text``; a word's probability is its share of them all.
+
+    Given a table of ``urls``, only the words that occur within the host or path of some ``url``
+    are fetched. Those URLs are split exactly as by the whole vocabulary, which stays in Spark,
+    so the table must hold all that will be learnt from or judged.
 
-    Ties go by alphabet. The ``extra_words`` count as one word in ten thousand at least, and are
-    all that the model knows if the table is empty or all its texts are null.
+    The ``extra_words`` count as one word in ten thousand at least, and are all that the model
+    knows if the table is empty or all its texts are null.
     """
     words = texts.select(F.explode(F.split(F.lower("text"), r"\P{L}+")).alias("word"))
     counts = words.filter(F.length("word").between(1, MAX_WORD_CHARS)).groupBy("word").count()
-    commonest = counts.orderBy(F.desc("count"), "word").limit(vocabulary_size).toArrow().to_pydict()
-    total, extra_cost = sum(commonest["count"]), math.log(10_000)
-    costs = {word: math.log(total / n) for word, n in zip(commonest["word"], commonest["count"])}
+    with scratch_scope(texts.sparkSession):
+        counts, seen = measure(counts, total=F.sum("count"))
+        if urls is not None:
+            counts = counts.join(_stretches(urls), "word", "left_semi")
+        known = counts.toArrow().to_pydict()
+    total, extra_cost = seen["total"], math.log(10_000)
+    costs = {word: math.log(total / n) for word, n in zip(known["word"], known["count"])}
     costs |= {word: min(costs.get(word, math.inf), extra_cost) for word in extra_words}
     return Segmenter(costs, unknown_cost=extra_cost)
 

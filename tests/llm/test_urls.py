@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from itertools import pairwise, product
 
 import pytest
@@ -52,6 +53,22 @@ def test_names_fall_into_known_words_and_unknown_stretches(segmenter):
     ]
 
 
+def test_the_rarest_words_of_a_large_vocabulary_split_names(spark):
+    word = "translate(cast(id AS string), '0123456789', 'abcdefghij')"
+    common = spark.range(100_500, numPartitions=2).selectExpr(f"repeat({word} || ' ', 2) AS text")
+    model = fit_segmenter(common.union(spark.sql("SELECT 'zymurgists quizzically'")))
+    assert model.segment("zymurgistsquizzically") == ["zymurgists", "quizzically"]
+    assert model.costs["zymurgists"] == pytest.approx(math.log(201_002))
+
+
+def test_only_the_words_within_given_urls_are_fetched_at_unchanged_costs(spark):
+    texts = documents(spark, enumerate([f"roads été news news garden tools a {'x' * 24}", None]))
+    urls = [f"http://7ÉTÉRoads.com/q{'x' * 30}news?tools", "garden", None]
+    model = fit_segmenter(texts, (), pages_of(spark, list(enumerate(urls))))
+    costs = fit_segmenter(texts, ()).costs
+    assert model.costs == {word: costs[word] for word in ("roads", "été", "news", "a", "x" * 24)}
+
+
 def test_naive_bayes_matches_a_hand_worked_case(spark, segmenter):
     rows = [
         ("x://luckybonus/news", True), ("x://news", False), ("x://news", False), ("x://a", None)
