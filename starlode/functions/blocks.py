@@ -14,6 +14,8 @@ from __future__ import annotations
 import pickle
 import sys
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 from types import SimpleNamespace
 
 import numpy as np
@@ -25,39 +27,70 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_SCHEMA = "block long, content binary"
 MESSAGE_SCHEMA = "receiver long, sender long, message binary"
-EQUATION_SCHEMA = "id string, n_ratings long, equations array<double>"
-
-
-def lay_out(pairs: pa.Table) -> pa.Table:
-    """One row of ``BLOCK_SCHEMA`` from a block's rated pairs, seen from their ``id``."""
-    pairs = pairs.sort_by([("id", "ascending"), ("other_id", "ascending")])
-    own, other = (
-        pc.rank(pairs[name], tiebreaker="dense").to_numpy().astype(np.int64) - 1
-        for name in ("id", "other_id")
-    )
-    is_split, is_other_split, other_block, counts = (
-        pairs[name].to_numpy() for name in ("is_split", "other_is_split", "other_block", "n")
-    )
-    starts = np.flatnonzero(np.diff(own, prepend=-1))
-
-    # The factors arrive as those of the split ids, then those of each sender in turn.
-    arrival = np.where(is_other_split, 0, other_block + 1) << 32 | other
-    receivers, rows = np.divmod(np.unique((other_block << 32 | own)[~is_split]), 1 << 32)
-    receivers, firsts = np.unique(receivers, return_index=True)
-    block = SimpleNamespace(
-        number=pairs["block"][0].as_py(),
-        ids=pairs["id"].take(starts).combine_chunks(),
-        hashes=pairs["hash"].to_numpy()[starts].view(np.uint64),
-        n_ratings=np.add.reduceat(counts, starts),
-        split_rows=np.flatnonzero(is_split[starts]),
-        split_others=sorted(pairs["other_id"].filter(is_other_split).unique().to_pylist()),
-        routes=dict(zip(receivers.tolist(), np.split(rows.astype(np.int32), firsts[1:]))),
-        starts=starts,
-        columns=np.unique(arrival, return_inverse=True)[1].astype(np.int32),
+RESULT_SCHEMA = "id string, n_ratings long, factors array<double>, equations array<double>"
+ERROR_SCHEMA = "squared_error double, clamped_error double, squared_size double"
+
+# Equations are set up and solved for about this many of a block's pairs at a time.
+PAIRS_PER_CHUNK = 16_384
+
+
+def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of ``BLOCK_SCHEMA`` from rated pairs that are sorted by ``block`` and ``id``.
+
+    The pairs stream through: only numbers are kept of each, and the text of each id once.
+    """
+    for number, pieces in groupby(_cut_at_blocks(batches), lambda piece: piece["block"][0].as_py()):
+        content = pa.array([pickle.dumps(_gather(number, pieces), protocol=5)])
+        yield pa.record_batch({"block": [number], "content": content})
+
+
+def _cut_at_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        cuts = np.flatnonzero(np.diff(batch["block"].to_numpy(), prepend=-1, append=-1))
+        yield from (batch[first:end] for first, end in pairwise(cuts))
+
+
+def _gather(number: int, pieces: Iterable[pa.RecordBatch]) -> SimpleNamespace:
+    kept, routes, split_others = defaultdict(list), defaultdict(list), set()
+    last_id, n_ids = None, 0
+    for piece in pieces:
+        ids, counts = piece["id"], piece["n"].to_numpy()
+        is_first = np.append(ids[0].as_py() != last_id, pc.not_equal(ids[1:], ids[:-1]))
+        rows = (n_ids - 1 + np.cumsum(is_first)).astype(np.int32)
+        last_id, n_ids = ids[-1].as_py(), rows[-1] + 1
+        kept["heads"].append(piece.select(["id", "hash", "is_split"]).take(is_first.nonzero()[0]))
+        kept["is_first"].append(is_first)
+        kept["counts"].append(counts.astype(np.min_scalar_type(counts.max())))
+        for name in ("column", "star_sum"):
+            kept[name].append(piece[name].to_numpy().copy())
+        split_others.update(piece["split_other"].drop_null().unique().to_pylist())
+
+        receivers = piece["other_block"].to_numpy()
+        order = np.argsort(receivers, kind="stable")
+        order = order[~np.asarray(piece["is_split"])[order]]
+        cuts = np.flatnonzero(np.diff(receivers[order], prepend=-1, append=-1))
+        for first, end in pairwise(cuts):
+            routes[int(receivers[order[first]])].append(rows[order[first:end]])
+
+    for receiver, parts in routes.items():
+        rows = np.concatenate(parts)
+        routes[receiver] = rows[np.diff(rows, prepend=-1) > 0]
+    heads = pa.concat_batches(kept.pop("heads"))
+    starts = np.flatnonzero(np.concatenate(kept.pop("is_first")))
+    counts = np.concatenate(kept.pop("counts"))
+    return SimpleNamespace(
+        number=number,
+        ids=heads["id"],
+        hashes=heads["hash"].to_numpy().view(np.uint64),
+        n_ratings=np.add.reduceat(counts, starts, dtype=np.int64),
+        split_rows=np.flatnonzero(heads["is_split"]),
+        split_others=sorted(split_others),
+        routes=dict(routes),
+        starts=np.append(starts, len(counts)),
+        columns=np.concatenate(kept.pop("column")),
         counts=counts,
-        star_sums=pairs["star_sum"].to_numpy(),
+        star_sums=np.concatenate(kept.pop("star_sum")),
     )
-    return pa.table({"block": [block.number], "content": [pickle.dumps(block)]})
 
 
 def start(stored: pa.Table, rank: int, seed: int, n_blocks: int) -> pa.Table:
@@ -65,50 +98,145 @@ def start(stored: pa.Table, rank: int, seed: int, n_blocks: int) -> pa.Table:
     block = pickle.loads(stored["content"][0].as_buffer())
     multipliers = np.random.default_rng(seed).integers(2**64, size=rank, dtype=np.uint64) | 1
     factors = (block.hashes[:, None] * multipliers) / 2.0**64
-    identity = np.broadcast_to(np.eye(rank), (len(factors), rank, rank))
-    return _send(block, np.concatenate([identity, factors[:, None]], axis=1), n_blocks)
+    shares = {
+        block.ids[row].as_py(): np.vstack([np.eye(rank), factors[row]]) for row in block.split_rows
+    }
+    return _send(block, factors, shares, n_blocks)
 
 
 def step(stored: pa.Table, received: pa.Table, regularisation: float, n_blocks: int) -> pa.Table:
     """Solve for the block's ids and address their factors to the blocks that need them."""
     block = pickle.loads(stored["content"][0].as_buffer())
-    return _send(block, _equations(block, received, regularisation), n_blocks)
+    return _send(block, *_fit(block, _unpack(block, received), regularisation), n_blocks)
 
 
 def finish(stored: pa.Table, received: pa.Table, regularisation: float) -> pa.Table:
-    """The block's share of each id's normal equations, as rows of ``EQUATION_SCHEMA``."""
+    """Rows of ``RESULT_SCHEMA``. Only split ids have ``equations``, which remain to be added up."""
+    block = pickle.loads(stored["content"][0].as_buffer())
+    factors, shares = _fit(block, _unpack(block, received), regularisation)
+    equations = [None] * len(factors)
+    for row, share in zip(block.split_rows, shares.values()):
+        equations[row] = share.ravel()
+    numbers = pa.list_(pa.float64())
+    lists = pa.FixedSizeListArray.from_arrays(factors.ravel(), factors.shape[1]).cast(numbers)
+    columns = [block.ids, block.n_ratings, lists, pa.array(equations, numbers)]
+    return pa.table(columns, ["id", "n_ratings", "factors", "equations"])
+
+
+def report(
+    stored: pa.Table,
+    received: pa.Table,
+    regularisation: float,
+    n_blocks: int,
+    scale: tuple[float, float],
+) -> pa.Table:
+    """Solve for the block's ids and measure their errors, in messages for ``add_up``.
+
+    The pairs of a split id wait there for its other shares. Reports go to the receiver
+    ``-1 - block``, which tells them from factors.
+    """
     block = pickle.loads(stored["content"][0].as_buffer())
-    equations = _equations(block, received, regularisation)
-    lists = pa.FixedSizeListArray.from_arrays(equations.ravel(), equations[0].size)
-    columns = [block.ids, block.n_ratings, lists.cast(pa.list_(pa.float64()))]
-    return pa.table(columns, ["id", "n_ratings", "equations"])
+    known = _unpack(block, received)
+    factors, shares = _fit(block, known, regularisation)
+
+    def rated(pairs: np.ndarray | slice) -> tuple[np.ndarray, ...]:
+        return known[block.columns[pairs]], block.counts[pairs], block.star_sums[pairs]
+
+    totals = np.zeros(3)
+    for first, end in _chunks(block):
+        rows = np.repeat(np.arange(first, end), np.diff(block.starts[first : end + 1]))
+        whole = np.flatnonzero(~np.isin(rows, block.split_rows))
+        totals += _errors(factors[rows[whole]], *rated(block.starts[first] + whole), scale)
+    waiting = {
+        block.ids[row].as_py(): rated(slice(*block.starts[row : row + 2]))
+        for row in block.split_rows
+    }
+    contents = {-1 - to: (np.zeros(3), {}, shares) for to in range(n_blocks) if shares}
+    return _messages(block, (contents | {-1 - block.number: (totals, waiting, shares)}).items())
+
+
+def add_up(reports: pa.Table, scale: tuple[float, float]) -> pa.Table:
+    """One row of ``ERROR_SCHEMA``, the sums over a block's ratings, from the reports sent to it."""
+    contents = [pickle.loads(sent.as_buffer()) for sent in reports.sort_by("sender")["message"]]
+    totals = sum(own for own, _, _ in contents)
+    for _, waiting, _ in contents:
+        for name, rated in waiting.items():
+            own = _solve(sum(shares.get(name, 0) for _, _, shares in contents))
+            totals += _errors(own, *rated, scale)
+    return pa.table(list(totals[:, None]), ["squared_error", "clamped_error", "squared_size"])
+
+
+def _errors(
+    own: np.ndarray,
+    known: np.ndarray,
+    counts: np.ndarray,
+    star_sums: np.ndarray,
+    scale: tuple[float, float],
+) -> np.ndarray:
+    """The sums of ``ERROR_SCHEMA``, with each rating taken to be the mean of its pair."""
+    scores, means = (own * known).sum(1), star_sums / counts
+    sizes = (own * own + known * known).sum(1)
+    terms = np.stack([(scores - means) ** 2, (scores.clip(*scale) - means) ** 2, sizes])
+    return (terms * counts).sum(1)
 
 
 def _solve(equations: np.ndarray) -> np.ndarray:
     return np.linalg.solve(equations[..., :-1, :], equations[..., -1, :, None])[..., 0]
 
 
-def _equations(block: SimpleNamespace, received: pa.Table, regularisation: float) -> np.ndarray:
-    """Per id the rows of its penalised Gram matrix, followed by the right-hand side."""
-    whole, split = [], defaultdict(float)
-    for message in received.sort_by("sender")["message"]:
-        factors, shares = pickle.loads(message.as_buffer())
-        whole.append(factors)
+def _unpack(block: SimpleNamespace, received: pa.Table) -> np.ndarray:
+    """The factors of the other kind: those of the split ids, then those of each sender in turn."""
+    known, split, filled = None, defaultdict(float), len(block.split_others)
+    for position in np.argsort(received["sender"].to_numpy()):
+        factors, shares = pickle.loads(received["message"][position].as_buffer())
+        if known is None:
+            known = np.empty((block.columns.max() + 1, factors.shape[1]))
+        known[filled : filled + len(factors)] = factors
+        filled += len(factors)
         for name, share in shares.items():
             split[name] += share
-    joined = [_solve(split[name]) for name in block.split_others]
-    known = np.vstack([*joined, *whole])[block.columns]
-    weights = [*(known.T * block.counts), block.star_sums]
-    equations = np.stack([np.add.reduceat(known * w[:, None], block.starts) for w in weights], 1)
-    diagonal = np.arange(known.shape[1])
-    equations[:, diagonal, diagonal] += regularisation * block.n_ratings[:, None]
-    return equations
+    for row, name in enumerate(block.split_others):
+        known[row] = _solve(split[name])
+    return known
 
 
-def _send(block: SimpleNamespace, equations: np.ndarray, n_blocks: int) -> pa.Table:
-    factors = _solve(equations)
-    shares = {block.ids[row].as_py(): equations[row] for row in block.split_rows}
-    receivers = list(range(n_blocks) if shares else block.routes)
-    messages = [pickle.dumps((factors[block.routes.get(to, [])], shares)) for to in receivers]
-    senders = [block.number] * len(receivers)
-    return pa.table({"receiver": receivers, "sender": senders, "message": messages})
+def _chunks(block: SimpleNamespace) -> Iterator[tuple[int, int]]:
+    """Ranges of the block's ids with about ``PAIRS_PER_CHUNK`` pairs each."""
+    numbers = block.starts[:-1] // PAIRS_PER_CHUNK
+    return pairwise(np.flatnonzero(np.diff(numbers, prepend=-1, append=-1)))
+
+
+def _fit(
+    block: SimpleNamespace, known: np.ndarray, regularisation: float
+) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The factors of the block's ids, and its shares of the equations of the split ones.
+
+    Equations are the rows of the penalised Gram matrix, followed by the right-hand side.
+    """
+    factors, shares = np.empty((len(block.ids), known.shape[1])), {}
+    diagonal = np.arange(known.shape[1])
+    for first, end in _chunks(block):
+        pairs = slice(block.starts[first], block.starts[end])
+        rated, starts = known[block.columns[pairs]], block.starts[first:end] - pairs.start
+        weights = [*(rated.T * block.counts[pairs]), block.star_sums[pairs]]
+        equations = np.stack([np.add.reduceat(rated * w[:, None], starts) for w in weights], 1)
+        equations[:, diagonal, diagonal] += regularisation * block.n_ratings[first:end, None]
+        factors[first:end] = _solve(equations)
+        for row in block.split_rows[(block.split_rows >= first) & (block.split_rows < end)]:
+            shares[block.ids[row].as_py()] = equations[row - first].copy()
+    return factors, shares
+
+
+def _send(
+    block: SimpleNamespace, factors: np.ndarray, shares: dict[str, np.ndarray], n_blocks: int
+) -> pa.Table:
+    receivers = range(n_blocks) if shares else block.routes
+    return _messages(block, ((to, (factors[block.routes.get(to, [])], shares)) for to in receivers))
+
+
+def _messages(block: SimpleNamespace, contents: Iterable[tuple[int, tuple]]) -> pa.Table:
+    """Rows of ``MESSAGE_SCHEMA``, packed one by one so that no second copy of them all is held."""
+    return pa.concat_tables(
+        pa.table({"receiver": [to], "sender": [block.number], "message": [pickle.dumps(content)]})
+        for to, content in contents
+    )

@@ -95,17 +95,14 @@ def factor_grid_search(ratings: DataFrame, grid: Sequence[FactorSettings]) -> Da
     )
 
     def assess(settings: FactorSettings) -> DataFrame:
-        return (
-            trainer.fit(settings)
-            .score(union_all([history, warm]))
-            .agg(
-                F.lit(settings.rank).alias("rank"),
-                F.lit(settings.regularisation).alias("regularisation"),
-                F.count("actual").alias("n_held"),
-                rmse(clamp("mean_stars") - F.col("actual")).alias("baseline_rmse"),
-                rmse(clamp("score") - F.col("stars")).alias("train_rmse"),
-                rmse(clamp("score") - F.col("actual")).alias("holdout_rmse"),
-            )
+        model, fit = trainer.fit_and_measure(settings)
+        return union_all([model.score(warm), fit]).agg(
+            F.lit(settings.rank).alias("rank"),
+            F.lit(settings.regularisation).alias("regularisation"),
+            F.count("actual").alias("n_held"),
+            rmse(clamp("mean_stars") - F.col("actual")).alias("baseline_rmse"),
+            F.max("clamped_rmse").alias("train_rmse"),
+            rmse(clamp("score") - F.col("actual")).alias("holdout_rmse"),
         )
 
     with trainer:

@@ -28,15 +28,16 @@ def skew_join(
 
     Spark splits a skewed join only if both inputs come straight from the join's own shuffles
     and no later step reuses their partitioning. Joining rows to an aggregate of the same key,
-    or aggregating by it afterwards, breaks that silently. Adding the key's hash to the join
-    keys gives the join a partitioning of its own. Small inputs are still broadcast as usual.
+    or aggregating by it afterwards, breaks that silently. A further key, derived from the
+    others, gives the join a partitioning of its own. It nearly always has the same value, so it
+    takes no room in a compressed shuffle. Small inputs are still broadcast as usual.
     """
     keys = _names(on)
     types, lookup_types = dict(rows.dtypes), dict(lookup.dtypes)
     if any(types[key] != lookup_types[key] for key in keys):
         raise TypeError(f"{keys} must have the same types on both sides, or their hashes differ")
-    route = F.xxhash64(*keys).alias("_route")
-    joined = rows.select("*", route).join(lookup.select("*", route), ["_route", *keys], how)
+    route = (F.xxhash64(*keys) == 0).alias("_route")
+    joined = rows.select("*", route).join(lookup.select("*", route), [*keys, "_route"], how)
     return joined.drop("_route")
 
 
