@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlode.functions.stars import clamp
@@ -16,9 +16,34 @@ def pearson(x: str, y: str) -> Column:
     A covariance no larger than the rounding error of its inputs counts as zero. Otherwise noise
     would decide whether two uncorrelated users are neighbours.
     """
-    covariance = F.covar_pop(x, y)
-    spread_x, spread_y = F.stddev_pop(x), F.stddev_pop(y)
-    noise = _ROUNDING_NOISE * (F.max(F.abs(x)) * spread_y + F.max(F.abs(y)) * spread_x)
+    largest = F.max(F.abs(x)), F.max(F.abs(y))
+    return _correlation(F.covar_pop(x, y), F.stddev_pop(x), F.stddev_pop(y), *largest)
+
+
+def with_pearson(rows: DataFrame, x: str, y: str, name: str) -> DataFrame:
+    """Add to each row ``pearson`` of two of its arrays, which are equally long and not empty."""
+
+    def mean(values: Column | str) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda total, one: total + one) / F.size(values)
+
+    def covariance(one: str, other: str) -> Column:
+        centres = F.col(f"_mean_{one}"), F.col(f"_mean_{other}")
+        return mean(F.zip_with(one, other, lambda a, b: (a - centres[0]) * (b - centres[1])))
+
+    moments = {f"_spread_{side}": F.sqrt(covariance(side, side)) for side in (x, y)}
+    moments = {"_covariance": covariance(x, y), **moments}
+    largest = [F.greatest(F.array_max(side), -F.array_min(side)) for side in (x, y)]
+    return (
+        rows.withColumns({f"_mean_{side}": mean(side) for side in (x, y)})
+        .withColumns(moments)
+        .select(*rows.columns, _correlation(*map(F.col, moments), *largest).alias(name))
+    )
+
+
+def _correlation(
+    covariance: Column, spread_x: Column, spread_y: Column, largest_x: Column, largest_y: Column
+) -> Column:
+    noise = _ROUNDING_NOISE * (largest_x * spread_y + largest_y * spread_x)
     correlation = clamp(F.try_divide(covariance, spread_x * spread_y), -1.0, 1.0)
     return F.coalesce(F.when(F.abs(covariance) > noise, correlation), F.lit(0.0))
 

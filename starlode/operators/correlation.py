@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlode.functions.statistics import pearson
+from starlode.functions.statistics import pearson, with_pearson
 from starlode.operators import overlap
+from starlode.operators.ids import with_codes
 from starlode.operators.matches import Copies, Matches
 from starlode.operators.ratings import latest_ratings
 from starlode.plans.lineage import materialize
@@ -23,7 +24,7 @@ RANKING_DECIMALS = 9
 def rating_entries(ratings: DataFrame) -> DataFrame:
     """The rating matrix as entries of users' baskets with their ``stars``.
 
-    The searches below read entries several times, so callers materialize them.
+    ``correlated_users`` reads entries many times, so its callers materialize them, best as codes.
     """
     return latest_ratings(ratings).toDF("basket_id", "item", "stars")
 
@@ -58,16 +59,29 @@ def correlated_users(
     condensed = materialize(condensed)
     candidates = overlap.overlap_candidates(condensed, min_shared, wanted=is_wanted)
     pairs = candidates.unionByName(copies.own_pairs(is_large_enough))
-    shared = overlap.common_items(pairs, condensed, value="stars")
-    links = shared.groupBy("id_1", "id_2").agg(*_measures())
-    return Matches(copies, materialize(links.filter(F.col("n_shared") >= min_shared)))
+    return Matches(copies, _weigh(pairs, condensed, min_shared))
+
+
+def _weigh(pairs: DataFrame, entries: DataFrame, min_shared: int) -> DataFrame:
+    """Most pairs are weighed where their ratings meet; only those of busy users are gathered."""
+    is_enough, stars = F.col("n_shared") >= min_shared, ("stars_1", "stars_2")
+    pages = overlap.common_pages(pairs, entries, value="stars")
+    pages = pages.withColumn("n_shared", F.size("item").cast("long"))
+    parts = F.when(~F.col("is_whole"), F.arrays_zip(*stars)).alias("parts")
+    weighed = with_pearson(pages.filter(is_enough | ~F.col("is_whole")), *stars, "weight")
+    weighed = materialize(weighed.select("id_1", "id_2", "n_shared", "weight", parts))
+    cells = weighed.select("id_1", "id_2", F.inline("parts").alias(*stars))
+    gathered = materialize(cells.groupBy("id_1", "id_2").agg(*_measures()).filter(is_enough))
+    return weighed.filter("parts IS NULL").drop("parts").unionByName(gathered)
 
 
 def nearest_users(entries: DataFrame, k: int = 10, min_shared: int = 3) -> DataFrame:
     """For each ``user_id`` the ``k`` others with the highest positive weight."""
+    entries, (users, _) = with_codes(entries, "basket_id", "item")
     agreeing = correlated_users(entries, min_shared).where(F.col("weight") > 0)
     nearest = agreeing.nearest(F.round("weight", RANKING_DECIMALS), k)
-    return nearest.withColumnRenamed("id", "user_id")
+    named = users.decode(users.decode(nearest, "id"), "neighbour_id")
+    return named.withColumnRenamed("id", "user_id")
 
 
 def _measures() -> list[Column]:

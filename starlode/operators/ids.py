@@ -1,12 +1,15 @@
-"""Dense integer indexes for text ids, as matrix methods need them."""
+"""Dense integer indexes for text ids, for matrix methods and for jobs with many shuffles."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlode.operators.baskets import KINDS
 from starlode.plans.branches import run_each
+from starlode.plans.lineage import materialize
 from starlode.plans.ranking import number_rows
 from starlode.plans.skew import skew_join
 
@@ -41,3 +44,58 @@ def _translate(rows: DataFrame, dictionaries: Dictionaries, source: str, target:
         words = dictionary.select(source, target).toDF(f"{kind}_{source}", f"{kind}_{target}")
         rows = skew_join(rows, words, f"{kind}_{source}", "left")
     return rows
+
+
+@dataclass(frozen=True)
+class Codes:
+    """Small numbers that stand in for text ids, and take a fraction of their room in a shuffle.
+
+    Codes sort as their ids do, so ties fall the same way. Without a ``dictionary``, ids stand for
+    themselves.
+    """
+
+    dictionary: DataFrame | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> Codes:
+        """Number the ids of a column. Ids that are not text, such as codes, are left alone."""
+        if dict(rows.dtypes)[column] != "string":
+            return cls()
+        ids = rows.select(F.col(column).alias("id")).dropna().distinct()
+        return cls(number_rows(ids, ["id"], "idx", start=0))
+
+    def encode(self, rows: DataFrame, column: str) -> DataFrame:
+        """Replace the ids in a column by their codes; null for a null or unknown id."""
+        return self._replace(rows, column, "id", "idx")
+
+    def decode(self, rows: DataFrame, column: str) -> DataFrame:
+        """Replace the codes in a column by their ids."""
+        return self._replace(rows, column, "idx", "id")
+
+    def decode_sets(self, rows: DataFrame, column: str) -> DataFrame:
+        """Replace the non-empty sets of codes in distinct rows by the sets of their ids."""
+        if self.dictionary is None:
+            return rows
+        members = self.decode(rows.withColumn("_member", F.explode(column)), "_member")
+        ids = F.sort_array(F.collect_list("_member")).alias("_ids")
+        gathered = members.groupBy(*rows.columns).agg(ids)
+        return gathered.withColumn(column, F.col("_ids")).drop("_ids")
+
+    def _replace(self, rows: DataFrame, column: str, source: str, target: str) -> DataFrame:
+        if self.dictionary is None:
+            return rows
+        words = self.dictionary.select(source, target).toDF(column, "_word")
+        found = skew_join(rows, words, column, "left")
+        return found.withColumn(column, F.col("_word")).select(*rows.columns)
+
+
+def with_codes(rows: DataFrame, *columns: str) -> tuple[DataFrame, list[Codes]]:
+    """The rows, materialized with codes in the named columns, and the ``Codes`` of each column.
+
+    ``rows`` is read several times.
+    """
+    codes = run_each(rows.sparkSession, lambda column: Codes.of(rows, column), columns)
+    coded = rows
+    for column, own in zip(columns, codes):
+        coded = own.encode(coded, column)
+    return materialize(coded), codes

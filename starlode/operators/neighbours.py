@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starlode.functions.stars import clamp
 from starlode.operators import correlation
 from starlode.operators.baskets import PAIR, basket_sizes
+from starlode.operators.ids import with_codes
 from starlode.operators.matches import Matches
 from starlode.operators.ratings import MEAN_DEFAULT, MODEL_DEFAULT, flag_cold_requests, user_means
 from starlode.operators.similarity import SIMILAR_FROM, similar_baskets
@@ -57,12 +58,15 @@ def predict_at_thresholds(
     Weights are rounded to ``decimals``, so that a weight of exactly one half is not above one half
     by rounding error.
     """
+    ratings, (users, businesses) = with_codes(ratings.select("rating_id", *PAIR, "stars"), *PAIR)
+    coded = requests.select(*PAIR, F.struct(*requests.columns).alias("request"))
+    coded = materialize(businesses.encode(users.encode(coded, "user_id"), "business_id"))
     entries = materialize(correlation.rating_entries(ratings))
     matches, deviations, flagged = run_all(
         ratings.sparkSession,
-        lambda: correlation.correlated_users(entries, wanted=requests),
+        lambda: correlation.correlated_users(entries, wanted=coded),
         lambda: materialize(_deviations(ratings, entries)),
-        lambda: materialize(flag_cold_requests(ratings, requests)),
+        lambda: materialize(flag_cold_requests(ratings, coded.select(*PAIR).dropna().distinct())),
     )
     weight = F.col("weight")
     rounded = replace(matches, links=matches.links.withColumn("weight", F.round(weight, decimals)))
@@ -79,11 +83,20 @@ def predict_at_thresholds(
         .agg(*_tally())
     )
     estimate = F.col("mean_stars") + F.zeroifnull(_average())
-    stars = F.when(F.col("is_cold"), default).otherwise(clamp(estimate))
+    answered = skew_join(asked.withColumn("min_weight", threshold), tallies, key, "left")
+    answer = F.struct("min_weight", "n_neighbours", clamp(estimate).alias("stars"))
+    answers = answered.groupBy(*PAIR).agg(F.collect_list(answer).alias("answers"))
+    unanswered = F.transform(
+        F.lit([float(value) for value in thresholds]),
+        lambda value: F.struct(
+            value.alias("min_weight"), F.lit(0).alias("n_neighbours"), F.lit(default).alias("stars")
+        ),
+    )
     return (
-        skew_join(asked.withColumn("min_weight", threshold), tallies, key, "left")
+        skew_join(coded, answers, PAIR, "left")
+        .select("request", F.inline(F.coalesce("answers", unanswered)))
         .fillna(0, "n_neighbours")
-        .select(*requests.columns, "min_weight", "n_neighbours", stars.alias("stars"))
+        .select("request.*", "min_weight", "n_neighbours", "stars")
     )
 
 

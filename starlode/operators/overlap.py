@@ -63,7 +63,16 @@ def size_pairs(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
 def common_items(
     pairs: DataFrame, entries: DataFrame, within: Sequence[str] = (), value: str | None = None
 ) -> DataFrame:
-    """One row per pair and ``item`` that both hold, and their ``value`` columns if one is named.
+    """One row per pair and ``item`` that both hold, and their ``value`` if one is named."""
+    lists = ["item", *([f"{value}_1", f"{value}_2"] if value else [])]
+    shared = common_pages(pairs, entries, within, value)
+    return shared.select(*pairs.columns, F.inline(F.arrays_zip(*lists)).alias(*lists))
+
+
+def common_pages(
+    pairs: DataFrame, entries: DataFrame, within: Sequence[str] = (), value: str | None = None
+) -> DataFrame:
+    """``common_items`` as parallel arrays; ``is_whole`` if they hold all that the pair shares.
 
     Baskets travel as pages: maps of bounded size, to which items are dealt by hash. Most have
     one page. Each page of the smaller basket fetches only those pages of the larger one on
@@ -88,12 +97,13 @@ def common_items(
         )
     )
     page_key = [*within, "id_2", "page"]
-    both = F.explode(F.array_intersect(F.map_keys("cells_2"), F.map_keys("cells_1")))
-    values = [F.col(f"cells_{side}")[F.col("item")].alias(f"{value}_{side}") for side in (1, 2)]
+    both = F.array_intersect(F.map_keys("cells_2"), F.map_keys("cells_1"))
+    values = [f"transform(item, own -> cells_{side}[own]) AS {value}_{side}" for side in (1, 2)]
     return (
         skew_join(walked, pages.toDF(*page_key, "cells_2"), page_key)
-        .withColumn("item", both)
-        .select(*pairs.columns, "item", *(values if value else []))
+        .withColumn("item", F.explode(F.filter(F.array(both), lambda items: F.size(items) > 0)))
+        .withColumn("is_whole", ~has_pages & (F.col("n_1") <= PAGE_ITEMS))
+        .select(*pairs.columns, "is_whole", "item", *map(F.expr, values if value else []))
     )
 
 
