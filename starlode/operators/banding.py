@@ -7,15 +7,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starlode.operators.ids import with_codes
 from starlode.operators.matches import Copies
 from starlode.operators.minhash import Banding, minhash_signatures, shared_buckets
 from starlode.operators.similarity import SIMILAR_FROM, similar_baskets
-from starlode.plans.branches import run_all, settings_table, union_all
+from starlode.plans.branches import run_all, run_each, settings_table, union_all
 from starlode.plans.lineage import materialize, measure
+from starlode.plans.ranking import top_per_group
 from starlode.plans.skew import fan_out, skew_join, tiled_join
 
 _COUNTS = ("n_true", "n_candidates", "n_found")
 
+# The pairs of a bucket with more members than this, a crowd, are counted without being listed.
+LISTED_UP_TO = 16
+
 
 def banding_sweep(
     entries: DataFrame, bandings: Sequence[Banding], threshold: float = SIMILAR_FROM
@@ -25,21 +30,22 @@ def banding_sweep(
     All bandings must cut signatures of one length.
     """
     spark = entries.sparkSession
-    entries = materialize(entries)
-    signatures, copies = run_all(
-        spark,
-        lambda: materialize(minhash_signatures(entries, bandings[0].length)),
-        lambda: Copies.of_baskets(entries, F.col("item")),
-    )
-    distinct = copies.condense(entries).drop("n_items")
-    candidates, true_pairs = run_all(
+    entries, _ = with_codes(entries, "basket_id")
+    copies = Copies.of_baskets(entries, F.col("item"))
+    distinct = materialize(copies.condense(entries).drop("n_items"))
+    (listed, crowds), true_pairs = run_all(
         spark,
-        lambda: _count_candidates(signatures, bandings),
-        lambda: similar_baskets(distinct, threshold).pairs(),
+        lambda: _fill_buckets(minhash_signatures(distinct, bandings[0].length), bandings),
+        lambda: similar_baskets(with_codes(distinct, "item")[0], threshold).pairs(),
     )
-    found = _count_found(true_pairs, copies, signatures, bandings)
+    apart = _with_n_pairs(_with_crowd(listed, crowds).filter("NOT in_crowd"), copies)
+    terms = [
+        apart.selectExpr("n_bands", "n_pairs AS n_candidates"),
+        _count_in_crowds(crowds, copies),
+        _count_found(true_pairs, copies, listed, crowds, bandings),
+    ]
     return (
-        union_all([settings_table(spark, Banding._fields, bandings), candidates, found])
+        union_all([settings_table(spark, Banding._fields, bandings), *terms])
         .groupBy("n_bands")
         .agg(F.max("band_size").alias("band_size"), *[F.sum(name).alias(name) for name in _COUNTS])
         .fillna(0)
@@ -58,28 +64,77 @@ def _per_banding(
     return F.inline(F.array(*rows))
 
 
-def _count_candidates(signatures: DataFrame, bandings: Sequence[Banding]) -> DataFrame:
-    """Terms that sum to each banding's number of distinct candidates, which are never listed.
+def _fill_buckets(signatures: DataFrame, bandings: Sequence[Banding]) -> list[DataFrame]:
+    """Per banding, the distinct pairs that share a small bucket, and each basket's crowds.
+
+    The crowds are ``places``: each a ``bucket`` with its ``n_members``, the largest first.
+    """
+    signatures, signed = measure(signatures)
+    n_buckets = signed["rows"] * sum(banding.n_bands for banding in bandings)
+
+    def buckets(rows: DataFrame) -> DataFrame:
+        cut = rows.select("basket_id", _per_banding(bandings, "buckets", Banding.buckets))
+        return cut.select("basket_id", "n_bands", F.explode("buckets").alias("bucket"))
+
+    spread = buckets(fan_out(signatures, ["basket_id"], n_buckets))
+    is_crowd = F.size("members") > LISTED_UP_TO
+    shared, seen = measure(
+        top_per_group(spread, ["bucket", "n_bands"], ["basket_id"], LISTED_UP_TO + 1)
+        .groupBy("bucket", "n_bands")
+        .agg(F.collect_list("basket_id").alias("members"))
+        .filter(F.size("members") > 1),
+        n_crowds=F.count_if(is_crowd),
+    )
+    listed = (
+        shared.filter(~is_crowd)
+        .withColumn("id_1", F.explode("members"))
+        .select("id_1", F.explode("members").alias("id_2"), "n_bands")
+        .filter("id_1 < id_2")
+        .distinct()
+    )
+    names = materialize(shared.filter(is_crowd).select("bucket"))
+    crowded = skew_join(buckets(signatures), names, "bucket", "semi")
+    largest_first = F.sort_array(F.collect_list(F.struct("n_members", "bucket")), asc=False)
+    crowds = (
+        shared_buckets(materialize(crowded.filter(F.lit(seen["n_crowds"] > 0))))
+        .groupBy("basket_id", "n_bands")
+        .agg(largest_first.alias("places"))
+    )
+    return run_each(signatures.sparkSession, materialize, [listed, crowds])
+
+
+def _with_crowd(pairs: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Add ``in_crowd``: whether the pair shares a crowd under the banding ``n_bands``."""
+    for side in (1, 2):
+        key = [f"id_{side}", "n_bands"]
+        own = crowds.select("basket_id", "n_bands", "places.bucket").toDF(*key, f"crowds_{side}")
+        pairs = skew_join(pairs, own, key, "left")
+    in_crowd = F.coalesce(F.arrays_overlap("crowds_1", "crowds_2"), F.lit(False))
+    return pairs.withColumn("in_crowd", in_crowd).drop("crowds_1", "crowds_2")
+
+
+def _with_n_pairs(pairs: DataFrame, copies: Copies) -> DataFrame:
+    """Add ``n_pairs``, the number of pairs of baskets that a pair of groups stands for."""
+    sizes = copies.groups.filter("n_copies > 1").select("id", "n_copies")
+    for side in (1, 2):
+        pairs = skew_join(pairs, sizes.toDF(f"id_{side}", f"copies_{side}"), f"id_{side}", "left")
+    n_pairs = F.expr("if(id_1 = id_2, copies_1 * (copies_1 - 1) div 2, copies_1 * copies_2)")
+    return pairs.fillna(1, ["copies_1", "copies_2"]).withColumn("n_pairs", n_pairs)
+
+
+def _count_in_crowds(crowds: DataFrame, copies: Copies) -> DataFrame:
+    """Terms that sum to the pairs from different groups that share a crowd.
 
     A pair is counted in the largest bucket that it shares. Members of a bucket that lie in the
     same larger buckets are interchangeable for that, so they are merged before they are paired.
     The crowded buckets of a popular item shrink most, the largest to a single row.
     """
-    n_buckets = signatures.count() * sum(banding.n_bands for banding in bandings)
-    buckets = (
-        fan_out(signatures, ["basket_id"], n_buckets)
-        .select("basket_id", _per_banding(bandings, "buckets", Banding.buckets))
-        .select("basket_id", "n_bands", F.explode("buckets").alias("bucket"))
-    )
-    largest_first = F.sort_array(F.collect_list(F.struct("n_members", "bucket")), asc=False)
     larger = F.slice("places.bucket", 1, F.col("rank")).alias("larger")
     kinds, extent = measure(
-        shared_buckets(buckets)
-        .groupBy("basket_id", "n_bands")
-        .agg(largest_first.alias("places"))
-        .select("n_bands", "places", F.posexplode("places").alias("rank", "place"))
+        crowds.join(copies.groups.selectExpr("id AS basket_id", "n_copies"), "basket_id")
+        .select("*", F.posexplode("places").alias("rank", "place"))
         .groupBy("n_bands", "place.bucket", "place.n_members", larger)
-        .count(),
+        .agg(F.expr("sum(n_copies) AS count"), F.expr("sum(n_copies * n_copies) AS squares")),
         most_per_key=F.zeroifnull(F.max("n_members")),
     )
 
@@ -90,24 +145,31 @@ def _count_candidates(signatures: DataFrame, bandings: Sequence[Banding]) -> Dat
         .filter("larger_1 < larger_2 AND NOT arrays_overlap(larger_1, larger_2)")
         .selectExpr("n_bands", "count_1 * count_2 AS n_candidates")
     )
-    inside = kinds.filter("size(larger) = 0").selectExpr("n_bands", "count * (count - 1) div 2")
-    return between.union(inside)
+    firsts = kinds.filter("size(larger) = 0")
+    return between.union(firsts.selectExpr("n_bands", "(count * count - squares) div 2"))
 
 
 def _count_found(
-    true_pairs: DataFrame, copies: Copies, signatures: DataFrame, bandings: Sequence[Banding]
+    true_pairs: DataFrame,
+    copies: Copies,
+    listed: DataFrame,
+    crowds: DataFrame,
+    bandings: Sequence[Banding],
 ) -> DataFrame:
-    """Terms that sum to ``n_true`` and ``n_found``, given the true pairs of groups of copies."""
-    groups = copies.groups.selectExpr("id AS basket_id", "n_copies")
-    signed = groups.join(signatures, "basket_id").select("basket_id", "n_copies", "signature")
-    pairs = union_all([true_pairs, copies.own_pairs(F.col("n_copies") > 1)])
-    for side in (1, 2):
-        described = signed.toDF(f"id_{side}", f"copies_{side}", f"signature_{side}")
-        pairs = skew_join(pairs, described, f"id_{side}")
+    """Terms that sum to ``n_true`` and ``n_found``, given the true pairs of groups of copies.
 
-    def agree(banding: Banding) -> Column:
-        return F.arrays_overlap(banding.buckets("signature_1"), banding.buckets("signature_2"))
-
-    n_pairs = F.expr("if(id_1 = id_2, copies_1 * (copies_1 - 1) div 2, copies_1 * copies_2)")
-    judged = pairs.select(n_pairs.alias("n_true"), _per_banding(bandings, "is_found", agree))
-    return judged.selectExpr("n_bands", "n_true", "if(is_found, n_true, 0) AS n_found")
+    Copies agree on every band, so the pairs within a group count as candidates too.
+    """
+    pairs = union_all([true_pairs, copies.own_pairs(F.col("n_copies") > 1)])
+    n_bands = F.explode(F.lit([banding.n_bands for banding in bandings])).alias("n_bands")
+    tried = _with_n_pairs(pairs, copies).select("id_1", "id_2", "n_pairs", n_bands)
+    return (
+        _with_crowd(tried, crowds)
+        .join(listed.withColumn("is_listed", F.lit(True)), listed.columns, "left")
+        .selectExpr(
+            "n_bands",
+            "n_pairs AS n_true",
+            "if(id_1 = id_2, n_pairs, 0) AS n_candidates",
+            "if(id_1 = id_2 OR in_crowd OR is_listed, n_pairs, 0) AS n_found",
+        )
+    )
