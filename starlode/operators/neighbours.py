@@ -20,7 +20,7 @@ from starlode.operators.ids import with_codes
 from starlode.operators.matches import Matches
 from starlode.operators.ratings import MEAN_DEFAULT, MODEL_DEFAULT, flag_cold_requests, user_means
 from starlode.operators.similarity import SIMILAR_FROM, similar_baskets
-from starlode.plans.branches import run_all
+from starlode.plans.branches import run_all, union_all
 from starlode.plans.lineage import materialize, measure
 from starlode.plans.ranking import top_per_group
 from starlode.plans.skew import skew_join, tiled_join
@@ -136,25 +136,26 @@ def recommend_user_cf(
     ratings: DataFrame, k: int = 5, n_nearest: int = 10, min_shared: int = 3, min_votes: int = 2
 ) -> DataFrame:
     """For each user the ``k`` best unrated businesses that ``min_votes`` nearest users rated."""
+    ratings, (users, businesses) = with_codes(ratings.select("rating_id", *PAIR, "stars"), *PAIR)
     entries = materialize(correlation.rating_entries(ratings))
     nearest, deviations = run_all(
         ratings.sparkSession,
         lambda: correlation.nearest_users(entries, n_nearest, min_shared),
         lambda: materialize(_deviations(ratings, entries)),
     )
-    candidates = _tally_all_businesses(nearest, deviations, min_votes)
-    unrated = candidates.join(entries.toDF(*PAIR, "stars"), list(PAIR), "anti")
+    unrated = _tally_all_businesses(nearest, deviations, min_votes)
     scored = skew_join(unrated, user_means(ratings), "user_id").withColumn(
         "stars", clamp(F.col("mean_stars") + _average())
     )
     order = [F.round("stars", correlation.RANKING_DECIMALS).desc(), "business_id"]
-    return top_per_group(scored, ["user_id"], order, k).select(
+    best = top_per_group(scored, ["user_id"], order, k).select(
         "user_id", "place", "business_id", F.col("n_neighbours").cast("int"), "stars"
     )
+    return businesses.decode(users.decode(best, "user_id"), "business_id")
 
 
 def _tally_all_businesses(nearest: DataFrame, deviations: DataFrame, min_votes: int) -> DataFrame:
-    """Per user, a tally for each business that at least ``min_votes`` of their neighbours rated.
+    """Per user, a tally for each business new to them that ``min_votes`` or more neighbours rated.
 
     If two votes are needed, the busiest neighbour cannot propose a business alone. That
     neighbour's ratings are then only looked up, so a user who has rated everything is not
@@ -167,15 +168,24 @@ def _tally_all_businesses(nearest: DataFrame, deviations: DataFrame, min_votes:
         skew_join(nearest, sizes, "neighbour_id")
         .withColumn("busiest", busiest)
         .selectExpr("*", "busiest.neighbour_id AS busiest_id", "busiest.weight AS busiest_weight")
-        .filter(~F.col("neighbour_id").eqNullSafe(F.col("busiest_id"))),
+        .filter(~F.col("neighbour_id").eqNullSafe(F.col("busiest_id")))
+        .select("user_id", "neighbour_id", "weight", "n_items", "busiest_id", "busiest_weight"),
         n_votes=F.sum("n_items"),
     )
     votes = deviations.toDF("neighbour_id", "business_id", "value")
+    cast = tiled_join(proposers, votes, "neighbour_id", n_matches=seen["n_votes"])
+    # A user's own ratings ride along with the votes, and strike out their businesses at once.
+    own = deviations.selectExpr("basket_id AS user_id", "item AS business_id", "true AS is_rated")
     proposals = (
-        tiled_join(proposers, votes, "neighbour_id", n_matches=seen["n_votes"])
-        .withColumn("n_votes", F.lit(1))
-        .groupBy(*PAIR, F.col("busiest_id").alias("neighbour_id"), "busiest_weight")
-        .agg(*_tally())
+        union_all([cast.withColumn("n_votes", F.lit(1)), own])
+        .groupBy(*PAIR)
+        .agg(
+            F.max("busiest_id").alias("neighbour_id"),
+            F.max("busiest_weight").alias("busiest_weight"),
+            F.max("is_rated").alias("is_rated"),
+            *_tally(),
+        )
+        .filter("is_rated IS NULL")
     )
     with_busiest = skew_join(proposals, votes, ["neighbour_id", "business_id"], "left")
     tallies = _add_vote(with_busiest, "busiest_weight", "value")
