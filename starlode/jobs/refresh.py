@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from starlode.operators import increments
 from starlode.operators.baskets import business_baskets, user_baskets
 from starlode.operators.containment import count_itemset_support
+from starlode.operators.ids import with_codes
 from starlode.operators.itemsets import frequent_itemsets
 from starlode.operators.similarity import SIMILAR_FROM, similar_baskets
+from starlode.plans.branches import union_all
 from starlode.plans.lineage import materialize, scratch_scope
 from starlode.plans.skew import skew_join
 from starlode.sources.store import Batch, ResultStore
@@ -34,7 +36,7 @@ def refresh_frequent_sets(
         with scratch_scope(store.spark), store.commit(number) as batch:
             fresh = _add_entries(batch, user_baskets(delivery))
             if batch.is_first:
-                sets = frequent_itemsets(fresh, support).withColumn("support_before", F.lit(0))
+                sets = _first_itemsets(fresh, support).withColumn("support_before", F.lit(0))
             else:
                 stored = store.snapshot("itemsets")
                 sets = _merge_itemsets(stored, store.merged("entries"), fresh, support)
@@ -87,6 +89,11 @@ def _add_entries(batch: Batch, delivered: DataFrame) -> DataFrame:
     return batch.merge("entries", delivered)
 
 
+def _first_itemsets(entries: DataFrame, support: int) -> DataFrame:
+    coded, (_, items) = with_codes(entries, "basket_id", "item")
+    return items.decode_sets(frequent_itemsets(coded, support), "items")
+
+
 def _merge_itemsets(
     stored: DataFrame, earlier: DataFrame, fresh: DataFrame, support: int
 ) -> DataFrame:
@@ -95,20 +102,27 @@ def _merge_itemsets(
     It gives the exact support of every frequent set that gained a basket. For all other sets it
     may count too few, and the stored support stands.
     """
+    both = union_all([earlier, fresh.withColumn("fresh", F.lit(True))])
+    both, (_, items) = with_codes(both, "basket_id", "item")
+    earlier, fresh = (both.filter(side).drop("fresh") for side in ("fresh IS NULL", "fresh"))
     present = increments.describe(earlier, fresh)
     singles = present.filter(F.col("is_fresh") & (F.col("frequency") >= support))
     larger = frequent_itemsets(materialize(increments.growth_region(present, support)), support)
+    touched = larger.filter("size(items) > 1").union(
+        singles.select(F.array("item"), "frequency").distinct()
+    )
     merged = materialize(
-        larger.filter("size(items) > 1")
-        .union(singles.select(F.array("item"), "frequency").distinct())
+        items.decode_sets(touched.withColumn("codes", F.col("items")), "items")
         .join(stored.selectExpr("items", "support AS support_before"), "items", "full")
         .withColumn("support", F.greatest("support", "support_before"))
     )
-    newcomers = merged.filter("support_before IS NULL").selectExpr("items", "support AS present")
+    newcomers = merged.filter("support_before IS NULL").selectExpr(
+        "codes AS items", "items AS ids", "support AS present"
+    )
     recounted = count_itemset_support(earlier, newcomers).selectExpr(
-        "items", "present AS support", "support AS support_before"
+        "ids AS items", "present AS support", "support AS support_before"
     )
-    return merged.filter("support_before IS NOT NULL").unionByName(recounted)
+    return merged.filter("support_before IS NOT NULL").drop("codes").unionByName(recounted)
 
 
 def _similar_pairs(entries: DataFrame, threshold: float) -> DataFrame:

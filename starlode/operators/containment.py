@@ -21,7 +21,8 @@ def baskets_containing(entries: DataFrame, itemsets: DataFrame) -> DataFrame:
     several times.
     """
     sets, seen = _rarest_first(entries, itemsets)
-    return _holders(entries, sets.filter("size > 0"), seen["n_starts"])
+    holders = _holders(entries, sets.filter("size > 0"), seen["n_starts"])
+    return skew_join(holders, sets, "number").select("digest", "basket_id")
 
 
 def count_itemset_support(entries: DataFrame, itemsets: DataFrame) -> DataFrame:
@@ -32,8 +33,9 @@ def count_itemset_support(entries: DataFrame, itemsets: DataFrame) -> DataFrame:
     """
     sets, seen = _rarest_first(entries, itemsets)
     holders = _holders(entries, sets.filter("size > 1"), seen["n_starts"])
+    counts = holders.groupBy("number").agg(F.count("*").alias("support"))
     supports = [
-        holders.groupBy("digest").agg(F.count("*").alias("support")),
+        counts.join(sets, "number").select("digest", "support"),
         sets.filter("size = 1").select("digest", F.col("rarest_count").alias("support")),
     ]
     if seen["has_empty_set"]:
@@ -45,7 +47,10 @@ def count_itemset_support(entries: DataFrame, itemsets: DataFrame) -> DataFrame:
 
 
 def _rarest_first(entries: DataFrame, itemsets: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
-    """The distinct sets whose items all occur, with ``members`` ordered from rare to popular."""
+    """The distinct sets whose items all occur, with ``members`` ordered from rare to popular.
+
+    ``number`` names a set in the many rows that it gives rise to, where a digest would be bulky.
+    """
     keyed = itemsets.withColumns({"digest": set_digest("items"), "size": F.size("items")})
     members = keyed.select("digest", "size", F.explode_outer("items").alias("item"))
     counted = F.when(F.col("count").isNotNull(), F.struct("count", "item"))
@@ -56,7 +61,8 @@ def _rarest_first(entries: DataFrame, itemsets: DataFrame) -> tuple[DataFrame, d
             F.sort_array(F.collect_set(counted))["item"].alias("members"),
             F.min("count").alias("rarest_count"),
         )
-        .filter(F.size("members") == F.col("size")),
+        .filter(F.size("members") == F.col("size"))
+        .withColumn("number", F.monotonically_increasing_id()),
         has_empty_set=F.bool_or(F.col("size") == 0),
         n_starts=F.zeroifnull(F.sum("rarest_count")),
     )
@@ -70,18 +76,18 @@ def _holders(entries: DataFrame, sets: DataFrame, n_starts: int) -> DataFrame:
     entries = entries.select("basket_id", "item")
     n_checks = F.greatest(F.col("size") - 1, F.lit(1))
     starts = sets.select(
-        "digest",
+        "number",
         F.col("members")[0].alias("item"),
         n_checks.alias("n_checks"),
         F.slice("members", -n_checks, n_checks).alias("checks"),
     )
     checks = tiled_join(starts, entries, "item", n_matches=n_starts).select(
-        "digest", "basket_id", "n_checks", F.explode("checks").alias("item")
+        "number", "basket_id", "n_checks", F.explode("checks").alias("item")
     )
     return (
         skew_join(checks, entries, ["basket_id", "item"], "semi")
-        .groupBy("digest", "basket_id", "n_checks")
+        .groupBy("number", "basket_id", "n_checks")
         .count()
         .filter(F.col("count") == F.col("n_checks"))
-        .select("digest", "basket_id")
+        .select("number", "basket_id")
     )
