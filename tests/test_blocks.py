@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pickle
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +27,47 @@ def town_ratings(spark, n_towns: int, size: int):
     )
 
 
+def test_a_step_needs_less_memory_than_one_vector_per_pair(spark):
+    with FactorTrainer(town_ratings(spark, 1, 2)) as trainer:
+        trainer._n_blocks = 1
+        pairs = town_ratings(spark, 40, 100).selectExpr("*", "1L AS n", "stars AS star_sum")
+        laid_out = trainer._lay_out(pairs, 400_000)
+        stored = {kind: table.toArrow() for kind, table in laid_out.items()}
+        for table in laid_out.values():
+            table.unpersist()
+    received = blocks.start(stored["user"], 8, 0, 1)
+    tracemalloc.start()
+    try:
+        sent = blocks.step(stored["business"], received, 0.1, 1)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert pickle.loads(sent["message"][0].as_py())[0].shape == (4_000, 8)
+    assert peak < 400_000 * 8 * 8
+
+
+def test_a_block_does_not_depend_on_where_its_batches_end():
+    pairs = pa.Table.from_pylist(
+        [
+            {"block": n // 12, "id": str(n // 4), "hash": n // 4, "is_split": n < 4}
+            | {"other_block": n % 2, "column": n % 4, "split_other": None if n % 4 else "hub"}
+            | {"n": 1 + 20 * n, "star_sum": float(n)}
+            for n in range(24)
+        ]
+    )
+
+    def laid_out(batch_size: int) -> list[tuple]:
+        rows = blocks.lay_out(iter(pairs.to_batches(batch_size)))
+        return [
+            (own.ids.to_pylist(), own.starts.tolist(), own.n_ratings.sum(), own.routes[1].tolist())
+            for own in (pickle.loads(row["content"][0].as_py()) for row in rows)
+        ]
+
+    starts = [0, 4, 8, 12]
+    expected = [(list("012"), starts, 1_332, [1, 2]), (list("345"), starts, 4_212, [0, 1, 2])]
+    assert laid_out(1) == laid_out(5) == laid_out(24) == expected
+
+
 def test_the_factors_of_a_town_go_to_one_block(spark, monkeypatch):
     monkeypatch.setattr(factors, "MAX_PAIRS_PER_BLOCK", 900)
     with FactorTrainer(town_ratings(spark, 200, 6)) as trainer:
