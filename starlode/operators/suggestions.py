@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlode.operators.baskets import count_baskets
+from starlode.operators.ids import with_codes
 from starlode.operators.itemsets import frequent_itemsets
 from starlode.operators.overlap import item_frequencies
 from starlode.operators.rules import suggest_items
@@ -72,7 +73,10 @@ def backtest_suggestions(
     The ``n_users`` tested baskets are those that had items and gained others. ``n_served`` of them
     got ``n_suggested`` suggestions, of which ``n_hits`` name an item that the basket gained.
     """
-    spark, earlier = earlier.sparkSession, materialize(earlier)
+    spark = earlier.sparkSession
+    both = union_all([earlier.select(*_ENTRY), later.select(*_ENTRY, F.lit(True).alias("later"))])
+    both, _ = with_codes(both, *_ENTRY)
+    earlier, later = (both.filter(side).select(*_ENTRY) for side in ("later IS NULL", "later"))
     gained = materialize(later.join(earlier, _ENTRY, "anti"))
     tested = materialize(skew_join(earlier, gained.select("basket_id").distinct(), "basket_id"))
     methods = {
