@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 
 from starlode.functions.stars import clamp
 from starlode.functions.statistics import mae, rmse
-from starlode.functions.vectors import dot
 from starlode.operators.factors import STANDARD, TUNED, FactorSettings, FactorTrainer, fit_als
 from starlode.operators.neighbours import predict_at_thresholds
 from starlode.operators.ratings import flag_cold_requests, predict_user_mean, user_means
 from starlode.plans.branches import run_all, run_each, settings_table, union_all
 from starlode.plans.lineage import materialize
-from starlode.plans.skew import skew_join
 
 
 class Holdout(NamedTuple):
@@ -118,28 +116,21 @@ def factor_convergence(
 
     ``loss`` is what training minimises: the mean squared error plus the penalty on the factors.
     """
-    spark = ratings.sparkSession
-    trainer, with_means = run_all(
-        spark,
-        lambda: FactorTrainer(ratings),
-        lambda: materialize(skew_join(ratings, user_means(ratings), "user_id")),
+    by_user = ratings.groupBy("user_id").agg(
+        F.count("*").alias("n"), F.var_pop("stars").alias("variance")
     )
+    pooled = by_user.agg(F.sqrt(F.sum(F.col("n") * F.col("variance")) / F.sum("n")))
+    spark = ratings.sparkSession
+    trainer, (baseline,) = run_all(spark, lambda: FactorTrainer(ratings), pooled.first)
     with trainer:
-        models = trainer.snapshots(settings, iterations)
-    error = F.col("score") - F.col("stars")
-    size = dot("user_factors", "user_factors") + dot("business_factors", "business_factors")
-
-    def assess(count: int) -> DataFrame:
-        return (
-            models[count]
-            .score(with_means)
-            .groupBy(F.lit(count).alias("iterations"))
-            .agg(
-                F.count("*").alias("n_ratings"),
-                rmse(F.col("mean_stars") - F.col("stars")).alias("baseline_rmse"),
-                rmse(error).alias("train_rmse"),
-                F.avg(error * error + settings.regularisation * size).alias("loss"),
-            )
+        fits = trainer.progress(settings, iterations)
+    return union_all(
+        fits[count].select(
+            F.lit(count).alias("iterations"),
+            "n_ratings",
+            F.lit(baseline).cast("double").alias("baseline_rmse"),
+            F.col("rmse").alias("train_rmse"),
+            "loss",
         )
-
-    return union_all(map(assess, iterations))
+        for count in iterations
+    )

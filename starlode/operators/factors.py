@@ -199,6 +199,30 @@ class FactorTrainer:
             result = self._model(settings, sent), self._add_up(settings, reports)
         return result
 
+    def progress(self, settings: FactorSettings, after: Collection[int]) -> dict[int, DataFrame]:
+        """How well one run fits its ratings after the given numbers of iterations.
+
+        Each is one row of ``FIT_SCHEMA``, or none without ratings. ``loss`` is the mean squared
+        error plus the penalty. The blocks measure it while they hold both sides' factors anyway,
+        so no rating is shuffled for it.
+        """
+        if not self._blocks:
+            return dict.fromkeys(after, self._spark.createDataFrame([], FIT_SCHEMA))
+        step, from_users = self._step(settings), self._start(settings)
+        fits, passes = {}, Passes(self._spark)
+        for iteration in range(1, max(after) + 1):
+            routines = [step] if iteration < max(after) else []
+            routines += [self._report(settings)] if iteration in after else []
+            sent = self._deliver(self._deliver(from_users, "business", step), "user", *routines)
+            if iteration in after or iteration % ITERATIONS_PER_PASS == 0:
+                with passes.next_pass():
+                    sent = materialize(sent)
+            if iteration in after:
+                fits[iteration] = self._add_up(settings, sent.filter("receiver < 0"))
+            from_users = sent.filter("receiver >= 0")
+        passes.clear()
+        return fits
+
     def _train(
         self, settings: FactorSettings, after: Collection[int]
     ) -> Iterator[tuple[int, dict[str, DataFrame]]]:

@@ -93,6 +93,7 @@ def test_blocks_measure_the_errors_of_repeated_ratings_and_split_ids(spark, monk
     settings = FactorSettings(iterations=2)
     with FactorTrainer(ratings) as trainer:
         model, fit = trainer.fit_and_measure(settings)
+        assert_rows(trainer.progress(settings, [1, 2])[2], fit)
     error = F.col("score") - F.col("stars")
     size = dot("user_factors", "user_factors") + dot("business_factors", "business_factors")
     errors = rmse(error), rmse(clamp("score") - F.col("stars")), F.avg(error * error + 0.01 * size)
