@@ -75,6 +75,12 @@ def _weigh(pairs: DataFrame, entries: DataFrame, min_shared: int) -> DataFrame:
     return weighed.filter("parts IS NULL").drop("parts").unionByName(gathered)
 
 
+def correlated_pairs(entries: DataFrame, min_shared: int = 2) -> DataFrame:
+    """The matches of ``correlated_users`` as a list of pairs of different users."""
+    entries, (users, _) = with_codes(entries, "basket_id", "item")
+    return correlated_users(entries, min_shared).pairs(users)
+
+
 def nearest_users(entries: DataFrame, k: int = 10, min_shared: int = 3) -> DataFrame:
     """For each ``user_id`` the ``k`` others with the highest positive weight."""
     entries, (users, _) = with_codes(entries, "basket_id", "item")

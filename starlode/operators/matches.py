@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starlode.functions.sets import PRINT, fingerprint
 from starlode.operators.graph import connected_components
+from starlode.operators.ids import Codes
 from starlode.plans import skew
 from starlode.plans.lineage import materialize, measure
 from starlode.plans.ranking import top_per_group
@@ -90,9 +91,14 @@ class Matches:
         n_ends = F.when(F.col("id_1") == F.col("id_2"), 1).otherwise(2)
         return self.links.select(F.inline(F.slice(ends, 1, n_ends)), *self.measures)
 
-    def pairs(self) -> DataFrame:
-        """Every matching pair of different ids, with ``id_1 < id_2``."""
+    def pairs(self, codes: Codes | None = None) -> DataFrame:
+        """Every matching pair of different ids, with ``id_1 < id_2``.
+
+        If the search ran on ``codes``, they are turned back into ids before the pairs are listed.
+        """
         members = self.copies.members.select("group_id", "id")
+        if codes is not None:
+            members = codes.decode(members, "id")
         join = tiled_join if self.copies.largest > skew.TILE_ROWS else skew_join
         half = join(self.links, members.toDF("id_1", "one"), "id_1")
         return (

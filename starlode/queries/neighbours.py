@@ -36,7 +36,7 @@ PEARSON_FOR_PAIRS_SQL = f"""
 
 def pearson_user_similarity(spark: SparkSession, folder: str) -> DataFrame:
     """The rating correlation of all pairs of users with two or more businesses in common."""
-    pairs = correlation.correlated_users(materialize(_rating_entries(spark, folder))).pairs()
+    pairs = correlation.correlated_pairs(_rating_entries(spark, folder))
     return pairs.toDF("user_id_1", "user_id_2", "n_shared", "weight")
 
 
