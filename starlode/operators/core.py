@@ -1,6 +1,6 @@
 """The dense core of the interactions: what is left when sparse ids are dropped until none remain.
 
-Users and businesses are the vertices of one graph here, named ``<kind>:<id>``.
+Users and businesses are the vertices of one graph here: users the even numbers, businesses the odd.
 """
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlode.functions import kernels
-from starlode.operators.baskets import KINDS, distinct_pairs
+from starlode.operators.baskets import KINDS, PAIR, distinct_pairs
 from starlode.operators.graph import connected_components
+from starlode.operators.ids import with_codes
 from starlode.plans.branches import union_all
 from starlode.plans.lineage import Passes, frees_scratch, materialize, measure
 from starlode.plans.skew import skew_join
@@ -32,13 +33,16 @@ def dense_core(interactions: DataFrame, larger_than: int) -> DataFrame:
     ``n_core`` counts an id's partners in the core and ``n_all`` those in the input. The edges
     are written once; a pass rewrites only the counts of the vertices that are left.
     """
-    names = [F.concat(F.lit(f"{kind}:"), f"{kind}_id").alias(kind) for kind in KINDS]
-    edges = materialize(distinct_pairs(interactions).select(*names))
+    ids = interactions.select(*[F.col(name).cast("string") for name in PAIR])
+    coded, codes = with_codes(ids.dropna(), *PAIR)
+    names = [(2 * F.col(f"{kind}_id") + side).alias(kind) for side, kind in enumerate(KINDS)]
+    edges = materialize(distinct_pairs(coded).select(*names))
     ends = edges.select(F.stack(F.lit(2), *KINDS, *reversed(KINDS)).alias("vertex", "other"))
     spare = F.col("n_core") - (larger_than + 1)
 
     def without_sparse(counts: DataFrame, follows_chains: bool) -> DataFrame:
-        fallen = counts.filter(spare < 0).select("vertex")
+        # Written out, the few vertices of a late pass are broadcast and the edges stay in place.
+        fallen = materialize(counts.filter(spare < 0).select("vertex"))
         standing = counts.filter(spare >= 0)
         if follows_chains:
             fragile = counts.filter(spare <= FRAGILE_UP_TO).select("vertex", spare.alias("spare"))
@@ -61,8 +65,13 @@ def dense_core(interactions: DataFrame, larger_than: int) -> DataFrame:
             counts, seen = measure(counts, sparse=F.count_if(spare < 0))
         if not seen["sparse"]:
             break
-    name = F.split("vertex", ":", 2)
-    return counts.select(name[0].alias("kind"), name[1].alias("id"), "n_core", "n_all")
+    named = counts.selectExpr("vertex % 2 AS side", "vertex div 2 AS id", "n_core", "n_all")
+    return union_all(
+        codes[side]
+        .decode(named.filter(F.col("side") == side), "id")
+        .select(F.lit(kind).alias("kind"), "id", "n_core", "n_all")
+        for side, kind in enumerate(KINDS)
+    )
 
 
 def _follow_chains(ends: DataFrame, fragile: DataFrame) -> DataFrame:
@@ -82,5 +91,5 @@ def _follow_chains(ends: DataFrame, fragile: DataFrame) -> DataFrame:
         skew_join(labelled, summary.filter("least < 0"), "chain")
         .withColumn("piece", F.pmod(F.xxhash64("vertex"), "n_pieces"))
         .groupBy("chain", "piece")
-        .applyInArrow(kernels.unravel, "vertex string")
+        .applyInArrow(kernels.unravel, "vertex long")
     )
