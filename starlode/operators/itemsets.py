@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from starlode.functions.sets import PRINT, fingerprint, set_label
 from starlode.operators.baskets import count_baskets, with_sizes
 from starlode.operators.containment import count_itemset_support
+from starlode.operators.ids import with_codes
 from starlode.operators.overlap import common_items, item_frequencies, overlap_candidates
 from starlode.plans.branches import run_each, union_all
 from starlode.plans.lineage import frees_scratch, materialize, measure
@@ -183,7 +184,7 @@ def son_candidates(entries: DataFrame, support: int, chunks: int = 2) -> DataFra
         found = frequent_itemsets(entries, support)
         return found.selectExpr("items", "1 AS n_chunks", "support", "true AS is_frequent")
     chunk = F.conv(F.substring(F.md5("basket_id"), 1, 15), 16, 10).cast("long") % chunks
-    dealt = materialize(entries.withColumn("chunk", chunk))
+    dealt, (_, items) = with_codes(entries.withColumn("chunk", chunk), "basket_id", "item")
     sizes = dict(dealt.groupBy("chunk").agg(F.count_distinct("basket_id")).collect()) or {0: 1}
 
     def mine_chunk(number: int) -> DataFrame:
@@ -197,7 +198,7 @@ def son_candidates(entries: DataFrame, support: int, chunks: int = 2) -> DataFra
     )
     is_counted = F.col("n_chunks") == len(sizes)
     recounted = count_itemset_support(dealt, passed.filter(~is_counted).drop("support"))
-    candidates = passed.filter(is_counted).unionByName(recounted)
+    candidates = items.decode_sets(passed.filter(is_counted).unionByName(recounted), "items")
     return candidates.withColumn("is_frequent", F.col("support") >= support)
 
 
