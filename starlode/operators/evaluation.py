@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from starlode.functions.stars import clamp
 from starlode.functions.statistics import mae, rmse
+from starlode.operators.baskets import PAIR
 from starlode.operators.factors import STANDARD, TUNED, FactorSettings, FactorTrainer, fit_als
+from starlode.operators.ids import with_codes
 from starlode.operators.neighbours import predict_at_thresholds
 from starlode.operators.ratings import flag_cold_requests, predict_user_mean, user_means
 from starlode.plans.branches import run_all, run_each, settings_table, union_all
@@ -55,7 +57,8 @@ def user_mean_errors(ratings: DataFrame, history_bounds: Sequence[int]) -> DataF
 
 def neighbour_threshold_sweep(ratings: DataFrame, thresholds: Sequence[float]) -> DataFrame:
     """Per ``min_weight``: how often the user-based predictor finds neighbours, and its error."""
-    history, held = hold_out_latest(ratings)
+    coded, _ = with_codes(ratings.select("rating_id", *PAIR, "stars"), *PAIR)
+    history, held = hold_out_latest(coded)
     predictions = predict_at_thresholds(history, held, thresholds, decimals=9)
     every_threshold = settings_table(ratings.sparkSession, ["min_weight"], zip(thresholds))
     return (

@@ -71,23 +71,30 @@ def predict_at_thresholds(
     weight = F.col("weight")
     rounded = replace(matches, links=matches.links.withColumn("weight", F.round(weight, decimals)))
     matches = rounded.where((weight != 0) & (weight >= min(thresholds)))
-    asked = _as_questions(flagged, "user_id", "business_id", matches)
+    asked = _as_questions(flagged.filter("NOT is_cold"), "user_id", "business_id", matches)
 
-    threshold = F.explode(F.lit([float(value) for value in thresholds]))
-    key = [*_QUESTION, "min_weight"]
+    def tally_above(threshold: float) -> Column:
+        count, weight_sum, value_sum = _tally(weight > threshold)
+        shift = F.when(weight_sum > 0, value_sum / weight_sum)
+        return F.struct(count, shift.alias("shift"))
+
+    def answer(threshold: Column, position: Column) -> Column:
+        own = F.col("tallies")[position]
+        stars = clamp(F.col("mean_stars") + F.zeroifnull(own.shift)).alias("stars")
+        count = own.n_neighbours.alias("n_neighbours")
+        return F.struct(threshold.alias("min_weight"), count, stars)
+
+    # A question stays one row until the very end, however many thresholds there are.
     tallies = (
         _poll(asked, matches, "weight", deviations)
-        .withColumn("min_weight", threshold)
-        .filter(weight > F.col("min_weight"))
-        .groupBy(*key)
-        .agg(*_tally())
+        .groupBy(*_QUESTION)
+        .agg(F.array(*map(tally_above, thresholds)).alias("tallies"))
     )
-    estimate = F.col("mean_stars") + F.zeroifnull(_average())
-    answered = skew_join(asked.withColumn("min_weight", threshold), tallies, key, "left")
-    answer = F.struct("min_weight", "n_neighbours", clamp(estimate).alias("stars"))
-    answers = answered.groupBy(*PAIR).agg(F.collect_list(answer).alias("answers"))
+    levels = F.lit([float(value) for value in thresholds])
+    answered = skew_join(asked, tallies, _QUESTION, "left")
+    answers = answered.select(*PAIR, F.transform(levels, answer).alias("answers"))
     unanswered = F.transform(
-        F.lit([float(value) for value in thresholds]),
+        levels,
         lambda value: F.struct(
             value.alias("min_weight"), F.lit(0).alias("n_neighbours"), F.lit(default).alias("stars")
         ),
@@ -242,12 +249,15 @@ def _poll(asked: DataFrame, matches: Matches, weight: str, values: DataFrame) ->
     )
 
 
-def _tally() -> list[Column]:
-    return [
-        F.sum("n_votes").alias("n_neighbours"),
-        F.sum(F.col("weight") * F.col("n_votes")).alias("weight_sum"),
-        F.sum(F.col("weight") * F.col("value")).alias("value_sum"),
-    ]
+def _tally(counts: Column | None = None) -> list[Column]:
+    """The sums of all votes, or of those for which ``counts`` holds."""
+    terms = {
+        "n_neighbours": F.col("n_votes"),
+        "weight_sum": F.col("weight") * F.col("n_votes"),
+        "value_sum": F.col("weight") * F.col("value"),
+    }
+    counts = F.lit(True) if counts is None else counts
+    return [F.sum(F.when(counts, term)).alias(name) for name, term in terms.items()]
 
 
 def _add_vote(tallies: DataFrame, weight: str, value: str, times: int = 1) -> DataFrame:

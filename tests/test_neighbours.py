@@ -89,3 +89,11 @@ def test_requests_for_a_hot_business_do_not_meet_all_its_raters(spark):
     requests = ratings.filter("business_id = 'hot'").select("user_id", "business_id")
     predicted = neighbours.predict_user_cf(ratings, requests)
     assert_rows(predicted.groupBy("n_neighbours", F.round("stars", 9)).count(), [(2, 5.0, 40_000)])
+
+
+def test_unknown_ids_get_the_default_even_if_they_are_numbers(spark):
+    pair = "user_id long, business_id long"
+    ratings = spark.createDataFrame([(0, 1, 1, 5.0)], f"rating_id long, {pair}, stars double")
+    requests = spark.createDataFrame([(1, 1), (1, 2), (2, 1)], pair)
+    predicted = neighbours.predict_user_cf(ratings, requests)
+    assert_rows(predicted, [(1, 1, 0, 5.0), (1, 2, 0, 3.0), (2, 1, 0, 3.0)])
