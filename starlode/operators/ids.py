@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlode.operators.baskets import KINDS
@@ -64,6 +64,13 @@ class Codes:
         ids = rows.select(F.col(column).alias("id")).dropna().distinct()
         return cls(number_rows(ids, ["id"], "idx", start=0))
 
+    def by_hash(self) -> Codes | None:
+        """The same codes for the ``_hash`` of each id; None if that does not tell all ids apart."""
+        if self.dictionary is None:
+            return None
+        hashed = self.dictionary.withColumn("id", _hash("id"))
+        return None if hashed.groupBy("id").count().filter("count > 1").count() else Codes(hashed)
+
     def encode(self, rows: DataFrame, column: str) -> DataFrame:
         """Replace the ids in a column by their codes; null for a null or unknown id."""
         return self._replace(rows, column, "id", "idx")
@@ -92,10 +99,15 @@ class Codes:
 def with_codes(rows: DataFrame, *columns: str) -> tuple[DataFrame, list[Codes]]:
     """The rows, materialized with codes in the named columns, and the ``Codes`` of each column.
 
-    ``rows`` is read several times.
+    ``rows`` is read several times. On the way to their codes, ids travel as hashes where they can.
     """
     codes = run_each(rows.sparkSession, lambda column: Codes.of(rows, column), columns)
-    coded = rows
+    hashed = dict(zip(columns, run_each(rows.sparkSession, Codes.by_hash, codes)))
+    coded = rows.withColumns({column: _hash(column) for column in columns if hashed[column]})
     for column, own in zip(columns, codes):
-        coded = own.encode(coded, column)
+        coded = (hashed[column] or own).encode(coded, column)
     return materialize(coded), codes
+
+
+def _hash(column: str) -> Column:
+    return F.when(F.isnotnull(column), F.xxhash64(column))

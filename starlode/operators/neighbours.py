@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from starlode.functions.stars import clamp
 from starlode.operators import correlation
 from starlode.operators.baskets import PAIR, basket_sizes
 from starlode.operators.ids import with_codes
-from starlode.operators.matches import Matches
+from starlode.operators.matches import Copies, Matches
 from starlode.operators.ratings import MEAN_DEFAULT, MODEL_DEFAULT, flag_cold_requests, user_means
 from starlode.operators.similarity import SIMILAR_FROM, similar_baskets
 from starlode.plans.branches import run_all, union_all
@@ -27,6 +26,9 @@ from starlode.plans.skew import skew_join, tiled_join
 
 _QUESTION = ["group_id", "item"]
 
+# An asker with at most this many neighbours asks them all, however few hold the item.
+FEW_LINKS = 64
+
 
 def predict_user_cf(
     ratings: DataFrame, requests: DataFrame, min_weight: float = 0.0, default: float = MODEL_DEFAULT
@@ -62,10 +64,9 @@ def predict_at_thresholds(
     coded = requests.select(*PAIR, F.struct(*requests.columns).alias("request"))
     coded = materialize(businesses.encode(users.encode(coded, "user_id"), "business_id"))
     entries = materialize(correlation.rating_entries(ratings))
-    matches, deviations, flagged = run_all(
+    matches, flagged = run_all(
         ratings.sparkSession,
         lambda: correlation.correlated_users(entries, wanted=coded),
-        lambda: materialize(_deviations(ratings, entries)),
         lambda: materialize(flag_cold_requests(ratings, coded.select(*PAIR).dropna().distinct())),
     )
     weight = F.col("weight")
@@ -86,7 +87,7 @@ def predict_at_thresholds(
 
     # A question stays one row until the very end, however many thresholds there are.
     tallies = (
-        _poll(asked, matches, "weight", deviations)
+        _poll_groups(asked, matches, "weight", _group_deviations(ratings, entries, matches.copies))
         .groupBy(*_QUESTION)
         .agg(F.array(*map(tally_above, thresholds)).alias("tallies"))
     )
@@ -211,6 +212,19 @@ def _deviations(ratings: DataFrame, entries: DataFrame) -> DataFrame:
     return with_means.selectExpr("basket_id", "item", "stars - mean_stars AS value")
 
 
+def _group_deviations(ratings: DataFrame, entries: DataFrame, copies: Copies) -> DataFrame:
+    """``_deviations`` as the votes of groups. Copies differ in their means, not in their stars."""
+    members = copies.members.selectExpr("id AS user_id", "group_id AS basket_id")
+    groups = (
+        members.join(user_means(ratings), "user_id")
+        .groupBy("basket_id")
+        .agg(F.count("*").alias("n_votes"), F.sum("mean_stars").alias("mean_sum"))
+    )
+    return skew_join(entries, groups, "basket_id").selectExpr(
+        "basket_id AS other_group", "item", "n_votes", "n_votes * stars - mean_sum AS value"
+    )
+
+
 def _as_questions(requests: DataFrame, asker: str, item: str, matches: Matches) -> DataFrame:
     """Add ``group_id``, whose neighbours are asked, and the ``item`` that they are asked about."""
     groups = matches.copies.members.select("id", "group_id").toDF(asker, "group_id")
@@ -218,34 +232,46 @@ def _as_questions(requests: DataFrame, asker: str, item: str, matches: Matches)
 
 
 def _poll(asked: DataFrame, matches: Matches, weight: str, values: DataFrame) -> DataFrame:
-    """The votes on each distinct question, summed per voting group of copies into ``n_votes``.
+    """The votes on each distinct question, summed per voting group of copies into ``n_votes``."""
+    groups = matches.copies.members.select("id", "group_id").toDF("basket_id", "other_group")
+    summed = (
+        skew_join(values, groups, "basket_id")
+        .groupBy("other_group", "item")
+        .agg(F.count("*").alias("n_votes"), F.sum("value").alias("value"))
+    )
+    return _poll_groups(asked, matches, weight, summed)
+
+
+def _poll_groups(asked: DataFrame, matches: Matches, weight: str, summed: DataFrame) -> DataFrame:
+    """``_poll`` of votes that are already summed per ``other_group`` and ``item``.
 
     The voters are the intersection of the asker's neighbours with the item's holders. Each
-    question walks the shorter list and looks up the other, so neither a popular item nor a
-    well-connected asker is listed once per request.
+    question walks a short list, or else the shorter, and looks up the other, so neither a popular
+    item nor a well-connected asker is listed once per request. Few walk the holders, and only
+    their links and votes are shuffled a second time.
     """
     links = matches.directed().select("group_id", "other_group", F.col(weight).alias("weight"))
+    votes = materialize(summed)
     n_links = links.groupBy("group_id").agg(F.count("*").alias("n_links"))
-    n_holders = values.groupBy("item").agg(F.count("*").alias("n_holders"))
+    n_holders = votes.groupBy("item").agg(F.count("*").alias("n_holders"))
     linked = skew_join(asked.select(*_QUESTION).distinct(), n_links, "group_id")
 
-    groups = matches.copies.members.select("id", "group_id").toDF("basket_id", "other_group")
-    summed = (
-        skew_join(values, groups, "basket_id")
-        .groupBy("other_group", "item")
-        .agg(F.count("*").alias("n_votes"), F.sum("value").alias("value"))
+    walks_links = F.col("n_links") <= F.greatest("n_holders", F.lit(FEW_LINKS))
+    questions, seen = measure(
+        skew_join(linked, n_holders, "item"),
+        links=F.zeroifnull(F.sum(F.when(walks_links, F.col("n_links")))),
+        holders=F.zeroifnull(F.sum(F.when(~walks_links, F.col("n_holders")))),
     )
-    walked = F.zeroifnull(F.sum(F.least("n_links", "n_holders")))
-    (questions, seen), votes = run_all(
-        asked.sparkSession,
-        lambda: measure(skew_join(linked, n_holders, "item"), walked=walked),
-        lambda: materialize(summed),
+    rest = materialize(questions.filter(~walks_links))
+    rest_links, rest_votes = (
+        skew_join(table, rest.select(key).distinct(), key, "semi")
+        for table, key in ((links, "group_id"), (votes, "item"))
     )
-    walk = partial(tiled_join, n_matches=seen["walked"])
-    via_links = walk(questions.filter("n_links <= n_holders"), links, "group_id")
-    via_holders = walk(questions.filter("n_links > n_holders"), votes, "item")
+    most = questions.filter(walks_links)
+    via_links = tiled_join(most, links, "group_id", n_matches=seen["links"])
+    via_holders = tiled_join(rest, rest_votes, "item", n_matches=seen["holders"])
     return skew_join(via_links, votes, ["other_group", "item"]).unionByName(
-        skew_join(via_holders, links, ["group_id", "other_group"])
+        skew_join(via_holders, rest_links, ["group_id", "other_group"])
     )
 
 

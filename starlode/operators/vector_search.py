@@ -19,7 +19,7 @@ from starlode.functions.vectors import dot, unit
 from starlode.plans.branches import run_all
 from starlode.plans.lineage import materialize, measure
 from starlode.plans.ranking import number_rows, top_per_group
-from starlode.plans.skew import TILE_KEYS, fan_out, skew_join, tile
+from starlode.plans.skew import fan_out, skew_join, tile
 
 # Pages hold about the square root of all items, within these limits. There are at most twice as
 # many pages as cones, which bounds the summary that is collected and sent to every task.
@@ -70,8 +70,7 @@ def _search(
         visits = routes.select("query_id", "vector", "floor", F.explode("pages").alias("page"))
         contents, key = shelved.select("page", "item_id", "slot", "vector"), ["page"]
         if seen["rows"] > QUERIES_PER_TASK:
-            visits, contents = tile(visits, contents, key, QUERIES_PER_TASK, page_size)
-            key += TILE_KEYS
+            visits, contents, key = tile(visits, contents, key, QUERIES_PER_TASK, page_size)
         visits = visits.join(skipped, ["query_id", "page"], "left")
         n_results = seen["rows"] * k
         left, right = (fan_out(side, key, n_results).groupBy(*key) for side in (visits, contents))

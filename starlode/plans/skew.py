@@ -55,8 +55,8 @@ def fan_out(table: DataFrame, keys: Sequence[str], rows: int | None = None) -> D
 
 def tile(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], left_rows: int, right_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """Add ``TILE_KEYS`` to both sides of a many-to-many match.
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a many-to-many match and its keys, with ``TILE_KEYS`` if any key needs them.
 
     A key's matches form a grid of tiles of about ``left_rows`` by ``right_rows`` rows. Every
     left row meets every right row of its key in exactly one tile. Keys that fit one tile, which
@@ -75,16 +75,17 @@ def tile(
         )
         .filter(F.col(row) * F.col(column) > 1)
     )
+    # Spark would drop constant keys from the join alone, and then shuffle both sides again.
+    if not found["rows"]:
+        return left, right, keys
 
     def place(side: DataFrame, split: str, repeated: str) -> DataFrame:
-        if not found["rows"]:
-            return side.withColumns({name: F.lit(0) for name in TILE_KEYS})
         sized = skew_join(side, grids, keys, "left").fillna(1, list(TILE_KEYS))
         return sized.withColumn(split, F.pmod(F.xxhash64(*side.columns), F.col(split))).withColumn(
             repeated, F.explode(F.sequence(F.lit(0), F.col(repeated) - 1))
         )
 
-    return place(left, row, column), place(right, column, row)
+    return place(left, row, column), place(right, column, row), [*keys, *TILE_KEYS]
 
 
 def tiled_join(
@@ -106,7 +107,7 @@ def tiled_join(
     if n_matches is not None and n_matches <= 4 * TILE_ROWS**2:
         return skew_join(left, right, keys)
     if most_per_key is None or most_per_key > TILE_ROWS:
-        left, right = tile(left, right, keys, TILE_ROWS, TILE_ROWS)
-        keys, rows = [*keys, *TILE_KEYS], None
+        left, right, keys = tile(left, right, keys, TILE_ROWS, TILE_ROWS)
+        rows = None
     left, right = (fan_out(side, keys, rows) for side in (left, right))
     return left.join(right.hint("merge"), keys).drop(*TILE_KEYS)

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from starlode.operators import factors, itemsets, minhash, overlap, vector_search
+from starlode.operators import factors, itemsets, minhash, neighbours, overlap, vector_search
 from starlode.plans import skew
 
 _LOW_LIMITS = [
@@ -18,6 +18,7 @@ _LOW_LIMITS = [
     (overlap, "MAX_LISTED", 4),
     (overlap, "SLICED_ABOVE", 6),
     (overlap, "PAGE_ITEMS", 4),
+    (neighbours, "FEW_LINKS", 2),
     (itemsets, "MAX_FOLDED_ENTRIES", 30),
     (itemsets, "LEVELS_PER_PASS", 2),
     (factors, "MAX_PAIRS_PER_BLOCK", 1_500),

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starlode.operators import containment, neighbours
+from starlode.operators.ids import with_codes
 from starlode.operators.matches import Copies, Matches
 from starlode.plans import skew
 from starlode.plans.branches import run_all
@@ -159,6 +160,24 @@ def test_tiled_join_spreads_a_hot_key_and_makes_each_match_once(spark, monkeypat
     assert largest_partition(joined) < 100 * 70 * 0.6
 
 
+def test_a_join_that_needs_no_tiles_shuffles_each_side_once(spark):
+    left = spark.range(50).selectExpr("id div 2 AS key", "id AS x")
+    right = spark.range(60).selectExpr("id div 3 AS key", "id AS y")
+    joined = skew.tiled_join(left, right, "key")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    assert_rows(joined, left.join(right, "key"))
+
+
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_ids_keep_their_own_codes_whatever_their_hashes(spark, monkeypatch, hashes_collide):
+    if hashes_collide:
+        monkeypatch.setattr("starlode.operators.ids._hash", F.length)
+    rows = spark.createDataFrame(enumerate(["b", "a", None, "cc", "a"]), "n int, name string")
+    coded, (codes,) = with_codes(rows, "name")
+    assert (codes.by_hash() is None) == hashes_collide
+    assert_rows(coded, list(enumerate([1, 0, None, 2, 0])))
+
+
 def test_number_rows_counts_on_across_partitions(spark, as_if_large):
     words = [str(number) for number in random.Random(1).sample(range(10_000), 500)]
     numbered = number_rows(spark.createDataFrame(zip(words), "word string"), ["word"])
