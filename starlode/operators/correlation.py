@@ -14,6 +14,7 @@ from starlode.operators import overlap
 from starlode.operators.ids import with_codes
 from starlode.operators.matches import Copies, Matches
 from starlode.operators.ratings import latest_ratings
+from starlode.plans.branches import run_all, union_all
 from starlode.plans.lineage import materialize
 from starlode.plans.skew import skew_join
 
@@ -46,20 +47,50 @@ def correlated_users(
     One common business never gives a non-zero weight. That is what spares pairing all raters of
     the most popular business. Given ``wanted``, a table with ``user_id``, pairs that involve
     none of those users may be left out.
+
+    Only pairs of two users who each rated much or something popular are searched for and then
+    intersected. All others come complete from ``overlap.plain_overlaps``.
     """
-    is_large_enough = F.col("n_items") >= min_shared
-    copies = Copies.of_baskets(entries, F.struct("item", "stars"))
-    condensed = copies.condense(overlap.with_frequency(entries)).filter(is_large_enough)
-    is_wanted = None
+    copies, counted = run_all(
+        entries.sparkSession,
+        lambda: Copies.of_baskets(entries, F.struct("item", "stars")),
+        lambda: materialize(overlap.with_frequency(entries)),
+    )
+    marked = _mark_groups(copies, counted, min_shared, wanted)
+    condensed = materialize(marked.condense(counted, "is_plain", "is_wanted"))
+
+    def plain_links() -> DataFrame:
+        shared = overlap.plain_overlaps(condensed, min_shared, "stars")
+        weighed = with_pearson(shared, "stars_1", "stars_2", "weight")
+        n_shared = F.size("stars_1").cast("long").alias("n_shared")
+        return materialize(weighed.select("id_1", "id_2", n_shared, "weight"))
+
+    def busy_links() -> DataFrame:
+        is_busy, is_wanted = ~F.col("is_plain"), None if wanted is None else F.col("is_wanted")
+        busy = condensed.filter(is_busy)
+        candidates = overlap.overlap_candidates(busy, min_shared, wanted=is_wanted)
+        return _weigh(candidates.unionByName(marked.own_pairs(is_busy)), busy, min_shared)
+
+    return Matches(copies, union_all(run_all(entries.sparkSession, plain_links, busy_links)))
+
+
+def _mark_groups(
+    copies: Copies, entries: DataFrame, min_shared: int, wanted: DataFrame | None
+) -> Copies:
+    """One member per group that is large enough, with ``is_plain`` and ``is_wanted``."""
+    members = copies.members.filter(F.col("n_items") >= min_shared)
+    popular = entries.filter(F.col("frequency") > overlap.POPULAR_ABOVE)
+    marks = [popular.selectExpr("basket_id AS id", "true AS has_popular")]
     if wanted is not None:
-        members = copies.members.join(wanted.selectExpr("user_id AS id").distinct(), "id", "semi")
-        groups = members.selectExpr("group_id AS basket_id", "true AS is_wanted").distinct()
-        condensed = skew_join(condensed, groups, "basket_id", "left")
-        is_wanted = F.col("is_wanted").isNotNull()
-    condensed = materialize(condensed)
-    candidates = overlap.overlap_candidates(condensed, min_shared, wanted=is_wanted)
-    pairs = candidates.unionByName(copies.own_pairs(is_large_enough))
-    return Matches(copies, _weigh(pairs, condensed, min_shared))
+        marks.append(wanted.selectExpr("user_id AS id", "true AS is_wanted"))
+    for mark in marks:
+        members = members.join(mark.distinct(), "id", "left")
+    is_plain = (F.count("has_popular") == 0) & (F.col("n_items") <= overlap.PAGE_ITEMS)
+    is_wanted = F.lit(True) if wanted is None else F.count("is_wanted") > 0
+    groups = members.groupBy("group_id", "n_items").agg(
+        is_plain.alias("is_plain"), is_wanted.alias("is_wanted")
+    )
+    return Copies(materialize(groups.withColumn("id", F.col("group_id"))), 1)
 
 
 def _weigh(pairs: DataFrame, entries: DataFrame, min_shared: int) -> DataFrame:

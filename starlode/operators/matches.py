@@ -51,9 +51,9 @@ class Copies:
         """The one member that stands for each group."""
         return self.members.filter(F.col("id") == F.col("group_id"))
 
-    def condense(self, entries: DataFrame) -> DataFrame:
-        """The entries of the baskets that stand for their groups, with ``n_items``."""
-        sizes = self.groups.select(F.col("id").alias("basket_id"), "n_items")
+    def condense(self, entries: DataFrame, *more: str) -> DataFrame:
+        """The entries of the baskets that stand for their groups, with ``n_items`` and ``more``."""
+        sizes = self.groups.select(F.col("id").alias("basket_id"), "n_items", *more)
         return skew_join(entries, sizes, "basket_id")
 
     def own_pairs(self, condition: Column) -> DataFrame:

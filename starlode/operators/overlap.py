@@ -20,7 +20,7 @@ from starlode.operators.baskets import basket_sizes, with_sizes
 from starlode.plans.branches import run_all
 from starlode.plans.lineage import materialize, measure
 from starlode.plans.ranking import number_in_slices, top_per_group
-from starlode.plans.skew import skew_join, tiled_join
+from starlode.plans.skew import fan_out, skew_join, tiled_join
 
 SIZED_PAIR = ("id_1", "id_2", "n_1", "n_2")
 
@@ -113,6 +113,54 @@ def _page(item: Column, size: str) -> Column:
     return F.pmod(F.xxhash64(item), F.pow(2, doublings).cast("long"))
 
 
+def plain_overlaps(entries: DataFrame, min_shared: int, value: str) -> DataFrame:
+    """Both sides' values of the common items, for the pairs in which some basket ``is_plain``.
+
+    A plain basket fits one page and holds no popular item. Each of its items sends it one row
+    with the holders that come after it, plain ones first. That is all it shares with them, and
+    bounded, so its pairs are formed within one row and never shuffled. A plain basket also pairs
+    with itself. Pairs need ``min_shared`` items and a side that ``is_wanted``.
+    """
+    own = F.col("own")
+    holder = ["NOT is_plain AS is_busy", "basket_id AS id", f"{value} AS value", "is_wanted"]
+    later = F.filter(
+        F.slice("holders", F.col("place") + 1, POPULAR_ABOVE),
+        lambda other: own.is_wanted | other.is_wanted,
+    )
+    sent = (
+        entries.filter(F.col("frequency") <= POPULAR_ABOVE)
+        .repartition("item")
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_list(F.struct(*map(F.expr, holder)))).alias("holders"))
+        .select("holders", F.posexplode("holders").alias("place", "own"))
+        .filter(~own.is_busy)
+        .select("own", later.alias("later"))
+        .selectExpr("own.id AS id_1", "own.value", "later.id AS ids", "later.value AS others")
+    )
+    cells = F.transform(
+        F.collect_list(F.struct("ids", "value", "others")),
+        lambda row: F.zip_with(
+            row.ids,
+            row.others,
+            lambda id_2, other: F.struct(id_2.alias("id"), row.value.alias("x"), other.alias("y")),
+        ),
+    )
+    cuts = "filter(sequence(0, size(met)), n -> NOT get(met, n - 1).id <=> get(met, n).id) AS cuts"
+    runs = F.zip_with(
+        "cuts",
+        F.slice("cuts", 2, F.size("cuts")),
+        lambda cut, end: F.when(end - cut >= min_shared, F.slice("met", cut + 1, end - cut)),
+    )
+    return (
+        fan_out(sent, ["id_1"])
+        .groupBy("id_1")
+        .agg(F.sort_array(F.flatten(cells)).alias("met"))
+        .selectExpr("*", cuts)
+        .select("id_1", F.explode(F.array_compact(runs)).alias("run"))
+        .selectExpr("id_1", "run[0].id AS id_2", f"run.x AS {value}_1", f"run.y AS {value}_2")
+    )
+
+
 def compare_requested(
     pairs: DataFrame, entries: DataFrame, measures: Sequence[Column], value: str | None = None
 ) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import random
+from itertools import combinations_with_replacement
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from starlode.functions.stars import clamp
-from starlode.operators import correlation, neighbours
+from starlode.operators import correlation, neighbours, overlap
 from starlode.operators.ratings import predict_user_mean
 from starlode.queries.inputs import read_ratings
 from starlode.sources.tables import SCHEMAS, read_table
@@ -97,3 +101,33 @@ def test_unknown_ids_get_the_default_even_if_they_are_numbers(spark):
     requests = spark.createDataFrame([(1, 1), (1, 2), (2, 1)], pair)
     predicted = neighbours.predict_user_cf(ratings, requests)
     assert_rows(predicted, [(1, 1, 0, 5.0), (1, 2, 0, 3.0), (2, 1, 0, 3.0)])
+
+
+def test_only_busy_users_are_searched_and_no_pair_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "POPULAR_ABOVE", 9)
+    monkeypatch.setattr(overlap, "PAGE_ITEMS", 6)
+    chance, search, searched = random.Random(0), overlap.overlap_candidates, set()
+
+    def record(entries, *bounds, **options):
+        searched.update(row.basket_id for row in entries.collect())
+        return search(entries, *bounds, **options)
+
+    monkeypatch.setattr(overlap, "overlap_candidates", record)
+    # Five towns of eight users. Every third user also rated business -1, and user 40 all the rest.
+    rated = {n: [n // 8 * 6 + b for b in chance.sample(range(6), 1 + n % 5)] for n in range(40)}
+    rated = {n: own + [-1] * (n % 3 == 0) for n, own in rated.items()} | {40: range(30)}
+    stars = {n: {b: float(chance.randint(1, 5)) for b in own} for n, own in rated.items()}
+    cells = [(n, *cell) for n, own in stars.items() for cell in own.items()]
+    entries = spark.createDataFrame(cells, "basket_id long, item long, stars double")
+    links = correlation.correlated_users(entries).links
+
+    expected = []
+    for one, other in combinations_with_replacement(stars, 2):
+        shared = [(stars[one][b], stars[other][b]) for b in stars[one] if b in stars[other]]
+        if len(shared) >= 2:
+            x, y = np.transpose(shared)
+            weight = float(np.corrcoef(x, y)[0, 1]) if x.std() and y.std() else 0.0
+            expected.append((one, other, len(shared), weight))
+    ends = F.least("id_1", "id_2"), F.greatest("id_1", "id_2")
+    assert_rows(links.select(*ends, "n_shared", "weight"), expected)
+    assert searched == {*range(0, 40, 3), 40}
