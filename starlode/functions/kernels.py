@@ -19,6 +19,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A task never holds a matrix of scores with more cells than this.
 MAX_CELLS = 2_000_000
 
+# Nor one with more rows than this, beyond which a matrix only takes more memory.
+ROWS_PER_BLOCK = 256
+
 # A page is opened only if it might beat the scores found so far by more than this relative
 # margin. Without it, a large group of equal vectors would be compared with itself in full.
 TIE_MARGIN = 1e-9
@@ -36,7 +39,7 @@ def _as_lists(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
 
 
 def _blocks(n_rows: int, width: int) -> Iterator[slice]:
-    step = max(1, MAX_CELLS // width)
+    step = max(1, min(ROWS_PER_BLOCK, MAX_CELLS // width))
     return (slice(start, start + step) for start in range(0, n_rows, step))
 
 
@@ -134,14 +137,23 @@ class Pages:
         floors = scores.to_numpy()[:, None]
         counts, pages = [], []
         for block in _blocks(len(directions), len(self.axes)):
-            angles = np.arccos((directions[block] @ self.axes.T).clip(-1, 1))
-            cosines = np.cos(np.maximum(angles - self.half_angles, 0)) - TIE_MARGIN
-            bounds = lengths[block] * cosines * np.where(cosines > 0, self.longest, self.shortest)
-            is_open = bounds > floors[block]
+            is_open = self._bounds(lengths[block], directions[block]) > floors[block]
             counts.append(is_open.sum(1))
             pages.append(self.numbers[is_open.nonzero()[1]])
         return _as_lists(np.concatenate(counts), np.concatenate(pages))
 
+    def _bounds(self, lengths: np.ndarray, directions: np.ndarray) -> np.ndarray:
+        """The most that each query can score on each page, worked out within one matrix."""
+        cells = directions @ self.axes.T
+        np.arccos(cells.clip(-1, 1, out=cells), out=cells)
+        cells -= self.half_angles
+        np.cos(np.maximum(cells, 0, out=cells), out=cells)
+        cells -= TIE_MARGIN
+        is_facing = cells > 0
+        cells *= lengths
+        np.multiply(cells, self.longest, out=cells, where=is_facing)
+        return np.multiply(cells, self.shortest, out=cells, where=~is_facing)
+
 
 def best_on_page(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
     """Each query's ``k`` best items of one page: ``query_id``, ``item_id`` and ``score``.
