@@ -162,8 +162,7 @@ def best_on_page(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
     """
     rows, columns, scores = [np.empty(0, int)], [np.empty(0, int)], [np.empty(0)]
     items = items.sort_by("item_id")
-    for block in _blocks(len(queries), len(items)):
-        table = _score_table(queries[block], items)
+    for block, table in _score_tables(queries, items):
         everyone, floors = np.arange(len(table)), queries[block]["floor"].to_numpy()
         for _ in range(k):
             winners = table.argmax(1)
@@ -184,9 +183,15 @@ def best_on_page(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
     )
 
 
-def _score_table(queries: pa.Table, items: pa.Table) -> np.ndarray:
-    table = as_matrix(queries["vector"]) @ as_matrix(items["vector"]).T
-    slots, skipped = items["slot"].to_numpy(), queries["skipped"].combine_chunks()
-    hidden = slots.argsort()[skipped.flatten().to_numpy() - slots.min()]
-    table[skipped.value_parent_indices().to_numpy(), hidden] = -np.inf
-    return table
+def _score_tables(queries: pa.Table, items: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
+    """Blocks of the queries with their scores. Each table overwrites the one before."""
+    vectors, slots = as_matrix(items["vector"]).T, items["slot"].to_numpy()
+    columns, room = slots.argsort(), None
+    for block in _blocks(len(queries), len(items)):
+        asking = queries[block]
+        room = np.empty((len(asking), len(items))) if room is None else room
+        table = np.matmul(as_matrix(asking["vector"]), vectors, out=room[: len(asking)])
+        skipped = asking["skipped"].combine_chunks()
+        hidden = columns[skipped.flatten().to_numpy() - slots.min()]
+        table[skipped.value_parent_indices().to_numpy(), hidden] = -np.inf
+        yield block, table

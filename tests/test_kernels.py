@@ -32,3 +32,17 @@ def test_pages_are_chosen_in_little_memory():
     opened, peak = with_peak_mb(pages.able_to_beat, *asked)
     assert opened.to_pylist() == [numbers[axes @ query > 0.98].tolist() for query in queries]
     assert peak < 12
+
+
+def test_a_page_is_scored_in_little_memory():
+    vectors, asking, slots = directions(1_000), directions(5_000), np.arange(1_000)
+    ranked = np.argsort(-asking @ vectors.T)
+    items = pa.table({"item_id": -slots, "slot": slots, "vector": vectors.tolist()})
+    queries = pa.table(
+        {"query_id": np.arange(5_000), "vector": asking.tolist(), "floor": [-np.inf] * 5_000}
+        | {"skipped": ranked[:, :1].tolist()}
+    )
+    best, peak = with_peak_mb(kernels.best_on_page, queries, items, 3)
+    best = best.sort_by([("query_id", "ascending"), ("score", "descending")])
+    assert best["item_id"].to_pylist() == (-ranked[:, 1:4]).ravel().tolist()
+    assert peak < 4
